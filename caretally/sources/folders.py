@@ -1,0 +1,57 @@
+"""Folders on any file system that Spark can reach, through its Hadoop client."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder in which to look for entries and keep small text files. It deletes nothing."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = str(root).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._entry("").getFileSystem(hadoop_settings)
+
+    def path(self, name: str) -> str:
+        """Full path of an entry."""
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._entry(name))
+
+    def names(self, name: str) -> list[str]:
+        """Names of the entries of a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._entry(name))]
+
+    def size(self, name: str) -> int:
+        """Bytes in and under an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """Content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._entry(name)):
+            raise FileExistsError(f"{self.path(name)} was created by another writer")
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path(name))

@@ -1,0 +1,46 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="caretally-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/caretally-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, for several later uses."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows as Parquet and read them back, in the session ``spark`` if one is given.
+
+    Unlike a checkpoint, which inherits the planner's estimate, the result has a measured size. That
+    lets Spark decide whether it can be broadcast, and stops estimates from compounding in a loop.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
