@@ -18,7 +18,7 @@ from caretally.functions.terms import over_tolerance_sql
 from caretally.functions.text import as_declared
 from caretally.operators.constraints import column_rules
 from caretally.operators.frames import literal_rows, union_all
-from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, FUNDERS, VISITS, Source
+from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, FUNDERS, SOURCES, VISITS, Source
 
 Tables = Mapping[Source, DataFrame]
 
@@ -78,7 +78,7 @@ def quality_report(tables: Tables, checks: Collection[str] = tuple(CHECKS)) -> D
     if unknown := set(checks) - set(CHECKS):
         raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {list(CHECKS)}")
     passes = [_value_checks(tables[source], source) for source in tables]
-    passes += [_id_checks(tables, parent) for parent in tables if _holders(tables, parent.key)]
+    passes += [_id_checks(tables, parent) for parent in SOURCES if _holders(tables, parent.key)]
     findings = union_all(
         _evaluate(rows, chosen)
         for rows, measures in passes

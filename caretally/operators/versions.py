@@ -1,22 +1,24 @@
 """Choosing one row among those that share an id.
 
-Both operators are aggregations, so each task reduces its own rows first, and an id that is
-repeated very often sends one row per task through the shuffle.
+In both operators each task reduces its own rows first, so an id that is repeated very often sends
+only one row per task through the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, *key: str, order: str = "row_no") -> DataFrame:
     """Keep each key's row with the highest ``order``. Rows that tie on it must be copies.
 
-    Columns are aggregated one by one, so those that nothing reads are pruned from the scan.
+    Spark turns the filter on the rank into a group limit that it applies before the shuffle. The
+    hash in front of the key only speeds up sorting: ids share their first bytes, hashes don't.
     """
-    newest = [F.expr(f"max_by({c}, {order}) AS {c}") for c in rows.columns if c not in key]
-    return rows.groupBy(*key).agg(*newest).select(*rows.columns)
+    newest_first = Window.partitionBy(F.hash(*key), *key).orderBy(F.desc(order))
+    ranks = rows.select("*", F.row_number().over(newest_first).alias("_rank"))
+    return ranks.where("_rank = 1").drop("_rank")
 
 
 def keep_first(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame:

@@ -17,9 +17,10 @@ picked AS (
 typed AS (
     SELECT line_id, file_name, fault, texts, {
         claim_id: texts[1], visit_id: texts[2], client_id: texts[3], funder_id: texts[4],
-        claim_date: if(texts[5] ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}', try_cast(texts[5] AS DATE), NULL),
-        claim_amount:
-            if(texts[6] ~ '-?[0-9]+(\.[0-9]+)?', try_cast(texts[6] AS DECIMAL(10, 2)), NULL),
+        claim_date: CASE WHEN regexp_full_match(texts[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_cast(texts[5] AS DATE) END,
+        claim_amount: CASE WHEN regexp_full_match(texts[6], '-?[0-9]+(\.[0-9]+)?')
+            THEN try_cast(texts[6] AS DECIMAL(10, 2)) END,
         claim_status: texts[7], rejection_reason: texts[8],
         submitted_late_flag: CASE lower(texts[9]) WHEN 'true' THEN true WHEN 'false' THEN false END,
         duplicate_candidate_flag:

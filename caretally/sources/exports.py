@@ -13,7 +13,7 @@ from caretally.operators.cleaning import valid_rows
 from caretally.operators.joins import lookup
 from caretally.operators.ranking import ranked
 from caretally.operators.versions import latest
-from caretally.schema import SOURCES, Source
+from caretally.schema import PARENT_TABLE, SOURCES, Source
 from caretally.session import in_parallel
 from caretally.sources.folders import Folder
 from caretally.sources.formats import FOREIGN_CSV, READ_OPTIONS
@@ -38,19 +38,19 @@ class Sources:
 
     A table is ``<name>.parquet``, which must have ``row_no``, or ``<name>.csv`` with a header;
     either may be a file or a folder of files. The folder may also be the processed output of a
-    batch load.
+    batch load or, for the queries that read only current records, its warehouse.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, source_dir)
-        is_processed = self.folder.exists(COMMITS)
-        self._processed = TableStore(spark, source_dir).snapshot() if is_processed else None
+        is_store = self.folder.exists(COMMITS)
+        self._stored = TableStore(spark, source_dir).snapshot() if is_store else None
 
     def location(self, source: Source) -> str | None:
         """Where the table is, or None if it is missing."""
-        if self._processed is not None:
-            return next(iter(self._processed.paths(source.name)), None)
+        if self._stored is not None:
+            return next(iter(self._stored.paths(source.name)), None)
         names = (f"{source.name}.{file_format}" for file_format in READ_OPTIONS)
         return next((self.folder.path(name) for name in names if self.folder.exists(name)), None)
 
@@ -63,8 +63,8 @@ class Sources:
     def as_stored(self, source: Source) -> DataFrame:
         """The table with the columns and types that its files really have, for checking them."""
         path = self._path(source)
-        if self._processed is not None:
-            return self._processed.read(source.name)
+        if self._stored is not None:
+            return self._stored.read(source.name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
         return self.spark.read.options(**FOREIGN_CSV).csv(path)
@@ -103,7 +103,10 @@ class Sources:
         return valid_rows(self.raw(source), source)
 
     def current(self, source: Source) -> DataFrame:
-        """The last valid row of each id."""
+        """The last valid row of each id. A warehouse holds just those, which saves a shuffle."""
+        loaded = PARENT_TABLE[source.key].name
+        if self._stored is not None and loaded in self._stored:
+            return self._stored.read(loaded)
         return latest(self.valid(source), source.key)
 
     def changes(self, source: Source) -> DataFrame:

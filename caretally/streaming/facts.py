@@ -8,25 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.functions.dates import utc_day
 from caretally.operators.cleaning import validity_rules
-from caretally.schema import AS_OF, CLAIMS, FACT_CLAIM, StarTable
+from caretally.operators.star import with_origin
+from caretally.schema import AS_OF, CLAIMS, FACT_CLAIM, FACTS, StarTable
 from caretally.sources import warehouse
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming.feeds import Pace, follow, read_feed
 
+FED_FACTS = {fact.name: fact for fact in FACTS if fact.source.feed}
 
-def keep_fact_current(
-    store: TableStore, fact: StarTable, export: DataFrame, feed_dir: str, pace: Pace = Pace()
-) -> None:
-    """Merge a feed into the visit, claim or exception fact; an empty fact gets the export first."""
-    if not store.snapshot().paths(fact.name):
-        with store.transaction() as stored:
-            warehouse.load_export(stored, fact, export, validity_rules(fact.source))
-
-    def merge(stored: Transaction, changes: DataFrame) -> None:
-        warehouse.apply_changes(stored, fact, changes)
 
-    follow(read_feed(store.spark, feed_dir, fact.source, pace), store, fact.name, merge, pace)
+def stream_fact_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    table: str = FACT_CLAIM.name,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Keep the warehouse's visit, claim or exception fact current from its feed."""
+    if table not in FED_FACTS:
+        raise ValueError(f"{table} has no feed; choose from {list(FED_FACTS)}")
+    store = TableStore(spark, output_dir)
+    _keep_current(store, FED_FACTS[table], Sources(spark, source_dir), source_dir, pace)
+    return with_origin(store.read(table))
 
 
 def stream_claim_upsert(
@@ -39,12 +43,27 @@ def stream_claim_upsert(
 
     The stream is sent the changes made before ``stop_on``, and stops. It is then sent the rest and
     restarted from its saved progress. Returns the stored claims that the feed has changed. To follow
-    a live feed, use :func:`keep_fact_current` directly.
+    a live feed, use :func:`stream_fact_upsert`.
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
     inbox = store.folder.path("_inbox")
     before_stop = utc_day("changed_at") < stop_on
     for period in (before_stop, ~before_stop):
         sources.changes(CLAIMS).where(period).write.parquet(f"{inbox}/{CLAIMS.feed}.parquet", "append")
-        keep_fact_current(store, FACT_CLAIM, sources.raw(CLAIMS), inbox)
+        _keep_current(store, FACT_CLAIM, sources, inbox, Pace())
     return store.read(FACT_CLAIM.name).where("last_change_no IS NOT NULL").drop("first_change_no")
+
+
+def _keep_current(
+    store: TableStore, fact: StarTable, sources: Sources, feed_dir: str, pace: Pace
+) -> None:
+    """Merge the feed into the stored fact. One that was never loaded gets the export first."""
+    source = fact.source
+    if not store.snapshot().paths(fact.name):
+        with store.transaction() as stored:
+            warehouse.load_export(stored, fact, sources.raw(source), validity_rules(source))
+
+    def merge(stored: Transaction, changes: DataFrame) -> None:
+        warehouse.apply_changes(stored, fact, changes)
+
+    follow(read_feed(store.spark, feed_dir, source, pace), store, fact.name, merge, pace)

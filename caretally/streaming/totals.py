@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from caretally.operators.frames import union_all
 from caretally.operators.joins import having_key, lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import Source
+from caretally.session import in_parallel
 from caretally.sources.exports import Sources
 from caretally.sources.scratch import written
 from caretally.sources.store import TableStore, Transaction
@@ -73,19 +75,28 @@ class LiveTotals:
         stored.replace(self.name, self.listed(stored.upsert(self._totals, totals, list(self.groups))))
 
     def _apply(self, stored: Transaction, changes: DataFrame) -> None:
-        key, groups = [self.source.key], list(self.groups)
-        before = stored.read(self._records)
+        key, record = [self.source.key], F.struct(*changes.columns)
         incoming = latest(changes, *key, order="change_no")
-        applied = having_key(before, incoming, key).select(*key, F.col("change_no").alias("applied"))
-        newer = incoming.join(applied, key, "left").where("applied IS NULL OR change_no > applied")
-        newer = stored.upsert(self._records, newer, key)
-
-        replaced = having_key(before, newer, key)
-        moves = self._sum([self._entries(newer, 1), self._entries(replaced, -1)])
-        moves = written(moves)
-        totals = self._sum([having_key(stored.read(self._totals), moves, groups), moves])
-        totals = stored.upsert(self._totals, totals, groups)
+        known = having_key(stored.read(self._records), changes.select(key).distinct(), key)
+        moves = written(
+            incoming.select(*key, record.alias("new"))
+            .join(known.select(*key, record.alias("old")), key, "left")
+            .where("old.change_no IS NULL OR new.change_no > old.change_no")
+        )
+        new, old = moves.select("new.*"), moves.select("old.*")
+        in_parallel(
+            stored.spark,
+            [
+                partial(stored.upsert, self._records, new, key),
+                partial(self._post, stored, self._sum([self._entries(new, 1), self._entries(old, -1)])),
+            ],
+        )
 
+    def _post(self, stored: Transaction, differences: DataFrame) -> None:
+        """Add the differences to their groups' totals, and draw up those groups' rows again."""
+        groups = list(self.groups)
+        before = having_key(stored.read(self._totals), differences, groups)
+        totals = stored.upsert(self._totals, self._sum([before, differences]), groups)
         untouched = lacking_key(stored.read(self.name), totals, groups)
         stored.replace(self.name, untouched.unionByName(self.listed(totals)))
 

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from caretally.session import build_session
+from tests.awkward import write_awkward_sources
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Sample tables of about 20,000 visits."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_sources(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))

@@ -5,13 +5,15 @@ Every name, id and amount in the tests is made up.
 
 from __future__ import annotations
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -173,10 +175,24 @@ def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None
         assert all(map(_same, got, wanted)), f"{got} should be {wanted}"
 
 
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    """The chance that a positive outscores a negative, a tie counting half."""
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """A query's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the plan that adaptive execution ended with."""
+    """Run a query, and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
 @contextmanager
