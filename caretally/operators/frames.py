@@ -42,7 +42,7 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per frame: its name in the column ``label`` and its size in ``count``."""
-    return union_all(
-        frame.agg(F.lit(name).alias(label), F.count("*").alias(count))
-        for name, frame in frames.items()
-    )
+    marks = [frame.selectExpr(f"'{name}' AS {label}", "1 AS row") for name, frame in frames.items()]
+    # Listing the names as well gives an empty frame its row.
+    names = literal_rows(marks[0].sparkSession, ({label: n} for n in frames), f"{label} string")
+    return union_all([*marks, names]).groupBy(label).agg(F.count("row").alias(count))

@@ -8,6 +8,8 @@ As in SQL, a sum of nothing is null.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,7 +183,8 @@ def _daily_activity(
             F.count("*").alias("exceptions")
         ),
     ]
-    return union_all([calendar, *per_fact]).where(F.year("day") == year)
+    in_year = F.col("day").between(date(year, 1, 1), date(year, 12, 31))
+    return union_all([calendar, *per_fact]).where(in_year)
 
 
 def _approval_rate() -> Column:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import date_key, days_of_year
 from caretally.operators.constraints import FLAG_DEFAULTS
-from caretally.operators.frames import union_all
-from caretally.operators.joins import having_key
+from caretally.operators.frames import literal_rows, union_all
 from caretally.schema import StarTable
 
 
@@ -65,7 +64,7 @@ def changed_rows(stored: DataFrame, versions: DataFrame, table: StarTable) -> Da
 
     whole_row = F.struct(*table.columns)
     incoming = warehouse_rows(versions, table).select(key, whole_row.alias("new"))
-    touched = having_key(stored, incoming, [key]).select(key, whole_row.alias("old"))
+    touched = stored.join(incoming, key, "left_semi").select(key, whole_row.alias("old"))
     return (
         incoming.join(touched, key, "left")
         .withColumn("merged", merged)
@@ -99,10 +98,13 @@ def services(visits: DataFrame, load: str) -> DataFrame:
     )
 
 
-def fact_years(facts: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """The years in which the rows of any fact are dated."""
+def calendar_years(
+    spark: SparkSession, report_year: int, facts: Mapping[StarTable, DataFrame]
+) -> DataFrame:
+    """The report year, and the years in which the rows of any fact are dated."""
+    always = literal_rows(spark, [{"year": report_year}], "year int")
     years = (rows.select(F.year(fact.event_date).alias("year")) for fact, rows in facts.items())
-    return union_all(years).dropna().distinct()
+    return union_all([always, *years]).dropna().distinct()
 
 
 def calendar(years: DataFrame) -> DataFrame:

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, *key: str, order: str = "row_no") -> DataFrame:
+def latest(rows: DataFrame, *key: str, order: str = "row_no", by_key: bool = False) -> DataFrame:
     """Keep each key's row with the highest ``order``. Rows that tie on it must be copies.
 
-    Spark turns the filter on the rank into a group limit that it applies before the shuffle. The
-    hash in front of the key only speeds up sorting: ids share their first bytes, hashes don't.
+    Spark turns the filter on the rank into a group limit that it applies before the shuffle.
+
+    Ids share their first bytes, which makes them slow to sort, so rows are sorted by the key's hash
+    first. ``by_key`` leaves them partitioned and sorted by the key itself instead, which saves the
+    next shuffle and sort when a one-to-one join on the key follows.
     """
-    newest_first = Window.partitionBy(F.hash(*key), *key).orderBy(F.desc(order))
+    same_key = key if by_key else (F.hash(*key), *key)
+    newest_first = Window.partitionBy(*same_key).orderBy(F.desc(order))
     ranks = rows.select("*", F.row_number().over(newest_first).alias("_rank"))
     return ranks.where("_rank = 1").drop("_rank")
 

@@ -57,15 +57,15 @@ def filtered_claims(
 def claim_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the cities, programs, funders and range of service dates that claims can be filtered by."""
     sources = Sources(spark, source_dir)
-    return enrichment.filter_options(
-        sources.valid(CLAIMS), *map(sources.current, (VISITS, CLIENTS, FUNDERS))
-    )
+    referred_to = (sources.current(source, by_key=True) for source in (VISITS, CLIENTS, FUNDERS))
+    return enrichment.filter_options(sources.valid(CLAIMS), *referred_to)
 
 
 def visit_claim_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find unbilled visits, claims without a completed visit, double billing and wrong amounts."""
     sources = Sources(spark, source_dir)
-    return claims.reconcile_with_visits(sources.current(VISITS), sources.current(CLAIMS))
+    visits = sources.current(VISITS, by_key=True)
+    return claims.reconcile_with_visits(visits, sources.current(CLAIMS))
 
 
 def funder_sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,8 +43,9 @@ def monthly_operations_legacy(spark: SparkSession, source_dir: str, year: int =
 
 def overall_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the visits, their claims and their exceptions, truly and as the old warehouse did."""
-    tables = map(Sources(spark, source_dir).current, (VISITS, CLAIMS, EXCEPTIONS))
-    return rollups.overall_totals(*tables)
+    sources = Sources(spark, source_dir)
+    visits, claims = sources.current(VISITS, by_key=True), sources.current(CLAIMS, by_key=True)
+    return rollups.overall_totals(visits, claims, sources.current(EXCEPTIONS))
 
 
 def client_service_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.operators import cleaning, visits
-from caretally.operators.frames import row_counts, union_all
+from caretally.operators.frames import row_counts
 from caretally.schema import CLAIMS, SOURCES, VISITS, Source
+from caretally.session import in_parallel
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
 
@@ -25,20 +28,29 @@ def write_processed(outputs: Transaction, sources: Sources, file_format: str) ->
 
     The summary is counted from the written files.
     """
-    valid, rejected = {}, {}
+
+    def write_rejected(name: str, rows: DataFrame) -> None:
+        if rows.isEmpty():
+            outputs.drop(name)
+        else:
+            outputs.replace(name, rows, file_format)
+
+    writes = []
     for source, rows in sources.all_raw().items():
-        valid[source.name] = cleaning.valid_rows(rows, source)
-        rejected[rejected_name(source)] = cleaning.rejected_rows(rows, source)
-    outputs.replace_all({**valid, **rejected}, file_format)
-
-    def counted(names: dict[str, DataFrame], column: str) -> DataFrame:
-        return row_counts({name: outputs.read(name) for name in names}, "output_name", column)
-
-    counts = [counted(valid, "valid_rows"), counted(rejected, "rejected_rows").where("rejected_rows > 0")]
-    summary = outputs.replace("loading_summary", union_all(counts).hint("rebalance"), "csv")
-    for empty in set(rejected) - {row.output_name for row in summary.collect()}:
-        outputs.drop(empty)
-    return summary
+        valid, rejected = cleaning.valid_rows(rows, source), cleaning.rejected_rows(rows, source)
+        writes.append(partial(outputs.replace, source.name, valid, file_format))
+        writes.append(partial(write_rejected, rejected_name(source), rejected))
+    in_parallel(outputs.spark, writes)
+
+    names = [name for source in SOURCES for name in (source.name, rejected_name(source))]
+    counts = row_counts({n: outputs.read(n) for n in names if n in outputs}, "output_name", "rows")
+    holds_rejected = F.col("output_name").isin([rejected_name(source) for source in SOURCES])
+    summary = counts.select(
+        "output_name",
+        F.when(~holds_rejected, F.col("rows")).alias("valid_rows"),
+        F.when(holds_rejected, F.col("rows")).alias("rejected_rows"),
+    )
+    return outputs.replace("loading_summary", summary, "csv")
 
 
 def rejected_name(source: Source) -> str:

@@ -56,12 +56,12 @@ def top_delay_cities(spark: SparkSession, source_dir: str, count: int = 10) -> D
 def doc_delay_rejection_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relate late documentation to rejections for each day, service type and length of delay."""
     sources = Sources(spark, source_dir)
-    return visits.rejections_after_delay(sources.current(VISITS), sources.current(CLAIMS))
+    delivered, claims = sources.current(VISITS, by_key=True), sources.current(CLAIMS)
+    return visits.rejections_after_delay(delivered, claims)
 
 
 def delay_vs_rejection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how the rejection rate changes with each added day of documentation delay."""
     sources = Sources(spark, source_dir)
-    return visits.rejections_after_delay(
-        sources.current(VISITS), sources.current(CLAIMS), by=["documentation_delay_days"]
-    )
+    delivered, claims = sources.current(VISITS, by_key=True), sources.current(CLAIMS)
+    return visits.rejections_after_delay(delivered, claims, by=["documentation_delay_days"])

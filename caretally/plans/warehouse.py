@@ -137,8 +137,10 @@ def load_dim_date(
 ) -> DataFrame:
     """Add the calendar of the report year, and of every other year in which a fact is dated."""
     sources = Sources(spark, source_dir)
+    facts = {fact: sources.valid(fact.source) for fact in FACTS}
     with TableStore(spark, output_dir).transaction() as stored:
-        warehouse.add_calendar(stored, {fact: sources.valid(fact.source) for fact in FACTS}, year)
+        warehouse.add_calendar(stored, star.calendar_years(spark, year, {}))
+        warehouse.add_calendar(stored, star.calendar_years(spark, year, facts))
     return stored.read(DIM_DATE)
 
 

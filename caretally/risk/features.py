@@ -106,12 +106,15 @@ def reason_summary() -> Column:
     return F.concat_ws("; ", *map(F.expr, parts))
 
 
-def category_levels(features: DataFrame) -> dict[str, dict[str, int]]:
-    """For each categorical feature, its levels in code-point order and the rows that have each."""
+def category_levels(features: DataFrame, copies: Column) -> dict[str, dict[str, int]]:
+    """For each categorical feature, its levels in code-point order and the claims that have each.
+
+    ``copies`` says how many claims a row stands for.
+    """
     counted = (
-        features.unpivot([], list(CATEGORICAL_FEATURES), "feature", "level")
+        features.unpivot([copies.alias("copies")], list(CATEGORICAL_FEATURES), "feature", "level")
         .groupBy("feature", "level")
-        .count()
+        .sum("copies")
         .take(MAX_LEVELS + 1)
     )
     if len(counted) > MAX_LEVELS:
@@ -125,7 +128,7 @@ def category_levels(features: DataFrame) -> dict[str, dict[str, int]]:
 def category_indicators(features: DataFrame) -> DataFrame:
     """Both categories as lists of 0 and 1, with an entry for each level but the first."""
     rows = checkpointed(features.select("row_no", "claim_id", *CATEGORICAL_FEATURES))
-    levels = category_levels(rows)
+    levels = category_levels(rows, F.lit(1))
 
     def indicators(name: str) -> Column:
         later_levels = F.lit(list(levels[name])[1:]).cast("array<string>")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -25,11 +26,15 @@ from caretally.risk.features import (
     category_levels,
 )
 from caretally.session import in_parallel
+from caretally.sources.scratch import checkpointed
 
 # The summed log loss weighs this much against half the summed squared coefficients.
 LOSS_WEIGHT = 1.0
 MAX_ITERATIONS = 2000
 
+# An iteration over fewer examples than this takes less time than starting a task does.
+_EXAMPLES_PER_TASK = 100_000
+
 _INTERCEPT = "intercept"
 _TERMS_SCHEMA = (
     "feature string, level string, coefficient double, claim_rows bigint, center double, scale double"
@@ -98,30 +103,27 @@ class RiskModel:
 
 
 def fit(features: DataFrame) -> RiskModel:
-    """Fit the model on rows that have both target classes. They are read three times.
+    """Fit the model on claims of both target classes.
 
-    Claims with equal features become one weighted row first, because the optimizer passes over its
-    input in every iteration, and amounts, hours and delays repeat more the more claims there are.
+    Claims with equal features become one weighted example first. The optimizer reads its input in
+    every iteration, and amounts, hours and delays repeat more the more claims there are.
     """
-    summary = features.agg(
-        F.count("*").alias("rows"),
-        F.sum(TARGET).alias("positives"),
-        *(F.expr(f"array(avg({name}), stddev_pop({name})) AS {name}") for name in NUMERIC_FEATURES),
-    )
+    examples = checkpointed(features.groupBy(*FEATURES, TARGET).agg(F.count("*").alias("copies")))
     summary, levels = in_parallel(
-        features.sparkSession, [summary.first, lambda: category_levels(features)]
+        features.sparkSession,
+        [_summary(examples).first, partial(category_levels, examples, F.col("copies"))],
     )
-    rows, positives = summary["rows"], summary["positives"]
-    spreads = {name: (summary[name][0], summary[name][1] or 1.0) for name in NUMERIC_FEATURES}
+    rows, positives = summary["claims"], summary["positives"]
+    spreads = {name: tuple(summary[name]) for name in NUMERIC_FEATURES}
 
     class_size = F.when(F.col(TARGET) == 1, positives).otherwise(rows - positives)
-    examples = (
-        features.groupBy(*FEATURES, TARGET)
-        .agg((F.count("*") * (rows / 2) / class_size).alias("weight"))
-        .withColumns({n: (F.col(n) - center) / scale for n, (center, scale) in spreads.items()})
-        .select("*", *(_level_index(name, list(levels[name])) for name in CATEGORICAL_FEATURES))
+    prepared = examples.coalesce(math.ceil(summary["examples"] / _EXAMPLES_PER_TASK)).select(
+        TARGET,
+        (F.col("copies") * (rows / 2) / class_size).alias("weight"),
+        *(((F.col(n) - center) / scale).alias(n) for n, (center, scale) in spreads.items()),
+        *(_level_index(name, list(levels[name])) for name in CATEGORICAL_FEATURES),
     )
-    fitted = _pipeline(rows).fit(examples).stages[-1]
+    fitted = _pipeline(rows).fit(prepared).stages[-1]
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     intercept = fitted.intercept
@@ -136,6 +138,25 @@ def fit(features: DataFrame) -> RiskModel:
     return RiskModel(frozenset([Term(_INTERCEPT, None, intercept, rows), *terms]))
 
 
+def _summary(examples: DataFrame) -> DataFrame:
+    """The class sizes, and each number's mean and population deviation; 1 if it is constant."""
+
+    def mean(value: str) -> str:
+        return f"sum(double(copies) * {value}) / sum(copies)"
+
+    def spread(name: str) -> str:
+        deviation = f"sqrt({mean(f'{name} * {name}')} - pow({mean(name)}, 2))"
+        constant = f"array(double(min({name})), 1)"
+        return f"if(min({name}) = max({name}), {constant}, array({mean(name)}, {deviation}))"
+
+    return examples.selectExpr(
+        "count(*) AS examples",
+        "sum(copies) AS claims",
+        f"sum(copies * {TARGET}) AS positives",
+        *(f"{spread(name)} AS {name}" for name in NUMERIC_FEATURES),
+    )
+
+
 def _by_level(name: str, numbers: dict[str, float]) -> Column:
     """The number that belongs to the row's level of a category; null for any other level."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string,double>"), name)

@@ -102,12 +102,15 @@ class Sources:
         """The rows that pass cleaning. An id may occur more than once."""
         return valid_rows(self.raw(source), source)
 
-    def current(self, source: Source) -> DataFrame:
-        """The last valid row of each id. A warehouse holds just those, which saves a shuffle."""
+    def current(self, source: Source, by_key: bool = False) -> DataFrame:
+        """The last valid row of each id. A warehouse holds just those, which saves a shuffle.
+
+        Set ``by_key`` when the rows go on to a one-to-one join on their own id.
+        """
         loaded = PARENT_TABLE[source.key].name
         if self._stored is not None and loaded in self._stored:
             return self._stored.read(loaded)
-        return latest(self.valid(source), source.key)
+        return latest(self.valid(source), source.key, by_key=by_key)
 
     def changes(self, source: Source) -> DataFrame:
         """Everything in the table's change feed, ``<feed>.parquet``."""

@@ -12,7 +12,6 @@ from caretally.functions.rules import Rule
 from caretally.operators import star
 from caretally.operators.cleaning import split_rows, valid_rows, validity_rules
 from caretally.operators.constraints import load_rules, mark_references
-from caretally.operators.frames import literal_rows
 from caretally.schema import (
     DIM_DATE,
     DIM_DATE_COLUMNS,
@@ -63,6 +62,7 @@ def load_star(
     ``after_fact`` hears of each fact once it is written and before it is committed.
     """
     valid = {source: valid_rows(rows, source) for source, rows in exports.items()}
+    years = star.calendar_years(store.spark, year, {fact: valid[fact.source] for fact in FACTS})
     with store.transaction() as dimensions:
         create_tables(dimensions)
         loads = [
@@ -70,7 +70,7 @@ def load_star(
             for table in DIMENSIONS
         ]
         loads.append(partial(add_services, dimensions, valid[VISITS], "export"))
-        loads.append(partial(add_calendar, dimensions, {f: valid[f.source] for f in FACTS}, year))
+        loads.append(partial(add_calendar, dimensions, years))
         in_parallel(store.spark, loads)
 
     with store.transaction() as facts:
@@ -131,11 +131,9 @@ def add_services(transaction: Transaction, visits: DataFrame, load: str) -> None
     transaction.insert_absent(DIM_SERVICE, star.services(visits, load), ["service_code"])
 
 
-def add_calendar(transaction: Transaction, facts: Mapping[StarTable, DataFrame], year: int) -> None:
-    """Add the days that the date dimension lacks: first of ``year``, then of the facts' years."""
-    report_year = literal_rows(transaction.spark, [{"year": year}], "year int")
-    for years in (report_year, star.fact_years(facts)):
-        transaction.insert_absent(DIM_DATE, star.calendar(years), ["date_key"])
+def add_calendar(transaction: Transaction, years: DataFrame) -> None:
+    """Add the days of these years that the date dimension lacks."""
+    transaction.insert_absent(DIM_DATE, star.calendar(years), ["date_key"])
 
 
 def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame) -> None:

@@ -76,8 +76,8 @@ class LiveTotals:
 
     def _apply(self, stored: Transaction, changes: DataFrame) -> None:
         key, record = [self.source.key], F.struct(*changes.columns)
-        incoming = latest(changes, *key, order="change_no")
-        known = having_key(stored.read(self._records), changes.select(key).distinct(), key)
+        incoming = latest(changes, *key, order="change_no", by_key=True)
+        known = stored.read(self._records).join(changes.select(key).distinct(), key, "left_semi")
         moves = written(
             incoming.select(*key, record.alias("new"))
             .join(known.select(*key, record.alias("old")), key, "left")
