@@ -13,7 +13,7 @@ from caretally import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that takes a session and a source folder."""
+    """The public functions in ``plans`` and ``streaming`` that take ``spark, source_dir``."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)

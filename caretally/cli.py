@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.catalog import jobs
 from caretally.plans.batch import WarehouseLoadError
 from caretally.plans.views import attach
+from caretally.plans.warehouse import audit_warehouse
 from caretally.schema import AS_OF, REPORT_YEAR
 from caretally.session import build_session
 from caretally.sources.exports import MissingSourcesError
@@ -57,6 +58,16 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     spark.sql(arguments.statement).show(arguments.show, truncate=60)
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    audit_warehouse(spark, arguments.warehouse_dir).show(1000)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    with TableStore(spark, arguments.output_dir).transaction() as stored:
+        for name in stored.names:
+            stored.compact(name)
+
+
 def _list_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store = TableStore(spark, arguments.output_dir)
     stored = store.snapshot()
@@ -76,10 +87,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(**defaults)
         return command
 
-    tables = add_command("tables", "List an output folder's tables and paths.", command=_list_tables)
+    tables = add_command("tables", "List an output folder's tables.", command=_list_tables)
     tables.add_argument("output_dir")
     tables.add_argument("--superseded", action="store_true", help="list unused paths instead")
 
+    compact = add_command("compact", "Merge upserts into their tables.", command=_compact)
+    compact.add_argument("output_dir")
+
+    audit = add_command("audit", "List the rules that a warehouse breaks.", command=_audit)
+    audit.add_argument("warehouse_dir")
+
     sql = add_command("sql", "Query an output folder's tables and views.", command=_run_sql)
     sql.add_argument("output_dir")
     sql.add_argument("statement")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 class Rule(NamedTuple):
-    """A demand on one column, broken in the rows where the SQL condition ``broken_when`` is true."""
+    """A demand on one column, broken where the SQL condition ``broken_when`` is true."""
 
     column: str
     name: str

@@ -13,7 +13,7 @@ from caretally.operators.enrichment import with_service_date
 from caretally.operators.joins import lookup
 from caretally.operators.ranking import ranked
 from caretally.schema import CLAIMS
-from caretally.sources.scratch import checkpointed
+from caretally.scratch import checkpointed
 
 QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.joins import lookup
-from caretally.sources.scratch import written
+from caretally.scratch import written
 
 # A task holds about this many links in memory at a time.
 LINKS_PER_CHUNK = 1_000_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.rules import Rule
 from caretally.operators.joins import lookup
-from caretally.schema import FACTS, Source
+from caretally.schema import DIM_DATE_COLUMNS, FACTS, Source
 
 # Columns that may be stored as null.
 NULLABLE = (
@@ -50,6 +50,14 @@ TEXT_WIDTHS = {
 }
 
 
+def calendar_rules() -> list[Rule]:
+    """The rules of the date dimension."""
+    ranges = {"day_of_week": "0 AND 6", "quarter": "1 AND 4"}
+    return [_not_null(name) for name in DIM_DATE_COLUMNS] + [
+        Rule(name, "range", f"{name} NOT BETWEEN {limits}") for name, limits in ranges.items()
+    ]
+
+
 def load_rules(source: Source) -> list[Rule]:
     """The rules that keep a row out of the warehouse."""
     columns = source.columns

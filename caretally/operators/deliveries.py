@@ -114,7 +114,7 @@ def typed_lines(lines: DataFrame, source: Source) -> DataFrame:
     lines = lines.where(F.col("source_table") == source.name)
     names = list(source.columns)
     place = {name: F.col("places")[index] for index, name in enumerate(names)}
-    lacks_column = F.coalesce(F.least(*(place[n] for n in source.required_columns)) < 0, F.lit(True))
+    lacks_column = F.isnull("places") | (F.least(*map(place.get, source.required_columns)) < 0)
     fault = F.when(lacks_column, "missing_columns").when(
         F.size("fields") != F.col("width"), "malformed"
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caretally.functions.dates import days_beyond_whole_months
 from caretally.functions.numbers import MONEY, rounded_ratio, total
 from caretally.functions.terms import is_high_priority, is_open, is_unresolved, priority_order
+from caretally.operators.enrichment import exceptions_with_claims
 from caretally.operators.frames import calendar_days, union_all
-from caretally.operators.joins import lookup
 from caretally.operators.ranking import ranked, top
 from caretally.schema import EXCEPTIONS
 
@@ -94,9 +94,9 @@ def aging_by_priority(exceptions: DataFrame, as_of: date) -> DataFrame:
 
 def triage_queue(exceptions: DataFrame, claims: DataFrame) -> DataFrame:
     """Unresolved exceptions by priority and amount, with the exposure cleared through each."""
-    waiting = lookup(exceptions.where(is_unresolved()), claims, "claim_id", ["client_id", "funder_id"])
+    waiting = exceptions.where(is_unresolved())
     queue = ranked(
-        waiting.select(
+        exceptions_with_claims(waiting, claims).select(
             "exception_id",
             "claim_id",
             "client_id",
@@ -112,17 +112,17 @@ def triage_queue(exceptions: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def daily_backlog(exceptions: DataFrame, year: int) -> DataFrame:
-    """For each day of a year, the exceptions detected, resolved and open at its end, by dates alone.
+    """For each day of a year, the exceptions detected, resolved and open at its end.
 
-    An exception adds to the backlog once and leaves it once, so the running sum is over the days
-    and not over the exceptions. What happened in earlier years is carried in on New Year's Day.
+    Dates alone decide. An exception joins the backlog once and leaves it once, so the running sum
+    is over days and not over exceptions. Earlier years are carried in on New Year's Day.
     """
     new_year = F.lit(date(year, 1, 1))
     on_the_day = F.col("day") >= new_year
     step = F.col("step")
     events = (
         exceptions.where("resolved_date IS NULL OR resolved_date >= detected_date")
-        .selectExpr("exception_amount", "stack(2, detected_date, 1, resolved_date, -1) AS (day, step)")
+        .selectExpr("*", "stack(2, detected_date, 1, resolved_date, -1) AS (day, step)")
         .where(F.year("day") <= year)
     )
     so_far = Window.partitionBy(F.year("backlog_date")).orderBy("backlog_date")

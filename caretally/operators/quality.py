@@ -14,11 +14,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.numbers import total
+from caretally.functions.rules import Rule
 from caretally.functions.terms import over_tolerance_sql
 from caretally.functions.text import as_declared
-from caretally.operators.constraints import column_rules
+from caretally.operators.constraints import calendar_rules, column_rules, load_rules
 from caretally.operators.frames import literal_rows, union_all
-from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, FUNDERS, SOURCES, VISITS, Source
+from caretally.schema import (
+    ALLOCATIONS,
+    CLAIMS,
+    DIM_DATE,
+    DIM_SERVICE,
+    EXCEPTIONS,
+    FUNDERS,
+    SOURCES,
+    STAR_TABLES,
+    VISITS,
+    Source,
+)
 
 Tables = Mapping[Source, DataFrame]
 
@@ -163,21 +175,37 @@ def unknown_references(tables: Tables) -> DataFrame:
 
 def constraint_violations(tables: Tables) -> DataFrame:
     """How many rows break each of the warehouse's column rules; unbroken rules are left out."""
-    counted = union_all(
-        _evaluate(
-            rows,
-            [
-                _Measure(source, rule.name, rule.column, f"count_if({rule.broken_when})")
-                for rule in column_rules(source)
-            ],
-        )
-        for source, rows in tables.items()
-    )
+    counted = union_all(_count_broken(tables[s], s, column_rules(s)) for s in tables)
     return counted.where("violations > 0").selectExpr(
         "source_table", "column_name", "check_name AS rule", "violations"
     )
 
 
+def warehouse_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Audit the nine stored warehouse tables: their keys, references and load rules.
+
+    Gives one row for each broken rule, so a sound warehouse gives none.
+    """
+    rules = {table.name: load_rules(table.source) for table in STAR_TABLES}
+    rules[DIM_DATE] = calendar_rules()
+    # Visits call the key of the service dimension by another name.
+    frames = {name: stored[name] for name in rules}
+    frames[DIM_SERVICE] = stored[DIM_SERVICE].selectExpr("service_code AS service_type")
+    tables = {Source(name, dict(rows.dtypes), essential=()): rows for name, rows in frames.items()}
+    counted = [_count_broken(tables[t], t, rules[t.name]) for t in tables if t.name in rules]
+    counted += [_evaluate(*_id_checks(tables, table)) for table in tables]
+    return (
+        union_all(counted)
+        .where("violations > 0 AND check_name != 'duplicates'")
+        .selectExpr("source_table AS table_name", "column_name", "check_name AS rule", "violations")
+    )
+
+
+def _count_broken(rows: DataFrame, source: Source, rules: list[Rule]) -> DataFrame:
+    measures = [_Measure(source, r.name, r.column, f"count_if({r.broken_when})") for r in rules]
+    return _evaluate(rows, measures)
+
+
 def _evaluate(rows: DataFrame, measures: list[_Measure]) -> DataFrame:
     """Take all the measures in one aggregation, and give a row for each."""
     entries = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.numbers import MONEY, total
 from caretally.operators.frames import literal_rows
-from caretally.sources.scratch import checkpointed
+from caretally.scratch import checkpointed
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1

@@ -59,8 +59,9 @@ def changed_rows(stored: DataFrame, versions: DataFrame, table: StarTable) -> Da
         is_stale = new["last_change_no"] <= old["last_change_no"]
         is_earlier = old.isNull() | (new["first_change_no"] < old["first_change_no"])
         last, first = F.when(is_stale, old).otherwise(new), F.when(is_earlier, new).otherwise(old)
-        from_first = (table.event_date, "first_change_no")
-        merged = F.struct(*((first if n in from_first else last)[n].alias(n) for n in table.columns))
+        merged = last
+        for name in (table.event_date, "first_change_no"):
+            merged = merged.withField(name, first[name])
 
     whole_row = F.struct(*table.columns)
     incoming = warehouse_rows(versions, table).select(key, whole_row.alias("new"))

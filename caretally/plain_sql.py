@@ -1,24 +1,35 @@
 """What the queries return, stated in plain DuckDB SQL with no regard for speed.
 
-The statements lie in the ``sql`` folders beside the queries, one file for each. They read the raw
-tables by name, and share the definitions of valid and current rows in ``_definitions.sql``. The
-tests compare each query, at its default parameters, with its statement.
+The statements lie in the ``sql`` folders beside the queries, one file for each. A statement may
+read the raw tables, the shared definitions in ``_definitions.sql`` and other statements, all by
+name. The tests compare each query, at its default parameters, with its statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("plans", "streaming")
+    for file in (files("caretally") / package / "sql").iterdir()
+    if file.name.endswith(".sql")
+}
 
-def plain_sql() -> dict[str, str]:
-    """A complete statement for each query that has one, by the query's name."""
-    folders = [files("caretally") / package / "sql" for package in ("plans", "streaming")]
-    definitions = (folders[0] / "_definitions.sql").read_text(encoding="utf-8")
-    return {
-        file.name.removesuffix(".sql"): (
-            f"{definitions}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        )
-        for folder in folders
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
-        if not file.name.startswith("_")
-    }
+
+def stated_queries() -> list[str]:
+    """Names of the queries that have a statement."""
+    return sorted(name for name in _FILES if not name.startswith("_"))
+
+
+def plain_sql(name: str) -> str:
+    """A query's statement, complete with everything that it refers to."""
+    return _FILES["_definitions"].read_text(encoding="utf-8") + f"FROM ({_with_its_parts(name)})"
+
+
+def _with_its_parts(name: str) -> str:
+    statement = _FILES[name].read_text(encoding="utf-8")
+    used = sorted(set(re.findall(r"(?:FROM|JOIN) (\w+)", statement)) & set(_FILES))
+    parts = ", ".join(f"{part} AS ({_with_its_parts(part)})" for part in used)
+    return f"WITH {parts} FROM ({statement})" if used else statement

@@ -13,9 +13,9 @@ from caretally.plans.processing import write_processed
 from caretally.plans.quality import write_quality_report
 from caretally.plans.warehouse import stored_rows
 from caretally.schema import REPORT_YEAR, SOURCES
+from caretally.scratch import new_folder
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
-from caretally.sources.scratch import new_folder
 from caretally.sources.store import TableStore
 from caretally.sources.warehouse import load_star
 
@@ -33,8 +33,8 @@ def batch_load_end_to_end(
 ) -> DataFrame:
     """Check, clean and load all sources, and return the counts of each step for each source.
 
-    The results go to the folders ``processed`` and ``warehouse`` of ``output_dir``. A missing source
-    stops the run before anything is written. What the checks find never stops it.
+    The results go to the folders ``processed`` and ``warehouse`` of ``output_dir``. A missing
+    source stops the run before anything is written. What the checks find never stops it.
     """
     sources = Sources(spark, source_dir)
     raw = sources.all_raw()

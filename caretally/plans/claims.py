@@ -55,7 +55,7 @@ def filtered_claims(
 
 
 def claim_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the cities, programs, funders and range of service dates that claims can be filtered by."""
+    """List the cities, programs, funders and service dates that claims can be filtered by."""
     sources = Sources(spark, source_dir)
     referred_to = (sources.current(source, by_key=True) for source in (VISITS, CLIENTS, FUNDERS))
     return enrichment.filter_options(sources.valid(CLAIMS), *referred_to)
@@ -93,7 +93,8 @@ def rejection_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the claims flagged as possible duplicates, numbered from the largest amount."""
-    return claims.largest_first(claims.flagged_duplicates(Sources(spark, source_dir).current(CLAIMS)))
+    flagged = claims.flagged_duplicates(Sources(spark, source_dir).current(CLAIMS))
+    return claims.largest_first(flagged)
 
 
 def duplicate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.operators import deliveries
 from caretally.operators.frames import union_all
 from caretally.schema import CLAIMS, VISITS, Source
+from caretally.scratch import checkpointed
 from caretally.sources.exports import Sources
-from caretally.sources.scratch import checkpointed
 from caretally.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,16 @@ def check_date_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.date_check(Sources(spark, source_dir).delivered_lines())
 
 
-def read_visit_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_visit_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered visit files into a typed table, keeping aside the faulty lines."""
     return read_delivered_files(Sources(spark, source_dir), VISITS, TableStore(spark, output_dir))
 
 
-def read_claim_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_claim_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered claim files into a typed table, keeping aside the faulty lines."""
     return read_delivered_files(Sources(spark, source_dir), CLAIMS, TableStore(spark, output_dir))
 

@@ -34,7 +34,9 @@ def oldest_exceptions(
     return exceptions.oldest(Sources(spark, source_dir).valid(EXCEPTIONS), as_of, count)
 
 
-def unresolved_exception_aging(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def unresolved_exception_aging(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Age every unresolved exception, and class it as recent, aging or critical."""
     return exceptions.unresolved_aging(Sources(spark, source_dir).current(EXCEPTIONS), as_of)
 
@@ -50,6 +52,8 @@ def exception_triage_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     return exceptions.triage_queue(sources.current(EXCEPTIONS), sources.current(CLAIMS))
 
 
-def daily_exception_backlog(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def daily_exception_backlog(
+    spark: SparkSession, source_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Rebuild the backlog of open exceptions and its exposure for every day of a year."""
     return exceptions.daily_backlog(Sources(spark, source_dir).current(EXCEPTIONS), year)

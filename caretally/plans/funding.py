@@ -12,7 +12,7 @@ from caretally.sources.exports import Sources
 
 
 def allocation_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show for every valid allocation its approved spend, what remains and whether it is at risk."""
+    """Show every valid allocation's approved spend, what remains and whether it is at risk."""
     sources = Sources(spark, source_dir)
     return funding.allocation_utilization(sources.valid(ALLOCATIONS), sources.valid(CLAIMS))
 
@@ -33,13 +33,17 @@ def top_at_risk_funding(spark: SparkSession, source_dir: str, count: int = 20) -
     return funding.top_at_risk_budgets(*map(sources.current, (ALLOCATIONS, CLAIMS, FUNDERS)), count)
 
 
-def active_funding_utilization(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def active_funding_utilization(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Compare the money and hours used with each allocation that has not ended."""
     tables = map(Sources(spark, source_dir).current, (ALLOCATIONS, CLAIMS, VISITS, FUNDERS))
     return funding.active_utilization(*tables, as_of)
 
 
-def funding_utilization_legacy(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def funding_utilization_legacy(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Reproduce the old warehouse's inflated utilization figures, for reconciling with it."""
     tables = map(Sources(spark, source_dir).current, (ALLOCATIONS, CLAIMS, VISITS, FUNDERS))
     return funding.legacy_utilization(*tables, as_of)

@@ -35,7 +35,9 @@ def monthly_operations(spark: SparkSession, source_dir: str, year: int = REPORT_
     return rollups.monthly_operations(*tables, year)
 
 
-def monthly_operations_legacy(spark: SparkSession, source_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def monthly_operations_legacy(
+    spark: SparkSession, source_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Reproduce the old warehouse's two inflated monthly summaries, for reconciling with it."""
     tables = map(Sources(spark, source_dir).current, (VISITS, CLAIMS, EXCEPTIONS))
     return rollups.legacy_monthly_operations(*tables, year).drop("year", "month")

@@ -16,7 +16,10 @@ from caretally.sources.store import TableStore, Transaction
 
 
 def clean_and_split_sources(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write each source's valid and rejected rows, and return the loading summary."""
     with TableStore(spark, output_dir).transaction() as outputs:
@@ -96,5 +99,5 @@ def visit_detail_export(
 
 
 def _service_key(service_type: Column) -> Column:
-    """A folder name for a type. The type itself could be blank, too long, or differ only in case."""
+    """A folder name for a type, which itself may be blank, too long or differ only in case."""
     return F.coalesce(F.md5(service_type), F.lit("none"))

@@ -5,16 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretally.operators import quality, versions, visits
-from caretally.schema import ALLOCATIONS, VISITS
+from caretally.operators.frames import row_counts
+from caretally.schema import ALLOCATIONS, SOURCES, VISITS
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
 
-def quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run every check on the seven raw sources, and write the findings as CSV."""
     with TableStore(spark, output_dir).transaction() as outputs:
         report = write_quality_report(outputs, Sources(spark, source_dir))
@@ -29,6 +33,20 @@ def write_quality_report(outputs: Transaction, sources: Sources) -> DataFrame:
     return report
 
 
+def source_table_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report which of the seven source tables are in the folder, and how many rows each has."""
+    sources = Sources(spark, source_dir)
+    present = {source.name: sources.raw(source) for source in SOURCES if sources.location(source)}
+    tables = {source.name: present.get(source.name, spark.range(0)) for source in SOURCES}
+    status = F.when(F.col("source_table").isin(list(present)), "loaded").otherwise("missing")
+    return row_counts(tables, "source_table", "data_rows").select(
+        "source_table",
+        status.alias("status"),
+        "data_rows",
+        F.lit(len(present) == len(SOURCES)).alias("all_loaded"),
+    )
+
+
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the checks that pass, warn and fail, without writing a report."""
     tables = Sources(spark, source_dir).all_as_stored()

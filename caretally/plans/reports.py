@@ -26,9 +26,9 @@ from caretally.schema import (
     VISITS,
     WORKERS,
 )
+from caretally.scratch import checkpointed
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
-from caretally.sources.scratch import checkpointed
 from caretally.sources.store import TableStore
 
 # How many rows the ranked tables of a report show.
@@ -73,8 +73,8 @@ def funding_health_report(
 ) -> DataFrame:
     """Refresh the funding report: spend per funder, and the most used and at-risk allocations."""
     sources = Sources(spark, source_dir)
-    all_claims = sources.valid(CLAIMS)
-    utilization = checkpointed(funding.allocation_utilization(sources.valid(ALLOCATIONS), all_claims))
+    allocations, all_claims = sources.valid(ALLOCATIONS), sources.valid(CLAIMS)
+    utilization = checkpointed(funding.allocation_utilization(allocations, all_claims))
     figures = kpis.headline_figures(all_claims, sources.valid(EXCEPTIONS), utilization)
     with TableStore(spark, output_dir).transaction() as report:
         report.replace_all(
@@ -88,7 +88,9 @@ def funding_health_report(
     return report.read("funder_summary")
 
 
-def operations_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def operations_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Refresh the operations report: overloaded workers, late documentation and visit statuses."""
     sources = Sources(spark, source_dir)
     all_visits = sources.valid(VISITS)

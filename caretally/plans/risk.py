@@ -49,14 +49,18 @@ def claim_risk_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return featured_claims(spark, source_dir).select("row_no", "claim_id", reasons)
 
 
-def stratified_claim_split(spark: SparkSession, source_dir: str, seed: int = split.SEED) -> DataFrame:
+def stratified_claim_split(
+    spark: SparkSession, source_dir: str, seed: int = split.SEED
+) -> DataFrame:
     """Split the valid claims repeatably into 75% training and 25% test rows of each class."""
     claims = Sources(spark, source_dir).valid(CLAIMS)
     labelled = claims.select("row_no", "claim_id", features.target().alias(TARGET))
     return split.with_split(labelled, seed=seed)
 
 
-def risk_model_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_model_run(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the model, and publish it together with its metrics and every claim's score.
 
     Writes ``risk_model``, ``risk_model_metrics`` and ``risk_scores``, and returns the last. Without
@@ -100,7 +104,9 @@ def claim_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return _or_no_rows(spark, scoring.SCORES_SCHEMA, lambda: scoring.train(claims).scores())
 
 
-def top_risk_claims(spark: SparkSession, source_dir: str, count: int = REVIEW_LIST_SIZE) -> DataFrame:
+def top_risk_claims(
+    spark: SparkSession, source_dir: str, count: int = REVIEW_LIST_SIZE
+) -> DataFrame:
     """List the claims that analysts should review first."""
     return scoring.review_first(claim_scores(spark, source_dir), count)
 

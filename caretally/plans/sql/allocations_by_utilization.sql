@@ -1,8 +1,5 @@
-SELECT row_number() OVER (
-        ORDER BY coalesce((100 * spend) / nullif(100 * allocated_amount, 0), 0) DESC, row_no
-    ) AS position,
-    * RENAME (spend AS total_approved_spend),
-    (allocated_amount - spend)::DECIMAL(20, 2) AS remaining_funding,
-    coalesce(100 * spend / nullif(allocated_amount, 0), 0) AS utilization_pct,
-    allocated_amount > 0 AND spend >= 0.9 * allocated_amount AS at_risk
-FROM charged_allocations
+SELECT row_number() OVER most_used AS position, *
+FROM allocation_utilization
+WINDOW most_used AS (
+    ORDER BY coalesce(100 * total_approved_spend / nullif(100 * allocated_amount, 0), 0) DESC, row_no
+)

@@ -1,6 +1,4 @@
-SELECT row_number() OVER (ORDER BY (100 * spend) / (100 * allocated_amount) DESC, row_no) AS position,
-    row_no, allocation_id, client_id, funder_id, allocated_amount, spend AS total_approved_spend,
-    (allocated_amount - spend)::DECIMAL(20, 2) AS remaining_funding,
-    100 * spend / allocated_amount AS utilization_pct, count(*) OVER () AS at_risk_count
-FROM charged_allocations
-WHERE allocated_amount > 0 AND spend >= 0.9 * allocated_amount
+SELECT position, row_no, allocation_id, client_id, funder_id, allocated_amount,
+    total_approved_spend, remaining_funding, utilization_pct, count(*) OVER () AS at_risk_count
+FROM allocations_by_utilization
+WHERE at_risk

@@ -1,4 +1,4 @@
-SELECT row_no, claim_id, concat_ws(
+SELECT row_no, claim_id, coalesce(nullif(concat_ws(
     '; ',
     CASE WHEN delay < 0 THEN NULL WHEN delay = 0 THEN 'No delay'
         WHEN delay <= 5 THEN 'Minor delay (1-5d)' WHEN delay <= 15 THEN 'Moderate delay (6-15d)'
@@ -11,7 +11,7 @@ SELECT row_no, claim_id, concat_ws(
         WHEN claim_amount <= 10000 THEN 'Very high value' END,
     CASE WHEN kind IN ('Provincial', 'Federal', 'Municipal', 'Unknown') THEN kind || ' funder'
         WHEN kind = 'Private Insurance' THEN 'Private insurance' END
-) AS reason_summary
+), ''), 'Standard review') AS reason_summary
 FROM (
     SELECT *, coalesce(documentation_delay_days, 0) AS delay,
         coalesce(funding_type, 'Unknown') AS kind

@@ -78,9 +78,8 @@ def reporting_views(
 
     months = rollups.legacy_monthly_operations(*of(VISITS, CLAIMS, EXCEPTIONS), year)
     budgets = funding.legacy_utilization(*of(ALLOCATIONS, CLAIMS, VISITS, FUNDERS), as_of)
-    active = lookup(
-        budgets.where("scope = 'active'"), tables[FUNDERS], "funder_id", ["funder_name", "funding_type"]
-    )
+    named = lookup(budgets, tables[FUNDERS], "funder_id", ["funder_name", "funding_type"])
+    active = named.where("scope = 'active'")
     weeks = visits.weekly_hours(tables[VISITS])
     return {
         "vw_monthly_operations": months.where("scope = 'all_days'"),

@@ -17,6 +17,7 @@ from caretally.operators import star
 from caretally.operators.cleaning import valid_rows, validity_rules
 from caretally.operators.constraints import load_rules
 from caretally.operators.frames import row_counts, union_all
+from caretally.operators.quality import warehouse_violations
 from caretally.schema import (
     ALLOCATIONS,
     CLIENTS,
@@ -78,7 +79,9 @@ def load_star_schema(
     return figures.groupBy("source_table").agg(*(F.max(n).alias(n) for n in figures.columns[1:]))
 
 
-def resume_star_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_star_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rehearse recovery: break off a load among the facts, restart it, and then repeat it.
 
     Returns the rows that a reader of each table sees after each of the three attempts.
@@ -102,28 +105,47 @@ def resume_star_load(spark: SparkSession, source_dir: str, output_dir: str | Non
     return union_all(phases)
 
 
+def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the keys, references and value rules that a stored warehouse breaks.
+
+    A full load breaks none. Changes from the feeds are merged without those checks, because a claim
+    may arrive before its visit.
+    """
+    stored = TableStore(spark, warehouse_dir).snapshot()
+    names = [table.name for table in STAR_TABLES] + [DIM_DATE, DIM_SERVICE]
+    return warehouse_violations({name: stored.read(name) for name in names})
+
+
 def stored_rows(stored: Snapshot, column: str) -> DataFrame:
     """For each source, the number of rows in its warehouse table."""
     tables = {table.source.name: stored.read(table.name) for table in STAR_TABLES}
     return row_counts(tables, "source_table", column)
 
 
-def load_dim_client(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_dim_client(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the client dimension, so that each client has their latest details."""
     return _load_table(spark, source_dir, output_dir, DIM_CLIENT, load_rules(CLIENTS))
 
 
-def load_dim_worker(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_dim_worker(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the worker dimension, so that each worker has their latest type and capacity."""
     return _load_table(spark, source_dir, output_dir, DIM_WORKER, load_rules(WORKERS))
 
 
-def load_dim_funder(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_dim_funder(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the funder dimension, so that each funder has its latest name, limit and deadline."""
     return _load_table(spark, source_dir, output_dir, DIM_FUNDER, load_rules(FUNDERS))
 
 
-def load_dim_service(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_dim_service(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the service types of the exported visits, and then those that only the feed brings."""
     sources = Sources(spark, source_dir)
     with TableStore(spark, output_dir).transaction() as stored:
@@ -144,7 +166,9 @@ def load_dim_date(
     return stored.read(DIM_DATE)
 
 
-def upsert_allocations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_allocations(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the valid allocations. An amended one replaces the earlier one entirely."""
     return _load_table(spark, source_dir, output_dir, FACT_ALLOCATION, validity_rules(ALLOCATIONS))
 
@@ -159,13 +183,19 @@ def upsert_claims(spark: SparkSession, source_dir: str, output_dir: str | None =
     return _load_with_changes(spark, source_dir, output_dir, FACT_CLAIM)
 
 
-def upsert_exceptions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_exceptions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the valid exceptions and merge in their feed. A detection date stays as inserted."""
     return _load_with_changes(spark, source_dir, output_dir, FACT_EXCEPTION)
 
 
 def _load_table(
-    spark: SparkSession, source_dir: str, output_dir: str | None, table: StarTable, rules: list[Rule]
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    table: StarTable,
+    rules: list[Rule],
 ) -> DataFrame:
     with TableStore(spark, output_dir).transaction() as stored:
         warehouse.load_export(stored, table, Sources(spark, source_dir).raw(table.source), rules)

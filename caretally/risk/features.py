@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caretally.functions.numbers import clip, or_zero, percent, ratio
 from caretally.functions.terms import hours_variance, is_rejected
 from caretally.operators.joins import lookup
-from caretally.sources.scratch import checkpointed
+from caretally.scratch import checkpointed
 
 NUMERIC_FEATURES = (
     "log_claim_amount",
@@ -51,6 +51,7 @@ FUNDER_PHRASES = {
     "Private Insurance": "Private insurance",
     "Unknown": "Unknown funder",
 }
+NO_PHRASES = "Standard review"
 
 
 def target() -> Column:
@@ -76,20 +77,19 @@ def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> D
         "has_duplicate_flag": F.col("duplicate_candidate_flag").cast("int"),
         "doc_delay_days": F.col("documentation_delay_days"),
     }
-    return rows.withColumns(
-        {
-            **{n: clip(or_zero(value), -FEATURE_LIMIT, FEATURE_LIMIT) for n, value in numbers.items()},
-            **{name: F.coalesce(name, F.lit("Unknown")) for name in CATEGORICAL_FEATURES},
-            TARGET: target(),
-        }
-    )
+    bounded = {n: clip(or_zero(v), -FEATURE_LIMIT, FEATURE_LIMIT) for n, v in numbers.items()}
+    categories = {name: F.coalesce(name, F.lit("Unknown")) for name in CATEGORICAL_FEATURES}
+    return rows.withColumns({**bounded, **categories, TARGET: target()})
 
 
 def reason_summary() -> Column:
     """The factors of a row of :func:`with_features` in words. It does not depend on the model."""
 
     def in_range(name: str, phrases: dict[tuple[int, int], str]) -> str:
-        cases = (f"WHEN {name} BETWEEN {a} AND {b} THEN '{text}'" for (a, b), text in phrases.items())
+        cases = (
+            f"WHEN {name} BETWEEN {low} AND {high} THEN '{text}'"
+            for (low, high), text in phrases.items()
+        )
         return f"CASE {' '.join(cases)} END"
 
     def equal_to(name: str, phrases: dict) -> str:
@@ -103,7 +103,8 @@ def reason_summary() -> Column:
         in_range("claim_amount", AMOUNT_PHRASES),
         equal_to("funding_type", FUNDER_PHRASES),
     ]
-    return F.concat_ws("; ", *map(F.expr, parts))
+    summary = F.concat_ws("; ", *map(F.expr, parts))
+    return F.coalesce(F.nullif(summary, F.lit("")), F.lit(NO_PHRASES))
 
 
 def category_levels(features: DataFrame, copies: Column) -> dict[str, dict[str, int]]:

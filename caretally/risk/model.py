@@ -25,8 +25,8 @@ from caretally.risk.features import (
     TARGET,
     category_levels,
 )
+from caretally.scratch import checkpointed
 from caretally.session import in_parallel
-from caretally.sources.scratch import checkpointed
 
 # The summed log loss weighs this much against half the summed squared coefficients.
 LOSS_WEIGHT = 1.0
@@ -37,7 +37,8 @@ _EXAMPLES_PER_TASK = 100_000
 
 _INTERCEPT = "intercept"
 _TERMS_SCHEMA = (
-    "feature string, level string, coefficient double, claim_rows bigint, center double, scale double"
+    "feature string, level string, coefficient double, claim_rows bigint,"
+    " center double, scale double"
 )
 ODDS_RATIOS_SCHEMA = "feature string, level string, odds_ratio double, claim_rows bigint"
 

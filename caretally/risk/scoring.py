@@ -14,7 +14,7 @@ from caretally.operators.ranking import top
 from caretally.risk.features import FEATURES, TARGET, reason_summary
 from caretally.risk.model import RiskModel, fit
 from caretally.risk.split import held_out
-from caretally.sources.scratch import checkpointed
+from caretally.scratch import checkpointed
 
 MIN_CLAIMS = 10
 
@@ -52,10 +52,9 @@ def require_trainable(features: DataFrame) -> None:
 
 def with_scores(features: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score``, the probability to four decimals, and the ``risk_band`` it falls in."""
-    band = F.coalesce(*(F.when(F.col("risk_score") <= limit, name) for name, limit in BANDS.items()))
-    return features.withColumn("risk_score", F.round(model.probability(), 4)).withColumn(
-        "risk_band", band
-    )
+    scored = features.withColumn("risk_score", F.round(model.probability(), 4))
+    fitting = (F.when(F.col("risk_score") <= limit, name) for name, limit in BANDS.items())
+    return scored.withColumn("risk_band", F.coalesce(*fitting))
 
 
 @dataclass(frozen=True)

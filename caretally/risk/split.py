@@ -17,13 +17,13 @@ from caretally.risk.features import TARGET
 TEST_SHARE = 0.25
 SEED = 42
 
-# Each pass reads up to twelve more bits of the 64 in a ticket.
-_SHIFTS = (52, 40, 28, 16, 4, 0)
+# Each pass reads up to ten more bits of the 64 in a ticket.
+_SHIFTS = (54, 44, 34, 24, 14, 4, 0)
 
 
 @dataclass
 class _Cut:
-    """Tickets under ``low`` are held out, and so are the ``wanted`` lowest of those up to ``high``."""
+    """Holds out the tickets under ``low``, and the ``wanted`` lowest from there to ``high``."""
 
     wanted: int
     low: int = -(2**63)

@@ -37,8 +37,9 @@ class Sources:
     """The source tables in a folder.
 
     A table is ``<name>.parquet``, which must have ``row_no``, or ``<name>.csv`` with a header;
-    either may be a file or a folder of files. The folder may also be the processed output of a
-    batch load or, for the queries that read only current records, its warehouse.
+    either may be a file or a folder of files, and may drop the ``care_`` from its name. The folder
+    may also be the processed output of a batch load or, for the queries that read only current
+    records, its warehouse.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
@@ -51,7 +52,8 @@ class Sources:
         """Where the table is, or None if it is missing."""
         if self._stored is not None:
             return next(iter(self._stored.paths(source.name)), None)
-        names = (f"{source.name}.{file_format}" for file_format in READ_OPTIONS)
+        stems = dict.fromkeys([source.name, source.name.removeprefix("care_")])
+        names = (f"{stem}.{file_format}" for stem in stems for file_format in READ_OPTIONS)
         return next((self.folder.path(name) for name in names if self.folder.exists(name)), None)
 
     def require(self, sources: Iterable[Source] = SOURCES) -> None:
@@ -73,7 +75,9 @@ class Sources:
         """Every row, in the declared schema. Absent columns and unreadable text are null."""
         path = self._path(source)
         if path.endswith(".parquet"):
-            return self.spark.read.schema(source.export_schema).parquet(path)
+            rows = self.spark.read.schema(source.export_schema).parquet(path)
+            unordered = f"raise_error('A row of {source.name} has no row_no to order its versions')"
+            return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {unordered})"))
         rows = self.as_stored(source)
         if "row_no" not in rows.columns:
             rows = _in_file_order(rows).withColumnRenamed("position", "row_no")

@@ -22,10 +22,10 @@ from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.joins import having_key, lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import ddl
+from caretally.scratch import new_folder
 from caretally.session import in_parallel
 from caretally.sources.folders import Folder
 from caretally.sources.formats import READ_OPTIONS, WRITE_OPTIONS
-from caretally.sources.scratch import new_folder
 
 COMMITS = "_commits"
 
@@ -139,6 +139,11 @@ class Transaction(Snapshot):
         self.create(name, dict(rows.dtypes), key)
         return self._add_part(name, rows)
 
+    def compact(self, name: str) -> None:
+        """Merge all parts of a table, so that its readers no longer have to apply upserts."""
+        if len(self.paths(name)) > 1:
+            self._merge_parts(name, 0)
+
     def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         part = self._write(name, rows)
@@ -151,17 +156,19 @@ class Transaction(Snapshot):
 
     def _merge_newest_parts(self, name: str) -> None:
         """Merge the newest parts. A part joins only once those after it are as large together."""
-        table = self._tables[name]
-        sizes = [self._folder.size(part) for part in table.parts]
+        sizes = [self._folder.size(part) for part in self._tables[name].parts]
         outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        start = next(outgrown, len(sizes) - 2)
+        self._merge_parts(name, next(outgrown, len(sizes) - 2))
+
+    def _merge_parts(self, name: str, start: int) -> None:
+        table = self._tables[name]
         merged = self._read_parts(table, table.parts[start:]).hint("rebalance")
         table.parts[start:] = [self._write(name, merged)]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         table = self._tables[name]
         part = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        typed = (f"CAST({column} AS {dtype}) AS {column}" for column, dtype in table.columns.items())
+        typed = (f"CAST({c} AS {dtype}) AS {c}" for c, dtype in table.columns.items())
         rows.selectExpr(*typed).write.save(
             self._folder.path(part),
             table.file_format,

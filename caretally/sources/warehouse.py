@@ -30,8 +30,8 @@ from caretally.schema import (
     Source,
     StarTable,
 )
+from caretally.scratch import checkpointed
 from caretally.session import in_parallel
-from caretally.sources.scratch import checkpointed
 from caretally.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -139,4 +139,5 @@ def add_calendar(transaction: Transaction, years: DataFrame) -> None:
 def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame) -> None:
     parents = {key: transaction.read(PARENT_TABLE[key].name) for key in table.source.foreign_keys}
     marked, reference_rules = mark_references(rows, parents)
-    load_export(transaction, table, checkpointed(marked), load_rules(table.source) + reference_rules)
+    rules = load_rules(table.source) + reference_rules
+    load_export(transaction, table, checkpointed(marked), rules)

@@ -42,14 +42,15 @@ def stream_claim_upsert(
     """Replay the recorded claim feed into the claim facts, across a stop and a restart.
 
     The stream is sent the changes made before ``stop_on``, and stops. It is then sent the rest and
-    restarted from its saved progress. Returns the stored claims that the feed has changed. To follow
-    a live feed, use :func:`stream_fact_upsert`.
+    restarted from its saved progress. Returns the stored claims that the feed has changed. To
+    follow a live feed, use :func:`stream_fact_upsert`.
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
     inbox = store.folder.path("_inbox")
     before_stop = utc_day("changed_at") < stop_on
     for period in (before_stop, ~before_stop):
-        sources.changes(CLAIMS).where(period).write.parquet(f"{inbox}/{CLAIMS.feed}.parquet", "append")
+        delivery = sources.changes(CLAIMS).where(period)
+        delivery.write.parquet(f"{inbox}/{CLAIMS.feed}.parquet", mode="append")
         _keep_current(store, FACT_CLAIM, sources, inbox, Pace())
     return store.read(FACT_CLAIM.name).where("last_change_no IS NOT NULL").drop("first_change_no")
 

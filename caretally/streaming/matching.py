@@ -34,10 +34,14 @@ _CLAIM_COLUMNS = ["change_no", "changed_at", "visit_id", "claim_id", "claim_date
 def stream_claim_visit_match(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pair completed visits with their claims, whichever arrives first, to see how soon they are billed."""
+    """Pair completed visits with their claims, to see how soon they are billed.
+
+    Either may arrive first. Each pair is appended to ``claim_visit_matches`` once.
+    """
     store = TableStore(spark, output_dir)
-    visits, claims = (valid_rows(read_feed(spark, source_dir, s, pace), s) for s in (VISITS, CLAIMS))
-    visits, claims = visits.where(is_completed()).select(_VISIT_COLUMNS), claims.select(_CLAIM_COLUMNS)
+    visits = valid_rows(read_feed(spark, source_dir, VISITS, pace), VISITS)
+    visits = visits.where(is_completed()).select(_VISIT_COLUMNS)
+    claims = valid_rows(read_feed(spark, source_dir, CLAIMS, pace), CLAIMS).select(_CLAIM_COLUMNS)
     with store.transaction() as stored:
         stored.create(VISIT_HISTORY, dict(visits.dtypes))
         stored.create(CLAIM_HISTORY, dict(claims.dtypes))
@@ -48,17 +52,15 @@ def stream_claim_visit_match(
 
 def matching_pairs(visits: DataFrame, claims: DataFrame) -> DataFrame:
     """The pairs of a visit change and a claim change for that visit that was made soon after it."""
-    soon_after = (
-        "claim.visit_id = visit.visit_id AND claim.changed_at >= visit.changed_at"
-        f" AND unix_micros(claim.changed_at) - unix_micros(visit.changed_at) <= {MATCH_SECONDS * 10**6}"
-    )
+    waited = F.unix_micros("claim.changed_at") - F.unix_micros("visit.changed_at")
     return (
         visits.alias("visit")
-        .join(claims.alias("claim"), F.expr(soon_after))
+        .join(claims.alias("claim"), "visit_id")
+        .where(waited.between(0, MATCH_SECONDS * 1_000_000))
         .selectExpr(
             "visit.change_no AS visit_change_no",
             "claim.change_no AS claim_change_no",
-            "claim.visit_id",
+            "visit_id",
             "claim_id",
             "claim_amount",
             "datediff(claim_date, service_date) AS days_to_claim",
@@ -75,7 +77,8 @@ def _match_batch(stored: Transaction, changes: DataFrame) -> None:
     in_reach = F.col("changed_at").between(
         F.timestamp_seconds(F.lit(earliest)), F.timestamp_seconds(F.lit(latest))
     )
-    old_visits, old_claims = (stored.read(t).where(in_reach) for t in (VISIT_HISTORY, CLAIM_HISTORY))
+    old_visits = stored.read(VISIT_HISTORY).where(in_reach)
+    old_claims = stored.read(CLAIM_HISTORY).where(in_reach)
     visits = changes.where("claim_id IS NULL").select(_VISIT_COLUMNS)
     claims = changes.where("claim_id IS NOT NULL").select(_CLAIM_COLUMNS)
     new_visits, new_claims = in_parallel(

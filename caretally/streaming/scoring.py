@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
-from caretally.operators.joins import having_key
+from caretally.operators.joins import lookup
 from caretally.operators.versions import latest
 from caretally.plans.risk import MODEL_TABLE, featured_claims
-from caretally.risk.features import VISIT_INPUTS, with_features
+from caretally.risk.features import with_features
 from caretally.risk.model import RiskModel
 from caretally.risk.scoring import NoModelError, train, with_scores
 from caretally.schema import CLAIMS, FUNDERS, VISITS
 from caretally.sources.exports import Sources
-from caretally.sources.scratch import written
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming.feeds import Pace, follow, read_feed, unseen
 
@@ -38,8 +37,8 @@ def stream_claim_scoring(
 ) -> DataFrame:
     """Score each valid claim change once, with the model that is saved in ``output_dir``.
 
-    If there is none yet, one is fitted on the export and saved. Visits are taken as the export and
-    their own feed have them when the job starts, so every batch of a run sees the same ones.
+    If there is none yet, one is fitted on the export and saved. A claim is scored against the
+    newest version of its visit, in the export or in all of the visit feed that has arrived.
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
     with store.transaction() as stored:
@@ -53,20 +52,21 @@ def stream_claim_scoring(
             stored.replace(MODEL_TABLE, fitted.to_table(spark))
 
     model = RiskModel.from_table(store.read(MODEL_TABLE))
-    visits, funders = written(_newest_visits(sources)), sources.current(FUNDERS)
 
     def score(outputs: Transaction, changes: DataFrame) -> None:
-        claimed_visits = having_key(visits, changes.select("visit_id").distinct(), ["visit_id"])
-        claims = with_features(unseen(changes, outputs, SCORES), claimed_visits, funders)
+        visits, funders = _claimed_visits(sources, changes), sources.current(FUNDERS)
+        claims = with_features(unseen(changes, outputs, SCORES), visits, funders)
         outputs.append(SCORES, with_scores(claims, model))
 
-    follow(valid_rows(read_feed(spark, source_dir, CLAIMS, pace), CLAIMS), store, SCORES, score, pace)
+    changes = valid_rows(read_feed(spark, source_dir, CLAIMS, pace), CLAIMS)
+    follow(changes, store, SCORES, score, pace)
     return store.read(SCORES)
 
 
-def _newest_visits(sources: Sources) -> DataFrame:
-    """Each visit's last valid change, or else its last exported row."""
+def _claimed_visits(sources: Sources, claims: DataFrame) -> DataFrame:
+    """For each visit that the claims name, its last valid change, or else its last exported row."""
     versions = union_all([sources.valid(VISITS), valid_rows(sources.changes(VISITS), VISITS)])
+    claimed = lookup(versions, claims.select("visit_id").distinct(), "visit_id", how="inner")
     # An exported row has no change number, and null sorts before any.
-    ordered = versions.withColumn("version", F.struct("change_no", "row_no"))
-    return latest(ordered, "visit_id", order="version").select("visit_id", *VISIT_INPUTS)
+    ordered = claimed.withColumn("version", F.struct("change_no", "row_no"))
+    return latest(ordered, "visit_id", order="version")

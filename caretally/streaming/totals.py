@@ -15,9 +15,9 @@ from caretally.operators.frames import union_all
 from caretally.operators.joins import having_key, lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import Source
+from caretally.scratch import written
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
-from caretally.sources.scratch import written
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming.feeds import Pace, follow, read_feed
 
@@ -46,10 +46,14 @@ class LiveTotals:
     """
 
     def run(self, sources: Sources, store: TableStore, pace: Pace) -> DataFrame:
-        """Start from the export unless the store has the list, follow the feed, return the list."""
-        if self.name not in store.snapshot():
-            with store.transaction() as stored:
+        """Follow the feed and return the list. Only the first run in a store reads the export.
+
+        Every run begins by drawing up the whole list, in case capacities or budgets have changed.
+        """
+        with store.transaction() as stored:
+            if self._totals not in stored:
                 self._start(stored, sources.valid(self.source))
+            stored.replace(self.name, self.listed(stored.read(self._totals)))
         feed = read_feed(store.spark, sources.folder.root, self.source, pace)
         changes = self._contributions(valid_rows(feed, self.source), "change_no")
         follow(changes, store, self.name, self._apply, pace)
@@ -71,8 +75,8 @@ class LiveTotals:
             .drop("row_no")
         )
         records = stored.upsert(self._records, records, [self.source.key])
-        totals = self._sum([self._entries(records, 1).withColumn("opening_amount", F.col("amount"))])
-        stored.replace(self.name, self.listed(stored.upsert(self._totals, totals, list(self.groups))))
+        opening = self._entries(records, 1).withColumn("opening_amount", F.col("amount"))
+        stored.upsert(self._totals, self._sum([opening]), list(self.groups))
 
     def _apply(self, stored: Transaction, changes: DataFrame) -> None:
         key, record = [self.source.key], F.struct(*changes.columns)
@@ -84,11 +88,12 @@ class LiveTotals:
             .where("old.change_no IS NULL OR new.change_no > old.change_no")
         )
         new, old = moves.select("new.*"), moves.select("old.*")
+        differences = self._sum([self._entries(new, 1), self._entries(old, -1)])
         in_parallel(
             stored.spark,
             [
                 partial(stored.upsert, self._records, new, key),
-                partial(self._post, stored, self._sum([self._entries(new, 1), self._entries(old, -1)])),
+                partial(self._post, stored, differences),
             ],
         )
 

@@ -51,11 +51,11 @@ CHOICES = {
     "decimal(6,2)": (["45.05", "50.00"], ["-40.00", "0.00", "9999.99"]),
     "decimal(10,1)": (["10.0", "20.0"], ["-10.0", "0.0", "999999999.9"]),
     "decimal(10,2)": (["90.00", "100.00", "200.00", "500.01"], ["-1.00", "0.00", "99999999.99"]),
-    "decimal(12,2)": (["100.00", "1000.00", "16000.00"], ["-5.00", "0.00", "0.01", "9999999999.99"]),
+    "decimal(12,2)": (["100", "1000", "16000"], ["-5", "0", "0.01", "9999999999.99"]),
 }
 
 # Deliberately corrupted fields for the delivered files.
-BAD_FIELDS = ["2024-02-30", "31/07/2024", "2024-1-5", "2,5", "$88.00", "1e3", "3.0", "2.45", " 1", "Y"]
+BAD_FIELDS = "2024-02-30|31/07/2024|2024-1-5|2,5|$88.00|1e3|3.0|2.45| 1|Y".split("|")
 
 
 def write_awkward_sources(folder: Path, seed: int) -> str:
@@ -108,7 +108,7 @@ def _feed(chance: random.Random, source: Source, size: int) -> list[dict]:
 
 
 def _file(chance: random.Random, source: Source, office: int) -> list[str | None]:
-    """Office 1 shuffles its columns and adds some, 2 and 3 lack some, 4 lost its header, 5 is empty."""
+    """Office 1 shuffles and adds columns, 2 and 3 lack some, 4 lost its header, 5 has no rows."""
     header = list(source.columns)
     if office == 1:
         header = chance.sample(header, len(header)) + ["office note", "", source.key]
@@ -120,9 +120,8 @@ def _file(chance: random.Random, source: Source, office: int) -> list[str | None
     lines = [None if office == 4 else _line(header, quote_all=office == 1)]
     for _ in range(0 if office == 5 else 40):
         row = _row(chance, source)
-        fields = [
-            chance.choice(BAD_FIELDS) if chance.random() < 0.08 else row.get(name) for name in header
-        ]
+        fields = [row.get(name) for name in header]
+        fields = [chance.choice(BAD_FIELDS) if chance.random() < 0.08 else f for f in fields]
         fields = chance.choices([fields, fields[:-1], fields + [None], []], [20, 1, 1, 1])[0]
         lines.append(_line(fields, quote_all=chance.random() < 0.2))
     return lines

@@ -18,10 +18,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from caretally.plain_sql import plain_sql
+from caretally.plain_sql import plain_sql, stated_queries
 from caretally.schema import SOURCES, Source
 
-STATEMENTS = plain_sql()
+STATEMENTS = {name: plain_sql(name) for name in stated_queries()}
 
 FIRST_CHANGE = datetime(2025, 1, 16, tzinfo=timezone.utc)
 
@@ -144,8 +144,8 @@ def deliver(folder: Path | str, source: Source, changes: list[dict]) -> None:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [row[0] if len(row) == 1 else tuple(row) for row in rows.select(*columns or "*").collect()]
-    return sorted(found, key=_sort_key)
+    found = rows.select(*columns or rows.columns).collect()
+    return sorted((row[0] if len(row) == 1 else tuple(row) for row in found), key=_sort_key)
 
 
 def mapping(rows: DataFrame, key: str, *columns: str) -> dict:

@@ -93,7 +93,7 @@ def test_fields_are_split_as_the_csv_module_writes_them(spark):
         ),
         (
             "decimal(5,1)",
-            {"2.25": Decimal("2.3"), "-2.25": Decimal("-2.3"), "007": 7, "1." + "4" * 60: Decimal("1.4")},
+            {"2.45": 2.5, "-2.45": -2.5, "007": 7, "1.04" + "9" * 60: 1},
             ["9999.95", "2,5", "$8", "+1", ".5", "5.", "1e2", " 1", "٣", "9" * 60],
         ),
         ("int", {"3.0": 3, "-2.5": -3, "2147483647.4": 2**31 - 1}, ["2147483647.5", "x"]),

@@ -60,7 +60,8 @@ def test_observations_show_their_figures_and_leave_no_gaps(spark):
 
 
 def test_only_the_rounded_percentage_puts_89_96_at_risk(spark):
-    allocations, filed = frame(spark, ALLOCATIONS, {}), frame(spark, CLAIMS, {"claim_amount": 899.6})
+    allocations = frame(spark, ALLOCATIONS, {"allocated_amount": 1000})
+    filed = frame(spark, CLAIMS, {"claim_amount": 899.6})
     assert values(funding.allocation_utilization(allocations, filed), "at_risk") == [False]
     others = frame(spark, VISITS), frame(spark, FUNDERS, {})
     active = funding.active_utilization(allocations, filed, *others, date(2025, 12, 31))
@@ -69,9 +70,7 @@ def test_only_the_rounded_percentage_puts_89_96_at_risk(spark):
 
 
 def test_shares_that_are_equal_as_doubles_are_still_ranked_exactly(spark):
-    amounts = frame(
-        spark, ALLOCATIONS, {"allocated_amount": "9999999999.98"}, {"allocated_amount": "9999999999.99"}
-    )
+    amounts = frame(spark, ALLOCATIONS, *({"allocated_amount": f"9999999999.9{n}"} for n in (8, 9)))
     used = amounts.withColumn("total_approved_spend", F.expr("allocated_amount - 0.01"))
     assert values(funding.by_utilization(used), "position", "row_no") == [(1, 2), (2, 1)]
 
@@ -106,7 +105,8 @@ def test_coverage_by_nested_adjoining_backward_and_open_periods(spark):
 
 
 def test_legacy_sums_repeat_a_visit_for_each_claim(spark):
-    tables = frame(spark, CLIENTS, {}), frame(spark, VISITS, {}, {}), frame(spark, CLAIMS, {}, {}, {})
+    sizes = {CLIENTS: 1, VISITS: 2, CLAIMS: 3}
+    tables = [frame(spark, source, *[{}] * size) for source, size in sizes.items()]
     shown = ["total_visits", "total_hours", "total_claims"]
     assert values(rollups.client_summary(*tables), *shown) == [(2, 4, 3)]
     assert values(rollups.legacy_client_summary(*tables), *shown) == [(6, 12, 3)]
@@ -128,7 +128,8 @@ def test_a_default_selection_is_skipped_when_all_its_values_are_null(spark):
     clients = frame(spark, CLIENTS, *({"city": c, "service_program": None} for c in "gfedcba"))
     filed = frame(spark, CLAIMS, *({"client_id": f"C{n}"} for n in range(1, 7)))
     cube = enrichment.claim_cube(filed, clients, frame(spark, FUNDERS, {}))
-    assert enrichment.default_filter(cube) == enrichment.ClaimFilter(tuple("bcdef"), (), ("Funder",))
+    expected = enrichment.ClaimFilter(city=tuple("bcdef"), funder_name=("Funder",))
+    assert enrichment.default_filter(cube) == expected
 
 
 def test_a_chain_of_rebills_is_one_group(spark):

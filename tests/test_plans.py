@@ -67,7 +67,7 @@ def test_one_account_with_all_the_rows_is_never_joined_to_itself(spark):
     size = 100_000
 
     def many(source):
-        copies = frame(spark, source, {}).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        copies = frame(spark, source, {}).selectExpr("*", f"explode(sequence(1, {size})) AS n")
         return copies.withColumn(source.key, F.expr(f"left({source.key}, 1) || n"))
 
     allocations, filed, delivered, raised = map(many, (ALLOCATIONS, CLAIMS, VISITS, EXCEPTIONS))
@@ -77,6 +77,7 @@ def test_one_account_with_all_the_rows_is_never_joined_to_itself(spark):
     assert values(budgets, "total_claim_spend") == [100 * size**3] * 2
     months = rollups.legacy_monthly_operations(delivered, filed, raised, 2024)
     assert sum(values(months, "total_claims")) == size
-    assert values(rollups.legacy_client_summary(clients, delivered, filed), "total_visits") == [size**2]
+    summary = rollups.legacy_client_summary(clients, delivered, filed)
+    assert values(summary, "total_visits") == [size**2]
     assert funding.uncovered_claims(filed, delivered, allocations).isEmpty()
     assert values(claims.duplicate_groups(filed).select("group_size").distinct()) == [size]

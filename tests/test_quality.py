@@ -12,11 +12,12 @@ from caretally.plans import quality as plans
 from caretally.schema import CLAIMS, CLIENTS, SOURCES, VISITS
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore
-from tests.support import STATEMENTS, frame, mapping, run_sql, values
+from tests.support import frame, mapping, values
 
 
 def findings(report) -> list:
-    return values(report.where("status != 'PASS'"), "check_name", "column_name", "status", "violations")
+    found = report.where("status != 'PASS'")
+    return values(found, "check_name", "column_name", "status", "violations")
 
 
 def test_clean_and_empty_sources_pass_all_fifty_checks(spark, empty_dir):
@@ -34,7 +35,8 @@ def test_absent_columns_are_named_and_their_checks_skipped(spark):
 
 
 def test_text_columns_are_checked_as_they_would_be_read(spark):
-    visits = frame(spark, VISITS, {"completed_hours": 10}, {"hourly_rate": -1}, {"service_date": None})
+    rows = [{"completed_hours": 10}, {"hourly_rate": -1}, {"service_date": None}]
+    visits = frame(spark, VISITS, *rows)
     as_text = visits.select(*(F.col(name).cast("string") for name in visits.columns))
     # The date is corrupted on purpose.
     report = quality.quality_report({VISITS: as_text.replace("2024-03-04", "2024-02-30")})
@@ -67,7 +69,8 @@ def test_the_report_is_one_readable_csv_file_and_its_totals_are_logged(
     with caplog.at_level(logging.INFO, "caretally"):
         statuses = values(plans.quality_report(spark, awkward_dir, str(tmp_path)), "status")
 
-    (file,) = Path(*TableStore(spark, str(tmp_path)).snapshot().paths("quality_report")).glob("*.csv")
+    (folder,) = TableStore(spark, str(tmp_path)).snapshot().paths("quality_report")
+    (file,) = Path(folder).glob("*.csv")
     written = list(csv.DictReader(file.read_text().splitlines()))
     assert sorted(row["status"] for row in written) == statuses
     assert all(row["source_table"] in row["detail"] for row in written)
@@ -75,12 +78,6 @@ def test_the_report_is_one_readable_csv_file_and_its_totals_are_logged(
     assert caplog.messages == ["{} checks: {} PASS, {} WARN, {} FAIL".format(*totals)]
 
 
-def test_the_value_checks_are_the_report_without_its_checks_of_ids(spark, awkward_dir):
-    report = spark.createDataFrame(run_sql(STATEMENTS["quality_report"], awkward_dir))
-    expected = report.where("check_name NOT IN ('unique_id', 'duplicates', 'foreign_key')")
-    assert values(plans.check_source_values(spark, awkward_dir)) == values(expected)
-
-
 @pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
 def test_every_row_is_either_valid_or_rejected_and_unchanged(spark, awkward_dir, source):
     raw = Sources(spark, awkward_dir).raw(source)

@@ -63,7 +63,7 @@ def test_each_view_holds_the_rows_of_its_query(spark, awkward_dir):
     counts = mapping(views.publish_reporting_views(spark, awkward_dir), "view_name", "row_count")
     assert set(counts) == set(stated_by)
     for view, (name, condition) in stated_by.items():
-        stated = spark.createDataFrame(run_sql(f"{STATEMENTS[name]} WHERE {condition}", awkward_dir))
+        stated = spark.createDataFrame(run_sql(STATEMENTS[name], awkward_dir)).where(condition)
         columns = stated.drop("position").columns
         assert values(spark.sql(f"SELECT * FROM {view}"), *columns) == values(stated, *columns)
         assert counts[view] == stated.count() > 0

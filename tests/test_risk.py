@@ -134,6 +134,18 @@ def test_the_review_list_and_the_band_counts(run):
     assert mapping(only_low, "risk_band", "claim_count", "max_score")["High"] == (0, None)
 
 
+def test_a_claim_with_nothing_to_mention_gets_a_standard_review(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        claims=[
+            {"claim_amount": 10_001, "submitted_late_flag": None, "duplicate_candidate_flag": None}
+        ],
+        service_visits=[{"documentation_delay_days": -1}],
+        funders=[{"funding_type": "Charitable"}],
+    )
+    assert values(risk.claim_risk_reasons(spark, folder), "reason_summary") == ["Standard review"]
+
+
 def ten_claims(folder) -> str:
     """The fewest claims that give a model. Most features are constant, and a level is blank."""
     claims = [{"claim_amount": 7 * n, "claim_status": "Rejected" * (n > 6)} for n in range(10)]

@@ -8,12 +8,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from caretally.plans import deliveries, processing
+from caretally.plans import deliveries, processing, quality
 from caretally.schema import CLAIMS, CLIENTS, SOURCES, VISITS
 from caretally.sources.exports import MissingSourcesError, Sources
 from caretally.sources.store import TableStore
-from tests.support import mapping, settings, values, write_sources
+from tests.support import frame, mapping, settings, values, write_sources
 
 CLAIM_HEADER = ",".join(CLAIMS.required_columns)
 
@@ -25,8 +26,21 @@ def test_all_missing_sources_are_named_at_once(spark, tmp_path):
     assert raised.value.names == [source.name for source in SOURCES if source is not CLAIMS]
 
 
+def test_the_status_of_present_and_missing_tables(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text("claim_id\nK1\nK1\n")
+    status = quality.source_table_status(spark, str(tmp_path))
+    expected = {source.name: ("missing", 0, False) for source in SOURCES}
+    assert mapping(status, *status.columns) == {**expected, "claims": ("loaded", 2, False)}
+
+
+def test_parquet_without_row_numbers_is_refused_where_order_matters(spark, tmp_path):
+    frame(spark, CLIENTS, {}).drop("row_no").write.parquet(str(tmp_path / "care_clients.parquet"))
+    with pytest.raises(PySparkException, match="has no row_no"):
+        Sources(spark, str(tmp_path)).current(CLIENTS).collect()
+
+
 def test_a_csv_export_is_read_by_column_name_and_in_file_order(spark, tmp_path):
-    (tmp_path / "care_clients.csv").write_bytes(
+    (tmp_path / "clients.csv").write_bytes(
         b"active_flag,client_id,client_name,intake_date,note\r\n"
         b"True,C1,First,2023-01-05,x\r\n"
         b'False,C2,"Two, ""B""\nlines",not a date,x\r\n'
@@ -42,20 +56,21 @@ def test_a_csv_export_is_read_by_column_name_and_in_file_order(spark, tmp_path):
 def test_lines_of_files_on_disk_are_numbered_across_splits(spark, tmp_path):
     for office, size in (("north", 400), ("south", 3)):
         (tmp_path / office).mkdir()
-        lines = [CLAIM_HEADER] + [f"K{n},V1,C1,F1,2024-01-01,{n},Approved" for n in range(2, size + 1)]
-        (tmp_path / office / "claims.csv").write_text("\n".join(lines))
+        text = "".join(f"{office},line {n}\n" for n in range(1, size + 1))
+        (tmp_path / office / "claims.csv").write_text(text)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = Sources(spark, str(tmp_path)).delivered_lines().collect()
 
     assert len({line.line_id for line in lines}) == 403
     assert {line.source_table for line in lines} == {"claims"}
-    assert all(n.line_text.startswith("claim" if n.line_no == 1 else f"K{n.line_no},") for n in lines)
+    for line in lines:
+        assert line.line_text == f"{Path(line.file_name).parent.name},line {line.line_no}"
 
 
 def test_faulty_lines_are_kept_with_their_place_and_text(spark, tmp_path):
     # The lines after the first record are corrupted on purpose.
-    lines = [CLAIM_HEADER, "K1,V1,,F1,2024-01-01,1.005,Approved", "", "K2,V1", "K3,V1,C1,F1,soon,2,x"]
+    lines = [CLAIM_HEADER, "K1,V1,,F1,2024-01-01,1.005,Approved", "", "K2,V1", "K3,V1,,,soon,2,"]
     files = {"a/claims.csv": lines, "b/claims.csv": ["claim_id", "K4"]}
     output = str(tmp_path / "out")
 

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from caretally import scratch
 from caretally.operators.frames import literal_rows
-from caretally.sources import scratch
 from caretally.sources import store as store_module
 from caretally.sources.store import TableStore
 from tests.support import mapping, values
@@ -80,6 +80,11 @@ def test_small_upserts_are_merged_without_rewriting_the_table(spark, store, monk
     first_seen = mapping(store.read("first_seen"), "k", "v")
     assert (len(first_seen), first_seen[None], first_seen["7"], first_seen["new4"]) == (12, 0, 0, 4)
 
+    with store.transaction() as transaction:
+        transaction.compact("keyed")
+    (only_part,) = transaction.paths("keyed")
+    assert mapping(spark.read.parquet(only_part), "k", "v") == expected
+
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = scratch.written(spark.range(3)).inputFiles()

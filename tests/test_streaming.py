@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caretally.operators.cleaning import valid_rows
+from caretally.risk.features import target
 from caretally.schema import CLAIMS, EXCEPTIONS, SOURCES, VISITS
+from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming import alerts, facts, matching, scoring, validation
 from caretally.streaming.feeds import Pace
@@ -20,7 +23,6 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     mapping,
-    run_sql,
     values,
     write_sources,
 )
@@ -54,9 +56,10 @@ def in_instalments(spark, job, source_dir: str, folder: Path):
 @pytest.fixture(scope="module")
 def restarted(spark, awkward_dir, tmp_path_factory):
     """Each job's result after three batches and a restart. The jobs run side by side."""
+    folder = tmp_path_factory.mktemp("feeds")
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
-            job: pool.submit(in_instalments, spark, job, awkward_dir, tmp_path_factory.mktemp("feed"))
+            job: pool.submit(in_instalments, spark, job, awkward_dir, folder / job.__name__)
             for job in (scoring.stream_claim_scoring, *STATED_BY)
         }
 
@@ -66,34 +69,23 @@ def test_batching_repeats_and_restarts_change_nothing(restarted, awkward_dir, jo
     assert_matches_sql(restarted[job].result(), STATED_BY[job], awkward_dir)
 
 
-def test_each_valid_change_is_scored_once_against_its_newest_visit(restarted, awkward_dir):
-    expected = run_sql(
-        """
-        WITH visits AS (
-            SELECT DISTINCT ON (visit_id) visit_id, service_type
-            FROM (FROM service_visits UNION ALL BY NAME FROM visit_updates)
-            WHERE client_id NOTNULL AND worker_id NOTNULL AND service_date NOTNULL
-                AND scheduled_hours >= 0
-            ORDER BY change_no DESC NULLS LAST, row_no DESC
-        )
-        SELECT DISTINCT change_no, claim_id, coalesce(service_type, 'Unknown') AS service_type,
-            visit_id IN (SELECT visit_id FROM visit_updates) AS visit_changed
-        FROM claim_updates LEFT JOIN visits USING (visit_id)
-        WHERE claim_id NOTNULL AND visit_id NOTNULL AND claim_date NOTNULL AND claim_amount >= 0
-        """,
-        awkward_dir,
-    ).to_pylist()
+def test_each_valid_change_is_scored_once_against_its_newest_visit(spark, restarted, awkward_dir):
+    sources = Sources(spark, awkward_dir)
+    visit_changes = sorted(valid_rows(sources.changes(VISITS), VISITS).collect())
+    versions = sorted(sources.valid(VISITS).collect()) + visit_changes
+    kinds = {visit.visit_id: visit.service_type for visit in versions}
+    changes = set(valid_rows(sources.changes(CLAIMS), CLAIMS).collect())
+
     shown = ["change_no", "claim_id", "service_type", "risk_score"]
-    in_parts = restarted[scoring.stream_claim_scoring].result()
-    at_once = mapping(scoring.stream_claim_scoring(in_parts.sparkSession, awkward_dir), *shown)
-    in_parts = mapping(in_parts, *shown)
-
-    assert len(at_once) == len(in_parts) == len(expected)
-    for change in expected:
-        number = change["change_no"]
-        assert at_once[number][:2] == (change["claim_id"], change["service_type"])
-        # A run can only know the visit changes that had been delivered when it started.
-        if not change["visit_changed"]:
+    at_once = mapping(scoring.stream_claim_scoring(spark, awkward_dir), *shown)
+    in_parts = mapping(restarted[scoring.stream_claim_scoring].result(), *shown)
+
+    assert len(at_once) == len(in_parts) == len(changes)
+    for change in changes:
+        number, kind = change.change_no, kinds.get(change.visit_id)
+        assert at_once[number][:2] == (change.claim_id, "Unknown" if kind is None else kind)
+        # An early batch can't know the visit changes that are delivered after it.
+        if all(visit.visit_id != change.visit_id for visit in visit_changes):
             assert in_parts[number] == pytest.approx(at_once[number], abs=1.1e-4)
 
 
@@ -105,15 +97,13 @@ def test_the_saved_model_ranks_later_changes_and_is_not_fitted_again(spark, samp
     scores = scoring.stream_claim_scoring(spark, sample_dir, str(tmp_path)).toPandas()
 
     assert store.snapshot().paths("risk_model") == saved and scores.change_no.is_unique
-    decided = run_sql(
-        """
-        SELECT DISTINCT change_no,
-            (claim_status = 'Rejected' OR duplicate_candidate_flag) IS TRUE AS risky
-        FROM claim_updates WHERE claim_status IN ('Approved', 'Rejected')
-        """,
-        sample_dir,
+    decided = (
+        Sources(spark, sample_dir)
+        .changes(CLAIMS)
+        .where("claim_status IN ('Approved', 'Rejected')")
+        .select("change_no", target().alias("risky"))
     )
-    judged = scores.merge(decided.to_pandas())
+    judged = scores.merge(decided.distinct().toPandas())
     assert area_under_roc(judged.risk_score, judged.risky) >= 0.65
 
 
@@ -123,7 +113,8 @@ def test_an_alert_follows_its_visit_and_is_withdrawn(spark, tmp_path):
 
     def alerted_after(change: dict) -> list:
         deliver(folder, VISITS, [{**long_visit, **change}])
-        return values(alerts.stream_capacity_alerts(spark, folder, str(tmp_path / "out")), "worker_id")
+        listed = alerts.stream_capacity_alerts(spark, folder, str(tmp_path / "out"))
+        return values(listed, "worker_id")
 
     assert alerted_after({"change_no": 2, "worker_id": "W2"}) == ["W2"]
     assert alerted_after({"change_no": 3, "visit_status": "Cancelled"}) == []
@@ -135,7 +126,8 @@ def test_a_first_version_that_arrives_last_gives_only_the_claim_date(spark, tmp_
     facts.stream_fact_upsert(spark, folder, str(tmp_path / "out"))
     deliver(folder, CLAIMS, [{"change_no": 1, "claim_amount": 1, "claim_date": "2024-01-01"}])
     stored = facts.stream_fact_upsert(spark, folder, str(tmp_path / "out"))
-    assert values(stored, "claim_date", "claim_amount", "date_key") == [(date(2024, 1, 1), 2, 20240306)]
+    shown = values(stored, "claim_date", "claim_amount", "date_key")
+    assert shown == [(date(2024, 1, 1), 2, 20240306)]
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
@@ -147,9 +139,11 @@ def test_a_batch_that_fails_is_applied_exactly_once(spark, tmp_path, monkeypatch
     commit = Transaction._commit
 
     def lose_the_process(transaction: Transaction) -> None:
-        if committed:
+        holds_the_batch = values(transaction.read("open_exceptions"), "open_count") == [2]
+        if committed or not holds_the_batch:
             commit(transaction)
-        raise ConnectionError("made-up failure")
+        if holds_the_batch:
+            raise ConnectionError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Transaction, "_commit", lose_the_process)

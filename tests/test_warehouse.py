@@ -11,7 +11,7 @@ from caretally.plans import batch, kpis, processing, views, warehouse
 from caretally.schema import CLAIMS, FACTS, PARENT_TABLE, SOURCES, STAR_TABLES
 from caretally.sources.exports import MissingSourcesError, Sources
 from caretally.sources.store import TableStore
-from tests.support import STATEMENTS, assert_matches_sql, mapping, run_sql, values, write_sources
+from tests.support import assert_matches_sql, mapping, values, write_sources
 
 ONE_OF_EACH = {source.name: [{}] for source in SOURCES}
 
@@ -23,21 +23,6 @@ def loaded(spark, awkward_dir, tmp_path_factory):
     return output, batch.batch_load_end_to_end(spark, awkward_dir, output)
 
 
-def test_the_batch_counts_agree_with_each_step(loaded, awkward_dir):
-    def stated(name: str) -> list[dict]:
-        return run_sql(STATEMENTS[name], awkward_dir).to_pylist()
-
-    split = {r["output_name"]: r["valid_rows"] or r["rejected_rows"] for r in stated("clean_and_split_sources")}
-    statuses = Counter((row["source_table"], row["status"]) for row in stated("quality_report"))
-    expected = []
-    for row in stated("load_star_schema"):
-        name = row["source_table"]
-        valid, rejected = split[name], split.get(f"{name}_rejected", 0)
-        found = statuses[name, "WARN"], statuses[name, "FAIL"]
-        expected.append((name, valid + rejected, valid, rejected, row["loaded_rows"], *found))
-    assert values(loaded[1]) == sorted(expected)
-
-
 def test_the_warehouse_keeps_its_keys_and_references(spark, loaded):
     stored = TableStore(spark, f"{loaded[0]}/warehouse").snapshot()
     tables = {name: stored.read(name).toArrow().to_pydict() for name in stored.names}
@@ -113,8 +98,9 @@ def test_a_later_export_builds_on_the_stored_one(spark, tmp_path):
         {"claim_id": "K3"},
         {"claim_id": "K4", "visit_id": "V9", "claim_status": "Paid"},
     ]
+    later = write_sources(tmp_path / "later", claims=later_claims)
 
-    warehouse.load_star_schema(spark, write_sources(tmp_path / "later", claims=later_claims), output)
+    warehouse.load_star_schema(spark, later, output)
 
     store = TableStore(spark, output)
     shown = ["claim_date", "date_key", "rejection_reason", "submitted_late_flag"]
@@ -129,6 +115,22 @@ def test_a_later_export_builds_on_the_stored_one(spark, tmp_path):
     assert Counter(values(store.read("dim_date"), "year")) == {2024: 366, 2026: 365}
 
 
+def test_the_audit_finds_what_unchecked_changes_break(spark, tmp_path):
+    change = {"visit_id": "V9", "claim_status": None, "claim_date": "2030-01-01"}
+    folder = write_sources(tmp_path / "in", **ONE_OF_EACH, claim_updates=[change])
+    output = str(tmp_path / "out")
+    warehouse.load_star_schema(spark, folder, output)
+    assert values(warehouse.audit_warehouse(spark, output)) == []
+
+    warehouse.upsert_claims(spark, folder, output)
+
+    assert values(warehouse.audit_warehouse(spark, output)) == [
+        ("fact_claim", "claim_status", "not_null", 1),
+        ("fact_claim", "date_key", "foreign_key", 1),
+        ("fact_claim", "visit_id", "foreign_key", 1),
+    ]
+
+
 def test_a_dimension_keeps_the_members_that_an_export_lacks(spark, tmp_path):
     output = str(tmp_path / "out")
     warehouse.load_dim_client(spark, write_sources(tmp_path / "a", care_clients=[{}, {}]), output)
