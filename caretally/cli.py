@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.catalog import jobs
@@ -19,7 +20,7 @@ from caretally.schema import AS_OF, REPORT_YEAR
 from caretally.session import build_session
 from caretally.sources.exports import MissingSourcesError
 from caretally.sources.formats import WRITE_OPTIONS
-from caretally.sources.store import TableStore
+from caretally.sources.store import MissingTableError, TableStore
 from caretally.streaming.feeds import Pace
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caretally").setLevel(logging.INFO)
     try:
         arguments.command(build_session(), arguments)
-    except MissingSourcesError as error:
+    except (MissingSourcesError, MissingTableError, AnalysisException, ValueError) as error:
         log.error("%s", error)
         return 1
     except WarehouseLoadError as error:
@@ -50,7 +51,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output_dir and "output_dir" not in accepted:
         with TableStore(spark, arguments.output_dir).transaction() as outputs:
             result = outputs.replace(arguments.job.__name__, result, arguments.file_format)
-    result.show(arguments.show, truncate=60)
+    # Results are unsorted, and lead with their position or their key.
+    result.orderBy(*result.columns[:2]).show(arguments.show, truncate=60)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -38,7 +38,7 @@ def parse(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(pattern), value.try_cast(dtype))
 
 
-def as_declared(name: str, stored_type: str, dtype: str) -> Column:
-    """A column in its declared type, whether it is stored typed or as text."""
-    column = F.col(name)
+def as_declared(name: str, stored_type: str | None, dtype: str) -> Column:
+    """A column in its declared type, whether it is stored typed, as text or not at all."""
+    column = F.col(name) if stored_type else F.lit(None)
     return (parse(column, dtype) if stored_type == "string" else column.try_cast(dtype)).alias(name)

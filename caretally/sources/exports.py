@@ -47,6 +47,7 @@ class Sources:
         self.folder = Folder(spark, source_dir)
         is_store = self.folder.exists(COMMITS)
         self._stored = TableStore(spark, source_dir).snapshot() if is_store else None
+        self._raw: dict[Source, DataFrame] = {}
 
     def location(self, source: Source) -> str | None:
         """Where the table is, or None if it is missing."""
@@ -73,23 +74,9 @@ class Sources:
 
     def raw(self, source: Source) -> DataFrame:
         """Every row, in the declared schema. Absent columns and unreadable text are null."""
-        path = self._path(source)
-        if path.endswith(".parquet"):
-            rows = self.spark.read.schema(source.export_schema).parquet(path)
-            unordered = f"raise_error('A row of {source.name} has no row_no to order its versions')"
-            return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {unordered})"))
-        rows = self.as_stored(source)
-        if "row_no" not in rows.columns:
-            rows = _in_file_order(rows).withColumnRenamed("position", "row_no")
-        stored = dict(rows.dtypes)
-        return rows.select(
-            *(
-                as_declared(name, stored[name], dtype)
-                if name in stored
-                else F.lit(None).cast(dtype).alias(name)
-                for name, dtype in {"row_no": "bigint", **source.columns}.items()
-            )
-        )
+        if source not in self._raw:
+            self._raw[source] = self._read(source)
+        return self._raw[source]
 
     def all_as_stored(self) -> dict[Source, DataFrame]:
         """All seven tables as by :meth:`as_stored`."""
@@ -111,9 +98,8 @@ class Sources:
 
         Set ``by_key`` when the rows go on to a one-to-one join on their own id.
         """
-        loaded = PARENT_TABLE[source.key].name
-        if self._stored is not None and loaded in self._stored:
-            return self._stored.read(loaded)
+        if self._is_loaded(source):
+            return self._stored.read(PARENT_TABLE[source.key].name)
         return latest(self.valid(source), source.key, by_key=by_key)
 
     def changes(self, source: Source) -> DataFrame:
@@ -142,8 +128,28 @@ class Sources:
             F.col("value").alias("line_text"),
         )
 
+    def _is_loaded(self, source: Source) -> bool:
+        return self._stored is not None and PARENT_TABLE[source.key].name in self._stored
+
+    def _read(self, source: Source) -> DataFrame:
+        path = self._path(source)
+        if path.endswith(".parquet"):
+            rows = self.spark.read.schema(source.export_schema).parquet(path)
+            unordered = f"raise_error('A row of {source.name} has no row_no to order its versions')"
+            return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {unordered})"))
+        rows = self.as_stored(source)
+        if "row_no" not in rows.columns:
+            rows = _in_file_order(rows).withColumnRenamed("position", "row_no")
+        declared, stored = {"row_no": "bigint", **source.columns}, dict(rows.dtypes)
+        return rows.select(*(as_declared(n, stored.get(n), dtype) for n, dtype in declared.items()))
+
     def _path(self, source: Source) -> str:
         path = self.location(source)
+        if not path and self._is_loaded(source):
+            raise ValueError(
+                f"This job reads every exported row of {source.name}, but {self.folder.root} is a"
+                " warehouse. Run it on the exports or on the processed folder."
+            )
         if not path:
             raise MissingSourcesError(self.folder.root, [source.name])
         return path

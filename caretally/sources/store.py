@@ -33,6 +33,10 @@ COMMITS = "_commits"
 MAX_PARTS = 12
 
 
+class MissingTableError(LookupError):
+    """The store has no table of that name."""
+
+
 @dataclass
 class _Table:
     columns: dict[str, str]
@@ -67,7 +71,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table, read with the schema it was declared or written with."""
         if name not in self:
-            raise KeyError(f"No table {name} in {self._folder.root}; it has {self.names}")
+            raise MissingTableError(f"No table {name} in {self._folder.root}; it has {self.names}")
         table = self._tables[name]
         return self._read_parts(table, table.parts)
 

@@ -8,7 +8,7 @@ import pytest
 from caretally import scratch
 from caretally.operators.frames import literal_rows
 from caretally.sources import store as store_module
-from caretally.sources.store import TableStore
+from caretally.sources.store import MissingTableError, TableStore
 from tests.support import mapping, values
 
 
@@ -57,7 +57,7 @@ def test_the_second_of_two_writers_is_refused(spark, store):
 
 
 def test_an_unknown_table_is_named_in_the_error(store):
-    with pytest.raises(KeyError, match="No table nothing"):
+    with pytest.raises(MissingTableError, match="No table nothing"):
         store.read("nothing")
 
 
