@@ -85,7 +85,9 @@ def claims_with_visits(claims: DataFrame, visits: DataFrame) -> DataFrame:
 def exceptions_with_claims(exceptions: DataFrame, claims: DataFrame) -> DataFrame:
     """Add the amount, status, client and funder of the disputed claim."""
     of_claim = ["claim_amount", "claim_status", "client_id", "funder_id"]
-    return lookup(exceptions, claims, "claim_id", of_claim)
+    # Few claims are disputed, so a one-to-one join first leaves little for the lookup to shuffle.
+    disputed = claims.join(disputed_claims(exceptions), "claim_id", "left_semi")
+    return lookup(exceptions, disputed, "claim_id", of_claim)
 
 
 def disputed_claims(exceptions: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from caretally.sources.exports import Sources
 def exceptions_with_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every valid exception the amount, status, client and funder of its claim."""
     sources = Sources(spark, source_dir)
-    return enrichment.exceptions_with_claims(sources.valid(EXCEPTIONS), sources.current(CLAIMS))
+    claims = sources.current(CLAIMS, by_key=True)
+    return enrichment.exceptions_with_claims(sources.valid(EXCEPTIONS), claims)
 
 
 def claims_having_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def aging_by_priority(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 def exception_triage_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order all unresolved exceptions into one work queue, with the exposure cleared so far."""
     sources = Sources(spark, source_dir)
-    return exceptions.triage_queue(sources.current(EXCEPTIONS), sources.current(CLAIMS))
+    claims = sources.current(CLAIMS, by_key=True)
+    return exceptions.triage_queue(sources.current(EXCEPTIONS), claims)
 
 
 def daily_exception_backlog(
