@@ -20,6 +20,9 @@ QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 # An estimated quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 2_000
 
+# Claims that agree in these columns are the same bill.
+_BILL = ("client_id", "claim_date", "claim_amount")
+
 
 def rejected_by_reason(claims: DataFrame) -> DataFrame:
     """Number and amount of Rejected claims per funder and reason, where both are given."""
@@ -109,39 +112,54 @@ def duplicate_groups(claims: DataFrame) -> DataFrame:
     """Group the claims that bill the same care; claims that stand alone are left out.
 
     Claims belong together if they share a visit, or a client, date and amount, directly or through
-    others. The graph that is searched has visits for nodes, and links each visit of a repeated bill
-    to that bill's first visit only. So it holds just the rebilled visits, and never all pairs.
+    others. A visit's claims always share a group, so the groups are worked out among visits, and
+    only those that have several claims or a rebill.
+    """
+    claims = checkpointed(claims.select("claim_id", "visit_id", *_BILL, "duplicate_candidate_flag"))
+    members = connected_components(_rebill_links(claims))
+    roots = members.select("root").distinct().withColumn("node", F.col("root"))
+    rebilled = members.unionByName(roots).withColumnRenamed("node", "visit_id")
+    visits = checkpointed(
+        claims.groupBy("visit_id")
+        .agg(
+            F.min("claim_id").alias("first_claim"),
+            F.count("*").alias("claims"),
+            F.sum("claim_amount").alias("amount"),
+            F.count_if("duplicate_candidate_flag").alias("flagged"),
+        )
+        .join(rebilled, "visit_id", "left")
+        .where("claims > 1 OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "visit_id"))
+    )
+    groups = visits.groupBy("root").agg(
+        F.min("first_claim").alias("group_id"),
+        F.sum("claims").alias("group_size"),
+        total("amount", MONEY).alias("group_amount"),
+        F.sum("flagged").alias("flagged_claims"),
+    )
+    of_group = groups.columns[1:]
+    grouped_visits = lookup(visits, groups, "root", of_group)
+    grouped = lookup(claims, grouped_visits, "visit_id", of_group, how="inner")
+    return grouped.select("claim_id", *of_group)
+
+
+def _rebill_links(claims: DataFrame) -> DataFrame:
+    """Link each visit of a repeated bill to that bill's first visit, rather than all pairs.
+
+    A chain of rebills seldom leaves its client, so one task can settle it if it gets the client's
+    links. Rebalancing arranges that, and still splits a very large client.
     """
-    bill = ["client_id", "claim_date", "claim_amount"]
-    claims = checkpointed(claims.select("claim_id", "visit_id", *bill, "duplicate_candidate_flag"))
-    repeated_bills = (
-        claims.groupBy(*bill)
+    repeated = (
+        claims.groupBy(*_BILL)
         .agg(F.min("visit_id").alias("root"), F.count("*").alias("claims"))
         .where("claims > 1")
     )
-    links = (
-        lookup(claims, repeated_bills, bill, ["root"], how="inner")
+    return (
+        lookup(claims, repeated, _BILL, ["root"], how="inner")
+        .where("visit_id != root")
+        .hint("rebalance", "client_id")
         .selectExpr("visit_id AS node", "root")
-        .where("node != root")
-        .distinct()
-    )
-    roots = connected_components(links).withColumnRenamed("node", "visit_id")
-    members = lookup(claims, roots, "visit_id", ["root"]).withColumn(
-        "root", F.coalesce("root", "visit_id")
-    )
-    groups = (
-        members.groupBy("root")
-        .agg(
-            F.min("claim_id").alias("group_id"),
-            F.count("*").alias("group_size"),
-            total("claim_amount", MONEY).alias("group_amount"),
-            F.count_if("duplicate_candidate_flag").alias("flagged_claims"),
-        )
-        .where("group_size > 1")
     )
-    return lookup(
-        members.select("claim_id", "root"), groups, "root", groups.columns[1:], how="inner"
-    ).drop("root")
 
 
 def reconcile_with_visits(visits: DataFrame, claims: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Data-quality checks on raw source tables. They report findings and never change a row.
 
 All checks of values share one pass over each table. All checks of one kind of id share one
-aggregation of that id over the tables that hold it. There are no joins, so an id that most rows
-refer to costs no more than any other.
+aggregation of that id over the tables that hold it. The report needs no join, so an id that most
+rows refer to costs no more than any other.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from caretally.functions.terms import over_tolerance_sql
 from caretally.functions.text import as_declared
 from caretally.operators.constraints import calendar_rules, column_rules, load_rules
 from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.joins import lookup
 from caretally.schema import (
     ALLOCATIONS,
     CLAIMS,
@@ -128,7 +129,8 @@ def quality_summary(report: DataFrame) -> DataFrame:
 def repeated_ids(tables: Tables) -> DataFrame:
     """The ids with several rows, and how many different ``versions`` those rows are."""
     return union_all(
-        rows.groupBy(*source.columns)
+        _possible_repeats(rows, source.key)
+        .groupBy(*source.columns)
         .agg(F.count("*").alias("n"), F.min("row_no").alias("low"), F.max("row_no").alias("high"))
         .groupBy(F.col(source.key).alias("record_id"))
         .agg(
@@ -201,6 +203,13 @@ def warehouse_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose id's hash occurs more than once; only these need comparing in full."""
+    hashed = rows.withColumn("id_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("id_hash").count().where("count > 1")
+    return lookup(hashed, repeated, "id_hash", how="left_semi")
+
+
 def _count_broken(rows: DataFrame, source: Source, rules: list[Rule]) -> DataFrame:
     measures = [_Measure(source, r.name, r.column, f"count_if({r.broken_when})") for r in rules]
     return _evaluate(rows, measures)
