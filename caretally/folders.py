@@ -7,14 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path as a Hadoop object, together with the file system that it is on."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Folder:
     """A folder in which to look for entries and keep small text files. It deletes nothing."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._entry("").getFileSystem(hadoop_settings)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        _, self._files = hadoop_path(spark, self.path(""))
 
     def path(self, name: str) -> str:
         """Full path of an entry."""
@@ -54,4 +59,4 @@ class Folder:
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
     def _entry(self, name: str):
-        return self._hadoop_path(self.path(name))
+        return self._new_path(self.path(name))

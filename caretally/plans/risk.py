@@ -25,37 +25,35 @@ MODEL_TABLE = "risk_model"
 REVIEW_LIST_SIZE = 50
 
 
-def featured_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The valid claims with all their columns, their features and their target."""
-    sources = Sources(spark, source_dir)
-    return features.with_features(
-        sources.valid(CLAIMS), sources.current(VISITS), sources.current(FUNDERS)
-    )
+def model_inputs(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The valid claims, and the visits and funders that they look up."""
+    return sources.valid(CLAIMS), sources.current(VISITS), sources.current(FUNDERS)
 
 
 def claim_risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the model's eight bounded features and its target for every valid claim."""
-    return featured_claims(spark, source_dir).select("row_no", "claim_id", *FEATURES, TARGET)
+    claims = features.with_features(*model_inputs(Sources(spark, source_dir)))
+    return claims.select("row_no", "claim_id", *FEATURES, TARGET)
 
 
 def risk_category_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode each claim's funding and service type as indicators, leaving out the first level."""
-    return features.category_indicators(featured_claims(spark, source_dir))
+    claims = features.with_features(*model_inputs(Sources(spark, source_dir)))
+    return features.category_indicators(claims)
 
 
 def claim_risk_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every valid claim a readable summary of the factors that an analyst should see."""
-    reasons = features.reason_summary().alias("reason_summary")
-    return featured_claims(spark, source_dir).select("row_no", "claim_id", reasons)
+    claims = features.with_features(*model_inputs(Sources(spark, source_dir)))
+    return claims.select("row_no", "claim_id", features.reason_summary().alias("reason_summary"))
 
 
 def stratified_claim_split(
     spark: SparkSession, source_dir: str, seed: int = split.SEED
 ) -> DataFrame:
     """Split the valid claims repeatably into 75% training and 25% test rows of each class."""
-    claims = Sources(spark, source_dir).valid(CLAIMS)
-    labelled = claims.select("row_no", "claim_id", features.target().alias(TARGET))
-    return split.with_split(labelled, seed=seed)
+    claims = features.with_target(Sources(spark, source_dir).valid(CLAIMS))
+    return split.with_split(claims.select("row_no", "claim_id", TARGET), seed=seed)
 
 
 def risk_model_run(
@@ -68,7 +66,7 @@ def risk_model_run(
     """
 
     def train_and_publish() -> DataFrame:
-        training = scoring.train(featured_claims(spark, source_dir))
+        training = scoring.train(*model_inputs(Sources(spark, source_dir)))
         with TableStore(spark, output_dir).transaction() as outputs:
             scores, *_ = in_parallel(
                 spark,
@@ -86,22 +84,22 @@ def risk_model_run(
 
 def risk_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure the model on held-out claims: precision, recall, F1, ROC-AUC and confusion counts."""
-    claims = featured_claims(spark, source_dir)
-    return _or_no_rows(spark, scoring.METRICS_SCHEMA, lambda: scoring.train(claims).metrics())
+    inputs = model_inputs(Sources(spark, source_dir))
+    return _or_no_rows(spark, scoring.METRICS_SCHEMA, lambda: scoring.train(*inputs).metrics())
 
 
 def risk_model_odds_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain the model by fitting it on all claims and giving each feature's odds ratio."""
-    claims = featured_claims(spark, source_dir)
+    inputs = model_inputs(Sources(spark, source_dir))
     return _or_no_rows(
-        spark, ODDS_RATIOS_SCHEMA, lambda: scoring.fit_on_all(claims).odds_ratios(spark)
+        spark, ODDS_RATIOS_SCHEMA, lambda: scoring.fit_on_all(*inputs).odds_ratios(spark)
     )
 
 
 def claim_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scores that :func:`risk_model_run` would publish."""
-    claims = featured_claims(spark, source_dir)
-    return _or_no_rows(spark, scoring.SCORES_SCHEMA, lambda: scoring.train(claims).scores())
+    """Train the model and score every valid claim, without publishing anything."""
+    inputs = model_inputs(Sources(spark, source_dir))
+    return _or_no_rows(spark, scoring.SCORES_SCHEMA, lambda: scoring.train(*inputs).scores())
 
 
 def top_risk_claims(

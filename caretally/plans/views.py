@@ -23,7 +23,6 @@ from caretally.schema import (
     FUNDERS,
     REPORT_YEAR,
     SOURCES,
-    STAR_TABLES,
     VISITS,
     WORKERS,
     Source,
@@ -42,13 +41,13 @@ def publish_reporting_views(
     """Register the nine views over the sources, replacing any earlier ones, and count their rows.
 
     The last version of each record is stored first, as ``current_<source>``, so that no query on a
-    view has to work those out again.
+    view has to work those out again. Other sessions get the same views with :func:`attach`.
     """
     sources = Sources(spark, source_dir)
     sources.require()
     with TableStore(spark, output_dir).transaction() as stored:
-        stored.replace_all({f"current_{s.name}": sources.current(s) for s in SOURCES})
-    views = reporting_views({s: stored.read(f"current_{s.name}") for s in SOURCES}, as_of, year)
+        stored.replace_all({s.current_table: sources.current(s) for s in SOURCES})
+    views = reporting_views({s: stored.read(s.current_table) for s in SOURCES}, as_of, year)
     _register(views)
     return row_counts({name: spark.table(name) for name in views}, "view_name", "row_count")
 
@@ -58,12 +57,13 @@ def attach(
 ) -> list[str]:
     """Make the tables of an output folder queryable in SQL, and return the names registered.
 
-    If the folder is a warehouse, the nine views are registered over it as well.
+    Over a warehouse, or what :func:`publish_reporting_views` stored, the nine views come too.
     """
     stored = TableStore(spark, store_dir).snapshot()
     tables = {name: stored.read(name) for name in stored.names}
-    if all(table.name in stored for table in STAR_TABLES):
-        tables |= reporting_views({t.source: tables[t.name] for t in STAR_TABLES}, as_of, year)
+    sources = Sources(spark, store_dir)
+    if all(map(sources.stored_current, SOURCES)):
+        tables |= reporting_views({s: sources.current(s) for s in SOURCES}, as_of, year)
     _register(tables)
     return list(tables)
 
@@ -76,7 +76,9 @@ def reporting_views(
     def of(*sources: Source) -> list[DataFrame]:
         return [tables[source] for source in sources]
 
-    months = rollups.legacy_monthly_operations(*of(VISITS, CLAIMS, EXCEPTIONS), year)
+    months = rollups.legacy_monthly_operations(*of(VISITS, CLAIMS, EXCEPTIONS), year).selectExpr(
+        "*", "completed_hours AS total_completed_hours", "billed_amount AS total_billed_amount"
+    )
     budgets = funding.legacy_utilization(*of(ALLOCATIONS, CLAIMS, VISITS, FUNDERS), as_of)
     named = lookup(budgets, tables[FUNDERS], "funder_id", ["funder_name", "funding_type"])
     active = named.where("scope = 'active'")

@@ -21,7 +21,6 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("funding_type", "service_type")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 TARGET = "is_high_risk_target"
-VISIT_INPUTS = ("service_type", "completed_hours", "scheduled_hours", "documentation_delay_days")
 
 # Every numeric feature is limited to this distance from zero.
 FEATURE_LIMIT = 100
@@ -54,9 +53,10 @@ FUNDER_PHRASES = {
 NO_PHRASES = "Standard review"
 
 
-def target() -> Column:
-    """1 for a claim that was rejected or flagged as a duplicate, else 0."""
-    return (is_rejected() | F.col("duplicate_candidate_flag")).eqNullSafe(True).cast("int")
+def with_target(claims: DataFrame) -> DataFrame:
+    """Add the target: 1 for a claim that was rejected or flagged as a duplicate, else 0."""
+    is_risky = (is_rejected() | F.col("duplicate_candidate_flag")).eqNullSafe(True)
+    return claims.withColumn(TARGET, is_risky.cast("int"))
 
 
 def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> D
     The duplicate flag is both a feature and a cause of the target. That is intended: a flagged
     claim should always reach an analyst. It does flatter the model's measured accuracy.
     """
-    with_visit = lookup(claims, visits, "visit_id", VISIT_INPUTS)
+    of_visit = ["service_type", "completed_hours", "scheduled_hours", "documentation_delay_days"]
+    with_visit = lookup(claims, visits, "visit_id", of_visit)
     rows = lookup(with_visit, funders, "funder_id", ["funding_type"])
     numbers = {
         "log_claim_amount": F.log1p("claim_amount"),
@@ -79,7 +80,7 @@ def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> D
     }
     bounded = {n: clip(or_zero(v), -FEATURE_LIMIT, FEATURE_LIMIT) for n, v in numbers.items()}
     categories = {name: F.coalesce(name, F.lit("Unknown")) for name in CATEGORICAL_FEATURES}
-    return rows.withColumns({**bounded, **categories, TARGET: target()})
+    return with_target(rows.withColumns({**bounded, **categories}))
 
 
 def reason_summary() -> Column:
@@ -107,13 +108,14 @@ def reason_summary() -> Column:
     return F.coalesce(F.nullif(summary, F.lit("")), F.lit(NO_PHRASES))
 
 
-def category_levels(features: DataFrame, copies: Column) -> dict[str, dict[str, int]]:
+def category_levels(features: DataFrame, copies: str = "1") -> dict[str, dict[str, int]]:
     """For each categorical feature, its levels in code-point order and the claims that have each.
 
-    ``copies`` says how many claims a row stands for.
+    ``copies`` is SQL for how many claims a row stands for.
     """
     counted = (
-        features.unpivot([copies.alias("copies")], list(CATEGORICAL_FEATURES), "feature", "level")
+        features.withColumn("copies", F.expr(copies))
+        .unpivot("copies", list(CATEGORICAL_FEATURES), "feature", "level")
         .groupBy("feature", "level")
         .sum("copies")
         .take(MAX_LEVELS + 1)
@@ -129,7 +131,7 @@ def category_levels(features: DataFrame, copies: Column) -> dict[str, dict[str,
 def category_indicators(features: DataFrame) -> DataFrame:
     """Both categories as lists of 0 and 1, with an entry for each level but the first."""
     rows = checkpointed(features.select("row_no", "claim_id", *CATEGORICAL_FEATURES))
-    levels = category_levels(rows, F.lit(1))
+    levels = category_levels(rows)
 
     def indicators(name: str) -> Column:
         later_levels = F.lit(list(levels[name])[1:]).cast("array<string>")

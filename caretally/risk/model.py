@@ -32,6 +32,10 @@ from caretally.session import in_parallel
 LOSS_WEIGHT = 1.0
 MAX_ITERATIONS = 2000
 
+# Scores settle at the first tolerance. The coefficient of a very rare level needs the second.
+SCORING_TOLERANCE = 1e-6
+EXPLAINING_TOLERANCE = 1e-10
+
 # An iteration over fewer examples than this takes less time than starting a task does.
 _EXAMPLES_PER_TASK = 100_000
 
@@ -103,28 +107,27 @@ class RiskModel:
         return term
 
 
-def fit(features: DataFrame) -> RiskModel:
+def fit(features: DataFrame, tolerance: float = SCORING_TOLERANCE) -> RiskModel:
     """Fit the model on claims of both target classes.
 
     Claims with equal features become one weighted example first. The optimizer reads its input in
     every iteration, and amounts, hours and delays repeat more the more claims there are.
     """
     examples = checkpointed(features.groupBy(*FEATURES, TARGET).agg(F.count("*").alias("copies")))
-    summary, levels = in_parallel(
+    sizes = examples.selectExpr("count(*)", "sum(copies)", f"sum(copies * {TARGET})")
+    (distinct, rows, positives), spreads, levels = in_parallel(
         features.sparkSession,
-        [_summary(examples).first, partial(category_levels, examples, F.col("copies"))],
+        [sizes.first, partial(_spreads, examples), partial(category_levels, examples, "copies")],
     )
-    rows, positives = summary["claims"], summary["positives"]
-    spreads = {name: tuple(summary[name]) for name in NUMERIC_FEATURES}
 
     class_size = F.when(F.col(TARGET) == 1, positives).otherwise(rows - positives)
-    prepared = examples.coalesce(math.ceil(summary["examples"] / _EXAMPLES_PER_TASK)).select(
+    prepared = examples.coalesce(math.ceil(distinct / _EXAMPLES_PER_TASK)).select(
         TARGET,
         (F.col("copies") * (rows / 2) / class_size).alias("weight"),
         *(((F.col(n) - center) / scale).alias(n) for n, (center, scale) in spreads.items()),
         *(_level_index(name, list(levels[name])) for name in CATEGORICAL_FEATURES),
     )
-    fitted = _pipeline(rows).fit(prepared).stages[-1]
+    fitted = _pipeline(rows, tolerance).fit(prepared).stages[-1]
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     intercept = fitted.intercept
@@ -139,23 +142,17 @@ def fit(features: DataFrame) -> RiskModel:
     return RiskModel(frozenset([Term(_INTERCEPT, None, intercept, rows), *terms]))
 
 
-def _summary(examples: DataFrame) -> DataFrame:
-    """The class sizes, and each number's mean and population deviation; 1 if it is constant."""
+def _spreads(examples: DataFrame) -> dict[str, tuple[float, float]]:
+    """Each number's mean and population deviation; for a constant, its value and 1."""
 
     def mean(value: str) -> str:
         return f"sum(double(copies) * {value}) / sum(copies)"
 
-    def spread(name: str) -> str:
-        deviation = f"sqrt({mean(f'{name} * {name}')} - pow({mean(name)}, 2))"
-        constant = f"array(double(min({name})), 1)"
-        return f"if(min({name}) = max({name}), {constant}, array({mean(name)}, {deviation}))"
-
-    return examples.selectExpr(
-        "count(*) AS examples",
-        "sum(copies) AS claims",
-        f"sum(copies * {TARGET}) AS positives",
-        *(f"{spread(name)} AS {name}" for name in NUMERIC_FEATURES),
-    )
+    centers = (f"if(min({n}) = max({n}), min({n}), {mean(n)}) AS {n}" for n in NUMERIC_FEATURES)
+    centers = examples.selectExpr(*centers).first().asDict()
+    variances = (mean(f"pow({name} - {center!r}D, 2)") for name, center in centers.items())
+    variances = examples.selectExpr(*variances).first()
+    return {n: (centers[n], math.sqrt(variance) or 1.0) for n, variance in zip(centers, variances)}
 
 
 def _by_level(name: str, numbers: dict[str, float]) -> Column:
@@ -170,7 +167,7 @@ def _level_index(name: str, levels: list[str]) -> Column:
     return index.alias(f"{name}_index", metadata=described)
 
 
-def _pipeline(rows: int) -> Pipeline:
+def _pipeline(rows: int, tolerance: float) -> Pipeline:
     indexes = [f"{name}_index" for name in CATEGORICAL_FEATURES]
     indicators = [f"{name}_indicators" for name in CATEGORICAL_FEATURES]
     return Pipeline(
@@ -184,6 +181,7 @@ def _pipeline(rows: int) -> Pipeline:
                 regParam=1 / (LOSS_WEIGHT * rows),
                 standardization=False,
                 maxIter=MAX_ITERATIONS,
+                tol=tolerance,
             ),
         ]
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from caretally.functions.numbers import or_zero, ratio
 from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.ranking import top
-from caretally.risk.features import FEATURES, TARGET, reason_summary
-from caretally.risk.model import RiskModel, fit
+from caretally.risk.features import FEATURES, TARGET, reason_summary, with_features, with_target
+from caretally.risk.model import EXPLAINING_TOLERANCE, RiskModel, fit
 from caretally.risk.split import held_out
 from caretally.scratch import checkpointed
+from caretally.session import in_parallel
 
 MIN_CLAIMS = 10
 
@@ -40,16 +42,6 @@ class NoModelError(ValueError):
     """There are too few claims, or only one target class, to fit a model."""
 
 
-def require_trainable(features: DataFrame) -> None:
-    """Raise :class:`NoModelError` unless a model can be fitted on these rows."""
-    claims, positives = features.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
-    if claims < MIN_CLAIMS or positives in (0, claims):
-        raise NoModelError(
-            f"No risk model can be fitted on {claims} claims of which {positives} are high risk:"
-            f" it takes at least {MIN_CLAIMS} claims, and some of each kind."
-        )
-
-
 def with_scores(features: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score``, the probability to four decimals, and the ``risk_band`` it falls in."""
     scored = features.withColumn("risk_score", F.round(model.probability(), 4))
@@ -102,19 +94,26 @@ class Training:
         )
 
 
-def train(features: DataFrame) -> Training:
-    """Fit the model on three quarters of each class. The joins behind ``features`` run once."""
-    claims = checkpointed(features.select(*_SHOWN, *_EXPLAINED, *FEATURES, TARGET))
-    require_trainable(claims)
-    is_test = held_out(claims)
-    return Training(fit(claims.where(~is_test)), claims, is_test)
+def train(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> Training:
+    """Fit the model on three quarters of each class of claims.
+
+    The features are looked up once, for training, scoring and judging alike. The split needs none
+    of them, and is found meanwhile from a few columns of the claims.
+    """
+    _require_trainable(claims)
+    needed = [*_SHOWN, *_EXPLAINED, *FEATURES, TARGET]
+    features = with_features(claims, visits, funders).select(needed)
+    features, is_test = in_parallel(
+        claims.sparkSession,
+        [partial(checkpointed, features), partial(held_out, with_target(claims))],
+    )
+    return Training(fit(features.where(~is_test)), features, is_test)
 
 
-def fit_on_all(features: DataFrame) -> RiskModel:
+def fit_on_all(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> RiskModel:
     """Fit the model with no claims held out, to explain it rather than to judge it."""
-    claims = checkpointed(features.select(*FEATURES, TARGET))
-    require_trainable(claims)
-    return fit(claims)
+    _require_trainable(claims)
+    return fit(with_features(claims, visits, funders), EXPLAINING_TOLERANCE)
 
 
 def review_first(scores: DataFrame, count: int) -> DataFrame:
@@ -139,3 +138,12 @@ def band_distribution(scores: DataFrame) -> DataFrame:
         .withColumn("total_claims", F.sum("claim_count").over(all_three))
         .where("total_claims > 0")
     )
+
+
+def _require_trainable(claims: DataFrame) -> None:
+    rows, positives = with_target(claims).selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
+    if rows < MIN_CLAIMS or positives in (0, rows):
+        raise NoModelError(
+            f"No risk model can be fitted on {rows} claims of which {positives} are high risk:"
+            f" it takes at least {MIN_CLAIMS} claims, and some of each kind."
+        )

@@ -61,6 +61,11 @@ class Source:
         """Schema of the change feed."""
         return ddl({"change_no": "bigint", "changed_at": "timestamp", **self.columns})
 
+    @property
+    def current_table(self) -> str:
+        """Name under which the last valid row of each id is stored for the reporting views."""
+        return f"current_{self.name}"
+
     def columns_of_type(self, family: str) -> list[str]:
         """Names of the columns of one type, such as ``date`` or ``decimal``."""
         return [name for name, dtype in self.columns.items() if dtype.startswith(family)]

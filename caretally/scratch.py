@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.folders import hadoop_path
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -34,13 +38,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows as Parquet and read them back, in the session ``spark`` if one is given.
+def written(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet and read them back.
 
     Unlike a checkpoint, which inherits the planner's estimate, the result has a measured size. That
     lets Spark decide whether it can be broadcast, and stops estimates from compounding in a loop.
     """
-    spark = spark or rows.sparkSession
-    path = new_folder(spark)
+    return _write_and_read(rows, rows.sparkSession, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def written_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`written`, for use in ``spark``; the folder it makes goes when the block ends."""
+    own_folder = new_folder(spark)
+    try:
+        yield _write_and_read(rows, spark, own_folder)
+    finally:
+        path, files = hadoop_path(spark, own_folder)
+        files.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.folders import Folder
 from caretally.functions.text import as_declared
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.joins import lookup
@@ -15,7 +16,6 @@ from caretally.operators.ranking import ranked
 from caretally.operators.versions import latest
 from caretally.schema import PARENT_TABLE, SOURCES, Source
 from caretally.session import in_parallel
-from caretally.sources.folders import Folder
 from caretally.sources.formats import FOREIGN_CSV, READ_OPTIONS
 from caretally.sources.store import COMMITS, TableStore
 
@@ -39,7 +39,7 @@ class Sources:
     A table is ``<name>.parquet``, which must have ``row_no``, or ``<name>.csv`` with a header;
     either may be a file or a folder of files, and may drop the ``care_`` from its name. The folder
     may also be the processed output of a batch load or, for the queries that read only current
-    records, its warehouse.
+    records, a warehouse or the output of the reporting views.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
@@ -98,10 +98,16 @@ class Sources:
 
         Set ``by_key`` when the rows go on to a one-to-one join on their own id.
         """
-        if self._is_loaded(source):
-            return self._stored.read(PARENT_TABLE[source.key].name)
+        if name := self.stored_current(source):
+            return self._stored.read(name)
         return latest(self.valid(source), source.key, by_key=by_key)
 
+    def stored_current(self, source: Source) -> str | None:
+        """The table in the folder that already has one row per id of the source, if any."""
+        stored = self._stored.names if self._stored else []
+        names = (source.current_table, PARENT_TABLE[source.key].name)
+        return next((name for name in names if name in stored), None)
+
     def changes(self, source: Source) -> DataFrame:
         """Everything in the table's change feed, ``<feed>.parquet``."""
         path = self.folder.path(f"{source.feed}.parquet")
@@ -128,9 +134,6 @@ class Sources:
             F.col("value").alias("line_text"),
         )
 
-    def _is_loaded(self, source: Source) -> bool:
-        return self._stored is not None and PARENT_TABLE[source.key].name in self._stored
-
     def _read(self, source: Source) -> DataFrame:
         path = self._path(source)
         if path.endswith(".parquet"):
@@ -145,10 +148,10 @@ class Sources:
 
     def _path(self, source: Source) -> str:
         path = self.location(source)
-        if not path and self._is_loaded(source):
+        if not path and self.stored_current(source):
             raise ValueError(
-                f"This job reads every exported row of {source.name}, but {self.folder.root} is a"
-                " warehouse. Run it on the exports or on the processed folder."
+                f"This job reads every exported row of {source.name}, but {self.folder.root} holds"
+                " only current ones. Run it on the exports or on the processed folder."
             )
         if not path:
             raise MissingSourcesError(self.folder.root, [source.name])
@@ -156,7 +159,7 @@ class Sources:
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Give the rows of a file scan their ``_file`` and a ``position`` in reading order."""
+    """Give the rows of a file scan their ``_file`` and a ``position`` by file name and line."""
     place = {
         "_file": F.col("_metadata.file_path"),
         "_split": F.col("_metadata.file_block_start"),

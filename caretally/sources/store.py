@@ -18,13 +18,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.folders import Folder
 from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.joins import having_key, lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import ddl
 from caretally.scratch import new_folder
 from caretally.session import in_parallel
-from caretally.sources.folders import Folder
 from caretally.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
 COMMITS = "_commits"

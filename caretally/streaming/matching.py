@@ -1,12 +1,13 @@
 """Matching the claim stream with the visit stream.
 
 A stream-to-stream join without a watermark would keep both feeds in its state store forever, and
-one busy visit in a single task. Here both histories are Parquet tables instead. A batch reads only
-the days that can match it, and Spark may broadcast or split that join like any other.
+one busy visit in a single task. Here both histories are Parquet tables instead. A batch skips the
+files that are too old to match it, and Spark may broadcast or split that join like any other.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from caretally.functions.terms import is_completed
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
-from caretally.schema import CLAIMS, VISITS
+from caretally.schema import CLAIMS, VISITS, Source
 from caretally.session import in_parallel
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming.feeds import Pace, follow, read_feed, record_once
@@ -25,10 +26,12 @@ VISIT_HISTORY = "completed_visit_changes"
 CLAIM_HISTORY = "valid_claim_changes"
 
 # A claim change matches a visit change made up to 30 days before it.
-MATCH_SECONDS = 30 * 24 * 60 * 60
+MATCH_MICROS = timedelta(days=30) // timedelta(microseconds=1)
 
-_VISIT_COLUMNS = ["change_no", "changed_at", "visit_id", "service_date"]
-_CLAIM_COLUMNS = ["change_no", "changed_at", "visit_id", "claim_id", "claim_date", "claim_amount"]
+# Times are stored as numbers, because Spark's default timestamp encoding has no Parquet statistics.
+_CHANGE_COLUMNS = ["change_no", "changed_micros", "visit_id"]
+_VISIT_COLUMNS = [*_CHANGE_COLUMNS, "service_date"]
+_CLAIM_COLUMNS = [*_CHANGE_COLUMNS, "claim_id", "claim_date", "claim_amount"]
 
 
 def stream_claim_visit_match(
@@ -38,10 +41,14 @@ def stream_claim_visit_match(
 
     Either may arrive first. Each pair is appended to ``claim_visit_matches`` once.
     """
+
+    def valid_changes(source: Source) -> DataFrame:
+        changes = valid_rows(read_feed(spark, source_dir, source, pace), source)
+        return changes.withColumn("changed_micros", F.unix_micros("changed_at"))
+
+    visits = valid_changes(VISITS).where(is_completed()).select(_VISIT_COLUMNS)
+    claims = valid_changes(CLAIMS).select(_CLAIM_COLUMNS)
     store = TableStore(spark, output_dir)
-    visits = valid_rows(read_feed(spark, source_dir, VISITS, pace), VISITS)
-    visits = visits.where(is_completed()).select(_VISIT_COLUMNS)
-    claims = valid_rows(read_feed(spark, source_dir, CLAIMS, pace), CLAIMS).select(_CLAIM_COLUMNS)
     with store.transaction() as stored:
         stored.create(VISIT_HISTORY, dict(visits.dtypes))
         stored.create(CLAIM_HISTORY, dict(claims.dtypes))
@@ -52,11 +59,11 @@ def stream_claim_visit_match(
 
 def matching_pairs(visits: DataFrame, claims: DataFrame) -> DataFrame:
     """The pairs of a visit change and a claim change for that visit that was made soon after it."""
-    waited = F.unix_micros("claim.changed_at") - F.unix_micros("visit.changed_at")
+    waited = F.col("claim.changed_micros") - F.col("visit.changed_micros")
     return (
         visits.alias("visit")
         .join(claims.alias("claim"), "visit_id")
-        .where(waited.between(0, MATCH_SECONDS * 1_000_000))
+        .where(waited.between(0, MATCH_MICROS))
         .selectExpr(
             "visit.change_no AS visit_change_no",
             "claim.change_no AS claim_change_no",
@@ -70,13 +77,9 @@ def matching_pairs(visits: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _match_batch(stored: Transaction, changes: DataFrame) -> None:
     """Record the unseen changes, and append each pair in the batch that brings its second half."""
-    second = F.unix_seconds("changed_at")
-    earliest, latest = changes.agg(
-        F.min(second) - MATCH_SECONDS, F.max(second) + MATCH_SECONDS + 1
-    ).first()
-    in_reach = F.col("changed_at").between(
-        F.timestamp_seconds(F.lit(earliest)), F.timestamp_seconds(F.lit(latest))
-    )
+    time = F.col("changed_micros")
+    earliest, latest = changes.agg(F.min(time) - MATCH_MICROS, F.max(time) + MATCH_MICROS).first()
+    in_reach = time.between(earliest, latest)
     old_visits = stored.read(VISIT_HISTORY).where(in_reach)
     old_claims = stored.read(CLAIM_HISTORY).where(in_reach)
     visits = changes.where("claim_id IS NULL").select(_VISIT_COLUMNS)

@@ -11,7 +11,7 @@ from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
 from caretally.operators.joins import lookup
 from caretally.operators.versions import latest
-from caretally.plans.risk import MODEL_TABLE, featured_claims
+from caretally.plans.risk import MODEL_TABLE, model_inputs
 from caretally.risk.features import with_features
 from caretally.risk.model import RiskModel
 from caretally.risk.scoring import NoModelError, train, with_scores
@@ -45,7 +45,7 @@ def stream_claim_scoring(
         stored.create(SCORES, SCORE_COLUMNS)
         if MODEL_TABLE not in stored:
             try:
-                fitted = train(featured_claims(spark, source_dir)).model
+                fitted = train(*model_inputs(sources)).model
             except NoModelError as reason:
                 log.warning("%s", reason)
                 return stored.read(SCORES)

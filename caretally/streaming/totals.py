@@ -15,7 +15,7 @@ from caretally.operators.frames import union_all
 from caretally.operators.joins import having_key, lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import Source
-from caretally.scratch import written
+from caretally.scratch import written_for_now
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
@@ -82,24 +82,20 @@ class LiveTotals:
         key, record = [self.source.key], F.struct(*changes.columns)
         incoming = latest(changes, *key, order="change_no", by_key=True)
         known = stored.read(self._records).join(changes.select(key).distinct(), key, "left_semi")
-        moves = written(
+        moves = (
             incoming.select(*key, record.alias("new"))
             .join(known.select(*key, record.alias("old")), key, "left")
             .where("old.change_no IS NULL OR new.change_no > old.change_no")
         )
-        new, old = moves.select("new.*"), moves.select("old.*")
-        differences = self._sum([self._entries(new, 1), self._entries(old, -1)])
-        in_parallel(
-            stored.spark,
-            [
-                partial(stored.upsert, self._records, new, key),
-                partial(self._post, stored, differences),
-            ],
-        )
+        with written_for_now(moves, stored.spark) as moves:
+            remember = partial(stored.upsert, self._records, moves.select("new.*"), key)
+            in_parallel(stored.spark, [remember, partial(self._post, stored, moves)])
 
-    def _post(self, stored: Transaction, differences: DataFrame) -> None:
-        """Add the differences to their groups' totals, and draw up those groups' rows again."""
+    def _post(self, stored: Transaction, moves: DataFrame) -> None:
+        """Swap old contributions for new ones in the totals, and draw up those groups again."""
         groups = list(self.groups)
+        new, old = moves.select("new.*"), moves.select("old.*")
+        differences = self._sum([self._entries(new, 1), self._entries(old, -1)])
         before = having_key(stored.read(self._totals), differences, groups)
         totals = stored.upsert(self._totals, self._sum([before, differences]), groups)
         untouched = lacking_key(stored.read(self.name), totals, groups)

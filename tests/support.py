@@ -135,11 +135,13 @@ def write_sources(folder: Path, files: dict | None = None, **tables: list[dict])
     return str(folder)
 
 
-def deliver(folder: Path | str, source: Source, changes: list[dict]) -> None:
+def deliver(folder: Path | str, source: Source, changes: list[dict]) -> Path:
     """Add one file to a feed."""
     feed = Path(folder) / f"{source.feed}.parquet"
     feed.mkdir(exist_ok=True)
-    pq.write_table(feed_table(source, changes), feed / f"{len(list(feed.iterdir())):04d}.parquet")
+    file = feed / f"{len(list(feed.iterdir())):04d}.parquet"
+    pq.write_table(feed_table(source, changes), file)
+    return file
 
 
 def values(rows: DataFrame, *columns: str) -> list:

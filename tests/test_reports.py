@@ -69,8 +69,11 @@ def test_each_view_holds_the_rows_of_its_query(spark, awkward_dir):
         assert counts[view] == stated.count() > 0
 
 
-def test_publishing_again_replaces_the_views(spark, tmp_path):
-    folder = write_sources(tmp_path, funding_allocations=[{}], funders=[{}])
+def test_publishing_or_attaching_again_replaces_the_views(spark, tmp_path):
+    folder = write_sources(tmp_path / "in", funding_allocations=[{}], funders=[{}])
+    output = str(tmp_path / "out")
     for as_of, running in ((date(2025, 12, 31), 1), (date(2026, 1, 1), 0)):
-        views.publish_reporting_views(spark, folder, as_of=as_of)
+        views.publish_reporting_views(spark, folder, output, as_of)
         assert spark.table("vw_funding_utilization").count() == running
+    views.attach(spark, output)
+    assert spark.table("vw_funding_utilization").count() == 1

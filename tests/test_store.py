@@ -91,6 +91,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in f for f in files)
 
 
+def test_a_table_written_for_now_is_gone_afterwards(spark):
+    with scratch.written_for_now(spark.range(3), spark) as table:
+        folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
+        assert table.count() == 3
+    assert not folder.exists() and folder.parent.exists()
+
+
 def session(master: str, conf: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(conf=conf, sparkContext=context)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretally.operators.cleaning import valid_rows
-from caretally.risk.features import target
+from caretally.risk.features import TARGET, with_target
 from caretally.schema import CLAIMS, EXCEPTIONS, SOURCES, VISITS
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
@@ -97,14 +98,10 @@ def test_the_saved_model_ranks_later_changes_and_is_not_fitted_again(spark, samp
     scores = scoring.stream_claim_scoring(spark, sample_dir, str(tmp_path)).toPandas()
 
     assert store.snapshot().paths("risk_model") == saved and scores.change_no.is_unique
-    decided = (
-        Sources(spark, sample_dir)
-        .changes(CLAIMS)
-        .where("claim_status IN ('Approved', 'Rejected')")
-        .select("change_no", target().alias("risky"))
-    )
+    changes = with_target(Sources(spark, sample_dir).changes(CLAIMS))
+    decided = changes.where("claim_status IN ('Approved', 'Rejected')").select("change_no", TARGET)
     judged = scores.merge(decided.distinct().toPandas())
-    assert area_under_roc(judged.risk_score, judged.risky) >= 0.65
+    assert area_under_roc(judged.risk_score, judged[TARGET]) >= 0.65
 
 
 def test_an_alert_follows_its_visit_and_is_withdrawn(spark, tmp_path):
@@ -153,6 +150,16 @@ def test_a_batch_that_fails_is_applied_exactly_once(spark, tmp_path, monkeypatch
     assert values(totals, "open_count", "open_exposure") == [(2, 17)]
 
 
+def test_a_file_counts_however_old_its_timestamp(spark, tmp_path):
+    folder = write_sources(tmp_path / "in", visit_updates=[{}])
+    validation.stream_visit_validation(spark, folder, str(tmp_path / "out"))
+    os.utime(deliver(folder, VISITS, [{"change_no": 2}]), (1e9, 1e9))
+
+    counts = validation.stream_visit_validation(spark, folder, str(tmp_path / "out"))
+
+    assert values(counts, "accepted_changes") == [2]
+
+
 def test_rejected_changes_are_kept_with_the_rules_they_broke(spark, tmp_path):
     broken = {"change_no": 1, "worker_id": None, "scheduled_hours": -1}
     folder = write_sources(tmp_path / "in", visit_updates=[broken, broken])
