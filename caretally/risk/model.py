@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -32,10 +33,6 @@ from caretally.session import in_parallel
 LOSS_WEIGHT = 1.0
 MAX_ITERATIONS = 2000
 
-# Scores settle at the first tolerance. The coefficient of a very rare level needs the second.
-SCORING_TOLERANCE = 1e-6
-EXPLAINING_TOLERANCE = 1e-10
-
 # An iteration over fewer examples than this takes less time than starting a task does.
 _EXAMPLES_PER_TASK = 100_000
 
@@ -76,11 +73,11 @@ class RiskModel:
 
     def probability(self) -> Column:
         """The chance that a claim is high risk. A level not seen in training adds nothing."""
-        log_odds = F.lit(self._term(_INTERCEPT).coefficient)
-        for term in map(self._term, NUMERIC_FEATURES):
+        log_odds = F.lit(self.term(_INTERCEPT).coefficient)
+        for term in map(self.term, NUMERIC_FEATURES):
             log_odds += (F.col(term.feature) - term.center) * (term.coefficient / term.scale)
         for name in CATEGORICAL_FEATURES:
-            effects = {term.level: term.coefficient for term in self._terms(name)}
+            effects = {term.level: term.coefficient for term in self.terms_of(name)}
             log_odds += F.coalesce(_by_level(name, effects), F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
@@ -93,21 +90,23 @@ class RiskModel:
         for name in FEATURES:
             if name == "has_duplicate_flag":
                 continue
-            terms = self._terms(name)
+            terms = self.terms_of(name)
             commonest = max(terms, key=lambda term: term.claim_rows)
             baseline = commonest.coefficient if name in CATEGORICAL_FEATURES else 0.0
             rows += [{**asdict(t), "odds_ratio": math.exp(t.coefficient - baseline)} for t in terms]
         return literal_rows(spark, rows, ODDS_RATIOS_SCHEMA)
 
-    def _terms(self, feature: str) -> list[Term]:
+    def terms_of(self, feature: str) -> list[Term]:
+        """A feature's terms, in the order of their levels."""
         return sorted((t for t in self.terms if t.feature == feature), key=lambda term: term.level)
 
-    def _term(self, feature: str) -> Term:
-        (term,) = self._terms(feature)
+    def term(self, feature: str) -> Term:
+        """The one term of the intercept or of a numeric feature."""
+        (term,) = self.terms_of(feature)
         return term
 
 
-def fit(features: DataFrame, tolerance: float = SCORING_TOLERANCE) -> RiskModel:
+def fit(features: DataFrame) -> RiskModel:
     """Fit the model on claims of both target classes.
 
     Claims with equal features become one weighted example first. The optimizer reads its input in
@@ -121,25 +120,52 @@ def fit(features: DataFrame, tolerance: float = SCORING_TOLERANCE) -> RiskModel:
     )
 
     class_size = F.when(F.col(TARGET) == 1, positives).otherwise(rows - positives)
+    examples = examples.withColumn("weight", F.col("copies") * (rows / 2) / class_size)
     prepared = examples.coalesce(math.ceil(distinct / _EXAMPLES_PER_TASK)).select(
         TARGET,
-        (F.col("copies") * (rows / 2) / class_size).alias("weight"),
+        "weight",
         *(((F.col(n) - center) / scale).alias(n) for n, (center, scale) in spreads.items()),
         *(_level_index(name, list(levels[name])) for name in CATEGORICAL_FEATURES),
     )
-    fitted = _pipeline(rows, tolerance).fit(prepared).stages[-1]
+    fitted = _pipeline(rows).fit(prepared).stages[-1]
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
-    intercept = fitted.intercept
-    terms = [Term(name, None, next(coefficients), rows, *spreads[name]) for name in spreads]
+    terms = [Term(_INTERCEPT, None, fitted.intercept, rows)]
+    terms += [Term(name, None, next(coefficients), rows, *spreads[name]) for name in spreads]
     for name, level_rows in levels.items():
-        effects = {level: next(coefficients) for level in level_rows}
-        # What all levels share fits equally well in the intercept, and is not penalized there. The
-        # optimizer is slow to find that out, and it decides how an unseen level is scored.
-        shared = math.fsum(effects.values()) / len(effects)
-        intercept += shared
-        terms += [Term(name, level, effects[level] - shared, n) for level, n in level_rows.items()]
-    return RiskModel(frozenset([Term(_INTERCEPT, None, intercept, rows), *terms]))
+        terms += [Term(name, level, next(coefficients), n) for level, n in level_rows.items()]
+    return _center_levels(RiskModel(frozenset(terms)), examples)
+
+
+def _center_levels(model: RiskModel, examples: DataFrame) -> RiskModel:
+    """Move what all levels of a category share into the intercept, where it is not penalized.
+
+    That barely changes the loss, so on many claims the optimizer stops short of it. But it decides
+    the scores of rare and of unseen levels. One Newton step on the levels finishes the job.
+    """
+    chance, weight = model.probability(), F.col("weight") * LOSS_WEIGHT
+    derivatives = {
+        "slope": weight * (chance - F.col(TARGET)),
+        "curvature": weight * chance * (1 - chance),
+    }
+    per_level = (
+        examples.withColumns(derivatives)
+        .unpivot(list(derivatives), list(CATEGORICAL_FEATURES), "feature", "level")
+        .groupBy("feature", "level")
+        .sum(*derivatives)
+    )
+    loss = {(feature, level): sums for feature, level, *sums in per_level.collect()}
+
+    intercept, terms = model.term(_INTERCEPT), [model.term(name) for name in NUMERIC_FEATURES]
+    for name in CATEGORICAL_FEATURES:
+        levels = model.terms_of(name)
+        slope, curvature = np.array([loss[name, term.level] for term in levels]).T
+        pull = curvature * [term.coefficient for term in levels] - slope
+        shared = float(np.sum(pull / (curvature + 1)) / np.sum(curvature / (curvature + 1)))
+        centered = (pull - curvature * shared) / (curvature + 1)
+        terms += [replace(term, coefficient=c) for term, c in zip(levels, centered.tolist())]
+        intercept = replace(intercept, coefficient=intercept.coefficient + shared)
+    return RiskModel(frozenset([intercept, *terms]))
 
 
 def _spreads(examples: DataFrame) -> dict[str, tuple[float, float]]:
@@ -167,7 +193,7 @@ def _level_index(name: str, levels: list[str]) -> Column:
     return index.alias(f"{name}_index", metadata=described)
 
 
-def _pipeline(rows: int, tolerance: float) -> Pipeline:
+def _pipeline(rows: int) -> Pipeline:
     indexes = [f"{name}_index" for name in CATEGORICAL_FEATURES]
     indicators = [f"{name}_indicators" for name in CATEGORICAL_FEATURES]
     return Pipeline(
@@ -181,7 +207,6 @@ def _pipeline(rows: int, tolerance: float) -> Pipeline:
                 regParam=1 / (LOSS_WEIGHT * rows),
                 standardization=False,
                 maxIter=MAX_ITERATIONS,
-                tol=tolerance,
             ),
         ]
     )

@@ -13,7 +13,7 @@ from caretally.functions.numbers import or_zero, ratio
 from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.ranking import top
 from caretally.risk.features import FEATURES, TARGET, reason_summary, with_features, with_target
-from caretally.risk.model import EXPLAINING_TOLERANCE, RiskModel, fit
+from caretally.risk.model import RiskModel, fit
 from caretally.risk.split import held_out
 from caretally.scratch import checkpointed
 from caretally.session import in_parallel
@@ -113,7 +113,7 @@ def train(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> Training:
 def fit_on_all(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> RiskModel:
     """Fit the model with no claims held out, to explain it rather than to judge it."""
     _require_trainable(claims)
-    return fit(with_features(claims, visits, funders), EXPLAINING_TOLERANCE)
+    return fit(with_features(claims, visits, funders))
 
 
 def review_first(scores: DataFrame, count: int) -> DataFrame:

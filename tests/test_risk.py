@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caretally.plans import risk
 from caretally.risk import scoring, split
 from caretally.risk.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
-from caretally.risk.model import RiskModel
+from caretally.risk.model import RiskModel, fit
 from caretally.sources.store import TableStore
 from caretally.streaming.scoring import stream_claim_scoring
 from tests.support import area_under_roc, mapping, values, write_sources
@@ -172,6 +172,19 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, request, tmp_path, ta
         assert (row.odds_ratio, row.claim_rows) == (pytest.approx(exact, rel=0.005), size)
 
 
+def test_a_level_of_one_claim_among_very_many_gets_its_exact_coefficient(spark):
+    claims = spark.range(300_000).selectExpr(
+        *(f"0 AS {name}" for name in NUMERIC_FEATURES),
+        "'Federal' AS funding_type",
+        "CASE WHEN id = 1 THEN 'rare' WHEN id % 50 = 0 THEN 'risky' ELSE string(id % 3) END"
+        " AS service_type",
+        f"int(id % 7 < if(id % 50 = 0, 6, 1)) AS {TARGET}",
+    )
+    exact, _ = exact_fit(claims.toArrow().to_pandas())
+    for term in fit(claims).terms_of("service_type"):
+        assert term.coefficient == pytest.approx(exact[term.feature, term.level], abs=0.005)
+
+
 def test_there_is_no_area_when_the_held_out_rows_are_of_one_class(spark, tmp_path):
     folder = write_sources(tmp_path, claims=[{"claim_status": "Rejected"}] + [{}] * 11)
     metrics = risk.risk_model_evaluation(spark, folder).first()
