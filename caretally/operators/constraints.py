@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.rules import Rule
+from caretally.operators.frames import union_all
+from caretally.operators.ids import Tables, id_counts, id_measures
 from caretally.operators.joins import lookup
-from caretally.schema import DIM_DATE_COLUMNS, FACTS, Source
+from caretally.operators.measures import Measure, evaluate
+from caretally.schema import DIM_DATE, DIM_DATE_COLUMNS, DIM_SERVICE, FACTS, STAR_TABLES, Source
 
 # Columns that may be stored as null.
 NULLABLE = (
@@ -98,5 +101,40 @@ def mark_references(
     return rows, rules
 
 
+def source_violations(tables: Tables) -> DataFrame:
+    """How many raw rows break each of the column rules; unbroken rules are left out."""
+    counts = (_count_broken(tables[s], s.name, column_rules(s)) for s in tables)
+    return _violated(union_all(counts))
+
+
+def warehouse_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Audit the nine stored warehouse tables: their keys, references and load rules.
+
+    Gives one row for each broken rule, so a sound warehouse gives none.
+    """
+    rules = {table.name: load_rules(table.source) for table in STAR_TABLES}
+    rules[DIM_DATE] = calendar_rules()
+    counts = [_count_broken(stored[name], name, rules[name]) for name in rules]
+
+    # Every table starts with its key, and others refer to it by that name.
+    frames = {name: stored[name] for name in rules}
+    frames[DIM_SERVICE] = stored[DIM_SERVICE].selectExpr("service_code AS service_type")
+    tables = {Source(name, dict(rows.dtypes), essential=()): rows for name, rows in frames.items()}
+    counts += [evaluate(id_counts(tables, t.key), id_measures(tables, t)) for t in tables]
+    violated = _violated(union_all(counts)).where("rule != 'duplicates'")
+    return violated.withColumnRenamed("source_table", "table_name")
+
+
+def _count_broken(rows: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    measures = [Measure(table, r.name, r.column, f"count_if({r.broken_when})") for r in rules]
+    return evaluate(rows, measures)
+
+
+def _violated(counts: DataFrame) -> DataFrame:
+    return counts.where("violations > 0").selectExpr(
+        "source_table", "column_name", "check_name AS rule", "violations"
+    )
+
+
 def _not_null(name: str) -> Rule:
     return Rule(name, "not_null", f"{name} IS NULL")

@@ -6,7 +6,7 @@ The first argument keeps all its rows. The tables that are looked up have one ro
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -147,10 +147,10 @@ def claim_cube(claims: DataFrame, clients: DataFrame, funders: DataFrame) -> Dat
     )
 
 
-def default_filter(claims: DataFrame) -> ClaimFilter:
-    """The first few values of each selection, among the claims that the earlier ones keep."""
+def default_filter(claims: DataFrame, given: ClaimFilter = ClaimFilter()) -> ClaimFilter:
+    """Fill each empty selection with its first few values among the claims kept so far."""
     chosen = {}
     for name, size in DEFAULT_SELECTION_SIZES.items():
-        offered = ClaimFilter(**chosen).apply(claims).select(name).dropna().distinct()
-        chosen[name] = tuple(row[name] for row in offered.orderBy(name).take(size))
-    return ClaimFilter(**chosen)
+        offered = ClaimFilter(**chosen).apply(claims).select(name).dropna().distinct().orderBy(name)
+        chosen[name] = getattr(given, name) or tuple(row[name] for row in offered.take(size))
+    return replace(given, **chosen)

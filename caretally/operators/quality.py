@@ -1,39 +1,23 @@
-"""Data-quality checks on raw source tables. They report findings and never change a row.
+"""The data-quality report on raw source tables. It states findings and never changes a row.
 
-All checks of values share one pass over each table. All checks of one kind of id share one
-aggregation of that id over the tables that hold it. The report needs no join, so an id that most
-rows refer to costs no more than any other.
+All checks of values share one pass over each table, and all checks of one kind of id share one
+aggregation of that id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.numbers import total
-from caretally.functions.rules import Rule
 from caretally.functions.terms import over_tolerance_sql
 from caretally.functions.text import as_declared
-from caretally.operators.constraints import calendar_rules, column_rules, load_rules
-from caretally.operators.frames import literal_rows, union_all
-from caretally.operators.joins import lookup
-from caretally.schema import (
-    ALLOCATIONS,
-    CLAIMS,
-    DIM_DATE,
-    DIM_SERVICE,
-    EXCEPTIONS,
-    FUNDERS,
-    SOURCES,
-    STAR_TABLES,
-    VISITS,
-    Source,
-)
-
-Tables = Mapping[Source, DataFrame]
+from caretally.operators.frames import union_all
+from caretally.operators.ids import Tables, id_counts, id_measures
+from caretally.operators.measures import Measure, evaluate
+from caretally.schema import CLAIMS, EXCEPTIONS, FUNDERS, SOURCES, VISITS, Source
 
 
 class Check(NamedTuple):
@@ -55,27 +39,12 @@ CHECKS = {
 }
 
 # Columns in which a null earns a warning. Other sources have all their columns checked.
-_NULL_CHECKED = {
+NULL_CHECKED = {
     VISITS: ("visit_id", "client_id", "worker_id", "service_date", "scheduled_hours"),
     CLAIMS: ("claim_id", "visit_id", "client_id", "funder_id", "claim_date"),
     EXCEPTIONS: ("exception_id", "claim_id", "exception_type", "detected_date"),
 }
 
-# A second row for the same one of these is a possible duplicate. Other sources use their own id.
-_DUPLICATE_KEY = {CLAIMS: "visit_id", EXCEPTIONS: "claim_id", ALLOCATIONS: "client_id"}
-
-_EXAMPLES = 5
-
-
-class _Measure(NamedTuple):
-    """One row of a report; ``violations`` and ``note`` are SQL aggregates or constants."""
-
-    source: Source
-    check: str
-    column: str | None
-    violations: str
-    note: str = "NULL"
-
 
 def checked_dates(source: Source) -> list[str]:
     """The date columns that must be readable."""
@@ -86,34 +55,20 @@ def quality_report(tables: Tables, checks: Collection[str] = tuple(CHECKS)) -> D
     """Run the named checks, by default all, and give each a status and a readable ``detail``.
 
     The tables may be typed or hold text, and a check on a column that is absent is skipped. The
-    checks for nulls and negatives list only offending columns, or one pass for the whole table.
+    checks for nulls and negatives list only offending columns, or one PASS for the whole table.
     """
     if unknown := set(checks) - set(CHECKS):
         raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {list(CHECKS)}")
-    passes = [_value_checks(tables[source], source) for source in tables]
-    passes += [_id_checks(tables, parent) for parent in SOURCES if _holders(tables, parent.key)]
-    findings = union_all(
-        _evaluate(rows, chosen)
-        for rows, measures in passes
-        if (chosen := [measure for measure in measures if measure.check in checks])
-    )
-    found = F.col("violations") > 0
-    lists_offenders = F.col("check_name").isin("null_check", "non_negative")
-    return findings.where(~lists_offenders | (F.isnotnull("column_name") == found)).select(
-        "source_table",
-        "check_name",
-        "column_name",
-        F.when(found, _of_check("severity")).otherwise("PASS").alias("status"),
-        "violations",
-        F.concat_ws(
-            " ",
-            F.when(found, F.col("violations").cast("string")).otherwise("No"),
-            _of_check("counts"),
-            F.lit("in"),
-            F.concat_ws(".", "source_table", "column_name"),
-            F.when(found, F.concat(F.lit("("), "note", F.lit(")"))),
-        ).alias("detail"),
-    )
+    findings = []
+    for source, rows in tables.items():
+        if chosen := [m for m in _value_measures(source, rows.columns) if m.check in checks]:
+            findings.append(evaluate(_with_typed(rows, source), chosen))
+    for parent in SOURCES:
+        if chosen := [m for m in id_measures(tables, parent) if m.check in checks]:
+            findings.append(evaluate(id_counts(tables, parent.key), chosen))
+    if not findings:
+        raise ValueError(f"None of the checks {sorted(checks)} applies to these tables")
+    return _judged(union_all(findings))
 
 
 def quality_summary(report: DataFrame) -> DataFrame:
@@ -126,175 +81,59 @@ def quality_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def repeated_ids(tables: Tables) -> DataFrame:
-    """The ids with several rows, and how many different ``versions`` those rows are."""
-    return union_all(
-        _possible_repeats(rows, source.key)
-        .groupBy(*source.columns)
-        .agg(F.count("*").alias("n"), F.min("row_no").alias("low"), F.max("row_no").alias("high"))
-        .groupBy(F.col(source.key).alias("record_id"))
-        .agg(
-            F.expr("sum(n) - 1 AS extra_rows"),
-            F.expr("count(*) AS versions"),
-            F.expr("min(low) AS first_row_no"),
-            F.expr("max(high) AS last_row_no"),
-        )
-        .where("extra_rows > 0")
-        .selectExpr(f"'{source.name}' AS source_table", "*")
-        for source, rows in tables.items()
-    )
-
-
-def unknown_references(tables: Tables) -> DataFrame:
-    """For each reference between the tables, the ids its parent lacks, with five examples."""
-    parents = {source.key: source for source in tables}
-    references = [(s, name) for s in tables for name in s.foreign_keys if name in parents]
-    orphans = union_all(
-        _orphans(tables, parents[name]) for name in dict.fromkeys(name for _, name in references)
-    )
-    reference = ["source_table", "column_name"]
-    counts = orphans.groupBy(*reference).agg(F.count("*").alias("ids"), F.sum("n").alias("n"))
-    # Spark applies a limit on the rank before the shuffle, so each task sends on five ids at most.
-    rank = F.row_number().over(Window.partitionBy(*reference).orderBy("id"))
-    examples = orphans.withColumn("rank", rank).where(f"rank <= {_EXAMPLES}")
-    expected = literal_rows(
-        orphans.sparkSession,
-        ({"source_table": source.name, "column_name": name} for source, name in references),
-        "source_table string, column_name string",
-    )
-    found = F.count("id") > 0
-    return (
-        union_all([expected, counts, examples.select(*reference, "id")])
-        .groupBy(*reference)
-        .agg(
-            F.when(found, "FAIL").otherwise("PASS").alias("status"),
-            total("ids", "bigint").alias("orphan_ids"),
-            total("n", "bigint").alias("orphan_rows"),
-            F.when(found, F.array_join(F.sort_array(F.collect_list("id")), ",")).alias("examples"),
-        )
-    )
-
-
-def constraint_violations(tables: Tables) -> DataFrame:
-    """How many rows break each of the warehouse's column rules; unbroken rules are left out."""
-    counted = union_all(_count_broken(tables[s], s, column_rules(s)) for s in tables)
-    return counted.where("violations > 0").selectExpr(
-        "source_table", "column_name", "check_name AS rule", "violations"
-    )
-
-
-def warehouse_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Audit the nine stored warehouse tables: their keys, references and load rules.
-
-    Gives one row for each broken rule, so a sound warehouse gives none.
-    """
-    rules = {table.name: load_rules(table.source) for table in STAR_TABLES}
-    rules[DIM_DATE] = calendar_rules()
-    # Visits call the key of the service dimension by another name.
-    frames = {name: stored[name] for name in rules}
-    frames[DIM_SERVICE] = stored[DIM_SERVICE].selectExpr("service_code AS service_type")
-    tables = {Source(name, dict(rows.dtypes), essential=()): rows for name, rows in frames.items()}
-    counted = [_count_broken(tables[t], t, rules[t.name]) for t in tables if t.name in rules]
-    counted += [_evaluate(*_id_checks(tables, table)) for table in tables]
-    return (
-        union_all(counted)
-        .where("violations > 0 AND check_name != 'duplicates'")
-        .selectExpr("source_table AS table_name", "column_name", "check_name AS rule", "violations")
-    )
-
-
-def _possible_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose id's hash occurs more than once; only these need comparing in full."""
-    hashed = rows.withColumn("id_hash", F.xxhash64(key))
-    repeated = hashed.groupBy("id_hash").count().where("count > 1")
-    return lookup(hashed, repeated, "id_hash", how="left_semi")
-
-
-def _count_broken(rows: DataFrame, source: Source, rules: list[Rule]) -> DataFrame:
-    measures = [_Measure(source, r.name, r.column, f"count_if({r.broken_when})") for r in rules]
-    return _evaluate(rows, measures)
-
-
-def _evaluate(rows: DataFrame, measures: list[_Measure]) -> DataFrame:
-    """Take all the measures in one aggregation, and give a row for each."""
-    entries = (
-        f"struct('{m.source.name}' AS source_table, '{m.check}' AS check_name,"
-        f" string({repr(m.column) if m.column else 'NULL'}) AS column_name,"
-        f" bigint({m.violations}) AS violations, string({m.note}) AS note)"
-        for m in measures
-    )
-    measured = rows.groupBy().agg(F.expr(f"array({', '.join(entries)}) AS measured"))
-    return measured.select(F.inline("measured"))
+def _with_typed(rows: DataFrame, source: Source) -> DataFrame:
+    """The rows as stored, and the same values in their declared types as the struct ``typed``."""
+    stored = dict(rows.dtypes)
+    typed = (as_declared(name, stored.get(name), dtype) for name, dtype in source.columns.items())
+    return rows.withColumn("typed", F.struct(*typed))
 
 
-def _value_checks(rows: DataFrame, source: Source) -> tuple[DataFrame, list[_Measure]]:
-    """Measures over the rows as stored, which get their declared types in the struct ``typed``."""
-    stored = dict(rows.dtypes)
-    typed = [as_declared(n, stored[n], dtype) for n, dtype in source.columns.items() if n in stored]
-    absent = [name for name in source.required_columns if name not in stored]
+def _value_measures(source: Source, present: Collection[str]) -> list[Measure]:
+    table = source.name
+    absent = [name for name in source.required_columns if name not in present]
 
-    def per_column(check: str, columns: Collection[str], count: str) -> list[_Measure]:
-        return [_Measure(source, check, n, count.format(n)) for n in columns if n in stored]
+    def per_column(check: str, columns: Collection[str], count: str) -> list[Measure]:
+        return [Measure(table, check, n, count.format(n)) for n in columns if n in present]
 
-    def with_table_total(check: str, columns: Collection[str], count: str) -> list[_Measure]:
+    def with_table_total(check: str, columns: Collection[str], count: str) -> list[Measure]:
         parts = per_column(check, columns, count)
         overall = " + ".join(part.violations for part in parts) or "0"
-        return [*parts, _Measure(source, check, None, overall)]
+        return [*parts, Measure(table, check, None, overall)]
 
+    filled = NULL_CHECKED.get(source, source.columns)
     measures = [
-        _Measure(source, "required_columns", None, str(len(absent)), repr(", ".join(absent))),
-        *with_table_total(
-            "null_check", _NULL_CHECKED.get(source, source.columns), "count_if({0} IS NULL)"
-        ),
+        Measure(table, "required_columns", None, str(len(absent)), repr(", ".join(absent))),
+        *with_table_total("null_check", filled, "count_if({0} IS NULL)"),
         *per_column("date_parsable", checked_dates(source), "count({0}) - count(typed.{0})"),
     ]
     if source is not FUNDERS:
         decimals = source.columns_of_type("decimal")
         measures += with_table_total("non_negative", decimals, "count_if(typed.{0} < 0)")
-    if source is VISITS and {"visit_status", "scheduled_hours"} <= set(stored):
+    if source is VISITS:
         over = f"count_if({over_tolerance_sql('typed.')})"
         measures += per_column("completed_hours_tolerance", ["completed_hours"], over)
-    return rows.withColumn("typed", F.struct(*typed)), measures
-
-
-def _id_checks(tables: Tables, parent: Source) -> tuple[DataFrame, list[_Measure]]:
-    key = parent.key
-    holders = _holders(tables, key)
-    measures = []
-    for source in holders:
-        repeats = f"coalesce(sum(greatest({source.name} - 1, 0)), 0)"
-        if source is parent:
-            measures.append(_Measure(source, "unique_id", key, repeats))
-        elif parent in holders:
-            orphan = f"id IS NOT NULL AND {source.name} > 0 AND {parent.name} = 0"
-            example = f"'such as ' || min(id) FILTER (WHERE {orphan})"
-            measures.append(_Measure(source, "foreign_key", key, f"count_if({orphan})", example))
-        if _DUPLICATE_KEY.get(source, source.key) == key:
-            measures.append(_Measure(source, "duplicates", key, repeats))
-    return _id_counts(tables, key), measures
-
-
-def _holders(tables: Tables, key: str) -> list[Source]:
-    return [s for s, rows in tables.items() if key in s.columns and key in rows.columns]
-
-
-def _id_counts(tables: Tables, key: str) -> DataFrame:
-    """One row per value of an id column, with its number of rows in each table that has it."""
-    holders = list(enumerate(_holders(tables, key)))
-    mentions = union_all(tables[s].selectExpr(f"{key} AS id", f"{n} AS holder") for n, s in holders)
-    return mentions.groupBy("id").agg(
-        *(F.expr(f"count_if(holder = {n}) AS {source.name}") for n, source in holders)
+    return measures
+
+
+def _judged(findings: DataFrame) -> DataFrame:
+    found, of_whole_table = F.col("violations") > 0, F.isnull("column_name")
+    lists_only_offenders = F.col("check_name").isin("null_check", "non_negative")
+    is_listed = ~lists_only_offenders | F.when(of_whole_table, ~found).otherwise(found)
+    detail = F.concat_ws(
+        " ",
+        F.when(found, F.col("violations").cast("string")).otherwise("No"),
+        _of_check("counts"),
+        F.lit("in"),
+        F.concat_ws(".", "source_table", "column_name"),
+        F.when(found, F.concat(F.lit("("), "note", F.lit(")"))),
     )
-
-
-def _orphans(tables: Tables, parent: Source) -> DataFrame:
-    children = [s.name for s in _holders(tables, parent.key) if s is not parent]
-    return (
-        _id_counts(tables, parent.key)
-        .where(f"id IS NOT NULL AND {parent.name} = 0")
-        .unpivot("id", children, "source_table", "n")
-        .where("n > 0")
-        .withColumn("column_name", F.lit(parent.key))
+    return findings.where(is_listed).select(
+        "source_table",
+        "check_name",
+        "column_name",
+        F.when(found, _of_check("severity")).otherwise("PASS").alias("status"),
+        "violations",
+        detail.alias("detail"),
     )
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.operators import quality, versions, visits
+from caretally.operators import constraints, ids, quality, versions, visits
 from caretally.operators.frames import row_counts
 from caretally.schema import ALLOCATIONS, SOURCES, VISITS
 from caretally.sources.exports import Sources
@@ -61,17 +61,17 @@ def check_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_repeated_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the ids that occur more than once, telling copies from conflicting versions."""
-    return quality.repeated_ids(Sources(spark, source_dir).all_raw())
+    return ids.repeated_ids(Sources(spark, source_dir).all_raw())
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the eight references between the sources, with examples of unknown ids."""
-    return quality.unknown_references(Sources(spark, source_dir).all_raw())
+    return ids.unknown_references(Sources(spark, source_dir).all_raw())
 
 
 def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the raw values that break the warehouse's null, range, value and length rules."""
-    return quality.constraint_violations(Sources(spark, source_dir).all_raw())
+    return constraints.source_violations(Sources(spark, source_dir).all_raw())
 
 
 def visits_over_hours_tolerance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ refreshes, and returns the main one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -37,19 +38,25 @@ CITY_ROWS = 10
 
 
 def executive_overview_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cities: Sequence[str] = (),
+    programs: Sequence[str] = (),
+    funder_names: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh the executive overview: headline figures, monthly trends and observations.
 
-    Claim dollars and approval rates cover only the claims that the default selection of cities,
-    programs and funders keeps. All other figures are unfiltered.
+    Claim dollars and approval rates cover only the selected claims; by default those of the first
+    five cities, three programs and three funders. All other figures are unfiltered.
     """
     sources = Sources(spark, source_dir)
     all_claims, all_visits, all_exceptions = map(sources.valid, (CLAIMS, VISITS, EXCEPTIONS))
     cube = checkpointed(
         enrichment.claim_cube(all_claims, sources.current(CLIENTS), sources.current(FUNDERS))
     )
-    kept = enrichment.default_filter(cube).apply(cube)
+    given = enrichment.ClaimFilter(cities, programs, funder_names)
+    kept = enrichment.default_filter(cube, given).apply(cube)
     utilization = funding.allocation_utilization(sources.valid(ALLOCATIONS), all_claims)
     figures = checkpointed(
         side_by_side(

@@ -15,9 +15,8 @@ from caretally.functions.numbers import MONEY, total
 from caretally.functions.rules import Rule
 from caretally.operators import star
 from caretally.operators.cleaning import valid_rows, validity_rules
-from caretally.operators.constraints import load_rules
+from caretally.operators.constraints import load_rules, warehouse_violations
 from caretally.operators.frames import row_counts, union_all
-from caretally.operators.quality import warehouse_violations
 from caretally.schema import (
     ALLOCATIONS,
     CLIENTS,
