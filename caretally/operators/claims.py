@@ -9,7 +9,7 @@ from caretally.functions.dates import month_label, month_start
 from caretally.functions.numbers import MONEY, or_zero, rounded_percent, total
 from caretally.functions.terms import billed_amount, is_completed, is_rejected
 from caretally.operators.components import connected_components
-from caretally.operators.enrichment import with_service_date
+from caretally.operators.enrichment import with_visit
 from caretally.operators.joins import lookup
 from caretally.operators.ranking import ranked
 from caretally.schema import CLAIMS
@@ -18,7 +18,7 @@ from caretally.scratch import checkpointed
 QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
 # An estimated quantile is off by at most one part in this many of its group's rows.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 
 # Claims that agree in these columns are the same bill.
 _BILL = ("client_id", "claim_date", "claim_amount")
@@ -86,7 +86,9 @@ def flagged_duplicates(claims: DataFrame) -> DataFrame:
 
 def largest_first(claims: DataFrame) -> DataFrame:
     """Claims with different ids, numbered from the largest amount."""
-    return ranked(claims, [F.desc("claim_amount"), "claim_id"]).drop("row_count")
+    # A sort reads its input twice. The shuffle keeps it from picking these claims out again.
+    picked = claims.hint("rebalance")
+    return ranked(picked, [F.desc("claim_amount"), "claim_id"]).drop("row_count")
 
 
 def duplicate_exposure(claims: DataFrame) -> DataFrame:
@@ -205,7 +207,7 @@ def deadline_compliance(claims: DataFrame, visits: DataFrame, funders: DataFrame
     )
     late = days_over > 0
     return (
-        with_service_date(allowed, visits, how="inner")
+        with_visit(allowed, visits, ["service_date"], how="inner")
         .groupBy("funder_id", month_start("claim_date").alias("month_label"))
         .agg(
             F.count("*").alias("claim_count"),

@@ -52,9 +52,15 @@ def with_client_and_funder(claims: DataFrame, clients: DataFrame, funders: DataF
     return lookup(with_client, funders, "funder_id", ["funder_name", "funding_type"])
 
 
-def with_service_date(claims: DataFrame, visits: DataFrame, how: str = "left") -> DataFrame:
-    """Add the day on which the claimed care was given."""
-    return lookup(claims, visits, "visit_id", ["service_date"], how=how)
+def with_visit(
+    claims: DataFrame, visits: DataFrame, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Add columns of the claimed visit.
+
+    There are as many visits as claims, so they are never broadcast. Spark would judge them by their
+    files, which are many times smaller than the same rows in memory.
+    """
+    return lookup(claims, visits.hint("merge"), "visit_id", columns, how=how)
 
 
 def claims_with_details(
@@ -62,8 +68,8 @@ def claims_with_details(
 ) -> DataFrame:
     """Add visit, client and funder details, and how far the visit strayed from its schedule."""
     of_visit = ["service_type", "completed_hours", "scheduled_hours", "hourly_rate"]
-    with_visit = lookup(claims, visits, "visit_id", of_visit)
-    return with_client_and_funder(with_visit, clients, funders).withColumns(
+    claims = with_visit(claims, visits, of_visit)
+    return with_client_and_funder(claims, clients, funders).withColumns(
         {
             "hours_variance": hours_variance(),
             "hours_variance_ratio": or_zero(ratio(hours_variance(), "scheduled_hours")),
@@ -74,10 +80,9 @@ def claims_with_details(
 def claims_with_visits(claims: DataFrame, visits: DataFrame) -> DataFrame:
     """Add the whole visit, and whether claim and visit name different clients."""
     of_visit = [name for name in VISITS.columns if name not in ("visit_id", "client_id")]
-    return lookup(
+    return with_visit(
         claims.withColumnRenamed("client_id", "client_id_claim"),
         visits.withColumnRenamed("client_id", "client_id_visit"),
-        "visit_id",
         ["client_id_visit", *of_visit],
     ).withColumn("client_differs", F.expr("(client_id_claim != client_id_visit) IS TRUE"))
 

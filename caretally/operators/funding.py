@@ -23,7 +23,7 @@ from caretally.functions.numbers import (
     total,
 )
 from caretally.functions.terms import AT_RISK_PCT, is_approved, is_at_risk, is_completed
-from caretally.operators.enrichment import with_service_date
+from caretally.operators.enrichment import with_visit
 from caretally.operators.frames import union_all
 from caretally.operators.joins import lookup
 from caretally.operators.ranking import ranked, top
@@ -213,7 +213,7 @@ def burn_down(allocations: DataFrame, claims: DataFrame) -> DataFrame:
 
 def uncovered_claims(claims: DataFrame, visits: DataFrame, allocations: DataFrame) -> DataFrame:
     """Claims for care on a day that none of the pair's allocations covers, and the kind of gap."""
-    dated = with_service_date(claims.dropna(subset=PAIR), visits, how="inner")
+    dated = with_visit(claims.dropna(subset=PAIR), visits, ["service_date"], how="inner")
     day = F.unix_date("service_date")
     placed = lookup(
         dated,

@@ -29,6 +29,9 @@ from caretally.operators.ranking import top
 # Sketches keep the 2^14 smallest hashes: exact up to that many ids, about 0.8% off beyond.
 _SKETCH_BITS = 14
 
+# Every input partition makes a sketch for a common service type. This many tasks share the merging.
+_SKETCH_SALTS = 256
+
 
 def over_tolerance(visits: DataFrame) -> DataFrame:
     """Completed visits that ran too long, with the hours beyond what is tolerated."""
@@ -109,7 +112,8 @@ def people_served(visits: DataFrame) -> DataFrame:
 
     return (
         visits.where(is_completed() & F.isnotnull("service_type"))
-        .groupBy(month_start("service_date").alias("month"), "service_type")
+        .withColumn("salt", F.spark_partition_id() % _SKETCH_SALTS)
+        .groupBy(month_start("service_date").alias("month"), "service_type", "salt")
         .agg(
             F.count("*").alias("visits"),
             F.theta_sketch_agg(F.xxhash64("client_id"), _SKETCH_BITS).alias("clients"),

@@ -40,8 +40,9 @@ def filtered_claims(
     described = enrichment.with_client_and_funder(
         sources.valid(CLAIMS), sources.current(CLIENTS), sources.current(FUNDERS)
     )
+    dated = enrichment.with_visit(described, sources.current(VISITS), ["service_date"])
     choice = enrichment.ClaimFilter(cities, programs, funder_names, first_day, last_day)
-    return choice.apply(enrichment.with_service_date(described, sources.current(VISITS))).select(
+    return choice.apply(dated).select(
         "row_no",
         "claim_id",
         "claim_date",

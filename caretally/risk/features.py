@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.numbers import clip, or_zero, percent, ratio
 from caretally.functions.terms import hours_variance, is_rejected
+from caretally.operators.enrichment import with_visit
 from caretally.operators.joins import lookup
 from caretally.scratch import checkpointed
 
@@ -66,8 +67,7 @@ def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> D
     claim should always reach an analyst. It does flatter the model's measured accuracy.
     """
     of_visit = ["service_type", "completed_hours", "scheduled_hours", "documentation_delay_days"]
-    with_visit = lookup(claims, visits, "visit_id", of_visit)
-    rows = lookup(with_visit, funders, "funder_id", ["funding_type"])
+    rows = lookup(with_visit(claims, visits, of_visit), funders, "funder_id", ["funding_type"])
     numbers = {
         "log_claim_amount": F.log1p("claim_amount"),
         "claim_amount_per_hour": F.when(

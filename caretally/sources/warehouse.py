@@ -137,7 +137,11 @@ def add_calendar(transaction: Transaction, years: DataFrame) -> None:
 
 
 def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame) -> None:
-    parents = {key: transaction.read(PARENT_TABLE[key].name) for key in table.source.foreign_keys}
+    parents = {}
+    for key in table.source.foreign_keys:
+        parent = transaction.read(PARENT_TABLE[key].name)
+        # A fact is never broadcast, however well its files compress.
+        parents[key] = parent.hint("merge") if PARENT_TABLE[key] in FACTS else parent
     marked, reference_rules = mark_references(rows, parents)
     rules = load_rules(table.source) + reference_rules
     load_export(transaction, table, checkpointed(marked), rules)
