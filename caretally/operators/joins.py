@@ -38,19 +38,26 @@ def lookup(
     return joined.drop(*sought)
 
 
-def having_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, null being a value like any other.
+def having_key(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nullable: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``others``. In a ``nullable`` key, null equals null.
 
     When ``others`` is a small batch, this filters a large stored table without shuffling it.
     """
-    return _filter_by_key(rows, others, key, "left_semi")
+    return _filter_by_key(rows, others, key, nullable, "left_semi")
 
 
-def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null being a value like any other."""
-    return _filter_by_key(rows, others, key, "left_anti")
+def lacking_key(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nullable: bool = False
+) -> DataFrame:
+    """The rows whose key does not occur in ``others``. In a ``nullable`` key, null equals null."""
+    return _filter_by_key(rows, others, key, nullable, "left_anti")
 
 
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _filter_by_key(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nullable: bool, how: str
+) -> DataFrame:
     keys = others.selectExpr(*(f"{name} AS _sought_{name}" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _sought_{name}" for name in key)), how)
+    equals = "<=>" if nullable else "="
+    return rows.join(keys, F.expr(" AND ".join(f"{n} {equals} _sought_{n}" for n in key)), how)

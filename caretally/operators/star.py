@@ -45,8 +45,8 @@ def warehouse_rows(versions: DataFrame, table: StarTable) -> DataFrame:
     return versions.groupBy(source.key).agg(*reduced).withColumns(columns).select(*table.columns)
 
 
-def changed_rows(stored: DataFrame, versions: DataFrame, table: StarTable) -> DataFrame:
-    """The rows to upsert so that ``stored`` reflects the versions. Unchanged rows are left out.
+def changed_rows(stored: DataFrame, incoming: DataFrame, table: StarTable) -> DataFrame:
+    """Merge incoming warehouse rows with the stored ones, and keep those that end up different.
 
     An export replaces whatever is stored. A change replaces an export or an older change. The
     first date gives way only to an earlier change that arrived late, so changes may come in any
@@ -64,10 +64,9 @@ def changed_rows(stored: DataFrame, versions: DataFrame, table: StarTable) -> Da
             merged = merged.withField(name, first[name])
 
     whole_row = F.struct(*table.columns)
-    incoming = warehouse_rows(versions, table).select(key, whole_row.alias("new"))
-    touched = stored.join(incoming, key, "left_semi").select(key, whole_row.alias("old"))
     return (
-        incoming.join(touched, key, "left")
+        incoming.select(key, whole_row.alias("new"))
+        .join(stored.select(key, whole_row.alias("old")), key, "left")
         .withColumn("merged", merged)
         .where("merged IS DISTINCT FROM old")
         .select("merged.*")

@@ -75,6 +75,23 @@ class Snapshot:
         table = self._tables[name]
         return self._read_parts(table, table.parts)
 
+    def read_keys(self, name: str, keys: DataFrame, nullable: bool = False) -> DataFrame:
+        """The rows of an upserted table that have one of the keys, each of which is given once.
+
+        The parts are filtered before they are reconciled, so a few keys never shuffle the table.
+        """
+        table = self._tables[name]
+        if len(table.parts) < 2:
+            return having_key(self.read(name), keys, table.key, nullable)
+        wanted = having_key(self._numbered(table, table.parts), keys, table.key, nullable)
+        return _from_newest_part(wanted, table.key)
+
+    def _numbered(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+        return union_all(
+            self._read_parts(table, [part]).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
+        )
+
     def _read_parts(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return literal_rows(self.spark, [], ddl(table.columns))
@@ -84,12 +101,9 @@ class Snapshot:
             return self.spark.read.load(paths, table.file_format, ddl(table.columns), **options)
 
         # The oldest part is by far the largest. It is only filtered, never aggregated.
-        oldest, *patches = (self._read_parts(table, [part]) for part in parts)
-        patched = patches[0]
-        if len(patches) > 1:
-            numbered = union_all(p.withColumn("_part", F.lit(n)) for n, p in enumerate(patches))
-            patched = latest(numbered, *table.key, order="_part").drop("_part")
-        return lacking_key(oldest, patched, table.key).unionByName(patched)
+        oldest, patches = self._read_parts(table, parts[:1]), self._numbered(table, parts[1:])
+        patched = _from_newest_part(patches, table.key) if len(parts) > 2 else patches.drop("_part")
+        return lacking_key(oldest, patched, table.key, nullable=True).unionByName(patched)
 
 
 class Transaction(Snapshot):
@@ -132,7 +146,8 @@ class Transaction(Snapshot):
     def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append those rows, one per key, whose key the table lacks; return them as written."""
         if self.paths(name):
-            rows = lacking_key(rows, having_key(self.read(name), rows, key), key)
+            present = having_key(self.read(name), rows, key, nullable=True)
+            rows = lacking_key(rows, present, key, nullable=True)
         return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -228,5 +243,9 @@ class TableStore:
         return self._version
 
 
+def _from_newest_part(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest(rows, *key, order="_part", by_key=True).drop("_part")
+
+
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:010d}.json"

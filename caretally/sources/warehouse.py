@@ -119,10 +119,9 @@ def apply_changes(transaction: Transaction, table: StarTable, changes: DataFrame
 
 def merge_versions(transaction: Transaction, table: StarTable, versions: DataFrame) -> None:
     """Upsert rows of an export or a feed. Only the ids that they change are written."""
+    rows = star.warehouse_rows(versions, table)
     if transaction.paths(table.name):
-        rows = star.changed_rows(transaction.read(table.name), versions, table)
-    else:
-        rows = star.warehouse_rows(versions, table)
+        rows = star.changed_rows(transaction.read_keys(table.name, rows), rows, table)
     transaction.upsert(table.name, rows, [table.source.key])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caretally.functions.numbers import total
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
-from caretally.operators.joins import having_key, lacking_key
+from caretally.operators.joins import lacking_key
 from caretally.operators.versions import latest
 from caretally.schema import Source
 from caretally.scratch import written_for_now
@@ -81,7 +81,7 @@ class LiveTotals:
     def _apply(self, stored: Transaction, changes: DataFrame) -> None:
         key, record = [self.source.key], F.struct(*changes.columns)
         incoming = latest(changes, *key, order="change_no", by_key=True)
-        known = stored.read(self._records).join(changes.select(key).distinct(), key, "left_semi")
+        known = stored.read_keys(self._records, changes.select(key).distinct())
         moves = (
             incoming.select(*key, record.alias("new"))
             .join(known.select(*key, record.alias("old")), key, "left")
@@ -96,9 +96,9 @@ class LiveTotals:
         groups = list(self.groups)
         new, old = moves.select("new.*"), moves.select("old.*")
         differences = self._sum([self._entries(new, 1), self._entries(old, -1)])
-        before = having_key(stored.read(self._totals), differences, groups)
+        before = stored.read_keys(self._totals, differences, nullable=True)
         totals = stored.upsert(self._totals, self._sum([before, differences]), groups)
-        untouched = lacking_key(stored.read(self.name), totals, groups)
+        untouched = lacking_key(stored.read(self.name), totals, groups, nullable=True)
         stored.replace(self.name, untouched.unionByName(self.listed(totals)))
 
     def _contributions(self, versions: DataFrame, order: str) -> DataFrame:

@@ -14,6 +14,7 @@ from caretally.operators.joins import lookup
 from caretally.operators.versions import latest
 from caretally.plans import processing, visits
 from caretally.schema import ALLOCATIONS, AS_OF, CLAIMS, CLIENTS, EXCEPTIONS, FUNDERS, VISITS
+from caretally.sources.store import TableStore
 from tests.support import final_plan, frame, plan_of, settings, values
 
 QUERIES = {
@@ -62,6 +63,21 @@ def test_a_lookup_splits_a_hot_id_between_a_reduction_and_an_aggregation(spark):
     assert "skew=true" in plan
 
 
+def test_a_few_keys_are_read_without_shuffling_a_heavily_upserted_table(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("md5(string(id)) AS k", "1 AS v")
+    with TableStore(spark, str(tmp_path)).transaction() as stored:
+        stored.upsert("keyed", rows, ["k"])
+        stored.upsert("keyed", rows.withColumn("v", F.lit(2)), ["k"])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = stored.read_keys("keyed", spark.range(3).selectExpr("md5(string(id)) AS k"))
+        plan = plan_of(found)
+        assert values(found, "v") == [2, 2, 2]
+
+    assert "SortMergeJoin" not in plan
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_one_account_with_all_the_rows_is_never_joined_to_itself(spark):
     # Joined row by row, these tables would give 10^15 rows.
     size = 100_000
