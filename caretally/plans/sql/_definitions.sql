@@ -4,7 +4,8 @@ valid_workers AS (FROM care_workers WHERE worker_id NOTNULL AND worker_name NOTN
 valid_funders AS (FROM funders WHERE funder_id NOTNULL AND funder_name NOTNULL),
 valid_allocations AS (
     FROM funding_allocations
-    WHERE allocation_id NOTNULL AND client_id NOTNULL AND funder_id NOTNULL AND allocated_amount >= 0
+    WHERE allocation_id NOTNULL AND client_id NOTNULL AND funder_id NOTNULL
+        AND allocated_amount >= 0
 ),
 valid_visits AS (
     FROM service_visits
@@ -57,7 +58,9 @@ exception_versions AS (
     SELECT *, row_number() OVER (ORDER BY change_no NULLS FIRST, row_no) AS turn
     FROM (FROM valid_exceptions UNION ALL BY NAME FROM valid_exception_changes)
 ),
-loadable_workers AS (FROM valid_workers WHERE worker_type NOTNULL AND weekly_capacity_hours NOTNULL),
+loadable_workers AS (
+    FROM valid_workers WHERE worker_type NOTNULL AND weekly_capacity_hours NOTNULL
+),
 loadable_funders AS (
     FROM valid_funders
     WHERE funding_type NOTNULL AND claim_limit NOTNULL AND documentation_sla_days NOTNULL

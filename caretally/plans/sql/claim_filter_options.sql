@@ -3,7 +3,8 @@ SELECT filter_name,
     option_value
 FROM (
     SELECT DISTINCT filter_name, option_value
-    FROM detailed_claims UNPIVOT (option_value FOR filter_name IN (city, service_program, funder_name))
+    FROM detailed_claims
+    UNPIVOT (option_value FOR filter_name IN (city, service_program, funder_name))
 )
 UNION ALL
 SELECT 'service_date', unnest([1, 2]), unnest([min(service_date), max(service_date)])::VARCHAR

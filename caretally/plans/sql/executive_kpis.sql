@@ -5,9 +5,9 @@ SELECT
     coalesce(sum(claim_amount), 0)::DECIMAL(20, 2) AS total_claim_dollars,
     coalesce(sum(claim_amount) FILTER (claim_status = 'Approved'), 0)::DECIMAL(20, 2)
         AS approved_claim_dollars,
-    coalesce(
-        round_even(100000 * approved_claim_dollars / nullif(100 * total_claim_dollars, 0), 0) / 10, 0
-    ) AS approval_rate,
+    coalesce(round_even(
+        100000 * approved_claim_dollars / nullif(100 * total_claim_dollars, 0), 0
+    ) / 10, 0) AS approval_rate,
     (SELECT count(*) FROM valid_exceptions WHERE exception_status IS DISTINCT FROM 'Resolved')
         AS open_exceptions,
     (SELECT coalesce(sum(exception_amount), 0)::DECIMAL(20, 2) FROM valid_exceptions

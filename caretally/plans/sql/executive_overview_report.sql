@@ -19,6 +19,7 @@ SELECT kept_claims, executive_kpis.* REPLACE (
 )
 FROM executive_kpis POSITIONAL JOIN (
     SELECT count(*) AS kept_claims, coalesce(sum(claim_amount), 0)::DECIMAL(20, 2) AS claimed,
-        coalesce(sum(claim_amount) FILTER (claim_status = 'Approved'), 0)::DECIMAL(20, 2) AS approved
+        coalesce(sum(claim_amount) FILTER (claim_status = 'Approved'), 0)::DECIMAL(20, 2)
+            AS approved
     FROM kept
 )

@@ -4,7 +4,8 @@ WITH budgets AS (
     GROUP BY ALL
 ),
 spending AS (
-    SELECT *, sum(claim_amount) OVER (PARTITION BY client_id, funder_id ORDER BY claim_date) AS spent
+    SELECT *,
+        sum(claim_amount) OVER (PARTITION BY client_id, funder_id ORDER BY claim_date) AS spent
     FROM current_claims
     WHERE claim_status = 'Approved'
 )

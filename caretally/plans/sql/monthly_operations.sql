@@ -12,6 +12,6 @@ SELECT 2024 AS year, m::INT AS month, count(service_date) AS total_visits,
     round(1000 * approved_claims / nullif(total_claims, 0)) / 10 AS approval_rate_pct,
     count(detected_date) AS exception_count
 FROM generate_series(1, 12) AS all_months(m)
-LEFT JOIN records
-    ON date_trunc('month', coalesce(service_date, claim_date, detected_date)) = make_date(2024, m, 1)
+LEFT JOIN records ON make_date(2024, m, 1)
+    = date_trunc('month', coalesce(service_date, claim_date, detected_date))
 GROUP BY m

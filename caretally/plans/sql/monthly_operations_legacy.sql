@@ -9,7 +9,8 @@ WITH fanned_out AS (
 )
 SELECT scope, month_label, count(DISTINCT visit_id) AS total_visits,
     sum(completed_hours) AS completed_hours,
-    coalesce(sum(completed_hours * hourly_rate), if(scope = 'visit_days', 0, NULL)) AS billed_amount,
+    coalesce(sum(completed_hours * hourly_rate), if(scope = 'visit_days', 0, NULL))
+        AS billed_amount,
     count(DISTINCT claim_id) AS total_claims,
     count(DISTINCT claim_id) FILTER (claim_status = 'Approved') AS approved_claims,
     coalesce(sum(claim_amount), if(scope = 'visit_days', 0, NULL)) AS claim_dollars,

@@ -25,7 +25,8 @@ findings AS (
     UNION ALL
     SELECT source_table, 'required_columns', NULL, 'FAIL', 0 FROM own_ids
     UNION ALL
-    SELECT source_table, 'unique_id', column_name, 'FAIL', repeats FROM measured NATURAL JOIN own_ids
+    SELECT source_table, 'unique_id', column_name, 'FAIL', repeats
+    FROM measured NATURAL JOIN own_ids
     UNION ALL
     SELECT source_table, 'duplicates', m.column_name, 'FAIL', repeats
     FROM measured m JOIN own_ids o USING (source_table)

@@ -16,7 +16,9 @@ picked AS (
     FROM shaped
 ),
 readable AS (
-    SELECT *, [if(regexp_full_match(t, '-?[0-9]+(\.[0-9]+)?'), t, NULL) FOR t IN texts] AS numbers, [
+    SELECT *, [
+        if(regexp_full_match(t, '-?[0-9]+(\.[0-9]+)?'), t, NULL) FOR t IN texts
+    ] AS numbers, [
         if(regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), try_cast(t AS DATE), NULL)
         FOR t IN texts
     ] AS dates

@@ -1,4 +1,5 @@
-SELECT ['month_service', 'month', 'service', 'total'][grouping(month_label, service_type) + 1] AS level,
+SELECT ['month_service', 'month', 'service', 'total'][grouping(month_label, service_type) + 1]
+        AS level,
     month_label, service_type, count(*) AS visit_count,
     coalesce(sum(scheduled_hours), 0)::DECIMAL(20, 1) AS scheduled_hours,
     coalesce(sum(completed_hours), 0)::DECIMAL(20, 1) AS completed_hours,

@@ -14,7 +14,7 @@ alerts AS (
     FROM budgets
     WHERE total_claim_spend >= 0.9 * allocated_amount
 )
-SELECT (row_number() OVER (ORDER BY utilization_pct DESC, client_id, funder_id, allocated_amount))::INT
-    AS position, *
+SELECT (row_number() OVER most_used)::INT AS position, *
 FROM alerts
+WINDOW most_used AS (ORDER BY utilization_pct DESC, client_id, funder_id, allocated_amount)
 QUALIFY position <= 20

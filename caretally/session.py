@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash instead of sorting, in joins where every partition of one side proves this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load or micro-batch generates more classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

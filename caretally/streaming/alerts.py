@@ -12,6 +12,7 @@ from caretally.operators.funding import PAIR
 from caretally.operators.joins import lookup
 from caretally.operators.visits import over_capacity
 from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, VISITS, WORKERS
+from caretally.scratch import checkpointed
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore
 from caretally.streaming.feeds import Pace
@@ -23,7 +24,7 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Keep the list of worker-weeks over capacity as visits are added, moved or cancelled."""
     sources = Sources(spark, source_dir)
-    workers = sources.current(WORKERS)
+    workers = checkpointed(sources.current(WORKERS))
 
     def alerts(totals: DataFrame) -> DataFrame:
         weeks = totals.where("records > 0").withColumnRenamed("amount", "weekly_completed_hours")
@@ -50,7 +51,7 @@ def stream_funding_alerts(
 ) -> DataFrame:
     """Keep the list of allocations at 90% use or more as claims are approved or reversed."""
     sources = Sources(spark, source_dir)
-    allocations = sources.current(ALLOCATIONS)
+    allocations = checkpointed(sources.current(ALLOCATIONS))
 
     def alerts(totals: DataFrame) -> DataFrame:
         charged = lookup(allocations, totals, PAIR, ["amount", "opening_amount"], how="inner")
