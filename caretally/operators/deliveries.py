@@ -109,7 +109,9 @@ def typed_lines(lines: DataFrame, source: Source) -> DataFrame:
     ``missing_columns``: the file has no header, or the header lacks a required column.
     ``malformed``: the line has more or fewer fields than the header.
     ``bad_value``: a field can't be read; it is null and the others are kept.
-    ``ok``: none of these. The first two outcomes leave all fields null.
+    ``ok``: none of these.
+
+    The first two outcomes leave all fields null. Only a line that is not ``ok`` keeps its text.
     """
     lines = lines.where(F.col("source_table") == source.name)
     names = list(source.columns)
@@ -134,6 +136,7 @@ def typed_lines(lines: DataFrame, source: Source) -> DataFrame:
             F.coalesce("fault", F.when(unreadable, "bad_value").otherwise("ok")).alias("outcome"),
             *names,
         )
+        .withColumn("line_text", F.when(F.col("outcome") != "ok", F.col("line_text")))
     )
 
 

@@ -57,7 +57,7 @@ def with_visit(
 ) -> DataFrame:
     """Add columns of the claimed visit.
 
-    There are as many visits as claims, so they are never broadcast. Spark would judge them by their
+    There are as many visits as claims, so they are never broadcast. Spark would go by their
     files, which are many times smaller than the same rows in memory.
     """
     return lookup(claims, visits.hint("merge"), "visit_id", columns, how=how)

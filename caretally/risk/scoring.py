@@ -111,7 +111,7 @@ def train(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> Training:
 
 
 def fit_on_all(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> RiskModel:
-    """Fit the model with no claims held out, to explain it rather than to judge it."""
+    """Fit the model with no claims held out, to explain it rather than to measure it."""
     _require_trainable(claims)
     return fit(with_features(claims, visits, funders))
 

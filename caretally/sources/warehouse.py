@@ -54,7 +54,7 @@ def load_star(
     store: TableStore,
     exports: Mapping[Source, DataFrame],
     year: int = REPORT_YEAR,
-    after_fact: Callable[[StarTable], None] = lambda fact: log.info("Wrote %s", fact.name),
+    after_fact: Callable[[StarTable], None] | None = None,
 ) -> None:
     """Upsert the exports: all dimensions in one commit, and then all facts in another.
 
@@ -78,7 +78,9 @@ def load_star(
         def load_in_turn(*tables: StarTable) -> None:
             for table in tables:
                 _load_fact(facts, table, exports[table.source])
-                after_fact(table)
+                log.info("Wrote %s", table.name)
+                if after_fact:
+                    after_fact(table)
 
         in_parallel(
             store.spark,

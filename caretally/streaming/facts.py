@@ -28,8 +28,9 @@ def stream_fact_upsert(
     """Keep the warehouse's visit, claim or exception fact current from its feed."""
     if table not in FED_FACTS:
         raise ValueError(f"{table} has no feed; choose from {list(FED_FACTS)}")
-    store = TableStore(spark, output_dir)
-    _keep_current(store, FED_FACTS[table], Sources(spark, source_dir), source_dir, pace)
+    fact, store = FED_FACTS[table], TableStore(spark, output_dir)
+    _load_once(store, fact, Sources(spark, source_dir))
+    _merge_feed(store, fact, source_dir, table, pace)
     return with_origin(store.read(table))
 
 
@@ -46,25 +47,26 @@ def stream_claim_upsert(
     follow a live feed, use :func:`stream_fact_upsert`.
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
+    _load_once(store, FACT_CLAIM, sources)
     inbox = store.folder.path("_inbox")
     before_stop = utc_day("changed_at") < stop_on
     for period in (before_stop, ~before_stop):
         delivery = sources.changes(CLAIMS).where(period)
         delivery.write.parquet(f"{inbox}/{CLAIMS.feed}.parquet", mode="append")
-        _keep_current(store, FACT_CLAIM, sources, inbox, Pace())
+        _merge_feed(store, FACT_CLAIM, inbox, "claim_replay", Pace())
     return store.read(FACT_CLAIM.name).where("last_change_no IS NOT NULL").drop("first_change_no")
 
 
-def _keep_current(
-    store: TableStore, fact: StarTable, sources: Sources, feed_dir: str, pace: Pace
-) -> None:
-    """Merge the feed into the stored fact. One that was never loaded gets the export first."""
-    source = fact.source
+def _load_once(store: TableStore, fact: StarTable, sources: Sources) -> None:
+    """Load the export, unless the fact has been loaded before."""
     if not store.snapshot().paths(fact.name):
+        export, rules = sources.raw(fact.source), validity_rules(fact.source)
         with store.transaction() as stored:
-            warehouse.load_export(stored, fact, sources.raw(source), validity_rules(source))
+            warehouse.load_export(stored, fact, export, rules)
 
+
+def _merge_feed(store: TableStore, fact: StarTable, feed_dir: str, job: str, pace: Pace) -> None:
     def merge(stored: Transaction, changes: DataFrame) -> None:
         warehouse.apply_changes(stored, fact, changes)
 
-    follow(read_feed(store.spark, feed_dir, source, pace), store, fact.name, merge, pace)
+    follow(read_feed(store.spark, feed_dir, fact.source, pace), store, job, merge, pace)
