@@ -94,21 +94,19 @@ def aging_by_priority(exceptions: DataFrame, as_of: date) -> DataFrame:
 
 def triage_queue(exceptions: DataFrame, claims: DataFrame) -> DataFrame:
     """Unresolved exceptions by priority and amount, with the exposure cleared through each."""
-    waiting = exceptions.where(is_unresolved())
-    queue = ranked(
-        exceptions_with_claims(waiting, claims).select(
-            "exception_id",
-            "claim_id",
-            "client_id",
-            "funder_id",
-            "priority",
-            "detected_date",
-            "exception_amount",
-        ),
-        [priority_order(), F.desc("exception_amount"), "exception_id"],
-        running_amount="exception_amount",
+    waiting = exceptions_with_claims(exceptions.where(is_unresolved()), claims).select(
+        "exception_id",
+        "claim_id",
+        "client_id",
+        "funder_id",
+        "priority",
+        "detected_date",
+        "exception_amount",
+        priority_order().alias("urgency"),
     )
-    return queue.withColumnRenamed("running_total", "cumulative_exposure").drop("row_count")
+    order = ["urgency", F.desc("exception_amount"), "exception_id"]
+    queue = ranked(waiting, order, running_amount="exception_amount").drop("urgency", "row_count")
+    return queue.withColumnRenamed("running_total", "cumulative_exposure")
 
 
 def daily_backlog(exceptions: DataFrame, year: int) -> DataFrame:

@@ -54,12 +54,12 @@ def allocation_utilization(allocations: DataFrame, claims: DataFrame) -> DataFra
 
 def by_utilization(utilization: DataFrame) -> DataFrame:
     """All rows of :func:`allocation_utilization`, numbered from the most used."""
-    return ranked(utilization, _most_used_first()).drop("row_count")
+    return _most_used_first(utilization).drop("row_count")
 
 
 def most_used(utilization: DataFrame, count: int) -> DataFrame:
     """The most used rows of :func:`allocation_utilization`."""
-    return top(utilization, count, _most_used_first())
+    return _most_used_first(utilization, count)
 
 
 def at_risk_allocations(utilization: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def at_risk_allocations(utilization: DataFrame) -> DataFrame:
         "remaining_funding",
         "utilization_pct",
     )
-    return ranked(at_risk, _most_used_first()).withColumnRenamed("row_count", "at_risk_count")
+    return _most_used_first(at_risk).withColumnRenamed("row_count", "at_risk_count")
 
 
 def funder_summary(utilization: DataFrame) -> DataFrame:
@@ -297,13 +297,16 @@ def _rounded_pct_is_at_risk() -> Column:
     return F.expr(f"(utilization_pct >= {AT_RISK_PCT}) IS TRUE")
 
 
-def _most_used_first() -> list[Column]:
-    """Order by the exact share spent, which a double can't always tell apart, then by row.
+def _most_used_first(utilization: DataFrame, count: int | None = None) -> DataFrame:
+    """Number all rows, or the first ``count``, by the exact share spent and then by ``row_no``.
 
-    Amounts have twelve digits, so two different shares differ within 25 decimals.
+    A double decides most comparisons quickly, but can't tell all shares apart. Amounts have twelve
+    digits, so two different shares do differ within 25 decimals.
     """
     spend, amount = F.col("total_approved_spend"), F.col("allocated_amount")
     beyond_whole = F.try_mod(spend, amount)
-    whole = F.try_divide(spend - beyond_whole, amount)
-    fraction = F.try_divide(beyond_whole.cast("decimal(22,12)"), amount)
-    return [or_zero(whole).desc(), or_zero(fraction).desc(), F.col("row_no")]
+    whole = or_zero(F.try_divide(spend - beyond_whole, amount))
+    fraction = or_zero(F.try_divide(beyond_whole.cast("decimal(22,12)"), amount))
+    share = {"_about": whole.cast("double") + fraction, "_whole": whole, "_fraction": fraction}
+    rows, order = utilization.withColumns(share), [*map(F.desc, share), "row_no"]
+    return (ranked(rows, order) if count is None else top(rows, count, order)).drop(*share)

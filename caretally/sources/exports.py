@@ -75,7 +75,9 @@ class Sources:
     def raw(self, source: Source) -> DataFrame:
         """Every row, in the declared schema. Absent columns and unreadable text are null."""
         if source not in self._raw:
-            self._raw[source] = self._read(source)
+            unordered = f"raise_error('A row of {source.name} has no row_no to order its versions')"
+            row_no = F.expr(f"coalesce(row_no, {unordered})")
+            self._raw[source] = self._read(source).withColumn("row_no", row_no)
         return self._raw[source]
 
     def all_as_stored(self) -> dict[Source, DataFrame]:
@@ -137,9 +139,7 @@ class Sources:
     def _read(self, source: Source) -> DataFrame:
         path = self._path(source)
         if path.endswith(".parquet"):
-            rows = self.spark.read.schema(source.export_schema).parquet(path)
-            unordered = f"raise_error('A row of {source.name} has no row_no to order its versions')"
-            return rows.withColumn("row_no", F.expr(f"coalesce(row_no, {unordered})"))
+            return self.spark.read.schema(source.export_schema).parquet(path)
         rows = self.as_stored(source)
         if "row_no" not in rows.columns:
             rows = _in_file_order(rows).withColumnRenamed("position", "row_no")

@@ -15,7 +15,7 @@ from caretally.operators.versions import latest
 from caretally.plans import processing, visits
 from caretally.schema import ALLOCATIONS, AS_OF, CLAIMS, CLIENTS, EXCEPTIONS, FUNDERS, VISITS
 from caretally.sources.store import TableStore
-from tests.support import final_plan, frame, plan_of, settings, values
+from tests.support import assert_matches_sql, final_plan, frame, plan_of, settings, values
 
 QUERIES = {
     name: job
@@ -78,6 +78,20 @@ def test_a_few_keys_are_read_without_shuffling_a_heavily_upserted_table(spark, t
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+@pytest.mark.parametrize("name", ["exception_triage_queue", "duplicate_claim_groups"])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+
+    assert_matches_sql(result, name, awkward_dir)
+
+
 def test_one_account_with_all_the_rows_is_never_joined_to_itself(spark):
     # Joined row by row, these tables would give 10^15 rows.
     size = 100_000
