@@ -26,13 +26,13 @@ def lookup(
     Adaptive execution splits a hot id over many tasks only if both sides of the join come straight
     from a shuffle, and nothing after the join relies on its partitioning. A table that was just
     reduced to one row per id is already partitioned by it, which would rule the split out. So the
-    join also compares the ids' hash. The result is the same, but the join has a partitioning of its
-    own, and sorts faster.
+    join also compares a hash of the ids, one that ``latest`` does not use. The result is the same,
+    but the join has a partitioning of its own, and sorts faster.
     """
     ids = [on] if isinstance(on, str) else list(on)
     sought = [f"_sought_{name}" for name in ids]
     table = table.selectExpr(*(f"{name} AS {alias}" for name, alias in zip(ids, sought)), *columns)
-    same_hash = f"hash({', '.join(ids)}) = hash({', '.join(sought)})"
+    same_hash = f"xxhash64({', '.join(ids)}) = xxhash64({', '.join(sought)})"
     matches = F.expr(" AND ".join([same_hash, *(f"{a} = {b}" for a, b in zip(ids, sought))]))
     joined = rows.join(table, matches if condition is None else matches & condition, how)
     return joined.drop(*sought)

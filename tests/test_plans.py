@@ -46,7 +46,15 @@ def test_one_service_type_is_read_from_its_own_folder(spark, sample_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*service_key#\d+ = [0-9a-f]{32}", plan)
 
 
-def test_a_lookup_splits_a_hot_id_between_a_reduction_and_an_aggregation(spark):
+@pytest.mark.parametrize(
+    "reduce_by_id",
+    [
+        lambda rows: rows.groupBy("key").agg(F.count_if(F.expr("payload = detail"))),
+        lambda rows: latest(rows, "key", order="payload"),
+    ],
+    ids=["aggregate", "latest"],
+)
+def test_a_lookup_splits_a_hot_id_between_two_reductions_by_that_id(spark, reduce_by_id):
     rows = spark.range(60_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, 'hot', string(id)) AS key", "sha2(string(id), 256) AS payload"
     )
@@ -58,8 +66,7 @@ def test_a_lookup_splits_a_hot_id_between_a_reduction_and_an_aggregation(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, as_if_large):
-        joined = lookup(rows, table, "key", ["detail"])
-        plan = final_plan(joined.groupBy("key").agg(F.count_if(F.expr("payload = detail"))))
+        plan = final_plan(reduce_by_id(lookup(rows, table, "key", ["detail"])))
     assert "skew=true" in plan
 
 
