@@ -25,6 +25,15 @@ from caretally.streaming.feeds import Pace
 
 log = logging.getLogger(__name__)
 
+# Errors whose message tells the user what to put right, so that a traceback adds nothing.
+_EXPLAINED_ERRORS = (
+    MissingSourcesError,
+    MissingTableError,
+    FileExistsError,
+    AnalysisException,
+    ValueError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command, and return the process's exit status."""
@@ -33,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caretally").setLevel(logging.INFO)
     try:
         arguments.command(build_session(), arguments)
-    except (MissingSourcesError, MissingTableError, AnalysisException, ValueError) as error:
+    except _EXPLAINED_ERRORS as error:
         log.error("%s", error)
         return 1
     except WarehouseLoadError as error:

@@ -41,8 +41,8 @@ CHOICES = {
     "priority": (["High", "Medium", "Low"], ["Urgent, very much so", "high"]),
     "funding_type": (["Provincial", "Federal", "Municipal", "Private Insurance"], ["Unknown", ""]),
     "funder_name": (["Norvane Care Fund", "Brightvarn Mutual", "Élandre", "Zeta"], ["", "洛"]),
-    "city": (["Torvalwick", "Brennawick", "Ostrel Landing", "Évran", "a"], ["", "😀", "￮"]),
-    "service_type": (["Wound Dressing", "Foot Care"], ["wound dressing", "", "a/b=c", "É"]),
+    "city": (["Torvalwick", "Brennawick", "Ostrel Landing", "Évran", "a"], ["", "😀", "\uffee"]),
+    "service_type": (["Wound Dressing", "Foot Care"], ["wound dressing", "", "a/b=c", "E\u0301"]),
     "string": (["one", "two", "three", "four"], ["", " ", "NA", 'a,"b"\\', "x\r\ny\n", "é" * 300]),
     "date": (DAYS, ["1900-02-28", "2099-12-31"]),
     "boolean": ([True, False, False], [True]),

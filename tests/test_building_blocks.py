@@ -62,7 +62,7 @@ def test_components_of_chains_stars_and_cycles(spark, links_per_chunk):
     links = list(zip(chain, chain[1:]))
     links += [("the hub", f"spoke{n}") for n in range(150)]
     links += [(f"any{chance.randrange(90)}", f"any{chance.randrange(90)}") for _ in range(70)]
-    links += [("😀", "￮"), ("￮", "😀"), ("", "a"), ("alone", "alone")]
+    links += [("😀", "\uffee"), ("\uffee", "😀"), ("", "a"), ("alone", "alone")]
     rows = spark.createDataFrame(pa.table(list(zip(*links)), ["node", "root"])).repartition(8)
 
     # With chunks of one link a task can settle nothing, and the star steps do all the work.

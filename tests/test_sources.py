@@ -97,7 +97,7 @@ def test_sources_without_files_are_named_in_one_warning(spark, tmp_path, caplog)
 
 def test_any_text_survives_the_processed_csv(spark, tmp_path):
     chance = random.Random(0)
-    pieces = [*'a ,"\\\r\n\t#\'\0é﻿ 😀', "é", "\r\n", '""', "NA", "null"]
+    pieces = [*'a ,"\\\r\n\t#\'\0é\ufeff\u2028😀', "e\u0301", "\r\n", '""', "NA", "null"]
     texts = [*pieces, "x" * 100_000]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(1500)]
     claims = [{"claim_id": text, "rejection_reason": text} for text in texts]
