@@ -1,3 +1,10 @@
 """Service, claims and funding analytics for home-care providers, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""Connected components of a graph given as links between text ids.
+"""Connected components of a graph given as links between ids, which are text or numbers.
 
 Links are rewritten until each points from a member to the smallest id of its component. The two
 rewriting steps are the large star and small star of Kiveris et al., "Connected Components in
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.joins import lookup
-from caretally.scratch import written
+from caretally.scratch import Workspace
 
 # A task holds about this many links in memory at a time.
 LINKS_PER_CHUNK = 1_000_000
@@ -28,10 +28,24 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
     That smallest id is the ``root``, and has no row of its own.
     """
-    links = written(_settle_chunks(links, links_per_chunk))
-    while not _is_settled(links):
-        links = written(_settle_chunks(_small_star(_large_star(links)), links_per_chunk))
-    return links
+    with Workspace(links.sparkSession) as passes:
+        links = passes.write(_settle_chunks(links, links_per_chunk))
+        while not _is_settled(links):
+            earlier = links
+            links = passes.write(_settle_chunks(_small_star(_large_star(links)), links_per_chunk))
+            passes.release(earlier)
+        return passes.keep(links)
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Merge links between numbered nodes into ``root``, each node's smallest known relative."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        a, b = root[left], root[right]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -64,17 +78,11 @@ def _is_settled(links: DataFrame) -> bool:
 def _settle_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """Replace each chunk of links by links from every id in it to the smallest one it reaches."""
 
-    # Nested, so that the functions travel with the task and executors need not have the package.
     def settle(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in chunk])
         ids = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, ids).to_numpy(), 2)
-        root = np.arange(len(ids))
-        while (root[left] != root[right]).any():
-            a, b = root[left], root[right]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
+        root = smallest_reachable(left, right, np.arange(len(ids)))
         members = np.flatnonzero(root != np.arange(len(ids)))
         return pa.record_batch([ids.take(members), ids.take(root[members])], ["node", "root"])
 
@@ -88,4 +96,5 @@ def _settle_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
         if chunk:
             yield settle(chunk)
 
-    return links.select("node", "root").mapInArrow(settle_all, "node string, root string")
+    id_type = links.schema["node"].dataType.simpleString()
+    return links.select("node", "root").mapInArrow(settle_all, f"node {id_type}, root {id_type}")

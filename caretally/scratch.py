@@ -47,15 +47,43 @@ def written(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, rows.sparkSession, new_folder(rows.sparkSession))
 
 
+class Workspace:
+    """The intermediate tables of one computation. Any that are left go when its block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._own_folders)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written`, for rows that are needed only within the block."""
+        folder = new_folder(self._spark)
+        table = _write_and_read(rows, self._spark, folder)
+        self._own_folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that :meth:`write` returned outlive the block."""
+        del self._own_folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`write` returned, once nothing will read them again."""
+        for table in tables:
+            path, files = hadoop_path(self._spark, self._own_folders.pop(table))
+            files.delete(path, True)
+
+
 @contextmanager
 def written_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`written`, for use in ``spark``; the folder it makes goes when the block ends."""
-    own_folder = new_folder(spark)
-    try:
-        yield _write_and_read(rows, spark, own_folder)
-    finally:
-        path, files = hadoop_path(spark, own_folder)
-        files.delete(path, True)
+    with Workspace(spark) as workspace:
+        yield workspace.write(rows)
 
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
