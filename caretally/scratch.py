@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.folders import hadoop_path
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_uri(spark: SparkSession) -> str:
+    """The shared folder with its scheme and host, for clients other than Spark's."""
+    path, files = hadoop_path(spark, shared_folder(spark))
+    return files.makeQualified(path).toUri().toString()
+
+
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/caretally-{uuid.uuid4().hex}"
@@ -86,6 +93,17 @@ def written_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]
         yield workspace.write(rows)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, instead of some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
