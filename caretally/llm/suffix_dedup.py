@@ -206,14 +206,15 @@ def _search(collection: pa.Table, anchor_bytes: int, slack: int, folder: str | N
 
 def _merge_runs(runs: DataFrame, min_bytes: int) -> DataFrame:
     """Per document, the maximal stretches that repeated windows cover."""
-    # Windows are equally long and runs of them don't overlap, so ends are in the order of starts.
     span = f"struct(int(start) AS start, int(start + windows + {min_bytes - 1}) AS end)"
-    opening = "filter(spans, (span, i) -> i = 0 OR span.start > spans[i - 1].end)"
-    closing = "filter(spans, (span, i) -> i = size(spans) - 1 OR span.end < spans[i + 1].start)"
-    merged = f"zip_with({opening}, {closing}, (a, b) -> struct(a.start AS start, b.end AS end))"
+    # With starts and ends sorted apart, there is a gap wherever a start follows the previous end.
+    opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
+    closing = "filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < starts[i + 1])"
+    merged = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end))"
     return (
         runs.groupBy(*DOCUMENT_KEY)
-        .agg(F.expr(f"sort_array(collect_set({span})) AS spans"))
+        .agg(F.expr(f"collect_set({span}) AS spans"))
+        .selectExpr("*", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
         .selectExpr(*DOCUMENT_KEY, f"{merged} AS removed")
     )
 
