@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon, tolerant of misspellings and aware of context.
 
 Every word of a text is looked up in a :class:`~caretally.llm.lexicon.FuzzyLexicon`. A hit is worth
-its term's weight, less for each edit. The window of words around it then lowers that if the term is
+its term's weight, less if misspelled. The window of words around it then lowers that if the term is
 quoted or talked about, and raises it if someone is addressed. The strongest hit of each term counts
 as independent evidence, and the score is the chance that any of them is right.
 """
@@ -48,10 +48,10 @@ _SEED_WEIGHT = 0.9
 
 @dataclass(frozen=True)
 class Context:
-    """How the surroundings of a hit, and its edits, change its worth."""
+    """How the surroundings of a hit, and a misspelling, change its worth."""
 
     window_words: int = 5
-    per_edit: float = 0.7
+    misspelled: float = 0.7
     quoted: float = 0.2
     reported: float = 0.45
     reporting_words: frozenset[str] = REPORTING_WORDS
@@ -113,7 +113,7 @@ class ToxicityModel:
             edits, term = matches[found[0]]
             worth = self.weights[term]
             if edits:
-                worth *= self.trust.get(term, 1.0) * self.context.per_edit**edits
+                worth *= self.trust.get(term, 1.0) * self.context.misspelled
             is_quoted = bisect_right(quote_edges, found.start()) % 2 == 1
             window = words[max(position - reach, 0) : position + reach + 1]
             worth = self.context.adjust(worth, window, is_quoted)
