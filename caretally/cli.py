@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.catalog import jobs
 from caretally.plans.batch import WarehouseLoadError
 from caretally.plans.views import attach
-from caretally.plans.warehouse import audit_warehouse
-from caretally.schema import AS_OF, REPORT_YEAR
+from caretally.plans.warehouse import audit
 from caretally.session import build_session
 from caretally.sources.exports import MissingSourcesError
 from caretally.sources.formats import WRITE_OPTIONS
@@ -70,7 +70,8 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    audit_warehouse(spark, arguments.warehouse_dir).show(1000)
+    findings = audit(TableStore(spark, arguments.warehouse_dir).snapshot())
+    findings.orderBy("status", "star_table", "column_name").show(1000, truncate=False)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -102,17 +103,18 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("output_dir")
     tables.add_argument("--superseded", action="store_true", help="list unused paths instead")
 
-    compact = add_command("compact", "Merge upserts into their tables.", command=_compact)
+    compact = add_command("compact", "Merge the small files of streams.", command=_compact)
     compact.add_argument("output_dir")
 
-    audit = add_command("audit", "List the rules that a warehouse breaks.", command=_audit)
+    audit = add_command("audit", "Check all the rules of a warehouse.", command=_audit)
     audit.add_argument("warehouse_dir")
 
     sql = add_command("sql", "Query an output folder's tables and views.", command=_run_sql)
     sql.add_argument("output_dir")
     sql.add_argument("statement")
-    for name, default in {"as_of": AS_OF, "year": REPORT_YEAR, "show": 20}.items():
-        _add_option(sql, name, default)
+    _add_option(sql, "as_of", date, None)
+    _add_option(sql, "year", int, None)
+    _add_option(sql, "show", int, 20)
 
     for name, job in jobs().items():
         summary = inspect.getdoc(job).splitlines()[0]
@@ -133,13 +135,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         command.add_argument("--files-per-batch", type=int)
     for name, parameter in parameters.items():
         if name not in ("spark", "source_dir", "output_dir", "file_format", "pace"):
-            _add_option(command, name, parameter.default)
+            _add_option(command, name, get_type_hints(job)[name], parameter.default)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    if isinstance(default, tuple):
+def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
+    if type(None) in get_args(hint):
+        hint = get_args(hint)[0]
+    if get_origin(hint) is Sequence:
         kind = {"nargs": "*"}
     else:
-        kind = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
+        kind = {"type": date.fromisoformat if hint is date else hint}
     flag = "--" + name.replace("_", "-")
     command.add_argument(flag, default=default, help="default: %(default)s", **kind)

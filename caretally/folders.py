@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 class Folder:
-    """A folder in which to look for entries and keep small text files. It deletes nothing."""
+    """A folder in which to look for entries and keep small text files."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
@@ -35,10 +36,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._entry(name))]
 
-    def size(self, name: str) -> int:
-        """Bytes in and under an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._files.open(self._entry(name))
@@ -55,8 +52,22 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._entry(name)):
+        if not self._claim(draft, self._entry(name)):
             raise FileExistsError(f"{self.path(name)} was created by another writer")
 
+    def _claim(self, draft, target) -> bool:
+        """Give the draft its final name, unless that is taken."""
+        if self._files.getUri().getScheme() != "file":
+            return not self._files.exists(target) and self._files.rename(draft, target)
+        # Unlike on HDFS, a rename would overwrite here. Of two links, exactly one succeeds.
+        names = [self._files.makeQualified(path).toUri().getPath() for path in (draft, target)]
+        try:
+            os.link(*names)
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft, False)
+        return True
+
     def _entry(self, name: str):
         return self._new_path(self.path(name))

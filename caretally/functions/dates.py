@@ -28,6 +28,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: str) -> Column:
+    """The day that a number ``yyyyMMdd`` stands for."""
+    return F.expr(f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)")
+
+
 def days_of_year(year: Column | str) -> Column:
     """Array of all the days of a year."""
     return F.sequence(

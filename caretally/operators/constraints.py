@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from caretally.functions.rules import Rule
 from caretally.operators.frames import union_all
-from caretally.operators.ids import Tables, id_counts, id_measures
+from caretally.operators.ids import Tables
 from caretally.operators.joins import lookup
 from caretally.operators.measures import Measure, evaluate
-from caretally.schema import DIM_DATE, DIM_DATE_COLUMNS, DIM_SERVICE, FACTS, STAR_TABLES, Source
+from caretally.schema import (
+    DIM_DATE,
+    DIM_DATE_COLUMNS,
+    DIM_SERVICE,
+    FACT_VISIT,
+    FACTS,
+    STAR_TABLES,
+    Source,
+)
 
 # Columns that may be stored as null.
 NULLABLE = (
@@ -76,14 +84,13 @@ def load_rules(source: Source) -> list[Rule]:
 
 def column_rules(source: Source) -> list[Rule]:
     """All declared rules, with the two that the load forgives: null flags and overlong text."""
-    flags = [_not_null(name) for name in FLAG_DEFAULTS if name in source.columns]
     widths = [
         Rule(name, "max_length", f"char_length({name}) > {width}")
         for width, names in TEXT_WIDTHS.items()
         for name in names
         if name in source.columns
     ]
-    return load_rules(source) + flags + widths
+    return load_rules(source) + _flag_rules(source) + widths
 
 
 def mark_references(
@@ -104,25 +111,53 @@ def mark_references(
 def source_violations(tables: Tables) -> DataFrame:
     """How many raw rows break each of the column rules; unbroken rules are left out."""
     counts = (_count_broken(tables[s], s.name, column_rules(s)) for s in tables)
-    return _violated(union_all(counts))
+    violated = union_all(counts).where("violations > 0")
+    return violated.selectExpr("source_table", "column_name", "check_name AS rule", "violations")
 
 
 def warehouse_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Audit the nine stored warehouse tables: their keys, references and load rules.
-
-    Gives one row for each broken rule, so a sound warehouse gives none.
-    """
-    rules = {table.name: load_rules(table.source) for table in STAR_TABLES}
+    """Audit the nine stored warehouse tables: the rows that break each key, reference and rule."""
+    rules = {t.name: load_rules(t.source) + _flag_rules(t.source) for t in STAR_TABLES}
     rules[DIM_DATE] = calendar_rules()
+    rules[DIM_SERVICE] = [_not_null("service_code"), _not_null("service_name")]
     counts = [_count_broken(stored[name], name, rules[name]) for name in rules]
 
-    # Every table starts with its key, and others refer to it by that name.
-    frames = {name: stored[name] for name in rules}
-    frames[DIM_SERVICE] = stored[DIM_SERVICE].selectExpr("service_code AS service_type")
-    tables = {Source(name, dict(rows.dtypes), essential=()): rows for name, rows in frames.items()}
-    counts += [evaluate(id_counts(tables, t.key), id_measures(tables, t)) for t in tables]
-    violated = _violated(union_all(counts)).where("rule != 'duplicates'")
-    return violated.withColumnRenamed("source_table", "table_name")
+    for table in STAR_TABLES:
+        key = table.source.key
+        references = [(fact.name, key) for fact in FACTS if key in fact.source.foreign_keys]
+        counts.append(_count_key_faults(stored, (table.name, key), references))
+    derived_keys = {
+        (DIM_SERVICE, "service_code"): [(FACT_VISIT.name, "service_type")],
+        (DIM_DATE, "date_key"): [(fact.name, "date_key") for fact in FACTS],
+        (DIM_DATE, "date_string"): [],
+    }
+    counts += [_count_key_faults(stored, *key_and_uses) for key_and_uses in derived_keys.items()]
+    return union_all(counts).selectExpr(
+        "source_table AS star_table",
+        "column_name",
+        "check_name AS rule",
+        "violations",
+        "if(violations > 0, 'FAIL', 'PASS') AS status",
+    )
+
+
+def _count_key_faults(
+    stored: Mapping[str, DataFrame], key: tuple[str, str], references: list[tuple[str, str]]
+) -> DataFrame:
+    """Repeats of a key and rows that miss it, from one aggregation over all tables and columns."""
+    places = list(enumerate([key, *references]))
+    mentions = union_all(
+        stored[table].selectExpr(f"{column} AS id", f"{n} AS place")
+        for n, (table, column) in places
+    )
+    per_id = mentions.where("id IS NOT NULL").groupBy("id")
+    per_id = per_id.agg(*(F.expr(f"count_if(place = {n}) AS rows_{n}") for n, _ in places))
+    measures = [Measure(key[0], "unique", key[1], "coalesce(sum(greatest(rows_0 - 1, 0)), 0)")]
+    measures += [
+        Measure(table, "foreign_key", column, f"coalesce(sum(if(rows_0 = 0, rows_{n}, 0)), 0)")
+        for n, (table, column) in places[1:]
+    ]
+    return evaluate(per_id, measures)
 
 
 def _count_broken(rows: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
@@ -130,10 +165,8 @@ def _count_broken(rows: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
     return evaluate(rows, measures)
 
 
-def _violated(counts: DataFrame) -> DataFrame:
-    return counts.where("violations > 0").selectExpr(
-        "source_table", "column_name", "check_name AS rule", "violations"
-    )
+def _flag_rules(source: Source) -> list[Rule]:
+    return [_not_null(name) for name in FLAG_DEFAULTS if name in source.columns]
 
 
 def _not_null(name: str) -> Rule:

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many ids are written into a scan's filter. More are joined, with the same result.
+FEW_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +41,24 @@ def lookup(
     return joined.drop(*sought)
 
 
+def rows_with_keys(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], nullable: bool = False
+) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a ``batch`` that is cheap to read.
+
+    A small batch becomes a filter on the key's first column. That reaches the scan, so in a table
+    that is sorted by the key, the rows read follow the size of the batch and not of the table.
+    """
+    some = batch.select(key[0]).take(FEW_KEYS + 1)
+    if len(some) <= FEW_KEYS:
+        ids = {value for (value,) in some}
+        wanted = F.col(key[0]).isin(sorted(ids - {None}))
+        table = table.where(wanted | F.isnull(key[0]) if nullable and None in ids else wanted)
+        if len(key) == 1:
+            return table
+    return having_key(table, batch.select(*key).distinct(), key, nullable)
+
+
 def having_key(
     rows: DataFrame, others: DataFrame, key: Sequence[str], nullable: bool = False
 ) -> DataFrame:

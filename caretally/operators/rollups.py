@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from caretally.functions.dates import day_of_key
 from caretally.functions.numbers import (
     BILLED,
     HOURS,
@@ -25,6 +26,7 @@ from caretally.functions.numbers import (
 )
 from caretally.functions.terms import billed_amount, is_approved, is_completed
 from caretally.operators.frames import calendar_days, union_all
+from caretally.schema import MONTH
 
 
 def monthly_operations(
@@ -167,24 +169,31 @@ def _daily_activity(
     """Up to four rows for each day of a year: an empty one, and one with each fact's totals."""
     calendar = calendar_days(visits.sparkSession, year)
     per_fact = [
-        visits.where(is_completed())
-        .groupBy(F.col("service_date").alias("day"))
-        .agg(
+        _by_day(visits.where(is_completed()), "service_date", year).agg(
             F.count("*").alias("visits"),
             F.sum("completed_hours").alias("hours"),
             F.sum(billed_amount()).alias("billed"),
         ),
-        claims.groupBy(F.col("claim_date").alias("day")).agg(
+        _by_day(claims, "claim_date", year).agg(
             F.count("*").alias("claims"),
             F.count_if(is_approved()).alias("approved"),
             F.sum("claim_amount").alias("claimed"),
         ),
-        exceptions.groupBy(F.col("detected_date").alias("day")).agg(
-            F.count("*").alias("exceptions")
-        ),
+        _by_day(exceptions, "detected_date", year).agg(F.count("*").alias("exceptions")),
     ]
-    in_year = F.col("day").between(date(year, 1, 1), date(year, 12, 31))
-    return union_all([calendar, *per_fact]).where(in_year)
+    return union_all([calendar, *per_fact])
+
+
+def _by_day(rows: DataFrame, event_date: str, year: int) -> GroupedData:
+    """A year's rows, grouped by the ``day`` of their last version.
+
+    In a stored fact that is the day of ``date_key``, since the date itself stays as first inserted.
+    """
+    if MONTH in rows.columns:
+        in_year = rows.where(F.col(MONTH).between(year * 100 + 1, year * 100 + 12))
+        return in_year.groupBy(day_of_key("date_key").alias("day"))
+    in_year = rows.where(F.col(event_date).between(date(year, 1, 1), date(year, 12, 31)))
+    return in_year.groupBy(F.col(event_date).alias("day"))
 
 
 def _approval_rate() -> Column:

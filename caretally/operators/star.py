@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from caretally.functions.dates import date_key, days_of_year
 from caretally.operators.constraints import FLAG_DEFAULTS
 from caretally.operators.frames import literal_rows, union_all
-from caretally.schema import StarTable
+from caretally.schema import MONTH, StarTable
 
 
-def warehouse_rows(versions: DataFrame, table: StarTable) -> DataFrame:
+def warehouse_rows(
+    versions: DataFrame, table: StarTable, exported_on: date | None = None
+) -> DataFrame:
     """Reduce the rows of an export or of a feed to one warehouse row per id.
 
     The last version gives every column, nulls included, and ``date_key``. A table that keeps its
@@ -22,7 +25,9 @@ def warehouse_rows(versions: DataFrame, table: StarTable) -> DataFrame:
     source = table.source
     is_feed = "change_no" in versions.columns
     order = "change_no" if is_feed else "row_no"
-    reduced = [F.max_by(F.struct(*source.columns), order).alias("last")]
+    exported_at = exported_on and datetime.combine(exported_on, time.max, timezone.utc)
+    version_at = F.col("changed_at") if is_feed else F.lit(exported_at).cast("timestamp")
+    reduced = [F.max_by(F.struct(*source.columns, version_at.alias("at")), order).alias("last")]
     columns = {
         name: F.expr(
             f"coalesce(last.{name}, {FLAG_DEFAULTS[name]})"
@@ -34,9 +39,11 @@ def warehouse_rows(versions: DataFrame, table: StarTable) -> DataFrame:
     }
     if table.event_date:
         columns["date_key"] = date_key(f"last.{table.event_date}")
+        columns[MONTH] = (columns["date_key"] / 100).cast("int")
     if table.keeps_first_date:
         change_no = F.col("change_no") if is_feed else F.lit(None).cast("bigint")
         del columns[table.event_date]
+        columns["version_at"] = F.col("last.at")
         reduced += [
             F.min_by(table.event_date, order).alias(table.event_date),
             F.min(change_no).alias("first_change_no"),
@@ -45,19 +52,26 @@ def warehouse_rows(versions: DataFrame, table: StarTable) -> DataFrame:
     return versions.groupBy(source.key).agg(*reduced).withColumns(columns).select(*table.columns)
 
 
-def changed_rows(stored: DataFrame, incoming: DataFrame, table: StarTable) -> DataFrame:
+def changed_rows(
+    stored: DataFrame, incoming: DataFrame, table: StarTable, are_first: bool = False
+) -> DataFrame:
     """Merge incoming warehouse rows with the stored ones, and keep those that end up different.
 
-    An export replaces whatever is stored. A change replaces an export or an older change. The
-    first date gives way only to an earlier change that arrived late, so changes may come in any
-    order and any number of times.
+    Of two changes, the higher number wins. Otherwise the incoming row wins unless it is older, an
+    undated export being older than anything dated; so loading an export again undoes no change. The
+    first date gives way only to an earlier change that arrived late, or to rows that ``are_first``.
+    Changes may thus come in any order and any number of times. Facts get their ``former_month``.
     """
     key = table.source.key
     old, new = F.col("old"), F.col("new")
     merged = new
     if table.keeps_first_date:
-        is_stale = new["last_change_no"] <= old["last_change_no"]
-        is_earlier = old.isNull() | (new["first_change_no"] < old["first_change_no"])
+        is_stale = F.coalesce(
+            new["last_change_no"] <= old["last_change_no"],
+            new["version_at"] < old["version_at"],
+            old["version_at"].isNotNull(),
+        )
+        is_earlier = old.isNull() | (new["first_change_no"] < old["first_change_no"]) | are_first
         last, first = F.when(is_stale, old).otherwise(new), F.when(is_earlier, new).otherwise(old)
         merged = last
         for name in (table.event_date, "first_change_no"):
@@ -69,19 +83,19 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, table: StarTable) -> Da
         .join(stored.select(key, whole_row.alias("old")), key, "left")
         .withColumn("merged", merged)
         .where("merged IS DISTINCT FROM old")
-        .select("merged.*")
+        .select("merged.*", *([old[MONTH].alias("former_month")] if table.event_date else []))
     )
 
 
-def with_origin(facts: DataFrame) -> DataFrame:
-    """Replace the change numbers by where a fact came from: ``export``, ``updates`` or ``both``."""
+def with_origin(facts: DataFrame, table: StarTable) -> DataFrame:
+    """The records with their ``date_key`` and their origin: ``export``, ``updates`` or ``both``."""
     first_exported, last_exported = F.isnull("first_change_no"), F.isnull("last_change_no")
     origin = (
         F.when(first_exported != last_exported, "both")
         .when(first_exported, "export")
         .otherwise("updates")
     )
-    return facts.withColumn("origin", origin).drop("first_change_no", "last_change_no")
+    return facts.select(*table.source.columns, "date_key", origin.alias("origin"))
 
 
 def services(visits: DataFrame, load: str) -> DataFrame:
@@ -99,10 +113,10 @@ def services(visits: DataFrame, load: str) -> DataFrame:
 
 
 def calendar_years(
-    spark: SparkSession, report_year: int, facts: Mapping[StarTable, DataFrame]
+    spark: SparkSession, in_any_case: Iterable[int], facts: Mapping[StarTable, DataFrame]
 ) -> DataFrame:
-    """The report year, and the years in which the rows of any fact are dated."""
-    always = literal_rows(spark, [{"year": report_year}], "year int")
+    """The years given, and the years in which the rows of any fact are dated."""
+    always = literal_rows(spark, ({"year": year} for year in in_any_case), "year int")
     years = (rows.select(F.year(fact.event_date).alias("year")) for fact, rows in facts.items())
     return union_all([always, *years]).dropna().distinct()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from caretally.scratch import new_folder
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore
-from caretally.sources.warehouse import load_star
+from caretally.sources.warehouse import Load, load_star
 
 
 class WarehouseLoadError(RuntimeError):
@@ -30,11 +31,13 @@ def batch_load_end_to_end(
     output_dir: str | None = None,
     year: int = REPORT_YEAR,
     file_format: str = "parquet",
+    exported_on: date | None = None,
 ) -> DataFrame:
     """Check, clean and load all sources, and return the counts of each step for each source.
 
     The results go to the folders ``processed`` and ``warehouse`` of ``output_dir``. A missing
-    source stops the run before anything is written. What the checks find never stops it.
+    source stops the run before anything is written. What the checks find never stops it. The
+    export replaces a change from a feed only if that was made by the day ``exported_on``.
     """
     sources = Sources(spark, source_dir)
     raw = sources.all_raw()
@@ -51,7 +54,8 @@ def batch_load_end_to_end(
 
     try:
         store = TableStore(spark, f"{root}/warehouse")
-        load_star(store, {source: processed.read(source.name) for source in SOURCES}, year)
+        exports = {source: processed.read(source.name) for source in SOURCES}
+        load_star(store, exports, year, Load(exported_on))
     except Exception as error:
         message = f"The warehouse load failed. The processed files are kept in {root}/processed."
         raise WarehouseLoadError(message) from error

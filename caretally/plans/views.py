@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.operators import claims, exceptions, funding, rollups, visits
-from caretally.operators.frames import row_counts
+from caretally.operators.frames import literal_rows, row_counts
 from caretally.operators.joins import lookup
 from caretally.schema import (
     ALLOCATIONS,
@@ -30,6 +30,8 @@ from caretally.schema import (
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore
 
+SETTINGS_TABLE = "view_settings"
+
 
 def publish_reporting_views(
     spark: SparkSession,
@@ -45,25 +47,31 @@ def publish_reporting_views(
     """
     sources = Sources(spark, source_dir)
     sources.require()
+    tables = {source.current_table: sources.current(source) for source in SOURCES}
+    settings = literal_rows(spark, [{"as_of": as_of, "year": year}], "as_of date, year int")
     with TableStore(spark, output_dir).transaction() as stored:
-        stored.replace_all({s.current_table: sources.current(s) for s in SOURCES})
+        stored.replace_all({**tables, SETTINGS_TABLE: settings})
     views = reporting_views({s: stored.read(s.current_table) for s in SOURCES}, as_of, year)
     _register(views)
     return row_counts({name: spark.table(name) for name in views}, "view_name", "row_count")
 
 
 def attach(
-    spark: SparkSession, store_dir: str, as_of: date = AS_OF, year: int = REPORT_YEAR
+    spark: SparkSession, store_dir: str, as_of: date | None = None, year: int | None = None
 ) -> list[str]:
     """Make the tables of an output folder queryable in SQL, and return the names registered.
 
     Over a warehouse, or what :func:`publish_reporting_views` stored, the nine views come too.
+    ``as_of`` and ``year`` default to those that the views were published with.
     """
     stored = TableStore(spark, store_dir).snapshot()
     tables = {name: stored.read(name) for name in stored.names}
     sources = Sources(spark, store_dir)
     if all(map(sources.stored_current, SOURCES)):
-        tables |= reporting_views({s: sources.current(s) for s in SOURCES}, as_of, year)
+        settings = tables.get(SETTINGS_TABLE)
+        usual_day, usual_year = (AS_OF, REPORT_YEAR) if settings is None else settings.first()
+        current = {source: sources.current(source) for source in SOURCES}
+        tables |= reporting_views(current, as_of or usual_day, year or usual_year)
     _register(tables)
     return list(tables)
 
@@ -91,7 +99,7 @@ def reporting_views(
         "vw_aging_exceptions": exceptions.unresolved_aging(tables[EXCEPTIONS], as_of),
         "vw_worker_capacity_violations": visits.over_capacity(weeks, tables[WORKERS]),
         "vw_doc_delay_analysis": visits.rejections_after_delay(*of(VISITS, CLAIMS)),
-        "vw_duplicate_claim_risk": claims.flagged_duplicates(tables[CLAIMS]),
+        "vw_duplicate_claim_risk": claims.largest_first(claims.flagged_duplicates(tables[CLAIMS])),
         "vw_client_service_summary": rollups.legacy_client_summary(*of(CLIENTS, VISITS, CLAIMS)),
     }
 

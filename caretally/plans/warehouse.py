@@ -1,24 +1,27 @@
 """Jobs that load the warehouse, whole or one table at a time.
 
 ``output_dir`` is the warehouse. Stored rows that the input lacks are kept, and loading the same
-input again changes nothing.
+input again changes nothing. An export replaces a change from a feed only if it is known to be
+newer: give ``exported_on``, the last day whose changes it includes.
 """
 
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.numbers import MONEY, total
 from caretally.functions.rules import Rule
-from caretally.operators import star
+from caretally.operators import history, star
 from caretally.operators.cleaning import valid_rows, validity_rules
 from caretally.operators.constraints import load_rules, warehouse_violations
 from caretally.operators.frames import row_counts, union_all
 from caretally.schema import (
     ALLOCATIONS,
+    CLAIMS,
     CLIENTS,
     DIM_CLIENT,
     DIM_DATE,
@@ -30,6 +33,7 @@ from caretally.schema import (
     FACT_EXCEPTION,
     FACT_VISIT,
     FACTS,
+    FED_FACTS,
     FUNDERS,
     REPORT_YEAR,
     STAR_TABLES,
@@ -55,13 +59,21 @@ class LoadInterrupted(RuntimeError):
 
 
 def load_star_schema(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    exported_on: date | None = None,
 ) -> DataFrame:
     """Load the five dimensions and four facts, and return control totals of what is stored."""
-    store = TableStore(spark, output_dir)
-    warehouse.load_star(store, Sources(spark, source_dir).all_raw(), year)
-    stored = store.snapshot()
-    quarantined = {t.source.name: stored.read(warehouse.quarantine_name(t)) for t in STAR_TABLES}
+    store, load = TableStore(spark, output_dir), warehouse.Load(exported_on)
+    warehouse.load_star(store, Sources(spark, source_dir).all_raw(), year, load)
+    return control_totals(store.snapshot(), load)
+
+
+def control_totals(stored: Snapshot, load: warehouse.Load) -> DataFrame:
+    """For each source, the rows that the load quarantined, and the rows and the sum now stored."""
+    quarantined = {t.source.name: stored.read(load.quarantine_name(t)) for t in STAR_TABLES}
     sums = (
         stored.read(fact.name).agg(
             F.lit(fact.source.name).alias("source_table"), total(name, MONEY).alias("loaded_total")
@@ -104,17 +116,48 @@ def resume_star_load(
     return union_all(phases)
 
 
-def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the keys, references and value rules that a stored warehouse breaks.
+def audit_warehouse(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the export and the three feeds, and count the stored rows that break each rule.
 
-    A full load breaks none. Changes from the feeds are merged without those checks, because a claim
-    may arrive before its visit.
+    A full load breaks none. Changes from the feeds are merged without checking references or
+    statuses, and the audit shows what that lets in.
     """
-    stored = TableStore(spark, warehouse_dir).snapshot()
+    return audit(_before_and_after_feeds(Sources(spark, source_dir), output_dir)[1])
+
+
+def audit(stored: Snapshot) -> DataFrame:
+    """Check every key, reference and value rule of an existing warehouse, changing nothing."""
     names = [table.name for table in STAR_TABLES] + [DIM_DATE, DIM_SERVICE]
     return warehouse_violations({name: stored.read(name) for name in names})
 
 
+def monthly_restatement(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the export and the three feeds, and explain how the feeds moved each month's totals.
+
+    Changes that ``output_dir`` already held count as part of the earlier totals.
+    """
+    before, after = _before_and_after_feeds(Sources(spark, source_dir), output_dir)
+    return union_all(
+        history.restatement(before.read(fact.name), after.read(fact.name), fact)
+        for fact in FED_FACTS
+    )
+
+
+def claim_status_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each period in which a claim had one status and amount, which upserts overwrite."""
+    sources = Sources(spark, source_dir)
+    changes = valid_rows(sources.changes(CLAIMS), CLAIMS)
+    periods = history.claim_periods(sources.current(CLAIMS, by_key=True), changes)
+    with TableStore(spark, output_dir).transaction() as stored:
+        return stored.replace("claim_status_history", periods)
+
+
 def stored_rows(stored: Snapshot, column: str) -> DataFrame:
     """For each source, the number of rows in its warehouse table."""
     tables = {table.source.name: stored.read(table.name) for table in STAR_TABLES}
@@ -160,8 +203,8 @@ def load_dim_date(
     sources = Sources(spark, source_dir)
     facts = {fact: sources.valid(fact.source) for fact in FACTS}
     with TableStore(spark, output_dir).transaction() as stored:
-        warehouse.add_calendar(stored, star.calendar_years(spark, year, {}))
-        warehouse.add_calendar(stored, star.calendar_years(spark, year, facts))
+        warehouse.add_calendar(stored, star.calendar_years(spark, [year], {}))
+        warehouse.add_calendar(stored, star.calendar_years(spark, [year], facts))
     return stored.read(DIM_DATE)
 
 
@@ -207,5 +250,14 @@ def _load_with_changes(
     sources = Sources(spark, source_dir)
     with TableStore(spark, output_dir).transaction() as stored:
         warehouse.load_export(stored, fact, sources.raw(fact.source), validity_rules(fact.source))
-        warehouse.apply_changes(stored, fact, sources.changes(fact.source))
-    return star.with_origin(stored.read(fact.name))
+        warehouse.apply_changes(stored, {fact: sources.changes(fact.source)})
+    return star.with_origin(stored.read(fact.name), fact)
+
+
+def _before_and_after_feeds(sources: Sources, output_dir: str | None) -> tuple[Snapshot, Snapshot]:
+    store = TableStore(sources.spark, output_dir)
+    warehouse.load_star(store, sources.all_raw())
+    before = store.snapshot()
+    with store.transaction() as stored:
+        warehouse.apply_changes(stored, {fact: sources.changes(fact.source) for fact in FED_FACTS})
+    return before, store.snapshot()

@@ -10,6 +10,9 @@ from datetime import date
 AS_OF = date(2025, 1, 15)
 REPORT_YEAR = 2024
 
+# Facts are partitioned by this column: the month of their ``date_key``, as the number yyyyMM.
+MONTH = "month_key"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Write column names and types as a schema string."""
@@ -194,12 +197,17 @@ class StarTable:
 
     @property
     def columns(self) -> dict[str, str]:
-        """Stored names and types. A null change number stands for a version from an export."""
+        """Stored names and types.
+
+        A null change number stands for a version from an export. ``version_at`` is when the last
+        version was current: its change's time, or the end of its export's day if that is known.
+        """
         columns = dict(self.source.columns)
         if self.event_date:
-            columns["date_key"] = "int"
+            columns.update({"date_key": "int", MONTH: "int"})
         if self.keeps_first_date:
             columns.update(first_change_no="bigint", last_change_no="bigint")
+            columns["version_at"] = "timestamp"
         return columns
 
 
@@ -214,7 +222,9 @@ FACT_EXCEPTION = StarTable(
 FACT_ALLOCATION = StarTable("fact_funding_allocation", ALLOCATIONS, "allocation_start_date")
 
 DIMENSIONS = (DIM_CLIENT, DIM_WORKER, DIM_FUNDER)
-FACTS = (FACT_VISIT, FACT_CLAIM, FACT_EXCEPTION, FACT_ALLOCATION)
+# The facts that have a change feed, each the parent of the next.
+FED_FACTS = (FACT_VISIT, FACT_CLAIM, FACT_EXCEPTION)
+FACTS = (*FED_FACTS, FACT_ALLOCATION)
 STAR_TABLES = DIMENSIONS + FACTS
 PARENT_TABLE = {table.source.key: table for table in STAR_TABLES}
 

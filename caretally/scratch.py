@@ -95,7 +95,7 @@ def written_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends, instead of some time later."""
+    """Within the block, Spark frees a query's shuffle files when it ends, not some time later."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

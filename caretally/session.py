@@ -32,13 +32,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Run independent actions at the same time, and return their results in order.
 
     The tail of one job then overlaps the others instead of leaving executors idle. Every action
     has ended by the time the first failure is raised, so none keeps writing afterwards.
     """
     actions = list(actions)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

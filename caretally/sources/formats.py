@@ -10,9 +10,6 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# CSV from other tools may end its lines in any way, but all files of a table must share a header.
-FOREIGN_CSV = {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-
 READ_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "lineSep": "\n"},
@@ -23,3 +20,6 @@ WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, "quoteAll": "true", "lineSep": "\n", "maxRecordsPerFile": "1000000"},
 }
+
+# In sorted files, small pages let a filter on a few ids skip nearly all rows.
+SORTED_PARQUET = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": "65536"}

@@ -1,37 +1,33 @@
 """An output folder whose tables change together, or not at all.
 
 Spark writes every result to a new subfolder, called a part. A numbered commit file in ``_commits``
-then names the parts of each table. Readers follow the newest commit, so they never see a run that
-stopped halfway, and a rerun needs no cleaning up. Nothing is overwritten or deleted. One job at a
-time may write to a store.
+then names the parts of each table, and reading a table is a plain scan of those. Readers follow the
+newest commit, so they never see a run that stopped halfway, and a rerun needs no cleaning up.
+Nothing is overwritten or deleted. One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caretally.folders import Folder
-from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.frames import literal_rows
 from caretally.operators.joins import having_key, lacking_key
-from caretally.operators.versions import latest
 from caretally.schema import ddl
 from caretally.scratch import new_folder
 from caretally.session import in_parallel
-from caretally.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from caretally.sources.formats import READ_OPTIONS, SORTED_PARQUET, WRITE_OPTIONS
 
 COMMITS = "_commits"
 
-# A table with more parts than this has its newest ones merged.
-MAX_PARTS = 12
-
 
 class MissingTableError(LookupError):
     """The store has no table of that name."""
@@ -40,9 +36,9 @@ class MissingTableError(LookupError):
 @dataclass
 class _Table:
     columns: dict[str, str]
-    key: Sequence[str] = ()
     file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
+    partition: str | None = None
+    sort_by: Sequence[str] = ()
     parts: list[str] = field(default_factory=list)
 
 
@@ -65,45 +61,24 @@ class Snapshot:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table, oldest first; none if it has not been written to."""
+        """The folders that hold a table, oldest first; none if nothing has been written to it."""
         return [self._folder.path(p) for p in self._tables[name].parts] if name in self else []
 
     def read(self, name: str) -> DataFrame:
         """A table, read with the schema it was declared or written with."""
         if name not in self:
             raise MissingTableError(f"No table {name} in {self._folder.root}; it has {self.names}")
-        table = self._tables[name]
-        return self._read_parts(table, table.parts)
+        return self._scan(name, self._tables[name].parts)
 
-    def read_keys(self, name: str, keys: DataFrame, nullable: bool = False) -> DataFrame:
-        """The rows of an upserted table that have one of the keys, each of which is given once.
-
-        The parts are filtered before they are reconciled, so a few keys never shuffle the table.
-        """
+    def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
         table = self._tables[name]
-        if len(table.parts) < 2:
-            return having_key(self.read(name), keys, table.key, nullable)
-        wanted = having_key(self._numbered(table, table.parts), keys, table.key, nullable)
-        return _from_newest_part(wanted, table.key)
-
-    def _numbered(self, table: _Table, parts: Sequence[str]) -> DataFrame:
-        return union_all(
-            self._read_parts(table, [part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-
-    def _read_parts(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return literal_rows(self.spark, [], ddl(table.columns))
-        if len(parts) == 1 or not table.key:
-            paths = [self._folder.path(part) for part in parts]
-            options = READ_OPTIONS[table.file_format]
-            return self.spark.read.load(paths, table.file_format, ddl(table.columns), **options)
-
-        # The oldest part is by far the largest. It is only filtered, never aggregated.
-        oldest, patches = self._read_parts(table, parts[:1]), self._numbered(table, parts[1:])
-        patched = _from_newest_part(patches, table.key) if len(parts) > 2 else patches.drop("_part")
-        return lacking_key(oldest, patched, table.key, nullable=True).unionByName(patched)
+        reader = self.spark.read.options(**READ_OPTIONS[table.file_format])
+        if table.partition:
+            reader = reader.option("basePath", self._folder.path(name))
+        paths = [self._folder.path(part) for part in parts]
+        return reader.load(paths, table.file_format, ddl(table.columns)).select(*table.columns)
 
 
 class Transaction(Snapshot):
@@ -112,9 +87,19 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def create(self, name: str, columns: Mapping[str, str], key: Sequence[str] = ()) -> None:
-        """Declare an empty table, unless it exists."""
-        self._tables.setdefault(name, _Table(dict(columns), key))
+    def create(
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        partition: str | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        """Declare an empty table, unless it exists.
+
+        Each value of the integer column ``partition`` gets a part of its own. Rows are written in
+        the order of ``sort_by``, so that a filter on its first column skips most of the files.
+        """
+        self._tables.setdefault(name, _Table(dict(columns), "parquet", partition, sort_by))
 
     def drop(self, name: str) -> None:
         """Take a table, if there is one, out of the commit. Its files stay."""
@@ -125,11 +110,15 @@ class Transaction(Snapshot):
         name: str,
         rows: DataFrame,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        subfolders: str | None = None,
     ) -> DataFrame:
-        """Make the rows a table's whole content, and return them as written."""
-        self._tables[name] = _Table(dict(rows.dtypes), (), file_format, partition_by)
-        return self._add_part(name, rows)
+        """Make the rows a whole table, in one part, and return them as written.
+
+        Within that part, each value of the column ``subfolders`` gets a folder.
+        """
+        table = self._tables[name] = _Table(dict(rows.dtypes), file_format)
+        table.parts = self._write(name, rows, subfolders)
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several tables, writing them at the same time."""
@@ -138,10 +127,23 @@ class Transaction(Snapshot):
             (partial(self.replace, name, rows, file_format) for name, rows in tables.items()),
         )
 
+    def rewrite(
+        self, name: str, rows: DataFrame, partitions: Collection[int] | None = None
+    ) -> None:
+        """Put the rows in place of those ``partitions`` of a declared table, or of all of it."""
+        table = self._tables[name]
+        replaced = tuple(f"/{table.partition}={value}" for value in partitions or ())
+        kept = [] if partitions is None else [p for p in table.parts if not p.endswith(replaced)]
+        table.parts = kept + self._write(name, rows)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
         self.create(name, dict(rows.dtypes))
-        return self._add_part(name, rows)
+        table, parts = self._tables[name], self._write(name, rows)
+        added = self._scan(name, parts)
+        if not table.parts or not added.isEmpty():
+            table.parts += parts
+        return added
 
     def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append those rows, one per key, whose key the table lacks; return them as written."""
@@ -150,51 +152,23 @@ class Transaction(Snapshot):
             rows = lacking_key(rows, present, key, nullable=True)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Store rows, one per key, in place of any with the same key; return them as written.
-
-        Only these rows are written, so the cost follows the change and not the table.
-        """
-        self.create(name, dict(rows.dtypes), key)
-        return self._add_part(name, rows)
-
     def compact(self, name: str) -> None:
-        """Merge all parts of a table, so that its readers no longer have to apply upserts."""
-        if len(self.paths(name)) > 1:
-            self._merge_parts(name, 0)
-
-    def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._tables[name]
-        part = self._write(name, rows)
-        added = self._read_parts(table, [part])
-        if not table.parts or not added.isEmpty():
-            table.parts.append(part)
-        if len(table.parts) > MAX_PARTS:
-            self._merge_newest_parts(name)
-        return added
+        """Rewrite a table that appends have left in many small parts."""
+        if len(self.paths(name)) > 1 and not self._tables[name].partition:
+            self.rewrite(name, self.read(name))
 
-    def _merge_newest_parts(self, name: str) -> None:
-        """Merge the newest parts. A part joins only once those after it are as large together."""
-        sizes = [self._folder.size(part) for part in self._tables[name].parts]
-        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        self._merge_parts(name, next(outgrown, len(sizes) - 2))
-
-    def _merge_parts(self, name: str, start: int) -> None:
+    def _write(self, name: str, rows: DataFrame, subfolders: str | None = None) -> list[str]:
         table = self._tables[name]
-        merged = self._read_parts(table, table.parts[start:]).hint("rebalance")
-        table.parts[start:] = [self._write(name, merged)]
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        table = self._tables[name]
-        part = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        typed = (f"CAST({c} AS {dtype}) AS {c}" for c, dtype in table.columns.items())
-        rows.selectExpr(*typed).write.save(
-            self._folder.path(part),
-            table.file_format,
-            partitionBy=list(table.partition_by) or None,
-            **WRITE_OPTIONS[table.file_format],
-        )
-        return part
+        # Named like a partition, so that Spark reads partitions of different commits as one table.
+        folder = f"{name}/commit={self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
+        options = WRITE_OPTIONS[table.file_format]
+        if order := [*filter(None, [table.partition]), *table.sort_by]:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(order)
+            options = SORTED_PARQUET
+        by = table.partition or subfolders
+        rows.write.save(self._folder.path(folder), table.file_format, partitionBy=by, **options)
+        return _parts_in(self._folder, folder) if table.partition else [folder]
 
     def _commit(self) -> None:
         listed = {name: asdict(self._tables[name]) for name in self.names}
@@ -227,15 +201,17 @@ class TableStore:
 
     def superseded_paths(self) -> list[str]:
         """Parts from earlier commits that the newest no longer names, for a retention job."""
-        snapshot = self.snapshot()
-        return sorted(
-            path
-            for name in self.folder.names("")
-            if not name.startswith("_")
-            for part in self.folder.names(name)
-            if (version := part.partition("-")[0]).isdigit() and int(version) <= snapshot.version
-            if (path := self.folder.path(f"{name}/{part}")) not in snapshot.paths(name)
-        )
+        snapshot, unused = self.snapshot(), []
+        for name in self.folder.names(""):
+            in_use = set(snapshot.paths(name))
+            for entry in self.folder.names(name):
+                version = re.match(r"commit=(\d+)-", entry)
+                if version and int(version[1]) <= snapshot.version:
+                    folder = f"{name}/{entry}"
+                    is_shared = any(p.startswith(self.folder.path(f"{folder}/")) for p in in_use)
+                    parts = _parts_in(self.folder, folder) if is_shared else [folder]
+                    unused += set(map(self.folder.path, parts)) - in_use
+        return sorted(unused)
 
     def _newest_version(self) -> int:
         while self.folder.exists(_commit_file(self._version + 1)):
@@ -243,8 +219,8 @@ class TableStore:
         return self._version
 
 
-def _from_newest_part(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest(rows, *key, order="_part", by_key=True).drop("_part")
+def _parts_in(root: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{entry}" for entry in sorted(root.names(folder)) if "=" in entry]
 
 
 def _commit_file(version: int) -> str:

@@ -1,17 +1,25 @@
-"""Loading the star schema, which is kept in a :class:`~caretally.sources.store.TableStore`."""
+"""Loading the star schema, which is kept in a :class:`~caretally.sources.store.TableStore`.
+
+Facts are partitioned by month and sorted by id. A load rewrites only the months in which something
+changes, so readers get a plain scan that skips the months and ids they don't ask for.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretally.functions.rules import Rule
 from caretally.operators import star
 from caretally.operators.cleaning import split_rows, valid_rows, validity_rules
 from caretally.operators.constraints import load_rules, mark_references
+from caretally.operators.joins import lacking_key, rows_with_keys
 from caretally.schema import (
     DIM_DATE,
     DIM_DATE_COLUMNS,
@@ -19,10 +27,10 @@ from caretally.schema import (
     DIM_SERVICE_COLUMNS,
     DIMENSIONS,
     FACT_ALLOCATION,
-    FACT_CLAIM,
-    FACT_EXCEPTION,
     FACT_VISIT,
     FACTS,
+    FED_FACTS,
+    MONTH,
     PARENT_TABLE,
     REPORT_YEAR,
     STAR_TABLES,
@@ -30,22 +38,36 @@ from caretally.schema import (
     Source,
     StarTable,
 )
-from caretally.scratch import checkpointed
+from caretally.scratch import written_for_now
 from caretally.session import in_parallel
-from caretally.sources.store import TableStore, Transaction
+from caretally.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
 
-def quarantine_name(table: StarTable) -> str:
-    """The table that holds the rows of the last export that a load refused, with the reasons."""
-    return f"{table.source.name}_quarantine"
+@dataclass(frozen=True)
+class Load:
+    """What is known about a load of whole records."""
+
+    exported_on: date | None = None
+    """The last day whose changes the rows include. Undated rows never replace a feed's change."""
+    quarantine: str = "quarantine"
+    """Ending of the names of the tables for refused rows."""
+
+    def quarantine_name(self, table: StarTable) -> str:
+        """The table with the rows that the last such load refused, and the reasons."""
+        return f"{table.source.name}_{self.quarantine}"
+
+
+def has_export(stored: Snapshot, table: StarTable) -> bool:
+    """Whether an export, even an empty one, has been loaded into the table."""
+    return Load().quarantine_name(table) in stored
 
 
 def create_tables(transaction: Transaction) -> None:
     """Declare those of the five dimensions and four facts that don't exist yet."""
     for table in STAR_TABLES:
-        transaction.create(table.name, table.columns, [table.source.key])
+        _create(transaction, table)
     transaction.create(DIM_SERVICE, DIM_SERVICE_COLUMNS)
     transaction.create(DIM_DATE, DIM_DATE_COLUMNS)
 
@@ -54,6 +76,7 @@ def load_star(
     store: TableStore,
     exports: Mapping[Source, DataFrame],
     year: int = REPORT_YEAR,
+    load: Load = Load(),
     after_fact: Callable[[StarTable], None] | None = None,
 ) -> None:
     """Upsert the exports: all dimensions in one commit, and then all facts in another.
@@ -62,12 +85,12 @@ def load_star(
     ``after_fact`` hears of each fact once it is written and before it is committed.
     """
     valid = {source: valid_rows(rows, source) for source, rows in exports.items()}
-    years = star.calendar_years(store.spark, year, {fact: valid[fact.source] for fact in FACTS})
+    years = star.calendar_years(store.spark, [year], {fact: valid[fact.source] for fact in FACTS})
     with store.transaction() as dimensions:
         create_tables(dimensions)
         loads = [
-            partial(load_export, dimensions, table, exports[table.source], load_rules(table.source))
-            for table in DIMENSIONS
+            partial(load_export, dimensions, t, exports[t.source], load_rules(t.source), load)
+            for t in DIMENSIONS
         ]
         loads.append(partial(add_services, dimensions, valid[VISITS], "export"))
         loads.append(partial(add_calendar, dimensions, years))
@@ -77,22 +100,37 @@ def load_star(
 
         def load_in_turn(*tables: StarTable) -> None:
             for table in tables:
-                _load_fact(facts, table, exports[table.source])
+                marked, rules = check_references(facts, table, exports[table.source])
+                with written_for_now(marked, store.spark) as marked:
+                    load_export(facts, table, marked, load_rules(table.source) + rules, load)
                 log.info("Wrote %s", table.name)
                 if after_fact:
                     after_fact(table)
 
-        in_parallel(
-            store.spark,
-            [
-                partial(load_in_turn, FACT_VISIT, FACT_CLAIM, FACT_EXCEPTION),
-                partial(load_in_turn, FACT_ALLOCATION),
-            ],
-        )
+        chains = [partial(load_in_turn, *FED_FACTS), partial(load_in_turn, FACT_ALLOCATION)]
+        in_parallel(store.spark, chains)
+
+
+def check_references(
+    stored: Snapshot, table: StarTable, rows: DataFrame
+) -> tuple[DataFrame, list[Rule]]:
+    """The rows with a marker for each stored parent, and the rules that read those markers."""
+    parents = {}
+    for key in table.source.foreign_keys:
+        parents[key] = stored.read(PARENT_TABLE[key].name).select(key)
+        if PARENT_TABLE[key] in FACTS:
+            # A small load only filters the stored fact. What is left of it is never broadcast,
+            # however well its files compress.
+            parents[key] = rows_with_keys(parents[key], rows, [key]).hint("merge")
+    return mark_references(rows, parents)
 
 
 def load_export(
-    transaction: Transaction, table: StarTable, rows: DataFrame, rules: list[Rule]
+    transaction: Transaction,
+    table: StarTable,
+    rows: DataFrame,
+    rules: list[Rule],
+    load: Load = Load(),
 ) -> None:
     """Upsert the rows of an export that keep the rules, and quarantine the others."""
     accepted, refused = split_rows(rows, rules)
@@ -100,31 +138,63 @@ def load_export(
     in_parallel(
         transaction.spark,
         [
-            partial(merge_versions, transaction, table, accepted),
-            partial(transaction.replace, quarantine_name(table), refused),
+            partial(merge_versions, transaction, table, accepted, load.exported_on),
+            partial(transaction.replace, load.quarantine_name(table), refused),
         ],
     )
 
 
-def apply_changes(transaction: Transaction, table: StarTable, changes: DataFrame) -> None:
-    """Merge a feed's valid changes into a fact, and add the others to the feed's quarantine."""
-    accepted, refused = split_rows(changes, validity_rules(table.source))
-    quarantine = f"{table.source.feed}_quarantine"
-    in_parallel(
-        transaction.spark,
-        [
-            partial(merge_versions, transaction, table, accepted),
-            partial(transaction.insert_absent, quarantine, refused.distinct(), ["change_no"]),
-        ],
-    )
+def apply_changes(transaction: Transaction, feeds: Mapping[StarTable, DataFrame]) -> None:
+    """Merge each feed's valid changes into its fact, and add the others to the feed's quarantine.
 
+    References and statuses are not checked, because a claim may arrive before its visit.
+    """
+    steps, valid = [], {}
+    for table, changes in feeds.items():
+        valid[table], refused = split_rows(changes, validity_rules(table.source))
+        quarantine = partial(transaction.insert_absent, f"{table.source.feed}_quarantine")
+        steps.append(partial(merge_versions, transaction, table, valid[table]))
+        steps.append(partial(quarantine, refused.distinct(), ["change_no"]))
+    in_parallel(transaction.spark, [*steps, partial(extend_dimensions, transaction, valid)])
+
+
+def extend_dimensions(transaction: Transaction, changes: Mapping[StarTable, DataFrame]) -> None:
+    """Add the days and service types of changes to those two dimensions, if the store has them."""
+    if DIM_DATE in transaction:
+        add_calendar(transaction, star.calendar_years(transaction.spark, [], changes))
+    if DIM_SERVICE in transaction and FACT_VISIT in changes:
+        add_services(transaction, changes[FACT_VISIT], "updates")
+
+
+def merge_versions(
+    transaction: Transaction,
+    table: StarTable,
+    versions: DataFrame,
+    exported_on: date | None = None,
+    are_first: bool = False,
+) -> None:
+    """Upsert rows of an export or a feed, rewriting only the months in which something changes.
 
-def merge_versions(transaction: Transaction, table: StarTable, versions: DataFrame) -> None:
-    """Upsert rows of an export or a feed. Only the ids that they change are written."""
-    rows = star.warehouse_rows(versions, table)
-    if transaction.paths(table.name):
-        rows = star.changed_rows(transaction.read_keys(table.name, rows), rows, table)
-    transaction.upsert(table.name, rows, [table.source.key])
+    Set ``are_first`` for export rows that come before every stored version of their ids.
+    """
+    _create(transaction, table)
+    rows = star.warehouse_rows(versions, table, exported_on)
+    if not transaction.paths(table.name):
+        transaction.rewrite(table.name, rows)
+        return
+
+    stored, key = transaction.read(table.name), [table.source.key]
+    changes = star.changed_rows(rows_with_keys(stored, versions, key), rows, table, are_first)
+    with written_for_now(changes, transaction.spark) as changes:
+        if changes.isEmpty():
+            return
+        months = None
+        if table in FACTS:
+            touched = changes.selectExpr(f"explode(array({MONTH}, former_month))").dropna()
+            months = [month for (month,) in touched.distinct().collect()]
+            stored = stored.where(F.col(MONTH).isin(months))
+        rows = lacking_key(stored, changes, key).unionByName(changes.select(*table.columns))
+        transaction.rewrite(table.name, rows, months)
 
 
 def add_services(transaction: Transaction, visits: DataFrame, load: str) -> None:
@@ -137,12 +207,8 @@ def add_calendar(transaction: Transaction, years: DataFrame) -> None:
     transaction.insert_absent(DIM_DATE, star.calendar(years), ["date_key"])
 
 
-def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame) -> None:
-    parents = {}
-    for key in table.source.foreign_keys:
-        parent = transaction.read(PARENT_TABLE[key].name)
-        # A fact is never broadcast, however well its files compress.
-        parents[key] = parent.hint("merge") if PARENT_TABLE[key] in FACTS else parent
-    marked, reference_rules = mark_references(rows, parents)
-    rules = load_rules(table.source) + reference_rules
-    load_export(transaction, table, checkpointed(marked), rules)
+def _create(transaction: Transaction, table: StarTable) -> None:
+    if table in FACTS:
+        transaction.create(table.name, table.columns, MONTH, [table.source.key])
+    else:
+        transaction.create(table.name, table.columns)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -228,11 +229,13 @@ def _array(items: list, dtype: str) -> pa.Array:
 
 
 def _types(table: pa.Table) -> list[str]:
-    return [f"{t.value_type}[]" if pa.types.is_list(t) else str(t) for t in table.schema.types]
+    names = (f"{t.value_type}[]" if pa.types.is_list(t) else str(t) for t in table.schema.types)
+    return [re.sub(r", tz=[^\]]*", "", name) for name in names]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
+    columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    rows = zip(*(column.to_pylist() for column in columns))
     return sorted(rows, key=lambda row: _sort_key(tuple(v for v in row if type(v) is not float)))
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,6 @@ import pytest
 
 from caretally import scratch
 from caretally.operators.frames import literal_rows
-from caretally.sources import store as store_module
 from caretally.sources.store import MissingTableError, TableStore
 from tests.support import mapping, values
 
@@ -61,28 +61,36 @@ def test_an_unknown_table_is_named_in_the_error(store):
         store.read("nothing")
 
 
-def test_small_upserts_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    expected = {None: -1, **{str(n): n for n in range(3000)}}
-    with store.transaction() as transaction:
-        transaction.upsert("keyed", rows(spark, expected), ["k"])
-    (first_part,) = transaction.paths("keyed")
+def test_of_many_writers_that_commit_at_once_exactly_one_succeeds(store):
+    with ThreadPoolExecutor(8) as pool:
+        tries = [pool.submit(store.folder.publish_text, "commit", str(n)) for n in range(8)]
+    (winner,) = (n for n, attempt in enumerate(tries) if not attempt.exception())
+    assert store.folder.read_text("commit") == str(winner) and store.folder.names("") == ["commit"]
 
-    for n in range(5):
-        change = {None: n, "7": n, str(n): None, f"new{n}": n}
-        expected |= change
-        with store.transaction() as transaction:
-            transaction.upsert("keyed", rows(spark, change), ["k"])
-            transaction.insert_absent("first_seen", rows(spark, change), ["k"])
-        assert mapping(store.read("keyed"), "k", "v") == expected
 
-    assert len(transaction.paths("keyed")) <= 3 and transaction.paths("keyed")[0] == first_part
-    first_seen = mapping(store.read("first_seen"), "k", "v")
-    assert (len(first_seen), first_seen[None], first_seen["7"], first_seen["new4"]) == (12, 0, 0, 4)
+def test_only_the_named_partitions_are_rewritten(spark, store):
+    with store.transaction() as first:
+        first.create("parted", {"k": "string", "v": "int"}, partition="v", sort_by=["k"])
+        first.rewrite("parted", rows(spark, {"a": 1, "b": 11, "c": 2}))
+    with store.transaction() as second:
+        second.rewrite("parted", rows(spark, {"d": 2, None: 3}), [1, 2, 3])
+
+    assert mapping(store.read("parted"), "k", "v") == {"b": 11, "d": 2, None: 3}
+    one, eleven, two = first.paths("parted")
+    assert eleven in second.paths("parted") and store.superseded_paths() == [one, two]
+
+
+def test_absent_keys_are_appended_and_the_parts_can_be_compacted(spark, store):
+    for n in range(3):
+        with store.transaction() as transaction:
+            batch = rows(spark, {None: n, "a": n, str(n): n})
+            transaction.insert_absent("first_seen", batch, ["k"])
+    assert len(transaction.paths("first_seen")) == 3
 
     with store.transaction() as transaction:
-        transaction.compact("keyed")
-    (only_part,) = transaction.paths("keyed")
+        transaction.compact("first_seen")
+    (only_part,) = transaction.paths("first_seen")
+    expected = {None: 0, "a": 0, "0": 0, "1": 1, "2": 2}
     assert mapping(spark.read.parquet(only_part), "k", "v") == expected
 
 
@@ -98,6 +106,16 @@ def test_a_table_written_for_now_is_gone_afterwards(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_workspace_leaves_only_the_table_that_it_is_told_to_keep(spark):
+    with scratch.Workspace(spark) as workspace:
+        tables = [workspace.write(spark.range(3)) for _ in range(3)]
+        folders = [Path(table.inputFiles()[0].removeprefix("file:")).parent for table in tables]
+        workspace.release(tables[0])
+        workspace.keep(tables[1])
+        assert [folder.exists() for folder in folders] == [False, True, True]
+    assert [folder.exists() for folder in folders] == [False, True, False]
+
+
 def session(master: str, conf: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(conf=conf, sparkContext=context)

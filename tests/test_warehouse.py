@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretally.plans import batch, kpis, processing, views, warehouse
 from caretally.schema import CLAIMS, FACTS, PARENT_TABLE, SOURCES, STAR_TABLES
 from caretally.sources.exports import MissingSourcesError, Sources
 from caretally.sources.store import TableStore
-from tests.support import assert_matches_sql, mapping, values, write_sources
+from caretally.streaming.facts import stream_fact_upsert
+from tests.support import assert_matches_sql, mapping, plan_of, values, write_sources
 
 ONE_OF_EACH = {source.name: [{}] for source in SOURCES}
 
@@ -115,22 +119,94 @@ def test_a_later_export_builds_on_the_stored_one(spark, tmp_path):
     assert Counter(values(store.read("dim_date"), "year")) == {2024: 366, 2026: 365}
 
 
-def test_the_audit_finds_what_unchecked_changes_break(spark, tmp_path):
-    change = {"visit_id": "V9", "claim_status": None, "claim_date": "2030-01-01"}
-    folder = write_sources(tmp_path / "in", **ONE_OF_EACH, claim_updates=[change])
-    output = str(tmp_path / "out")
-    warehouse.load_star_schema(spark, folder, output)
-    assert values(warehouse.audit_warehouse(spark, output)) == []
-
-    warehouse.upsert_claims(spark, folder, output)
-
-    assert values(warehouse.audit_warehouse(spark, output)) == [
+@pytest.fixture(scope="module")
+def fed(spark, tmp_path_factory):
+    """Sources, the warehouse after their export and all three feeds, and its audit."""
+    folder = tmp_path_factory.mktemp("fed")
+    sources = write_sources(
+        folder / "in",
+        **{**ONE_OF_EACH, "service_visits": [{}, {"service_date": "2024-07-01"}]},
+        visit_updates=[{"service_date": "2024-05-06", "service_type": "New"}],
+        claim_updates=[{"visit_id": "V9", "claim_status": None, "claim_date": "2030-01-01"}],
+        exception_updates=[{"priority": "Urgent"}],
+    )
+    store = TableStore(spark, str(folder / "out"))
+    return sources, store, warehouse.audit_warehouse(spark, sources, store.folder.root)
+
+
+def failures(findings) -> list:
+    return values(findings.where("status = 'FAIL'").drop("status"))
+
+
+def test_the_audit_lists_every_rule_and_finds_what_unchecked_changes_break(fed):
+    findings = fed[2].cache()
+    assert failures(findings) == [
         ("fact_claim", "claim_status", "not_null", 1),
-        ("fact_claim", "date_key", "foreign_key", 1),
         ("fact_claim", "visit_id", "foreign_key", 1),
+        ("fact_reconciliation_exception", "priority", "allowed_values", 1),
+    ]
+    assert Counter(values(findings, "rule")) == {
+        "unique": 10,
+        "not_null": 54,
+        "non_negative": 7,
+        "allowed_values": 4,
+        "range": 2,
+        "foreign_key": 13,
+    }
+
+
+def test_a_full_load_passes_the_audit_until_faults_are_planted(spark, loaded):
+    store = TableStore(spark, f"{loaded[0]}/warehouse")
+    # The transaction is abandoned, so other tests never see the planted row.
+    with pytest.raises(InterruptedError), store.transaction() as stored:
+        stored.append("dim_date", stored.read("dim_date").limit(1).withColumn("quarter", F.lit(5)))
+        found = failures(warehouse.audit(stored))
+        raise InterruptedError
+    assert found == [
+        ("dim_date", "date_key", "unique", 1),
+        ("dim_date", "date_string", "unique", 1),
+        ("dim_date", "quarter", "range", 1),
     ]
 
 
+def test_loading_the_export_again_does_not_undo_the_feeds(spark, fed):
+    sources, store, _ = fed
+    before = store.snapshot()
+    warehouse.load_star_schema(spark, sources, store.folder.root)
+    warehouse.upsert_claims(spark, sources, store.folder.root)
+    assert all(store.snapshot().paths(fact.name) == before.paths(fact.name) for fact in FACTS)
+
+
+def test_an_export_replaces_a_streamed_change_only_if_it_is_newer(spark, tmp_path):
+    folder = write_sources(tmp_path / "in", **ONE_OF_EACH, claim_updates=[{"claim_amount": 5}])
+    store = TableStore(spark, str(tmp_path / "out"))
+    stream_fact_upsert(spark, folder, store.folder.root)
+
+    for exported_on, amount in ((date(2025, 1, 15), 5), (date(2025, 1, 16), 100)):
+        warehouse.load_star_schema(spark, folder, store.folder.root, exported_on=exported_on)
+        assert values(store.read("fact_claim"), "claim_amount") == [amount]
+    fed_again = warehouse.upsert_claims(spark, folder, store.folder.root)
+    assert values(fed_again, "claim_amount") == [100]
+
+
+def test_a_change_rewrites_only_its_months_and_readers_get_a_pruned_scan(fed):
+    stored = fed[1].snapshot()
+    july, may = map(Path, stored.paths("fact_service_visit"))
+    assert (july.name, may.name) == ("month_key=202407", "month_key=202405")
+    assert july.parent.name < may.parent.name
+
+    plan = plan_of(stored.read("fact_service_visit").where("month_key = 202405"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month_key#\d+ = 202405", plan)
+    assert not re.search("Join|Exchange|Union", plan)
+
+
+def test_a_corrected_date_falls_in_the_month_of_its_last_version(spark, fed):
+    months = kpis.monthly_operations(spark, fed[1].folder.root).where("total_visits > 0")
+    views.attach(spark, fed[1].folder.root)
+    in_view = spark.table("vw_monthly_operations").where("total_visits > 0")
+    assert values(months, "month") == values(in_view, "month") == [5, 7]
+
+
 def test_a_dimension_keeps_the_members_that_an_export_lacks(spark, tmp_path):
     output = str(tmp_path / "out")
     warehouse.load_dim_client(spark, write_sources(tmp_path / "a", care_clients=[{}, {}]), output)
