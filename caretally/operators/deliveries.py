@@ -6,7 +6,7 @@ Line 1 of a file is its header, and a record is one line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from caretally.functions.numbers import or_zero, total
 from caretally.functions.text import parse, split_fields, unquote
 from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.ids import DUPLICATE_KEYS
 from caretally.operators.joins import lookup
 from caretally.operators.quality import checked_dates
 from caretally.operators.versions import latest
 from caretally.schema import SOURCES, Source
 
+LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+
 _IS_DATA = "line_no != 1 AND line_text != ''"
 _SOURCE_NAMES = [source.name for source in SOURCES]
 
@@ -114,29 +117,95 @@ def typed_lines(lines: DataFrame, source: Source) -> DataFrame:
     The first two outcomes leave all fields null. Only a line that is not ``ok`` keeps its text.
     """
     lines = lines.where(F.col("source_table") == source.name)
-    names = list(source.columns)
-    place = {name: F.col("places")[index] for index, name in enumerate(names)}
-    lacks_column = F.isnull("places") | (F.least(*map(place.get, source.required_columns)) < 0)
-    fault = F.when(lacks_column, "missing_columns").when(
-        F.size("fields") != F.col("width"), "malformed"
+    outcome = (
+        F.when(F.col("lacks_column"), "missing_columns")
+        .when(F.col("is_refused"), "malformed")
+        .when(F.size("unreadable") > 0, "bad_value")
+        .otherwise("ok")
+    )
+    parsed = parsed_lines(lines, source.columns, source.required_columns, fill_short=False)
+    return parsed.select(*LINE_COLUMNS, outcome.alias("outcome"), *source.columns)
+
+
+def parsed_lines(
+    lines: DataFrame, columns: Mapping[str, str], required: Collection[str], fill_short: bool = True
+) -> DataFrame:
+    """Every data line with each of the ``columns``, typed and as ``<column>_text``.
+
+    A line ``is_refused`` if its file has no header or that ``lacks_column`` from the ``required``
+    ones, or if it has ``surplus_fields`` over the header; its columns are then null. The missing
+    last fields of a short line are null, or without ``fill_short`` it is refused too.
+    ``unreadable`` lists the ``column_name`` and ``text`` of fields that could not be typed. Only a
+    line with one of these faults keeps its ``line_text``.
+    """
+    place = {name: F.col("places")[index] for index, name in enumerate(columns)}
+    lacks_column = F.isnull("places")
+    for name in required:
+        lacks_column |= place[name] < 0
+    surplus = F.col("surplus_fields")
+    is_refused = F.col("lacks_column") | (surplus > 0 if fill_short else surplus != 0)
+    faults = ", ".join(
+        f"if({n} IS NULL AND {n}_text IS NOT NULL,"
+        f" named_struct('column_name', '{n}', 'text', {n}_text), null)"
+        for n in columns
     )
-    unreadable = F.expr(" OR ".join(f"({n}_text IS NOT NULL AND {n} IS NULL)" for n in names))
+    has_fault = F.col("is_refused") | (surplus != 0) | (F.size("unreadable") > 0)
+    layouts = _layouts(lines, list(columns))
     return (
-        lookup(lines.where(_IS_DATA), _layouts(lines, names), "file_name", ["width", "places"])
+        lookup(lines.where(_IS_DATA), layouts, "file_name", ["width", "places"])
+        .withColumns({"fields": split_fields(F.col("line_text")), "lacks_column": lacks_column})
+        .withColumn("surplus_fields", F.size("fields") - F.col("width"))
+        .withColumn("is_refused", is_refused)
+        .withColumn("fields", F.when(~F.col("is_refused"), F.col("fields")))
+        .withColumns({f"{name}_text": unquote(F.get("fields", place[name])) for name in columns})
+        .withColumns({name: parse(F.col(f"{name}_text"), dtype) for name, dtype in columns.items()})
+        .withColumn("unreadable", F.expr(f"array_compact(array({faults}))"))
+        .withColumn("line_text", F.when(has_fault, F.col("line_text")))
+        .drop("fields", "width", "places")
+    )
+
+
+def columns_in_headers(lines: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that any header names."""
+    names = _headers(lines).select(F.explode("names").alias("name"))
+    found = {name for (name,) in names.where(F.col("name").isin(columns)).distinct().collect()}
+    return [name for name in columns if name in found]
+
+
+def duplicate_check(lines: DataFrame) -> DataFrame:
+    """Per file with a header, the records that repeat its first id column, or else a whole record.
+
+    Lines with more fields than the header are left out, and a short line's missing ones are empty.
+    """
+    headers = _headers(lines).withColumn("earliness", F.bitwise_not("line_id"))
+    headers = latest(headers, "file_name", order="earliness")
+    named = F.filter(F.lit(list(DUPLICATE_KEYS)), lambda key: F.array_position("names", key) > 0)
+    headers = headers.withColumn("checked_column", F.get(named, 0)).selectExpr(
+        "file_name",
+        "source_table",
+        "checked_column",
+        "size(names) AS width",
+        "int(array_position(names, checked_column)) - 1 AS place",
+    )
+    places = F.expr("if(place IS NULL, sequence(0, width - 1), array(place))")
+    compared = F.transform(places, lambda place: unquote(F.get("fields", place)))
+    counts = (
+        lookup(lines.where(_IS_DATA), headers, "file_name", ["width", "place"], how="inner")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("fault", fault)
-        .withColumn("fields", F.when(F.isnull("fault"), F.col("fields")))
-        .withColumns({f"{name}_text": unquote(F.get("fields", place[name])) for name in names})
-        .withColumns({n: parse(F.col(f"{n}_text"), t) for n, t in source.columns.items()})
-        .select(
-            "line_id",
-            "file_name",
-            "line_no",
-            "line_text",
-            F.coalesce("fault", F.when(unreadable, "bad_value").otherwise("ok")).alias("outcome"),
-            *names,
+        .where("size(fields) <= width")
+        .groupBy("file_name", compared.alias("compared"))
+        .agg(F.count("*").alias("copies"))
+    )
+    return (
+        union_all([headers, counts.drop("compared")])
+        .groupBy("file_name")
+        .agg(
+            F.max("source_table").alias("source_table"),
+            F.max("checked_column").alias("checked_column"),
+            total("copies", "bigint").alias("data_rows"),
+            total(F.col("copies") - 1, "bigint").alias("duplicate_rows"),
         )
-        .withColumn("line_text", F.when(F.col("outcome") != "ok", F.col("line_text")))
+        .withColumn("status", F.when(F.col("duplicate_rows") > 0, "FAIL").otherwise("PASS"))
     )
 
 

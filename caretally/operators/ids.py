@@ -6,7 +6,7 @@ hold it, so an id that most rows refer to costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +15,30 @@ from caretally.functions.numbers import total
 from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.joins import lookup
 from caretally.operators.measures import Measure
-from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, Source
+from caretally.schema import Source
 
 Tables = Mapping[Source, DataFrame]
 
-# A second row for the same one of these is a possible duplicate. Other sources use their own id.
-DUPLICATE_KEY = {CLAIMS: "visit_id", EXCEPTIONS: "claim_id", ALLOCATIONS: "client_id"}
+# A second row with the same value in the first of these that a table has is a possible duplicate.
+DUPLICATE_KEYS = (
+    "visit_id",
+    "claim_id",
+    "client_id",
+    "worker_id",
+    "exception_id",
+    "allocation_id",
+    "funder_id",
+)
 
 EXAMPLES = 5
 
 
+def duplicate_key(source: Source, present: Collection[str]) -> str | None:
+    """The id by which to look for duplicates; None if only whole rows can be compared."""
+    usable = (name for name in DUPLICATE_KEYS if name in source.columns and name in present)
+    return next(usable, None)
+
+
 def repeated_ids(tables: Tables) -> DataFrame:
     """The ids with several rows, and how many different ``versions`` those rows are."""
     return union_all(_repeats(rows, source) for source, rows in tables.items())
@@ -74,7 +88,7 @@ def id_measures(tables: Tables, parent: Source) -> list[Measure]:
             orphan = f"id IS NOT NULL AND {table} > 0 AND {parent.name} = 0"
             example = f"'such as ' || min(id) FILTER (WHERE {orphan})"
             measures.append(Measure(table, "foreign_key", key, f"count_if({orphan})", example))
-        if DUPLICATE_KEY.get(source, source.key) == key:
+        if duplicate_key(source, tables[source].columns) == key:
             measures.append(Measure(table, "duplicates", key, repeats))
     return measures
 

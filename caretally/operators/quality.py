@@ -6,7 +6,7 @@ aggregation of that id.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretally.functions.terms import over_tolerance_sql
 from caretally.functions.text import as_declared
 from caretally.operators.frames import union_all
-from caretally.operators.ids import Tables, id_counts, id_measures
+from caretally.operators.ids import Tables, duplicate_key, id_counts, id_measures
 from caretally.operators.measures import Measure, evaluate
 from caretally.schema import CLAIMS, EXCEPTIONS, FUNDERS, SOURCES, VISITS, Source
 
@@ -32,6 +32,8 @@ CHECKS = {
     "null_check": Check("WARN", "null value(s)"),
     "unique_id": Check("FAIL", "row(s) repeating an id"),
     "date_parsable": Check("WARN", "unreadable date(s)"),
+    "value_parsable": Check("WARN", "unreadable value(s)"),
+    "field_count": Check("WARN", "line(s) with more or fewer fields than the header"),
     "non_negative": Check("WARN", "negative value(s)"),
     "completed_hours_tolerance": Check("WARN", "completed visit(s) more than 20% over schedule"),
     "foreign_key": Check("FAIL", "unknown id(s)"),
@@ -56,13 +58,16 @@ def quality_report(tables: Tables, checks: Collection[str] = tuple(CHECKS)) -> D
 
     The tables may be typed or hold text, and a check on a column that is absent is skipped. The
     checks for nulls and negatives list only offending columns, or one PASS for the whole table.
+    Only tables read from text are checked for unreadable numbers and flags and for field counts.
     """
     if unknown := set(checks) - set(CHECKS):
         raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {list(CHECKS)}")
     findings = []
     for source, rows in tables.items():
-        if chosen := [m for m in _value_measures(source, rows.columns) if m.check in checks]:
+        if chosen := [m for m in _value_measures(source, dict(rows.dtypes)) if m.check in checks]:
             findings.append(evaluate(_with_typed(rows, source), chosen))
+        if "duplicates" in checks and not duplicate_key(source, rows.columns):
+            findings.append(_repeated_rows(rows, source))
     for parent in SOURCES:
         if chosen := [m for m in id_measures(tables, parent) if m.check in checks]:
             findings.append(evaluate(id_counts(tables, parent.key), chosen))
@@ -88,7 +93,13 @@ def _with_typed(rows: DataFrame, source: Source) -> DataFrame:
     return rows.withColumn("typed", F.struct(*typed))
 
 
-def _value_measures(source: Source, present: Collection[str]) -> list[Measure]:
+def _repeated_rows(rows: DataFrame, source: Source) -> DataFrame:
+    copies = rows.drop("row_no").select(F.struct("*").alias("row")).groupBy("row").count()
+    repeats = Measure(source.name, "duplicates", None, "coalesce(sum(count - 1), 0)")
+    return evaluate(copies, [repeats])
+
+
+def _value_measures(source: Source, present: Mapping[str, str]) -> list[Measure]:
     table = source.name
     absent = [name for name in source.required_columns if name not in present]
 
@@ -101,11 +112,16 @@ def _value_measures(source: Source, present: Collection[str]) -> list[Measure]:
         return [*parts, Measure(table, check, None, overall)]
 
     filled = NULL_CHECKED.get(source, source.columns)
+    dates, unreadable = checked_dates(source), "count({0}) - count(typed.{0})"
+    as_text = [n for n, dtype in source.columns.items() if present.get(n) == "string" != dtype]
     measures = [
         Measure(table, "required_columns", None, str(len(absent)), repr(", ".join(absent))),
         *with_table_total("null_check", filled, "count_if({0} IS NULL)"),
-        *per_column("date_parsable", checked_dates(source), "count({0}) - count(typed.{0})"),
+        *per_column("date_parsable", dates, unreadable),
+        *per_column("value_parsable", [n for n in as_text if n not in dates], unreadable),
     ]
+    if "surplus_fields" in present:
+        measures.append(Measure(table, "field_count", None, "count_if(surplus_fields != 0)"))
     if source is not FUNDERS:
         decimals = source.columns_of_type("decimal")
         measures += with_table_total("non_negative", decimals, "count_if(typed.{0} < 0)")

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from caretally.operators import deliveries
-from caretally.operators.frames import union_all
-from caretally.schema import CLAIMS, VISITS, Source
-from caretally.scratch import checkpointed
+from pyspark.sql import functions as F
+
+from caretally.functions.rules import breaks_any
+from caretally.operators import cleaning, deliveries
+from caretally.operators.frames import row_counts, union_all
+from caretally.plans.warehouse import control_totals
+from caretally.schema import CLAIMS, SOURCES, STAR_TABLES, VISITS, Source
+from caretally.scratch import checkpointed, written_for_now
+from caretally.session import in_parallel
+from caretally.sources import warehouse
 from caretally.sources.exports import Sources
-from caretally.sources.store import TableStore
+from caretally.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +42,76 @@ def check_date_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.date_check(Sources(spark, source_dir).delivered_lines())
 
 
+def check_file_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check each delivered file for duplicates, by its first id column or else by whole records."""
+    return deliveries.duplicate_check(Sources(spark, source_dir).delivered_lines())
+
+
+def load_office_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the offices' files of every source into the warehouse, and account for each line.
+
+    An empty warehouse is loaded from the export first. No bad line or file stops the run. For each
+    source, the tables ``<source>_office_*`` then hold the ``valid`` and the ``rejected`` rows, the
+    ``refused`` lines, each ``unreadable`` value, and the ``quarantine`` of valid rows that the
+    warehouse would not take. Refused, rejected and short lines keep their text, file and number.
+    """
+    sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
+    if not all(warehouse.has_export(store.snapshot(), table) for table in STAR_TABLES):
+        warehouse.load_star(store, sources.all_raw())
+    lines = sources.delivered_lines()
+    with store.transaction() as sorted_out:
+        in_parallel(spark, (partial(_sort_out, sorted_out, lines, source) for source in SOURCES))
+
+    def table(source: Source, kind: str) -> DataFrame:
+        return sorted_out.read(f"{source.name}_office_{kind}")
+
+    def counts(name: str, *kinds: str, where: str = "true") -> DataFrame:
+        rows = {s.name: union_all(table(s, kind) for kind in kinds).where(where) for s in SOURCES}
+        return row_counts(rows, "source_table", name)
+
+    load = warehouse.Load(quarantine="office_quarantine")
+    warehouse.load_star(store, {source: table(source, "valid") for source in SOURCES}, load=load)
+    figures = union_all(
+        [
+            counts("refused_lines", "refused"),
+            counts("rejected_rows", "rejected"),
+            counts("valid_rows", "valid"),
+            counts("short_lines", "valid", "rejected", where="is_short"),
+            counts("unreadable_values", "unreadable"),
+            control_totals(store.snapshot(), load),
+        ]
+    )
+    return figures.groupBy("source_table").agg(*(F.max(n).alias(n) for n in figures.columns[1:]))
+
+
+def _sort_out(outputs: Transaction, lines: DataFrame, source: Source) -> None:
+    lines = lines.where(F.col("source_table") == source.name)
+    lines = lines.withColumn("whole_text", F.col("line_text"))
+    parsed = deliveries.parsed_lines(lines, source.columns, source.required_columns)
+    is_rejected = breaks_any(cleaning.validity_rules(source))
+    parsed = parsed.select(
+        F.col("line_id").alias("row_no"),
+        *source.columns,
+        "file_name",
+        "line_no",
+        F.when(is_rejected, F.col("whole_text")).otherwise(F.col("line_text")).alias("line_text"),
+        F.expr("surplus_fields < 0 AS is_short"),
+        "is_refused",
+        "unreadable",
+    )
+    with written_for_now(parsed, outputs.spark) as parsed:
+        rows = parsed.where("NOT is_refused").drop("is_refused", "unreadable")
+        tables = {
+            "valid": cleaning.valid_rows(rows, source),
+            "rejected": cleaning.rejected_rows(rows, source),
+            "refused": parsed.where("is_refused").select("file_name", "line_no", "line_text"),
+            "unreadable": parsed.select("file_name", "line_no", F.inline("unreadable")),
+        }
+        outputs.replace_all({f"{source.name}_office_{kind}": t for kind, t in tables.items()})
+
+
 def read_visit_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

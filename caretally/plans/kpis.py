@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.operators import kpis, rollups
-from caretally.plans.funding import allocation_utilization
-from caretally.schema import CLAIMS, CLIENTS, EXCEPTIONS, REPORT_YEAR, VISITS
+from caretally.operators import funding, kpis, rollups
+from caretally.schema import ALLOCATIONS, CLAIMS, CLIENTS, EXCEPTIONS, REPORT_YEAR, VISITS
 from caretally.sources.exports import Sources
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the headline figures for visits, claims, open exceptions and funding at risk."""
-    claims, exceptions, visits = map(Sources(spark, source_dir).valid, (CLAIMS, EXCEPTIONS, VISITS))
-    utilization = allocation_utilization(spark, source_dir)
+    sources = Sources(spark, source_dir)
+    claims, exceptions, visits = map(sources.valid, (CLAIMS, EXCEPTIONS, VISITS))
+    utilization = funding.allocation_utilization(sources.valid(ALLOCATIONS), claims)
     return kpis.headline_figures(claims, exceptions, utilization, visits).select(kpis.KPI_COLUMNS)
 
 
 def narrative_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the headline figures into at most four ordered observations for leaders."""
-    claims, exceptions = map(Sources(spark, source_dir).valid, (CLAIMS, EXCEPTIONS))
-    utilization = allocation_utilization(spark, source_dir)
+    sources = Sources(spark, source_dir)
+    claims, exceptions = map(sources.valid, (CLAIMS, EXCEPTIONS))
+    utilization = funding.allocation_utilization(sources.valid(ALLOCATIONS), claims)
     return kpis.observations(kpis.headline_figures(claims, exceptions, utilization))
 
 

@@ -29,7 +29,8 @@ def clean_and_split_sources(
 def write_processed(outputs: Transaction, sources: Sources, file_format: str) -> DataFrame:
     """Write ``<source>``, ``<source>_rejected`` where it has rows, and ``loading_summary``.
 
-    The summary is counted from the written files.
+    The summary is counted from the written files. Rows from CSV keep the ``line_text`` of a line
+    with an unreadable value or a wrong number of fields, whether they are valid or not.
     """
 
     def write_rejected(name: str, rows: DataFrame) -> None:
@@ -38,8 +39,10 @@ def write_processed(outputs: Transaction, sources: Sources, file_format: str) ->
         else:
             outputs.replace(name, rows, file_format)
 
+    sources.require()
     writes = []
-    for source, rows in sources.all_raw().items():
+    for source in SOURCES:
+        rows = sources.raw_with_text(source)
         valid, rejected = cleaning.valid_rows(rows, source), cleaning.rejected_rows(rows, source)
         writes.append(partial(outputs.replace, source.name, valid, file_format))
         writes.append(partial(write_rejected, rejected_name(source), rejected))
@@ -65,7 +68,9 @@ def rejected_rows_with_reasons(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every rejected row with all the rules it broke, and return the audit trail."""
-    raw = Sources(spark, source_dir).all_raw()
+    sources = Sources(spark, source_dir)
+    sources.require()
+    raw = {source: sources.raw_with_text(source) for source in SOURCES}
     with TableStore(spark, output_dir).transaction() as outputs:
         outputs.replace_all({rejected_name(s): cleaning.rejected_rows(raw[s], s) for s in SOURCES})
     return cleaning.rejection_trail({s: outputs.read(rejected_name(s)) for s in SOURCES})
@@ -91,7 +96,7 @@ def visit_detail_export(
         exported = outputs.replace(
             "visit_detail",
             detail.withColumn("service_key", _service_key(F.col("service_type"))),
-            partition_by=["service_key"],
+            subfolders="service_key",
         )
     wanted = F.lit(service_type).cast("string")
     in_folder = exported.where(F.col("service_key") == _service_key(wanted))

@@ -34,16 +34,24 @@ def write_quality_report(outputs: Transaction, sources: Sources) -> DataFrame:
 
 
 def source_table_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report which of the seven source tables are in the folder, and how many rows each has."""
-    sources = Sources(spark, source_dir)
+    """Report which of the seven source tables are in the folder, where, and with how many rows."""
+    return table_status(Sources(spark, source_dir)).drop("path")
+
+
+def table_status(sources: Sources) -> DataFrame:
+    """Each source's status and rows, its ``source`` within the folder, and its full ``path``."""
+    places = ((F.col("source_table") == s.name, sources.location(s)) for s in SOURCES)
+    path = F.coalesce(*(F.when(*place) for place in places)).cast("string")
     present = {source.name: sources.raw(source) for source in SOURCES if sources.location(source)}
-    tables = {source.name: present.get(source.name, spark.range(0)) for source in SOURCES}
+    tables = {s.name: present.get(s.name, sources.spark.range(0)) for s in SOURCES}
     status = F.when(F.col("source_table").isin(list(present)), "loaded").otherwise("missing")
     return row_counts(tables, "source_table", "data_rows").select(
         "source_table",
         status.alias("status"),
         "data_rows",
         F.lit(len(present) == len(SOURCES)).alias("all_loaded"),
+        F.substr(path, F.lit(len(sources.folder.path("")) + 1)).alias("source"),
+        path.alias("path"),
     )
 
 

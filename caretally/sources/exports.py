@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from caretally.folders import Folder
 from caretally.functions.text import as_declared
 from caretally.operators.cleaning import valid_rows
-from caretally.operators.joins import lookup
-from caretally.operators.ranking import ranked
+from caretally.operators.deliveries import columns_in_headers, parsed_lines
 from caretally.operators.versions import latest
 from caretally.schema import PARENT_TABLE, SOURCES, Source
+from caretally.scratch import written
 from caretally.session import in_parallel
-from caretally.sources.formats import FOREIGN_CSV, READ_OPTIONS
+from caretally.sources.csv_files import read_records
+from caretally.sources.formats import READ_OPTIONS
 from caretally.sources.store import COMMITS, TableStore
 
 LINES_TABLE = "export_lines.parquet"
@@ -40,6 +41,9 @@ class Sources:
     either may be a file or a folder of files, and may drop the ``care_`` from its name. The folder
     may also be the processed output of a batch load or, for the queries that read only current
     records, a warehouse or the output of the reporting views.
+
+    CSV is converted to Parquet when it is first used. A short line's missing last fields are null,
+    and a line with more fields than its header has only nulls.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
@@ -48,6 +52,7 @@ class Sources:
         is_store = self.folder.exists(COMMITS)
         self._stored = TableStore(spark, source_dir).snapshot() if is_store else None
         self._raw: dict[Source, DataFrame] = {}
+        self._converted: dict[Source, DataFrame] = {}
 
     def location(self, source: Source) -> str | None:
         """Where the table is, or None if it is missing."""
@@ -70,7 +75,7 @@ class Sources:
             return self._stored.read(source.name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        return self.spark.read.options(**FOREIGN_CSV).csv(path)
+        return self._from_csv(source).select("texts.*")
 
     def raw(self, source: Source) -> DataFrame:
         """Every row, in the declared schema. Absent columns and unreadable text are null."""
@@ -80,6 +85,12 @@ class Sources:
             self._raw[source] = self._read(source).withColumn("row_no", row_no)
         return self._raw[source]
 
+    def raw_with_text(self, source: Source) -> DataFrame:
+        """Like :meth:`raw`. CSV rows also have the ``line_text`` of a line with a fault."""
+        if self._stored is None and self._path(source).endswith(".csv"):
+            return self._from_csv(source).drop("texts")
+        return self.raw(source)
+
     def all_as_stored(self) -> dict[Source, DataFrame]:
         """All seven tables as by :meth:`as_stored`."""
         self.require()
@@ -123,29 +134,36 @@ class Sources:
         """
         if self.folder.exists(LINES_TABLE):
             return self.spark.read.schema(LINES_SCHEMA).parquet(self.folder.path(LINES_TABLE))
-        text = self.spark.read.text(
-            self.folder.root, pathGlobFilter="*.csv", recursiveFileLookup=True
-        )
-        lines = _in_file_order(text)
-        starts = lines.groupBy("_file").agg(F.min("position").alias("first_position"))
-        return lookup(lines, starts, "_file", ["first_position"]).select(
-            F.col("position").alias("line_id"),
-            F.col("_file").alias("file_name"),
-            F.regexp_extract("_file", r"([^/]*)\.csv$", 1).alias("source_table"),
-            F.expr("position - first_position + 1").alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
+        anywhere = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+        lines = read_records(self.spark, self.folder.root, multi_line=False, **anywhere)
+        return lines.withColumn("source_table", F.regexp_extract("file_name", r"([^/]*)\.csv$", 1))
 
     def _read(self, source: Source) -> DataFrame:
         path = self._path(source)
         if path.endswith(".parquet"):
             return self.spark.read.schema(source.export_schema).parquet(path)
+        if self._stored is None:
+            return self._from_csv(source).drop("texts", "line_text")
         rows = self.as_stored(source)
-        if "row_no" not in rows.columns:
-            rows = _in_file_order(rows).withColumnRenamed("position", "row_no")
         declared, stored = {"row_no": "bigint", **source.columns}, dict(rows.dtypes)
         return rows.select(*(as_declared(n, stored.get(n), dtype) for n, dtype in declared.items()))
 
+    def _from_csv(self, source: Source) -> DataFrame:
+        """The typed rows, any ``line_text``, and as ``texts`` the fields that the headers name."""
+        if source not in self._converted:
+            lines = read_records(self.spark, self._path(source), multi_line=True)
+            lines = lines.withColumn("source_table", F.lit(source.name))
+            declared = {"row_no": "bigint", **source.columns}
+            present = columns_in_headers(lines, list(declared))
+            texts = F.struct(*(F.col(f"{n}_text").alias(n) for n in present), "surplus_fields")
+            row_no = F.expr("row_no" if "row_no" in present else "line_id - 1 AS row_no")
+            self._converted[source] = written(
+                parsed_lines(lines, declared, required=()).select(
+                    row_no, *source.columns, "line_text", texts.alias("texts")
+                )
+            )
+        return self._converted[source]
+
     def _path(self, source: Source) -> str:
         path = self.location(source)
         if not path and self.stored_current(source):
@@ -156,13 +174,3 @@ class Sources:
         if not path:
             raise MissingSourcesError(self.folder.root, [source.name])
         return path
-
-
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Give the rows of a file scan their ``_file`` and a ``position`` by file name and line."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_read": F.monotonically_increasing_id(),
-    }
-    return ranked(scan.withColumns(place), list(place))

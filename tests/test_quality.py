@@ -63,6 +63,17 @@ def test_two_claims_for_one_visit_are_possible_duplicates_with_unique_ids(spark)
     assert findings(report) == [("duplicates", "visit_id", "FAIL", 1)]
 
 
+def test_without_its_id_a_table_is_checked_by_the_next_id_and_then_by_whole_rows(spark):
+    rows = [{}, {}, {"completed_hours": 1}, {"client_id": "C2", "hourly_rate": 1}]
+    visits = frame(spark, VISITS, *rows)
+    for absent, finding in (
+        (["visit_id"], ("duplicates", "client_id", "FAIL", 2)),
+        (["visit_id", "client_id", "worker_id"], ("duplicates", None, "FAIL", 1)),
+    ):
+        report = quality.quality_report({VISITS: visits.drop(*absent)}, ["duplicates"])
+        assert findings(report) == [finding]
+
+
 def test_the_report_is_one_readable_csv_file_and_its_totals_are_logged(
     spark, awkward_dir, tmp_path, caplog
 ):

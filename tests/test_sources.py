@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import random
 from datetime import date
 from decimal import Decimal
@@ -10,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from caretally.plans import deliveries, processing, quality
+from caretally.plans import batch, deliveries, processing, quality
 from caretally.schema import CLAIMS, CLIENTS, SOURCES, VISITS
 from caretally.sources.exports import MissingSourcesError, Sources
 from caretally.sources.store import TableStore
@@ -29,8 +30,9 @@ def test_all_missing_sources_are_named_at_once(spark, tmp_path):
 def test_the_status_of_present_and_missing_tables(spark, tmp_path):
     (tmp_path / "claims.csv").write_text("claim_id\nK1\nK1\n")
     status = quality.source_table_status(spark, str(tmp_path))
-    expected = {source.name: ("missing", 0, False) for source in SOURCES}
-    assert mapping(status, *status.columns) == {**expected, "claims": ("loaded", 2, False)}
+    expected = {source.name: ("missing", 0, False, None) for source in SOURCES}
+    expected["claims"] = ("loaded", 2, False, "claims.csv")
+    assert mapping(status, *status.columns) == expected
 
 
 def test_parquet_without_row_numbers_is_refused_where_order_matters(spark, tmp_path):
@@ -53,6 +55,87 @@ def test_a_csv_export_is_read_by_column_name_and_in_file_order(spark, tmp_path):
     ]
 
 
+def test_a_csv_export_is_split_over_tasks_even_inside_quoted_line_breaks(spark, tmp_path):
+    chance, folder = random.Random(0), tmp_path / "claims.csv"
+    pieces = ["a", ",", '"', "\n", "\r\n", '",', "é" * 150]
+    reasons = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(300)]
+    folder.mkdir()
+    with open(folder / "a.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("claim_id", "rejection_reason"), *enumerate(reasons)])
+    (folder / "b.csv").write_text('rejection_reason,claim_id\n5" wide,300\n\nlast,301')
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        claims = Sources(spark, str(tmp_path)).raw(CLAIMS)
+
+    rows = values(claims, "row_no", "claim_id", "rejection_reason")
+    expected = enumerate([*reasons, '5" wide', "last"])
+    assert [row[1:] for row in rows] == [(str(number), reason) for number, reason in expected]
+
+
+def test_faults_in_a_csv_export_are_reported_and_keep_their_text(spark, tmp_path):
+    for source in SOURCES:
+        (tmp_path / f"{source.name}.csv").write_text(",".join(source.columns))
+    # All of these lines but the first are corrupted on purpose.
+    claims = [
+        "K1,V1,C1,F1,2024-01-01,1.00,Approved,,false,false",
+        "K2,V2,C1,F1,2024-01-01,2.00,Approved",
+        "K3,V3,C1,F1,2024-01-01,3.00,Approved,,Y,false",
+        "K4,V4,C1,F1,2024-01-01,$88.00,Approved,,false,false",
+        "K5,V5,C1,F1,2024-01-01,2,5,Approved,,false,false",
+    ]
+    (tmp_path / "claims.csv").write_text("\n".join([",".join(CLAIMS.columns), *claims]))
+
+    batch.batch_load_end_to_end(spark, str(tmp_path), str(tmp_path / "out"))
+
+    stored = TableStore(spark, str(tmp_path / "out" / "processed"))
+    assert values(stored.read("claims"), "claim_amount", "line_text") == [
+        (1, None),
+        (2, claims[1]),
+        (3, claims[2]),
+    ]
+    assert values(stored.read("claims_rejected"), "line_text") == claims[3:]
+    warned = stored.read("quality_report").where("status = 'WARN' AND check_name != 'null_check'")
+    assert values(warned, "check_name", "column_name", "violations") == [
+        ("field_count", None, 2),
+        ("value_parsable", "claim_amount", 1),
+        ("value_parsable", "submitted_late_flag", 1),
+    ]
+
+
+def test_every_line_of_the_office_files_is_loaded_or_accounted_for(spark, tmp_path):
+    # Most of these lines are corrupted on purpose.
+    lines = [
+        CLAIM_HEADER + ",submitted_late_flag",
+        "K1,V1,C1,F1,2024-05-01,7.00,Approved",
+        "K2,V2,C1,F1,2024-05-01,1.00,Approved,Y",
+        "K3,V9,C1,F1,2024-05-01,1.00,Approved,true",
+        "K4,V1,C1,F1,2024-05-01,$88.00",
+        "K5,V1,C1,F1,2024-05-01,-1,Approved,true",
+        "K6,V1,C1,F1,2024-05-01,2,5,Approved,true",
+    ]
+    visits = [",".join(VISITS.required_columns), "V2,C1,W1,2026-01-01,New,1,1.5,9,Missed"]
+    files = {"a/claims.csv": lines, "b/claims.csv": [None, "K7"], "a/service_visits.csv": visits}
+    folder = write_sources(tmp_path / "in", files, **{source.name: [{}] for source in SOURCES})
+    store = TableStore(spark, str(tmp_path / "out"))
+
+    loaded = deliveries.load_office_files(spark, folder, store.folder.root)
+
+    figures = mapping(loaded, *loaded.columns)
+    assert figures["claims"] == (2, 2, 3, 2, 2, 1, 2, 8)
+    assert figures["service_visits"] == (0, 0, 1, 0, 0, 0, 2, 3.5)
+    assert figures["funders"] == (0, 0, 0, 0, 0, 0, 1, None)
+    assert values(store.read("claims_office_unreadable"), "line_no", "column_name", "text") == [
+        (3, "submitted_late_flag", "Y"),
+        (5, "claim_amount", "$88.00"),
+    ]
+    assert values(store.read("claims_office_rejected"), "line_text") == lines[4:6]
+    assert values(store.read("claims_office_refused"), "line_text") == [lines[6], "K7"]
+
+    before = store.snapshot()
+    deliveries.load_office_files(spark, folder, store.folder.root)
+    assert store.snapshot().paths("fact_claim") == before.paths("fact_claim")
+
+
 def test_lines_of_files_on_disk_are_numbered_across_splits(spark, tmp_path):
     for office, size in (("north", 400), ("south", 3)):
         (tmp_path / office).mkdir()
