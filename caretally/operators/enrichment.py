@@ -6,7 +6,7 @@ The first argument keeps all its rows. The tables that are looked up have one ro
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -152,10 +152,16 @@ def claim_cube(claims: DataFrame, clients: DataFrame, funders: DataFrame) -> Dat
     )
 
 
-def default_filter(claims: DataFrame, given: ClaimFilter = ClaimFilter()) -> ClaimFilter:
-    """Fill each empty selection with its first few values among the claims kept so far."""
+def default_filter(claims: DataFrame, **given: Sequence[str] | None) -> ClaimFilter:
+    """Fill each selection that is not given with its first few values among the claims kept so far.
+
+    A selection that is given empty stays so, and filters nothing.
+    """
     chosen = {}
     for name, size in DEFAULT_SELECTION_SIZES.items():
-        offered = ClaimFilter(**chosen).apply(claims).select(name).dropna().distinct().orderBy(name)
-        chosen[name] = getattr(given, name) or tuple(row[name] for row in offered.take(size))
-    return replace(given, **chosen)
+        selection = given.get(name)
+        if selection is None:
+            offered = ClaimFilter(**chosen).apply(claims).select(name).dropna().distinct()
+            selection = [value for (value,) in offered.orderBy(name).take(size)]
+        chosen[name] = tuple(selection)
+    return ClaimFilter(**chosen)

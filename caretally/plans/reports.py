@@ -6,7 +6,7 @@ refreshes, and returns the main one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -41,22 +41,23 @@ def executive_overview_report(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cities: Sequence[str] = (),
-    programs: Sequence[str] = (),
-    funder_names: Sequence[str] = (),
+    cities: Sequence[str] | None = None,
+    programs: Sequence[str] | None = None,
+    funder_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Refresh the executive overview: headline figures, monthly trends and observations.
 
     Claim dollars and approval rates cover only the selected claims; by default those of the first
-    five cities, three programs and three funders. All other figures are unfiltered.
+    five cities, three programs and three funders. An empty selection filters nothing, so it also
+    keeps the claims that have no such value. All other figures are unfiltered.
     """
     sources = Sources(spark, source_dir)
     all_claims, all_visits, all_exceptions = map(sources.valid, (CLAIMS, VISITS, EXCEPTIONS))
     cube = checkpointed(
         enrichment.claim_cube(all_claims, sources.current(CLIENTS), sources.current(FUNDERS))
     )
-    given = enrichment.ClaimFilter(cities, programs, funder_names)
-    kept = enrichment.default_filter(cube, given).apply(cube)
+    given = {"city": cities, "service_program": programs, "funder_name": funder_names}
+    kept = enrichment.default_filter(cube, **given).apply(cube)
     utilization = funding.allocation_utilization(sources.valid(ALLOCATIONS), all_claims)
     figures = checkpointed(
         side_by_side(
@@ -117,13 +118,27 @@ def operations_report(
 
 
 def exceptions_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the exceptions and risk report: exposure, aging, rejections, duplicates and risk.
 
-    The two risk tables are empty when no model can be fitted.
+    The two risk tables use the model saved in ``model_dir``. Without one a model is fitted, and
+    they are empty if that is not possible.
     """
-    all_exceptions, all_claims = map(Sources(spark, source_dir).valid, (EXCEPTIONS, CLAIMS))
+    scores = partial(claim_scores, spark, source_dir, model_dir)
+    return write_exceptions_report(Sources(spark, source_dir), output_dir, as_of, scores)
+
+
+def write_exceptions_report(
+    sources: Sources, output_dir: str | None, as_of: date, get_scores: Callable[[], DataFrame]
+) -> DataFrame:
+    """Publish the exceptions report. Its other tables are written while it gets the scores."""
+    spark = sources.spark
+    all_exceptions, all_claims = map(sources.valid, (EXCEPTIONS, CLAIMS))
     tables = {
         "exception_exposure": exceptions.exposure_by_type(all_exceptions),
         "oldest_exceptions": exceptions.oldest(all_exceptions, as_of, TABLE_ROWS),
@@ -131,9 +146,7 @@ def exceptions_report(
         "duplicate_exposure": claims.duplicate_exposure(all_claims),
     }
     with TableStore(spark, output_dir).transaction() as report:
-        scores, _ = in_parallel(
-            spark, [partial(claim_scores, spark, source_dir), partial(report.replace_all, tables)]
-        )
+        scores, _ = in_parallel(spark, [get_scores, partial(report.replace_all, tables)])
         report.replace_all(
             {
                 "top_risk_claims": scoring.review_first(scores, REVIEW_LIST_SIZE),

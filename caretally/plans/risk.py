@@ -1,6 +1,7 @@
 """Jobs and questions around the claim-review risk model.
 
-Where no model can be fitted, they log why and return no rows.
+Where no model can be fitted, they log why and return no rows. Those that take a ``model_dir`` use
+the model that :func:`risk_model_run` saved there, and fit one only without it.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretally.operators.frames import literal_rows
-from caretally.risk import features, scoring, split
+from caretally.operators.cleaning import valid_rows
+from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.versions import latest
+from caretally.risk import features, monitoring, scoring, split
 from caretally.risk.features import FEATURES, TARGET
-from caretally.risk.model import ODDS_RATIOS_SCHEMA
+from caretally.risk.model import ODDS_RATIOS_SCHEMA, RiskModel
 from caretally.schema import CLAIMS, FUNDERS, VISITS
 from caretally.session import in_parallel
 from caretally.sources.exports import Sources
@@ -22,6 +26,7 @@ from caretally.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 MODEL_TABLE = "risk_model"
+SCORES_TABLE = "risk_scores"
 REVIEW_LIST_SIZE = 50
 
 
@@ -71,9 +76,9 @@ def risk_model_run(
             scores, *_ = in_parallel(
                 spark,
                 [
-                    lambda: outputs.replace("risk_scores", training.scores()),
+                    lambda: outputs.replace(SCORES_TABLE, training.scores()),
                     lambda: outputs.replace("risk_model_metrics", training.metrics()),
-                    lambda: outputs.replace(MODEL_TABLE, training.model.to_table(spark)),
+                    lambda: outputs.replace(MODEL_TABLE, training.model.to_table()),
                 ],
             )
         log.info("Claims per risk band: %s", dict(scores.groupBy("risk_band").count().collect()))
@@ -91,27 +96,52 @@ def risk_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def risk_model_odds_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain the model by fitting it on all claims and giving each feature's odds ratio."""
     inputs = model_inputs(Sources(spark, source_dir))
-    return _or_no_rows(
-        spark, ODDS_RATIOS_SCHEMA, lambda: scoring.fit_on_all(*inputs).odds_ratios(spark)
+    return _or_no_rows(spark, ODDS_RATIOS_SCHEMA, lambda: scoring.fit_on_all(*inputs).odds_ratios())
+
+
+def risk_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test the model through time: train on all earlier claims, and measure on each quarter's."""
+    return monitoring.backtest(features.with_features(*model_inputs(Sources(spark, source_dir))))
+
+
+def risk_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how far each feature of the claims in the feed has drifted from the export's."""
+    sources = Sources(spark, source_dir)
+    claims = latest(valid_rows(sources.changes(CLAIMS), CLAIMS), "claim_id", order="change_no")
+    versions = union_all([sources.valid(VISITS), valid_rows(sources.changes(VISITS), VISITS)])
+    # An exported row has no change number, and null sorts before any.
+    versions = versions.withColumn("version", F.struct("change_no", "row_no"))
+    visits = latest(versions, "visit_id", order="version")
+    return monitoring.feature_drift(
+        features.with_features(*model_inputs(sources)),
+        features.with_features(claims, visits, sources.current(FUNDERS)),
     )
 
 
-def claim_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train the model and score every valid claim, without publishing anything."""
+def claim_scores(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every valid claim, without publishing anything."""
     inputs = model_inputs(Sources(spark, source_dir))
+    if model_dir:
+        saved = RiskModel.from_table(TableStore(spark, model_dir).read(MODEL_TABLE))
+        return scoring.scored_claims(features.with_features(*inputs), saved)
     return _or_no_rows(spark, scoring.SCORES_SCHEMA, lambda: scoring.train(*inputs).scores())
 
 
 def top_risk_claims(
-    spark: SparkSession, source_dir: str, count: int = REVIEW_LIST_SIZE
+    spark: SparkSession,
+    source_dir: str,
+    count: int = REVIEW_LIST_SIZE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """List the claims that analysts should review first."""
-    return scoring.review_first(claim_scores(spark, source_dir), count)
+    return scoring.review_first(claim_scores(spark, source_dir, model_dir), count)
 
 
-def risk_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_band_distribution(
+    spark: SparkSession, source_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Count the claims in each risk band, and how many of them really were high risk."""
-    return scoring.band_distribution(claim_scores(spark, source_dir))
+    return scoring.band_distribution(claim_scores(spark, source_dir, model_dir))
 
 
 def _or_no_rows(spark: SparkSession, schema: str, with_model: Callable[[], DataFrame]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from caretally.functions.numbers import clip, or_zero, percent, ratio
 from caretally.functions.terms import hours_variance, is_rejected
 from caretally.operators.enrichment import with_visit
 from caretally.operators.joins import lookup
-from caretally.scratch import checkpointed
+from caretally.operators.ranking import ranked
+from caretally.scratch import checkpointed, written
 
 NUMERIC_FEATURES = (
     "log_claim_amount",
@@ -23,12 +27,12 @@ CATEGORICAL_FEATURES = ("funding_type", "service_type")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 TARGET = "is_high_risk_target"
 
+# What the features need of a claim's visit.
+VISIT_COLUMNS = ("service_type", "completed_hours", "scheduled_hours", "documentation_delay_days")
+
 # Every numeric feature is limited to this distance from zero.
 FEATURE_LIMIT = 100
 
-# Each level of a category widens every row. More than this many means the column is not a category.
-MAX_LEVELS = 20_000
-
 # The phrases of a reason summary. Ranges include both ends, and the first that fits is used.
 DELAY_PHRASES = {
     (0, 0): "No delay",
@@ -60,13 +64,15 @@ def with_target(claims: DataFrame) -> DataFrame:
     return claims.withColumn(TARGET, is_risky.cast("int"))
 
 
-def with_features(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> DataFrame:
+def with_features(
+    claims: DataFrame, visits: DataFrame, funders: DataFrame, more_of_visit: Sequence[str] = ()
+) -> DataFrame:
     """Add the eight features, none of them null, and the target to every claim.
 
     The duplicate flag is both a feature and a cause of the target. That is intended: a flagged
     claim should always reach an analyst. It does flatter the model's measured accuracy.
     """
-    of_visit = ["service_type", "completed_hours", "scheduled_hours", "documentation_delay_days"]
+    of_visit = [*VISIT_COLUMNS, *more_of_visit]
     rows = lookup(with_visit(claims, visits, of_visit), funders, "funder_id", ["funding_type"])
     numbers = {
         "log_claim_amount": F.log1p("claim_amount"),
@@ -108,24 +114,44 @@ def reason_summary() -> Column:
     return F.coalesce(F.nullif(summary, F.lit("")), F.lit(NO_PHRASES))
 
 
-def category_levels(features: DataFrame, copies: str = "1") -> dict[str, dict[str, int]]:
-    """For each categorical feature, its levels in code-point order and the claims that have each.
+class Levels(NamedTuple):
+    """The values that the categorical features take. There may be any number of them."""
 
-    ``copies`` is SQL for how many claims a row stands for.
-    """
+    table: DataFrame
+    """Each ``feature`` and ``level`` with its ``claim_rows`` and ``position`` in that order."""
+    counts: dict[str, int]
+    """How many levels each feature has."""
+
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
+        """Add ``<feature>_index``: the place from 0 of the row's level, in code-point order."""
+        before = 0
+        for name in sorted(self.counts):
+            index = (F.col("position") - before - 1).cast("int")
+            rows = with_level_value(rows, self.table, name, f"{name}_index", index)
+            before += self.counts[name]
+        return rows
+
+
+def with_level_value(
+    rows: DataFrame, levels: DataFrame, feature: str, name: str, value: Column
+) -> DataFrame:
+    """Add a ``value`` from the row of ``levels`` for each row's level; null if there is none."""
+    own = levels.where(F.col("feature") == feature)
+    values = own.select(F.col("level").alias(feature), value.alias(name))
+    return lookup(rows, values, feature, [name])
+
+
+def category_levels(features: DataFrame, copies: str = "1") -> Levels:
+    """The levels of both categories. ``copies`` is SQL for how many claims a row stands for."""
     counted = (
         features.withColumn("copies", F.expr(copies))
         .unpivot("copies", list(CATEGORICAL_FEATURES), "feature", "level")
         .groupBy("feature", "level")
-        .sum("copies")
-        .take(MAX_LEVELS + 1)
+        .agg(F.sum("copies").alias("claim_rows"))
     )
-    if len(counted) > MAX_LEVELS:
-        raise ValueError(f"Funding and service types have more than {MAX_LEVELS} different values")
-    return {
-        name: {level: rows for feature, level, rows in sorted(counted) if feature == name}
-        for name in CATEGORICAL_FEATURES
-    }
+    table = written(ranked(counted, ["feature", "level"]).drop("row_count"))
+    counts = table.selectExpr(*(f"count_if(feature = '{n}') AS {n}" for n in CATEGORICAL_FEATURES))
+    return Levels(table, counts.first().asDict())
 
 
 def category_indicators(features: DataFrame) -> DataFrame:
@@ -134,12 +160,12 @@ def category_indicators(features: DataFrame) -> DataFrame:
     levels = category_levels(rows)
 
     def indicators(name: str) -> Column:
-        later_levels = F.lit(list(levels[name])[1:]).cast("array<string>")
-        return F.transform(later_levels, lambda level: (level == F.col(name)).cast("int"))
-
-    return rows.withColumns(
-        {
-            "funding_indicators": indicators("funding_type"),
-            "service_indicators": indicators("service_type"),
-        }
+        before, after = f"{name}_index - 1", f"{levels.counts[name] - 1} - {name}_index"
+        own = f"array_repeat(1, least({name}_index, 1))"
+        return F.expr(f"concat(array_repeat(0, {before}), {own}, array_repeat(0, {after}))")
+
+    return levels.with_indexes(rows).select(
+        *rows.columns,
+        indicators("funding_type").alias("funding_indicators"),
+        indicators("service_type").alias("service_indicators"),
     )

@@ -1,32 +1,36 @@
-"""A class-balanced logistic regression, fitted with Spark ML and applied as a plain expression.
+"""A class-balanced logistic regression, fitted with Spark ML and applied with plain SQL.
 
-A fitted model is a short list of terms that includes its preprocessing. It is saved as a table that
-an analyst can read, and scoring with it is ordinary generated code, in batches and streams alike.
+A fitted model is a list of terms that includes its preprocessing. It is saved as a table that an
+analyst can read. Scoring is an expression for the numbers and a lookup for each category, in
+batches and streams alike, so a category may have any number of levels.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.frames import literal_rows
+from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.joins import lookup
 from caretally.risk.features import (
     CATEGORICAL_FEATURES,
     FEATURES,
     NUMERIC_FEATURES,
     TARGET,
     category_levels,
+    with_level_value,
 )
-from caretally.scratch import checkpointed
+from caretally.scratch import checkpointed, written
 from caretally.session import in_parallel
 
 # The summed log loss weighs this much against half the summed squared coefficients.
@@ -46,95 +50,91 @@ ODDS_RATIOS_SCHEMA = "feature string, level string, odds_ratio double, claim_row
 
 @dataclass(frozen=True)
 class Term:
-    """The intercept, a standardized numeric feature, or one level of a categorical feature."""
+    """The intercept, or a standardized numeric feature."""
 
     feature: str
-    level: str | None
     coefficient: float
     claim_rows: int
     center: float = 0.0
     scale: float = 1.0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RiskModel:
     """A fitted model."""
 
-    terms: frozenset[Term]
+    terms: Mapping[str, Term]
+    levels: DataFrame
+    """For each categorical ``feature`` and ``level``, its ``coefficient`` and ``claim_rows``."""
 
     @classmethod
     def from_table(cls, table: DataFrame) -> RiskModel:
         """Reload a model from what :meth:`to_table` gave."""
-        return cls(frozenset(Term(**row.asDict()) for row in table.collect()))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per term."""
-        return literal_rows(spark, map(asdict, self.terms), _TERMS_SCHEMA)
-
-    def probability(self) -> Column:
-        """The chance that a claim is high risk. A level not seen in training adds nothing."""
-        log_odds = F.lit(self.term(_INTERCEPT).coefficient)
-        for term in map(self.term, NUMERIC_FEATURES):
+        terms = table.where("level IS NULL").drop("level").collect()
+        levels = table.where("level IS NOT NULL").drop("center", "scale")
+        return cls({row.feature: Term(**row.asDict()) for row in terms}, levels)
+
+    def to_table(self) -> DataFrame:
+        """The model as one row per term and level."""
+        spark, terms = self.levels.sparkSession, map(asdict, self.terms.values())
+        return union_all([literal_rows(spark, terms, _TERMS_SCHEMA), self.levels])
+
+    def with_probability(self, features: DataFrame) -> DataFrame:
+        """Add the ``probability`` of high risk. A level not seen in training adds nothing."""
+        log_odds, rows = F.lit(self.terms[_INTERCEPT].coefficient), features
+        for term in map(self.terms.get, NUMERIC_FEATURES):
             log_odds += (F.col(term.feature) - term.center) * (term.coefficient / term.scale)
         for name in CATEGORICAL_FEATURES:
-            effects = {term.level: term.coefficient for term in self.terms_of(name)}
-            log_odds += F.coalesce(_by_level(name, effects), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+            rows = with_level_value(rows, self.levels, name, f"_{name}", F.col("coefficient"))
+            log_odds += F.coalesce(f"_{name}", F.lit(0.0))
+        return rows.select(*features.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
-    def odds_ratios(self, spark: SparkSession) -> DataFrame:
+    def odds_ratios(self) -> DataFrame:
         """The odds ratio of one deviation of each number, and of each level to the commonest one.
 
         The duplicate flag is left out: it implies the target, so its ratio says nothing.
         """
-        rows = []
-        for name in FEATURES:
-            if name == "has_duplicate_flag":
-                continue
-            terms = self.terms_of(name)
-            commonest = max(terms, key=lambda term: term.claim_rows)
-            baseline = commonest.coefficient if name in CATEGORICAL_FEATURES else 0.0
-            rows += [{**asdict(t), "odds_ratio": math.exp(t.coefficient - baseline)} for t in terms]
-        return literal_rows(spark, rows, ODDS_RATIOS_SCHEMA)
-
-    def terms_of(self, feature: str) -> list[Term]:
-        """A feature's terms, in the order of their levels."""
-        return sorted((t for t in self.terms if t.feature == feature), key=lambda term: term.level)
-
-    def term(self, feature: str) -> Term:
-        """The one term of the intercept or of a numeric feature."""
-        (term,) = self.terms_of(feature)
-        return term
+        commonest = F.min_by("coefficient", F.struct(-F.col("claim_rows"), "level"))
+        baselines = self.levels.groupBy("feature").agg(commonest.alias("baseline"))
+        listed = self.to_table().where(~F.col("feature").isin(_INTERCEPT, "has_duplicate_flag"))
+        odds_ratio = "exp(coefficient - coalesce(baseline, 0)) AS odds_ratio"
+        return lookup(listed, baselines, "feature", ["baseline"]).selectExpr(
+            "feature", "level", odds_ratio, "claim_rows"
+        )
 
 
-def fit(features: DataFrame) -> RiskModel:
-    """Fit the model on claims of both target classes.
+def fit(features: DataFrame, copies: str = "1") -> RiskModel:
+    """Fit the model on claims of both target classes; a row stands for ``copies`` of them.
 
     Claims with equal features become one weighted example first. The optimizer reads its input in
     every iteration, and amounts, hours and delays repeat more the more claims there are.
     """
-    examples = checkpointed(features.groupBy(*FEATURES, TARGET).agg(F.count("*").alias("copies")))
+    spark = features.sparkSession
+    examples = features.groupBy(*FEATURES, TARGET).agg(F.expr(f"sum({copies}) AS copies"))
+    examples = checkpointed(examples)
     sizes = examples.selectExpr("count(*)", "sum(copies)", f"sum(copies * {TARGET})")
     (distinct, rows, positives), spreads, levels = in_parallel(
-        features.sparkSession,
+        spark,
         [sizes.first, partial(_spreads, examples), partial(category_levels, examples, "copies")],
     )
 
     class_size = F.when(F.col(TARGET) == 1, positives).otherwise(rows - positives)
     examples = examples.withColumn("weight", F.col("copies") * (rows / 2) / class_size)
-    prepared = examples.coalesce(math.ceil(distinct / _EXAMPLES_PER_TASK)).select(
+    prepared = levels.with_indexes(examples).select(
         TARGET,
         "weight",
         *(((F.col(n) - center) / scale).alias(n) for n, (center, scale) in spreads.items()),
-        *(_level_index(name, list(levels[name])) for name in CATEGORICAL_FEATURES),
+        *(_described_index(name, levels.counts[name]) for name in CATEGORICAL_FEATURES),
     )
-    fitted = _pipeline(rows).fit(prepared).stages[-1]
+    tasks = math.ceil(distinct / _EXAMPLES_PER_TASK)
+    fitted = _pipeline(rows).fit(prepared.coalesce(tasks)).stages[-1]
 
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    terms = [Term(_INTERCEPT, None, fitted.intercept, rows)]
-    terms += [Term(name, None, next(coefficients), rows, *spreads[name]) for name in spreads]
-    for name, level_rows in levels.items():
-        terms += [Term(name, level, next(coefficients), n) for level, n in level_rows.items()]
-    return _center_levels(RiskModel(frozenset(terms)), examples)
+    of_numbers, of_levels = np.split(fitted.coefficients.toArray(), [len(spreads)])
+    terms = {n: Term(n, c, rows, *spreads[n]) for n, c in zip(spreads, of_numbers.tolist())}
+    terms[_INTERCEPT] = Term(_INTERCEPT, fitted.intercept, rows)
+    numbered = pa.table({"position": np.arange(len(of_levels)) + 1, "coefficient": of_levels})
+    effects = levels.table.join(spark.createDataFrame(numbered), "position").drop("position")
+    return _center_levels(RiskModel(terms, written(effects)), examples)
 
 
 def _center_levels(model: RiskModel, examples: DataFrame) -> RiskModel:
@@ -143,29 +143,31 @@ def _center_levels(model: RiskModel, examples: DataFrame) -> RiskModel:
     That barely changes the loss, so on many claims the optimizer stops short of it. But it decides
     the scores of rare and of unseen levels. One Newton step on the levels finishes the job.
     """
-    chance, weight = model.probability(), F.col("weight") * LOSS_WEIGHT
+    chance, weight = F.col("probability"), F.col("weight") * LOSS_WEIGHT
     derivatives = {
         "slope": weight * (chance - F.col(TARGET)),
         "curvature": weight * chance * (1 - chance),
     }
-    per_level = (
-        examples.withColumns(derivatives)
+    levels = written(
+        model.with_probability(examples)
+        .withColumns(derivatives)
         .unpivot(list(derivatives), list(CATEGORICAL_FEATURES), "feature", "level")
         .groupBy("feature", "level")
-        .sum(*derivatives)
+        .agg(*(F.sum(name).alias(name) for name in derivatives))
+        .join(model.levels, ["feature", "level"])
+        .withColumn("pull", F.expr("curvature * coefficient - slope"))
+    )
+    common = F.expr("sum(pull / (curvature + 1)) / sum(curvature / (curvature + 1))")
+    shared = dict(sorted(levels.groupBy("feature").agg(common).collect()))
+
+    of_feature = F.coalesce(*(F.when(F.col("feature") == n, part) for n, part in shared.items()))
+    centered = (F.col("pull") - F.col("curvature") * of_feature) / (F.col("curvature") + 1)
+    intercept = model.terms[_INTERCEPT]
+    intercept = replace(intercept, coefficient=intercept.coefficient + sum(shared.values()))
+    return RiskModel(
+        {**model.terms, _INTERCEPT: intercept},
+        levels.select("feature", "level", centered.alias("coefficient"), "claim_rows"),
     )
-    loss = {(feature, level): sums for feature, level, *sums in per_level.collect()}
-
-    intercept, terms = model.term(_INTERCEPT), [model.term(name) for name in NUMERIC_FEATURES]
-    for name in CATEGORICAL_FEATURES:
-        levels = model.terms_of(name)
-        slope, curvature = np.array([loss[name, term.level] for term in levels]).T
-        pull = curvature * [term.coefficient for term in levels] - slope
-        shared = float(np.sum(pull / (curvature + 1)) / np.sum(curvature / (curvature + 1)))
-        centered = (pull - curvature * shared) / (curvature + 1)
-        terms += [replace(term, coefficient=c) for term, c in zip(levels, centered.tolist())]
-        intercept = replace(intercept, coefficient=intercept.coefficient + shared)
-    return RiskModel(frozenset([intercept, *terms]))
 
 
 def _spreads(examples: DataFrame) -> dict[str, tuple[float, float]]:
@@ -181,16 +183,10 @@ def _spreads(examples: DataFrame) -> dict[str, tuple[float, float]]:
     return {n: (centers[n], math.sqrt(variance) or 1.0) for n, variance in zip(centers, variances)}
 
 
-def _by_level(name: str, numbers: dict[str, float]) -> Column:
-    """The number that belongs to the row's level of a category; null for any other level."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string,double>"), name)
-
-
-def _level_index(name: str, levels: list[str]) -> Column:
-    """The level's place in the list. Stating how many there are saves the encoder a pass."""
-    index = _by_level(name, {level: float(place) for place, level in enumerate(levels)})
-    described = {"ml_attr": {"type": "nominal", "num_vals": len(levels)}}
-    return index.alias(f"{name}_index", metadata=described)
+def _described_index(name: str, levels: int) -> Column:
+    """A category's index. Stating how many levels there are saves the encoder a pass."""
+    described = {"ml_attr": {"type": "nominal", "num_vals": levels}}
+    return F.col(f"{name}_index").cast("double").alias(f"{name}_index", metadata=described)
 
 
 def _pipeline(rows: int) -> Pipeline:

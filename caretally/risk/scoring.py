@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ from caretally.operators.frames import literal_rows, union_all
 from caretally.operators.ranking import top
 from caretally.risk.features import FEATURES, TARGET, reason_summary, with_features, with_target
 from caretally.risk.model import RiskModel, fit
-from caretally.risk.split import held_out
+from caretally.risk.split import stratify
 from caretally.scratch import checkpointed
 from caretally.session import in_parallel
 
@@ -44,9 +45,9 @@ class NoModelError(ValueError):
 
 def with_scores(features: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score``, the probability to four decimals, and the ``risk_band`` it falls in."""
-    scored = features.withColumn("risk_score", F.round(model.probability(), 4))
+    scored = model.with_probability(features).withColumn("risk_score", F.round("probability", 4))
     fitting = (F.when(F.col("risk_score") <= limit, name) for name, limit in BANDS.items())
-    return scored.withColumn("risk_band", F.coalesce(*fitting))
+    return scored.withColumn("risk_band", F.coalesce(*fitting)).drop("probability")
 
 
 @dataclass(frozen=True)
@@ -58,15 +59,13 @@ class Training:
     is_test: Column
 
     def scores(self) -> DataFrame:
-        """Score, band and reasons for every claim, in ``SCORES_SCHEMA``."""
-        return with_scores(self.claims, self.model).select(
-            *_SHOWN, "risk_score", "risk_band", reason_summary().alias("reason_summary"), TARGET
-        )
+        """The :func:`scored_claims`, held out or not."""
+        return scored_claims(self.claims, self.model)
 
     def metrics(self) -> DataFrame:
         """How well the model does on the held-out claims: one row in ``METRICS_SCHEMA``."""
-        judged = self.claims.select(
-            self.is_test.alias("is_test"), TARGET, self.model.probability().alias("probability")
+        judged = self.model.with_probability(self.claims).select(
+            self.is_test.alias("is_test"), TARGET, "probability"
         )
         counts = judged.selectExpr(
             "count_if(NOT is_test) AS train_samples",
@@ -77,13 +76,13 @@ class Training:
             f"count_if(is_test AND {TARGET} = 0 AND probability > 0.5) AS fp",
             f"count_if(is_test AND {TARGET} = 1 AND probability <= 0.5) AS fn",
             f"count_if(is_test AND {TARGET} = 1 AND probability > 0.5) AS tp",
-        ).first()
+        )
+        counts, area = in_parallel(
+            judged.sparkSession, [counts.first, partial(area_under_roc, judged.where("is_test"))]
+        )
         row = {**counts.asDict(), "feature_count": len(FEATURES)}
         if counts.tp + counts.fn and counts.tn + counts.fp:
-            area = BinaryClassificationEvaluator(
-                rawPredictionCol="probability", labelCol=TARGET, numBins=0
-            )
-            row["roc_auc"] = round(area.evaluate(judged.where("is_test")), 4)
+            row["roc_auc"] = round(area, 4)
         rates = {
             "precision": ratio("tp", F.expr("tp + fp")),
             "recall": ratio("tp", F.expr("tp + fn")),
@@ -94,28 +93,43 @@ class Training:
         )
 
 
+def area_under_roc(judged: DataFrame, copies: str = "1") -> float:
+    """The chance that a high-risk claim has the higher ``probability``, a tie counting half."""
+    area = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol=TARGET, weightCol="weight", numBins=0
+    )
+    return area.evaluate(judged.withColumn("weight", F.expr(copies)))
+
+
 def train(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> Training:
     """Fit the model on three quarters of each class of claims.
 
     The features are looked up once, for training, scoring and judging alike. The split needs none
     of them, and is found meanwhile from a few columns of the claims.
     """
-    _require_trainable(claims)
     needed = [*_SHOWN, *_EXPLAINED, *FEATURES, TARGET]
     features = with_features(claims, visits, funders).select(needed)
-    features, is_test = in_parallel(
+    features, split = in_parallel(
         claims.sparkSession,
-        [partial(checkpointed, features), partial(held_out, with_target(claims))],
+        [partial(checkpointed, features), partial(stratify, with_target(claims))],
     )
-    return Training(fit(features.where(~is_test)), features, is_test)
+    _require_trainable(split.class_sizes)
+    return Training(fit(features.where(~split.is_test)), features, split.is_test)
 
 
 def fit_on_all(claims: DataFrame, visits: DataFrame, funders: DataFrame) -> RiskModel:
     """Fit the model with no claims held out, to explain it rather than to measure it."""
-    _require_trainable(claims)
+    _require_trainable(dict(with_target(claims).groupBy(TARGET).count().collect()))
     return fit(with_features(claims, visits, funders))
 
 
+def scored_claims(features: DataFrame, model: RiskModel) -> DataFrame:
+    """Score, band and reasons for every claim, in ``SCORES_SCHEMA``."""
+    return with_scores(features, model).select(
+        *_SHOWN, "risk_score", "risk_band", reason_summary().alias("reason_summary"), TARGET
+    )
+
+
 def review_first(scores: DataFrame, count: int) -> DataFrame:
     """The scored claims that analysts should take first."""
     shown = scores.drop("claim_status", TARGET)
@@ -140,9 +154,14 @@ def band_distribution(scores: DataFrame) -> DataFrame:
     )
 
 
-def _require_trainable(claims: DataFrame) -> None:
-    rows, positives = with_target(claims).selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
-    if rows < MIN_CLAIMS or positives in (0, rows):
+def is_trainable(rows: int, positives: int) -> bool:
+    """Whether a model can be fitted on so many claims, of which so many are high risk."""
+    return rows >= MIN_CLAIMS and 0 < positives < rows
+
+
+def _require_trainable(class_sizes: Mapping[int, int]) -> None:
+    rows, positives = sum(class_sizes.values()), class_sizes.get(1, 0)
+    if not is_trainable(rows, positives):
         raise NoModelError(
             f"No risk model can be fitted on {rows} claims of which {positives} are high risk:"
             f" it takes at least {MIN_CLAIMS} claims, and some of each kind."

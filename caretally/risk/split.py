@@ -8,6 +8,7 @@ on the bucket where the cut falls, so only histograms of a fixed size leave the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,17 +38,31 @@ class _Cut:
             self.wanted -= tickets
 
 
+class Split(NamedTuple):
+    """The condition that picks the held-out claims, and how many claims each class has in all."""
+
+    is_test: Column
+    class_sizes: dict[int, int]
+
+
 def held_out(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """A condition that picks ``test_share`` of each target class, to the nearest row."""
+    return stratify(claims, test_share, seed).is_test
+
+
+def stratify(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
+    """Find the condition of :func:`held_out`, counting the classes on the way."""
     if not 0 < test_share < 0.5:
         raise ValueError("test_share must lie between 0 and 0.5, so that every class is trained on")
     ticket = f"xxhash64({seed}, row_no)"
     tickets = claims.selectExpr(f"{TARGET} AS class", f"{ticket} AS ticket")
     cuts: dict[int, _Cut] = {}
+    sizes: dict[int, int] = {}
     for shift in _SHIFTS:
         for label, histogram in _histograms(tickets, shift).items():
             if label not in cuts:
-                cuts[label] = _Cut(round(sum(histogram.values()) * test_share))
+                sizes[label] = sum(histogram.values())
+                cuts[label] = _Cut(round(sizes[label] * test_share))
             cuts[label].narrow(histogram, shift)
         undecided = [
             f"(class = {label} AND ticket BETWEEN {cut.low} AND {cut.high})"
@@ -58,7 +73,7 @@ def held_out(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
             break
         tickets = tickets.where(" OR ".join(undecided))
     chosen = (f"({TARGET} = {label} AND {ticket} < {cut.low})" for label, cut in cuts.items())
-    return F.expr(" OR ".join(chosen) or "false")
+    return Split(F.expr(" OR ".join(chosen) or "false"), sizes)
 
 
 def with_split(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -130,7 +130,8 @@ def test_a_default_selection_is_skipped_when_all_its_values_are_null(spark):
     cube = enrichment.claim_cube(filed, clients, frame(spark, FUNDERS, {}))
     expected = enrichment.ClaimFilter(city=tuple("bcdef"), funder_name=("Funder",))
     assert enrichment.default_filter(cube) == expected
-    assert enrichment.default_filter(cube, enrichment.ClaimFilter(city=["g"])).city == ["g"]
+    assert enrichment.default_filter(cube, city=["g"]).city == ("g",)
+    assert enrichment.default_filter(cube, city=[]).city == ()
 
 
 def test_a_chain_of_rebills_is_one_group(spark):

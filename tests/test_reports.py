@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from caretally.plans import reports, views
+from caretally.plans import dashboard, kpis, reports, views
 from caretally.sources.store import TableStore
 from tests.support import STATEMENTS, assert_matches_sql, mapping, run_sql, values, write_sources
 
@@ -64,7 +64,7 @@ def test_each_view_holds_the_rows_of_its_query(spark, awkward_dir):
     assert set(counts) == set(stated_by)
     for view, (name, condition) in stated_by.items():
         stated = spark.createDataFrame(run_sql(STATEMENTS[name], awkward_dir)).where(condition)
-        columns = stated.drop("position").columns
+        columns = stated.columns
         assert values(spark.sql(f"SELECT * FROM {view}"), *columns) == values(stated, *columns)
         assert counts[view] == stated.count() > 0
 
@@ -76,4 +76,34 @@ def test_publishing_or_attaching_again_replaces_the_views(spark, tmp_path):
         views.publish_reporting_views(spark, folder, output, as_of)
         assert spark.table("vw_funding_utilization").count() == running
     views.attach(spark, output)
+    assert spark.table("vw_funding_utilization").count() == 0
+    views.attach(spark, output, date(2025, 12, 31))
     assert spark.table("vw_funding_utilization").count() == 1
+
+
+def test_the_dashboard_is_unfiltered_and_uses_the_saved_scores(spark, awkward_dir, tmp_path):
+    figures = dashboard.dashboard_refresh_end_to_end(spark, awkward_dir, str(tmp_path)).first()
+
+    unfiltered = kpis.executive_kpis(spark, awkward_dir).first()
+    for name in ("total_visits", "total_claim_dollars", "approval_rate"):
+        assert figures[name] == unfiltered[name]
+    assert figures.open_exposure == unfiltered.open_exception_exposure
+    assert figures.at_risk_allocations == unfiltered.funding_at_risk_count
+    bands = values(TableStore(spark, str(tmp_path / "risk")).read("risk_scores"), "risk_band")
+    assert figures.kept_claims == figures.scored_claims == len(bands)
+    assert figures.high_risk_claims == bands.count("High")
+
+
+def test_the_dashboard_is_written_even_without_a_model(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "in",
+        care_workers=[{"weekly_capacity_hours": 1}],
+        service_visits=[{}],
+        claims=[{"claim_amount": 900}, {"client_id": None, "claim_status": "Rejected"}],
+        funding_allocations=[{}, {"allocated_amount": -1}],
+    )
+    figures = dashboard.dashboard_refresh_end_to_end(spark, folder, str(tmp_path))
+    assert values(figures) == [(5, 2, 1, 1000, 90.0, 1000, 1, 1, 0, 0, 0)]
+    processed = TableStore(spark, str(tmp_path / "processed")).snapshot()
+    status = mapping(processed.read("source_status"), "source_table", "data_rows", "path")
+    assert status["claims"] == (2, *processed.paths("claims"))

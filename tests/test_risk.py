@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.plans import risk
-from caretally.risk import scoring, split
-from caretally.risk.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from caretally.plans import reports, risk
+from caretally.risk import monitoring, scoring, split
+from caretally.risk.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
 from caretally.risk.model import RiskModel, fit
 from caretally.sources.store import TableStore
 from caretally.streaming.scoring import stream_claim_scoring
@@ -88,7 +88,7 @@ def test_bands_and_reasons_of_the_scores(spark, sample_dir, run):
 def test_the_saved_metrics_describe_the_saved_model_on_held_out_rows(spark, run):
     model = RiskModel.from_table(run.store.read("risk_model"))
     held_out = spark.createDataFrame(run.claims[run.claims.split == "test"])
-    test = held_out.withColumn("chance", model.probability()).toPandas()
+    test = model.with_probability(held_out).withColumnRenamed("probability", "chance").toPandas()
     assert test.chance.to_numpy() == pytest.approx(test.risk_score.to_numpy(), abs=5.1e-5)
 
     outcomes = Counter(zip(test[TARGET], test.chance > 0.5))
@@ -116,7 +116,8 @@ def test_an_unseen_category_adds_nothing(spark, run):
     novel = run.claims.head(50).assign(service_type="Never seen")
     _, score = exact_fit(run.claims[run.claims.split == "train"])
     scored = scoring.with_scores(spark.createDataFrame(novel), model).toPandas()
-    assert scored.risk_score.to_numpy() == pytest.approx(score(novel), abs=5e-4)
+    assert len(scored) == 50
+    assert scored.risk_score.to_numpy() == pytest.approx(score(scored), abs=5e-4)
 
 
 def test_the_review_list_and_the_band_counts(run):
@@ -181,7 +182,7 @@ def test_a_level_of_one_claim_among_very_many_gets_its_exact_coefficient(spark):
         f"int(id % 7 < if(id % 50 = 0, 6, 1)) AS {TARGET}",
     )
     exact, _ = exact_fit(claims.toArrow().to_pandas())
-    for term in fit(claims).terms_of("service_type"):
+    for term in fit(claims).levels.where("feature = 'service_type'").collect():
         assert term.coefficient == pytest.approx(exact[term.feature, term.level], abs=0.005)
 
 
@@ -208,3 +209,85 @@ def test_without_a_model_there_are_no_rows_and_a_reason(spark, tmp_path, caplog,
     assert all(result.isEmpty() for result in results)
     assert results[0].dtypes == run.scores.dtypes
     assert caplog.text.count("No risk model can be fitted") == len(jobs)
+
+
+def test_a_category_may_have_thirty_thousand_levels(spark, tmp_path):
+    numbers = range(1, 30_001)
+    folder = write_sources(
+        tmp_path / "in",
+        service_visits=[{"service_type": f"type {n:05d}"} for n in numbers],
+        claims=[{"visit_id": f"V{n}", "duplicate_candidate_flag": n % 5 == 0} for n in numbers],
+    )
+    some = risk.risk_category_indicators(spark, folder).where("row_no IN (1, 2, 30000)")
+    assert mapping(some, "row_no", "funding_indicators", "service_indicators") == {
+        1: ([], [0] * 29_999),
+        2: ([], [1] + [0] * 29_998),
+        30_000: ([], [0] * 29_998 + [1]),
+    }
+    reports.exceptions_report(spark, folder, str(tmp_path / "out"))
+    report = TableStore(spark, str(tmp_path / "out")).snapshot()
+    assert len(report.names) == 6 and report.read("top_risk_claims").count() == 50
+    bands = mapping(report.read("risk_band_distribution"), "risk_band", "claim_count")
+    assert bands == {"Low": 24_000, "Medium": 0, "High": 6000}
+
+
+def test_reports_use_a_saved_model_without_fitting(spark, sample_dir, run, tmp_path, monkeypatch):
+    monkeypatch.delattr(scoring, "fit")
+    saved = {"model_dir": run.store.folder.root}
+    listed = values(scoring.review_first(run.scores, 50))
+    assert values(risk.top_risk_claims(spark, sample_dir, **saved)) == listed
+    bands = risk.risk_band_distribution(spark, sample_dir, **saved)
+    assert values(bands) == values(scoring.band_distribution(run.scores))
+    reports.exceptions_report(spark, sample_dir, str(tmp_path), **saved)
+    assert values(TableStore(spark, str(tmp_path)).read("top_risk_claims")) == listed
+
+
+def test_each_quarter_is_judged_by_the_exact_fit_on_earlier_claims(spark, sample_dir, run):
+    dates = pd.read_parquet(f"{sample_dir}/claims.parquet", columns=["row_no", "claim_date"])
+    claims = run.claims.merge(dates)
+    quarter = pd.to_datetime(claims.claim_date).dt.to_period("Q").dt.start_time.dt.date
+
+    rows = sorted(risk.risk_model_backtest(spark, sample_dir).collect())
+
+    assert [row.quarter_start for row in rows] == sorted(set(quarter))[1:]
+    for row in rows:
+        earlier, test = claims[quarter < row.quarter_start], claims[quarter == row.quarter_start]
+        chance = pd.Series(exact_fit(earlier)[1](test), test.index)
+        assert row[1:4] == (len(earlier), len(test), test[TARGET].sum())
+        assert row.mean_score == pytest.approx(chance.mean(), abs=1e-3)
+        assert row.roc_auc == pytest.approx(area_under_roc(chance, test[TARGET]), abs=1e-3)
+        for count, label in ((row.tp, 1), (row.fp, 0)):
+            of_class = chance[test[TARGET] == label]
+            assert (of_class > 0.501).sum() <= count <= (of_class > 0.499).sum()
+
+
+def test_drift_is_measured_over_the_deciles_of_the_baseline(spark, run):
+    baseline, current = run.claims[:5003], run.claims[run.claims.risk_band == "High"]
+    sides = (spark.createDataFrame(side[list(FEATURES)]) for side in (baseline, current))
+
+    found = mapping(monitoring.feature_drift(*sides), "feature", "current_rows", "bins", "psi")
+
+    for name in FEATURES:
+        bins = [side[name] for side in (baseline, current)]
+        if name in NUMERIC_FEATURES and not name.startswith("has_"):
+            bins = [np.sign(side) * np.floor(np.abs(side) * 1e6 + 0.500001) for side in bins]
+            cuts = np.sort(bins[0])[[-(-k * 5003 // 10) - 1 for k in range(1, 10)]]
+            bins = [pd.Series(np.searchsorted(cuts, side)) for side in bins]
+        shares = pd.concat([side.value_counts(normalize=True) for side in bins], axis=1)
+        old, new = shares.fillna(0).clip(lower=0.0001).to_numpy().T
+        index = (new - old) @ np.log(new / old)
+        assert found[name] == pytest.approx((len(current), len(old), index))
+
+
+def test_drift_takes_each_claims_last_change_and_its_newest_visit(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        claims=[{}, {}],
+        service_visits=[{}],
+        claim_updates=[{"claim_amount": 5000}, {}],
+        visit_updates=[{"service_type": "New"}],
+    )
+    drift = risk.risk_feature_drift(spark, folder)
+    expected = dict.fromkeys(FEATURES, (2, 1, 1, 0.0))
+    expected["service_type"] = pytest.approx((2, 1, 2, 2 * 0.9999 * np.log(10_000)))
+    assert mapping(drift, *drift.columns) == expected
