@@ -12,7 +12,6 @@ from caretally.operators.funding import PAIR
 from caretally.operators.joins import lookup
 from caretally.operators.visits import over_capacity
 from caretally.schema import ALLOCATIONS, CLAIMS, EXCEPTIONS, VISITS, WORKERS
-from caretally.scratch import checkpointed
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore
 from caretally.streaming.feeds import Pace
@@ -24,9 +23,8 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Keep the list of worker-weeks over capacity as visits are added, moved or cancelled."""
     sources = Sources(spark, source_dir)
-    workers = checkpointed(sources.current(WORKERS))
 
-    def alerts(totals: DataFrame) -> DataFrame:
+    def alerts(totals: DataFrame, workers: DataFrame) -> DataFrame:
         weeks = totals.where("records > 0").withColumnRenamed("amount", "weekly_completed_hours")
         return over_capacity(weeks, workers).select(
             "worker_id",
@@ -43,6 +41,7 @@ def stream_capacity_alerts(
         amount=F.when(is_completed(), or_zero("completed_hours")),
         amount_type=HOURS,
         listed=alerts,
+        limits=sources.current(WORKERS),
     ).run(sources, TableStore(spark, output_dir), pace)
 
 
@@ -51,9 +50,8 @@ def stream_funding_alerts(
 ) -> DataFrame:
     """Keep the list of allocations at 90% use or more as claims are approved or reversed."""
     sources = Sources(spark, source_dir)
-    allocations = checkpointed(sources.current(ALLOCATIONS))
 
-    def alerts(totals: DataFrame) -> DataFrame:
+    def alerts(totals: DataFrame, allocations: DataFrame) -> DataFrame:
         charged = lookup(allocations, totals, PAIR, ["amount", "opening_amount"], how="inner")
         return charged.where(is_at_risk("amount")).select(
             "allocation_id",
@@ -71,6 +69,7 @@ def stream_funding_alerts(
         amount=F.when(is_approved(), F.col("claim_amount")),
         amount_type=MONEY,
         listed=alerts,
+        limits=sources.current(ALLOCATIONS).select("allocation_id", *PAIR, "allocated_amount"),
     ).run(sources, TableStore(spark, output_dir), pace)
 
 
@@ -79,7 +78,7 @@ def stream_open_exceptions(
 ) -> DataFrame:
     """Keep the count and exposure of open exceptions by type and priority as they change."""
 
-    def still_open(totals: DataFrame) -> DataFrame:
+    def still_open(totals: DataFrame, _limits: None) -> DataFrame:
         return totals.where("records > 0").selectExpr(
             "exception_type", "priority", "records AS open_count", "amount AS open_exposure"
         )

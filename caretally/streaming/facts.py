@@ -1,4 +1,4 @@
-"""Keeping a warehouse fact current from its change feed."""
+"""Keeping one warehouse fact current from its change feed, without checking references."""
 
 from __future__ import annotations
 
@@ -6,16 +6,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.functions.dates import utc_day
 from caretally.operators.cleaning import validity_rules
 from caretally.operators.star import with_origin
-from caretally.schema import AS_OF, CLAIMS, FACT_CLAIM, FACTS, StarTable
+from caretally.schema import AS_OF, CLAIMS, FACT_CLAIM, FED_FACTS, StarTable
 from caretally.sources import warehouse
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
-from caretally.streaming.feeds import Pace, follow, read_feed
-
-FED_FACTS = {fact.name: fact for fact in FACTS if fact.source.feed}
+from caretally.streaming.feeds import Pace, follow, read_feed, replay
 
 
 def stream_fact_upsert(
@@ -26,12 +23,13 @@ def stream_fact_upsert(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the warehouse's visit, claim or exception fact current from its feed."""
-    if table not in FED_FACTS:
-        raise ValueError(f"{table} has no feed; choose from {list(FED_FACTS)}")
-    fact, store = FED_FACTS[table], TableStore(spark, output_dir)
-    _load_once(store, fact, Sources(spark, source_dir))
-    _merge_feed(store, fact, source_dir, table, pace)
-    return with_origin(store.read(table))
+    facts = {fact.name: fact for fact in FED_FACTS}
+    if table not in facts:
+        raise ValueError(f"{table} has no feed; choose from {list(facts)}")
+    store = TableStore(spark, output_dir)
+    _load_once(store, facts[table], Sources(spark, source_dir))
+    _merge_feed(store, facts[table], source_dir, table, pace)
+    return with_origin(store.read(table), facts[table])
 
 
 def stream_claim_upsert(
@@ -48,18 +46,15 @@ def stream_claim_upsert(
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
     _load_once(store, FACT_CLAIM, sources)
-    inbox = store.folder.path("_inbox")
-    before_stop = utc_day("changed_at") < stop_on
-    for period in (before_stop, ~before_stop):
-        delivery = sources.changes(CLAIMS).where(period)
-        delivery.write.parquet(f"{inbox}/{CLAIMS.feed}.parquet", mode="append")
+    for inbox in replay(sources, store, [CLAIMS], [stop_on]):
         _merge_feed(store, FACT_CLAIM, inbox, "claim_replay", Pace())
-    return store.read(FACT_CLAIM.name).where("last_change_no IS NOT NULL").drop("first_change_no")
+    changed = store.read(FACT_CLAIM.name).where("last_change_no IS NOT NULL")
+    return changed.select(*CLAIMS.columns, "date_key", "last_change_no")
 
 
 def _load_once(store: TableStore, fact: StarTable, sources: Sources) -> None:
     """Load the export, unless the fact has been loaded before."""
-    if not store.snapshot().paths(fact.name):
+    if not warehouse.has_export(store.snapshot(), fact):
         export, rules = sources.raw(fact.source), validity_rules(fact.source)
         with store.transaction() as stored:
             warehouse.load_export(stored, fact, export, rules)
@@ -67,6 +62,6 @@ def _load_once(store: TableStore, fact: StarTable, sources: Sources) -> None:
 
 def _merge_feed(store: TableStore, fact: StarTable, feed_dir: str, job: str, pace: Pace) -> None:
     def merge(stored: Transaction, changes: DataFrame) -> None:
-        warehouse.apply_changes(stored, fact, changes)
+        warehouse.apply_changes(stored, {fact: changes})
 
     follow(read_feed(store.spark, feed_dir, fact.source, pace), store, job, merge, pace)

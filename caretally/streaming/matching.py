@@ -2,7 +2,7 @@
 
 A stream-to-stream join without a watermark would keep both feeds in its state store forever, and
 one busy visit in a single task. Here both histories are Parquet tables instead. A batch skips the
-files that are too old to match it, and Spark may broadcast or split that join like any other.
+files that are too old to match it, and the changes of a busy visit are compared by many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caretally.functions.terms import is_completed
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
+from caretally.operators.joins import lookup, rows_with_keys
 from caretally.schema import CLAIMS, VISITS, Source
 from caretally.session import in_parallel
 from caretally.sources.store import TableStore, Transaction
@@ -28,6 +29,18 @@ CLAIM_HISTORY = "valid_claim_changes"
 # A claim change matches a visit change made up to 30 days before it.
 MATCH_MICROS = timedelta(days=30) // timedelta(microseconds=1)
 
+# A visit whose changes make more pairs than this within one period is split.
+PAIRS_PER_TASK = 1_000_000
+
+MATCH_COLUMNS = {
+    "visit_change_no": "bigint",
+    "claim_change_no": "bigint",
+    "visit_id": "string",
+    "claim_id": "string",
+    "claim_amount": CLAIMS.columns["claim_amount"],
+    "days_to_claim": "int",
+}
+
 # Times are stored as numbers, because Spark's default timestamp encoding has no Parquet statistics.
 _CHANGE_COLUMNS = ["change_no", "changed_micros", "visit_id"]
 _VISIT_COLUMNS = [*_CHANGE_COLUMNS, "service_date"]
@@ -50,19 +63,40 @@ def stream_claim_visit_match(
     claims = valid_changes(CLAIMS).select(_CLAIM_COLUMNS)
     store = TableStore(spark, output_dir)
     with store.transaction() as stored:
-        stored.create(VISIT_HISTORY, dict(visits.dtypes))
-        stored.create(CLAIM_HISTORY, dict(claims.dtypes))
-        stored.create(MATCHES, dict(matching_pairs(visits, claims).dtypes))
+        stored.create(VISIT_HISTORY, dict(visits.dtypes), sort_by=["visit_id"])
+        stored.create(CLAIM_HISTORY, dict(claims.dtypes), sort_by=["visit_id"])
+        stored.create(MATCHES, MATCH_COLUMNS)
     follow(union_all([visits, claims]), store, MATCHES, _match_batch, pace)
     return store.read(MATCHES)
 
 
 def matching_pairs(visits: DataFrame, claims: DataFrame) -> DataFrame:
-    """The pairs of a visit change and a claim change for that visit that was made soon after it."""
+    """The pairs of a visit change and a claim change for that visit that was made soon after it.
+
+    Time is cut into periods as long as the wait, so a visit change meets only the claim changes of
+    its own period and the next. Where those still make many pairs, the claim changes are salted.
+    """
+    period = f"changed_micros DIV {MATCH_MICROS}"
+    visits = visits.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period")
+    claims = claims.selectExpr("*", f"{period} AS period")
+    key = ["visit_id", "period"]
+    of_claims, of_visits = F.count("claim_id"), F.count("service_date")
+    salts = F.least(of_claims, F.ceil(of_claims / PAIRS_PER_TASK * of_visits)).alias("salts")
+    busy = union_all([visits, claims]).groupBy(*key).agg(salts).where("salts > 1")
+    if not busy.isEmpty():
+        salt = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+        visits = lookup(visits, busy, key, ["salts"]).selectExpr("*", salt)
+        salt = "pmod(xxhash64(change_no), coalesce(salts, 1)) AS salt"
+        claims = lookup(claims, busy, key, ["salts"]).selectExpr("*", salt)
+        key.append("salt")
+        # Adaptive execution goes by bytes, and would put the few but costly rows together again.
+        tasks = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visits, claims = visits.repartition(tasks, *key), claims.repartition(tasks, *key)
+
     waited = F.col("claim.changed_micros") - F.col("visit.changed_micros")
     return (
         visits.alias("visit")
-        .join(claims.alias("claim"), "visit_id")
+        .join(claims.alias("claim"), key)
         .where(waited.between(0, MATCH_MICROS))
         .selectExpr(
             "visit.change_no AS visit_change_no",
@@ -91,8 +125,9 @@ def _match_batch(stored: Transaction, changes: DataFrame) -> None:
             partial(record_once, stored, CLAIM_HISTORY, claims),
         ],
     )
+    billed = rows_with_keys(old_visits, new_claims, ["visit_id"]).unionByName(new_visits)
     pairs = [
-        matching_pairs(old_visits.unionByName(new_visits), new_claims),
-        matching_pairs(new_visits, old_claims),
+        matching_pairs(billed, new_claims),
+        matching_pairs(new_visits, rows_with_keys(old_claims, new_visits, ["visit_id"])),
     ]
     stored.append(MATCHES, union_all(pairs))

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.operators.cleaning import valid_rows
-from caretally.operators.frames import union_all
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup, rows_with_keys
 from caretally.operators.versions import latest
 from caretally.plans.risk import MODEL_TABLE, model_inputs
-from caretally.risk.features import with_features
+from caretally.risk.features import VISIT_COLUMNS, with_features
 from caretally.risk.model import RiskModel
 from caretally.risk.scoring import NoModelError, train, with_scores
 from caretally.schema import CLAIMS, FUNDERS, VISITS
+from caretally.scratch import written
+from caretally.session import in_parallel
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
-from caretally.streaming.feeds import Pace, follow, read_feed, unseen
+from caretally.streaming.feeds import Pace, changes_of, follow, read_feeds, record_once
 
 log = logging.getLogger(__name__)
 
@@ -29,44 +31,73 @@ SCORE_COLUMNS = {
     "service_type": "string",
     "risk_score": "double",
     "risk_band": "string",
+    "visit_change_no": "bigint",
 }
 
+# What scoring needs of every visit version and claim change so far, both sorted by visit.
+_VISIT_VERSIONS = "scoring_visit_versions"
+_CLAIM_CHANGES = "scoring_claim_changes"
+_OF_VISIT = ["change_no", "visit_id", *VISIT_COLUMNS]
+_OF_CLAIM = ["change_no", *(name for name in CLAIMS.columns if name != "rejection_reason")]
+
 
 def stream_claim_scoring(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Score each valid claim change once, with the model that is saved in ``output_dir``.
+    """Score each valid claim change with the model that is saved in ``output_dir``.
 
     If there is none yet, one is fitted on the export and saved. A claim is scored against the
-    newest version of its visit, in the export or in all of the visit feed that has arrived.
+    newest known version of its visit. When a newer one arrives, a score with a higher
+    ``visit_change_no`` is appended, and supersedes the earlier one. Returns the score that stands
+    for each change.
     """
     sources, store = Sources(spark, source_dir), TableStore(spark, output_dir)
     with store.transaction() as stored:
         stored.create(SCORES, SCORE_COLUMNS)
         if MODEL_TABLE not in stored:
             try:
-                fitted = train(*model_inputs(sources)).model
+                stored.replace(MODEL_TABLE, train(*model_inputs(sources)).model.to_table())
             except NoModelError as reason:
                 log.warning("%s", reason)
-                return stored.read(SCORES)
-            stored.replace(MODEL_TABLE, fitted.to_table(spark))
+                return _standing(stored.read(SCORES))
+        if _VISIT_VERSIONS not in stored:
+            _start_from_export(stored, sources)
 
     model = RiskModel.from_table(store.read(MODEL_TABLE))
+    funders = written(sources.current(FUNDERS))
+    feeds = read_feeds(spark, source_dir, [VISITS, CLAIMS], pace)
+    follow(feeds, store, SCORES, partial(_score_batch, model=model, funders=funders), pace)
+    return _standing(store.read(SCORES))
+
+
+def _standing(scores: DataFrame) -> DataFrame:
+    return latest(scores, "change_no", order="visit_change_no").drop("visit_change_no")
 
-    def score(outputs: Transaction, changes: DataFrame) -> None:
-        visits, funders = _claimed_visits(sources, changes), sources.current(FUNDERS)
-        claims = with_features(unseen(changes, outputs, SCORES), visits, funders)
-        outputs.append(SCORES, with_scores(claims, model))
 
-    changes = valid_rows(read_feed(spark, source_dir, CLAIMS, pace), CLAIMS)
-    follow(changes, store, SCORES, score, pace)
-    return store.read(SCORES)
+def _start_from_export(stored: Transaction, sources: Sources) -> None:
+    types = {"change_no": "bigint", **VISITS.columns, **CLAIMS.columns}
+    for table, names in ((_VISIT_VERSIONS, _OF_VISIT), (_CLAIM_CHANGES, _OF_CLAIM)):
+        stored.create(table, {name: types[name] for name in names}, sort_by=["visit_id"])
+    stored.append(_VISIT_VERSIONS, sources.current(VISITS).withColumn("change_no", F.lit(None)))
 
 
-def _claimed_visits(sources: Sources, claims: DataFrame) -> DataFrame:
-    """For each visit that the claims name, its last valid change, or else its last exported row."""
-    versions = union_all([sources.valid(VISITS), valid_rows(sources.changes(VISITS), VISITS)])
-    claimed = lookup(versions, claims.select("visit_id").distinct(), "visit_id", how="inner")
-    # An exported row has no change number, and null sorts before any.
-    ordered = claimed.withColumn("version", F.struct("change_no", "row_no"))
-    return latest(ordered, "visit_id", order="version")
+def _score_batch(
+    stored: Transaction, changes: DataFrame, model: RiskModel, funders: DataFrame
+) -> None:
+    earlier_claims = stored.read(_CLAIM_CHANGES)
+    visits, claims = (valid_rows(changes_of(changes, feed), feed) for feed in (VISITS, CLAIMS))
+    new_visits, new_claims = in_parallel(
+        stored.spark,
+        [
+            partial(record_once, stored, _VISIT_VERSIONS, visits.select(_OF_VISIT)),
+            partial(record_once, stored, _CLAIM_CHANGES, claims.select(_OF_CLAIM)),
+        ],
+    )
+    versions = rows_with_keys(stored.read(_VISIT_VERSIONS), changes, ["visit_id"])
+    newest = latest(versions, "visit_id", order="change_no")
+    just_changed = newest.join(new_visits, "change_no", "semi")
+    scored_before = rows_with_keys(earlier_claims, new_visits, ["visit_id"])
+    due = new_claims.unionByName(lookup(scored_before, just_changed, "visit_id", how="semi"))
+    newest = newest.withColumnRenamed("change_no", "visit_change_no")
+    features = with_features(due, newest, funders, ["visit_change_no"])
+    stored.append(SCORES, with_scores(features, model))

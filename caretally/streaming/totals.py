@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caretally.functions.numbers import total
 from caretally.operators.cleaning import valid_rows
 from caretally.operators.frames import union_all
-from caretally.operators.joins import lacking_key
+from caretally.operators.joins import lacking_key, rows_with_keys
 from caretally.operators.versions import latest
 from caretally.schema import Source
 from caretally.scratch import written_for_now
@@ -21,15 +21,19 @@ from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
 from caretally.streaming.feeds import Pace, follow, read_feed
 
+# The list is partitioned into buckets of about this many groups, which are rewritten one by one.
+GROUPS_PER_BUCKET = 200_000
+
 
 @dataclass(frozen=True)
 class LiveTotals:
     """Keeps the table ``name`` current as the records of a source are added and corrected.
 
     A streaming aggregation can only add. A correction must also take back what the record gave
-    before, perhaps to another group. So ``<name>_records`` remembers each record's contribution,
-    and ``<name>_totals`` each group's sum. A micro-batch writes only the records and groups that
-    it touches, and never sums a group's records again, however large the group is.
+    before, perhaps to another group. So this works like bookkeeping, with two tables that are only
+    appended to: ``<name>_records`` has what each version of a record contributes, and
+    ``<name>_ledger`` has each group's opening total and the differences posted since. Both are
+    sorted, and a micro-batch reads and writes only the records and groups that it touches.
     """
 
     name: str
@@ -39,67 +43,95 @@ class LiveTotals:
     amount: Column
     """What a version adds to its group; null if it does not count."""
     amount_type: str
-    listed: Callable[[DataFrame], DataFrame]
-    """Turns totals into rows of the list, keeping the group columns.
+    listed: Callable[[DataFrame, DataFrame | None], DataFrame]
+    """Turns totals and their limits into rows of the list, keeping the group columns.
 
     Besides those, totals have ``records``, ``amount`` and ``opening_amount``, that of the export.
     """
+    limits: DataFrame | None = None
+    """What the totals are held against. It has the first of the group columns."""
 
     def run(self, sources: Sources, store: TableStore, pace: Pace) -> DataFrame:
         """Follow the feed and return the list. Only the first run in a store reads the export.
 
-        Every run begins by drawing up the whole list, in case capacities or budgets have changed.
+        Every run begins by drawing up the whole list, in case the limits have changed.
         """
         with store.transaction() as stored:
-            if self._totals not in stored:
-                self._start(stored, sources.valid(self.source))
-            stored.replace(self.name, self.listed(stored.read(self._totals)))
+            steps = [partial(self._store_limits, stored)] if self.limits is not None else []
+            if self._ledger not in stored:
+                steps.append(partial(self._open, stored, sources.valid(self.source)))
+            in_parallel(store.spark, steps)
+            ledger = stored.read(self._ledger)
+            bucket = F.pmod(F.hash(*self.groups), F.lit(1 + ledger.count() // GROUPS_PER_BUCKET))
+            limits = None if self.limits is None else stored.read(self._limits)
+            listed = self.listed(self._sum([ledger]), limits).withColumn("bucket", bucket)
+            stored.create(self.name, dict(listed.dtypes), "bucket")
+            stored.rewrite(self.name, listed)
         feed = read_feed(store.spark, sources.folder.root, self.source, pace)
         changes = self._contributions(valid_rows(feed, self.source), "change_no")
-        follow(changes, store, self.name, self._apply, pace)
-        return store.read(self.name)
+        follow(changes, store, self.name, partial(self._apply, bucket=bucket), pace)
+        return store.read(self.name).drop("bucket")
 
     @property
     def _records(self) -> str:
         return f"{self.name}_records"
 
     @property
-    def _totals(self) -> str:
-        return f"{self.name}_totals"
+    def _ledger(self) -> str:
+        return f"{self.name}_ledger"
+
+    @property
+    def _limits(self) -> str:
+        return f"{self.name}_limits"
+
+    def _store_limits(self, stored: Transaction) -> None:
+        stored.create(self._limits, dict(self.limits.dtypes), sort_by=list(self.groups)[:1])
+        stored.rewrite(self._limits, self.limits)
 
-    def _start(self, stored: Transaction, export: DataFrame) -> None:
+    def _open(self, stored: Transaction, export: DataFrame) -> None:
         records = (
             latest(self._contributions(export, "row_no"), self.source.key)
             .where("amount IS NOT NULL")
             .withColumn("change_no", F.lit(None).cast("bigint"))
             .drop("row_no")
         )
-        records = stored.upsert(self._records, records, [self.source.key])
-        opening = self._entries(records, 1).withColumn("opening_amount", F.col("amount"))
-        stored.upsert(self._totals, self._sum([opening]), list(self.groups))
+        stored.create(self._records, dict(records.dtypes), sort_by=[self.source.key])
+        entries = self._entries(stored.append(self._records, records), 1)
+        opening = self._sum([entries.withColumn("opening_amount", F.col("amount"))])
+        stored.create(self._ledger, dict(opening.dtypes), sort_by=list(self.groups))
+        stored.append(self._ledger, opening)
 
-    def _apply(self, stored: Transaction, changes: DataFrame) -> None:
+    def _apply(self, stored: Transaction, changes: DataFrame, bucket: Column) -> None:
         key, record = [self.source.key], F.struct(*changes.columns)
-        incoming = latest(changes, *key, order="change_no", by_key=True)
-        known = stored.read_keys(self._records, changes.select(key).distinct())
+        newest = partial(latest, order="change_no", by_key=True)
+        known = newest(rows_with_keys(stored.read(self._records), changes, key), *key)
         moves = (
-            incoming.select(*key, record.alias("new"))
+            newest(changes, *key)
+            .select(*key, record.alias("new"))
             .join(known.select(*key, record.alias("old")), key, "left")
             .where("old.change_no IS NULL OR new.change_no > old.change_no")
         )
         with written_for_now(moves, stored.spark) as moves:
-            remember = partial(stored.upsert, self._records, moves.select("new.*"), key)
-            in_parallel(stored.spark, [remember, partial(self._post, stored, moves)])
+            remember = partial(stored.append, self._records, moves.select("new.*"))
+            in_parallel(stored.spark, [remember, partial(self._post, stored, moves, bucket)])
 
-    def _post(self, stored: Transaction, moves: DataFrame) -> None:
-        """Swap old contributions for new ones in the totals, and draw up those groups again."""
+    def _post(self, stored: Transaction, moves: DataFrame, bucket: Column) -> None:
+        """Post what the moves add and take back, and draw up those groups of the list again."""
         groups = list(self.groups)
         new, old = moves.select("new.*"), moves.select("old.*")
         differences = self._sum([self._entries(new, 1), self._entries(old, -1)])
-        before = stored.read_keys(self._totals, differences, nullable=True)
-        totals = stored.upsert(self._totals, self._sum([before, differences]), groups)
-        untouched = lacking_key(stored.read(self.name), totals, groups, nullable=True)
-        stored.replace(self.name, untouched.unionByName(self.listed(totals)))
+        posted = stored.append(self._ledger, differences.where("records != 0 OR amount != 0"))
+        buckets = [number for (number,) in posted.select(bucket).distinct().collect()]
+        if not buckets:
+            return
+        entries = rows_with_keys(stored.read(self._ledger), posted, groups, nullable=True)
+        limits = None
+        if self.limits is not None:
+            limits = rows_with_keys(stored.read(self._limits), posted, groups[:1])
+        redrawn = self.listed(self._sum([entries]), limits).withColumn("bucket", bucket)
+        listed = stored.read(self.name).where(F.col("bucket").isin(buckets))
+        untouched = lacking_key(listed, posted, groups, nullable=True)
+        stored.rewrite(self.name, untouched.unionByName(redrawn), buckets)
 
     def _contributions(self, versions: DataFrame, order: str) -> DataFrame:
         groups = (column.alias(name) for name, column in self.groups.items())

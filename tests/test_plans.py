@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from caretally.catalog import jobs
 from caretally.operators import claims, funding, rollups
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup, rows_with_keys
 from caretally.operators.versions import latest
 from caretally.plans import processing, visits
 from caretally.schema import ALLOCATIONS, AS_OF, CLAIMS, CLIENTS, EXCEPTIONS, FUNDERS, VISITS
 from caretally.sources.store import TableStore
+from caretally.streaming.matching import MATCH_MICROS, matching_pairs
 from tests.support import assert_matches_sql, final_plan, frame, plan_of, settings, values
 
 QUERIES = {
@@ -70,19 +71,43 @@ def test_a_lookup_splits_a_hot_id_between_two_reductions_by_that_id(spark, reduc
     assert "skew=true" in plan
 
 
-def test_a_few_keys_are_read_without_shuffling_a_heavily_upserted_table(spark, tmp_path):
-    rows = spark.range(50_000).selectExpr("md5(string(id)) AS k", "1 AS v")
-    with TableStore(spark, str(tmp_path)).transaction() as stored:
-        stored.upsert("keyed", rows, ["k"])
-        stored.upsert("keyed", rows.withColumn("v", F.lit(2)), ["k"])
+def rows_scanned(rows) -> int:
+    """Run a query on one table, and tell how many rows its scan had to decode."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        found = stored.read_keys("keyed", spark.range(3).selectExpr("md5(string(id)) AS k"))
-        plan = plan_of(found)
-        assert values(found, "v") == [2, 2, 2]
 
-    assert "SortMergeJoin" not in plan
-    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+def test_what_a_small_batch_reads_does_not_grow_with_the_stored_table(spark, tmp_path):
+    batch, scanned = spark.range(10).selectExpr("md5(string(id)) AS k"), []
+    for size in (100_000, 1_000_000):
+        with TableStore(spark, str(tmp_path / str(size))).transaction() as stored:
+            stored.create("keyed", {"k": "string", "id": "bigint"}, sort_by=["k"])
+            rows = spark.range(size).selectExpr("md5(string(id)) AS k", "id")
+            table = stored.append("keyed", rows)
+        assert values(rows_with_keys(table, batch, ["k"]), "id") == list(range(10))
+        scanned.append(rows_scanned(rows_with_keys(table, batch, ["k"])))
+    assert max(scanned) <= 21_000
+
+
+def test_a_larger_batch_filters_the_stored_table_without_shuffling_it(spark):
+    table = spark.range(5_000_000).selectExpr("id AS k")
+    found = rows_with_keys(table, spark.range(2000).selectExpr("id AS k"), ["k"])
+    assert "BroadcastHashJoin" in plan_of(found) and found.count() == 2000
+
+
+def test_the_changes_of_one_busy_visit_are_matched_by_many_tasks(spark):
+    def changes(time: str):
+        return spark.range(4000).selectExpr("id AS change_no", "'V1' AS visit_id", time)
+
+    step = MATCH_MICROS // 4000
+    served = changes(f"id * {step} AS changed_micros").withColumn("service_date", F.lit(AS_OF))
+    billed = changes(f"(id + 4000) * {step} AS changed_micros").withColumns(
+        {"claim_id": F.lit("K1"), "claim_date": F.lit(AS_OF), "claim_amount": F.lit(1)}
+    )
+    pairs = matching_pairs(served, billed)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000 * 4001 / 2 and max(per_task) < sum(per_task) / 2
 
 
 @pytest.mark.parametrize("name", ["exception_triage_queue", "duplicate_claim_groups"])

@@ -13,11 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretally.operators.cleaning import valid_rows
+from caretally.plans.warehouse import audit
 from caretally.risk.features import TARGET, with_target
 from caretally.schema import CLAIMS, EXCEPTIONS, SOURCES, VISITS
 from caretally.sources.exports import Sources
 from caretally.sources.store import TableStore, Transaction
-from caretally.streaming import alerts, facts, matching, scoring, validation
+from caretally.streaming import alerts, facts, matching, scoring, star, totals, validation
 from caretally.streaming.feeds import Pace
 from tests.support import (
     area_under_roc,
@@ -37,6 +38,7 @@ STATED_BY = {
     alerts.stream_funding_alerts: "stream_funding_alerts",
     alerts.stream_open_exceptions: "stream_open_exceptions",
     matching.stream_claim_visit_match: "stream_claim_visit_match",
+    star.follow_warehouse_feeds: "stream_warehouse_load",
 }
 
 
@@ -61,7 +63,7 @@ def restarted(spark, awkward_dir, tmp_path_factory):
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             job: pool.submit(in_instalments, spark, job, awkward_dir, folder / job.__name__)
-            for job in (scoring.stream_claim_scoring, *STATED_BY)
+            for job in (scoring.stream_claim_scoring, *reversed(STATED_BY))
         }
 
 
@@ -85,9 +87,7 @@ def test_each_valid_change_is_scored_once_against_its_newest_visit(spark, restar
     for change in changes:
         number, kind = change.change_no, kinds.get(change.visit_id)
         assert at_once[number][:2] == (change.claim_id, "Unknown" if kind is None else kind)
-        # An early batch can't know the visit changes that are delivered after it.
-        if all(visit.visit_id != change.visit_id for visit in visit_changes):
-            assert in_parts[number] == pytest.approx(at_once[number], abs=1.1e-4)
+        assert in_parts[number] == pytest.approx(at_once[number], abs=1.1e-4)
 
 
 def test_the_saved_model_ranks_later_changes_and_is_not_fitted_again(spark, sample_dir, tmp_path):
@@ -166,3 +166,51 @@ def test_rejected_changes_are_kept_with_the_rules_they_broke(spark, tmp_path):
     validation.stream_visit_validation(spark, folder, str(tmp_path / "out"))
     rejected = TableStore(spark, str(tmp_path / "out")).read(validation.REJECTED)
     assert values(rejected, "reasons") == ["scheduled_hours:negative,worker_id:null"]
+
+
+def test_a_batch_rewrites_only_its_own_bucket_of_a_long_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "GROUPS_PER_BUCKET", 10)
+    raised = [{"exception_type": f"type {n}"} for n in range(40)]
+    folder = write_sources(
+        tmp_path / "in",
+        reconciliation_exceptions=raised,
+        exception_updates=[{**raised[0], "exception_status": "Resolved"}],
+    )
+    listed = alerts.stream_open_exceptions(spark, folder, str(tmp_path / "out"))
+
+    buckets = TableStore(spark, str(tmp_path / "out")).snapshot().paths("open_exceptions")
+    commits = [Path(bucket).parent for bucket in buckets]
+    assert listed.count() == 39 and sorted(map(commits.count, set(commits))) == [1, 4]
+
+
+def test_replaying_a_feed_again_delivers_nothing_twice(spark, tmp_path):
+    folder = write_sources(tmp_path / "in", claim_updates=[{}, {"change_no": 600}])
+    inboxes = []
+    for _ in range(2):
+        facts.stream_claim_upsert(spark, folder, str(tmp_path / "out"))
+        inboxes.append(set((tmp_path / "out" / "_inbox").rglob("*")))
+    assert inboxes[0] == inboxes[1]
+
+
+def test_claims_and_exceptions_wait_for_their_parents(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "in",
+        **{source.name: [{}] for source in SOURCES[:5]},
+        claims=[
+            {"visit_id": "V2", "claim_date": "2024-01-01"},
+            {"claim_id": "K1", "claim_amount": 7},
+            {"claim_status": "Paid"},
+        ],
+        claim_updates=[{"claim_id": "K9", "visit_id": "V2", "claim_date": "2026-01-01"}],
+        exception_updates=[{"claim_id": "K9"}],
+    )
+    store = TableStore(spark, str(tmp_path / "out"))
+
+    def figures() -> list:
+        return values(star.follow_warehouse_feeds(spark, folder, store.folder.root))[:2]
+
+    assert figures() == [("claims", 1, 2, 1, 0, 7), ("reconciliation_exceptions", 0, 1, 0, 0, 0)]
+    deliver(folder, VISITS, [{"visit_id": "V2", "service_type": "New"}])
+    assert figures() == [("claims", 1, 0, 2, 1, 107), ("reconciliation_exceptions", 0, 0, 1, 1, 10)]
+    assert mapping(store.read("fact_claim"), "claim_id", "claim_date")["K1"] == date(2024, 1, 1)
+    assert audit(store.snapshot()).where("status = 'FAIL'").isEmpty()
