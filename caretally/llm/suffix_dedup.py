@@ -2,8 +2,8 @@
 
 A *window* is a string of ``min_bytes`` bytes. It is repeated if its suffix shares that many bytes
 with a neighbour in the suffix array. Building one array for a whole corpus column by column would
-take a round per byte of the longest document, so the corpus is first dealt into small collections of
-short strings, in a way that keeps equal windows together:
+take a round per byte of the longest document, so the corpus is first dealt into small collections
+of short strings, in a way that keeps equal windows together:
 
 1. Each window picks an *anchor*, a long part of itself, by its content alone (a minimizer).
    Consecutive windows that pick the same place form a *fragment*. Equal windows have equal anchors.
@@ -20,12 +20,14 @@ Fragments count as copies if they agree in two 64-bit hashes. Everything else co
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,6 +37,8 @@ from caretally.operators.frames import union_all
 from caretally.operators.joins import lookup
 from caretally.scratch import Workspace, freeing_shuffles, shared_uri, written
 
+log = logging.getLogger(__name__)
+
 # How much shorter than a window its anchor is, pass by pass.
 _SLACKS = (128, 16, 0)
 _BYTES_PER_BLOCK = 1 << 16
@@ -70,8 +74,8 @@ def remove_repeats(
     a null text gives no bytes. Repeated rows repeat each other, so long ones lose everything.
 
     ``fragments_per_anchor`` bounds a task's groups, and does not change the result. The index files
-    are in the shared folder. Set ``in_memory`` where PyArrow cannot reach that folder or small files
-    are slow there; a collection takes some tens of MB.
+    are in the shared folder. With ``in_memory``, which suits stores where small files are slow, or
+    if PyArrow cannot reach that folder, a task holds its collection's few MB instead.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -80,7 +84,7 @@ def remove_repeats(
     texts = documents.select(
         *named(key), F.lit(0).cast("bigint").alias("base"), utf8_text().alias("bytes")
     )
-    folder = None if in_memory else shared_uri(spark)
+    folder = None if in_memory else _index_folder(spark)
     with Workspace(spark) as workspace, freeing_shuffles(spark):
         runs = []
         for slack in sorted({min(slack, min_bytes // 3) for slack in _SLACKS}, reverse=True):
@@ -121,8 +125,18 @@ def kept_text() -> Column:
     return F.when(F.size("removed") > 0, shortened).otherwise(F.col("text"))
 
 
+def _index_folder(spark: SparkSession) -> str | None:
+    folder = shared_uri(spark)
+    try:
+        FileSystem.from_uri(folder)
+    except (pa.ArrowException, OSError) as reason:
+        log.warning("Indexes stay in memory, because PyArrow cannot open %s: %s", folder, reason)
+        return None
+    return folder
+
+
 def _remains(content: Column) -> Column:
-    """The stretches between the ``removed`` runs, as strings that may begin or end mid-character."""
+    """The stretches between the ``removed`` runs, as strings that may be cut mid-character."""
     starts = F.array_prepend(F.col("removed.end"), F.lit(0))
     ends = F.array_append(F.col("removed.start"), F.length(content))
     return F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
