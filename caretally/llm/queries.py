@@ -54,14 +54,14 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its ids.
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token pieces, each with the checksum ``ids_crc32`` of its ids.
 
     The tokenizer is read from ``tokenizer_dir``, or from the folder that TOKENIZER_DIR names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, uncased_words=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(documents, file, END_OF_DOCUMENT, SEQUENCE_TOKENS, uncased_words=True)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def mix_plan(documents: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def with_quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Pack all documents into few sequences of 4,096 tokens, cutting only those that are longer."""
-    return packing_layout(read_table(spark, corpus_dir, "documents"))
+    pieces = checksummed_pieces(read_table(spark, corpus_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caretally.llm import queries
 from caretally.llm.mixing import mixed
+from caretally.llm.packing import pack
 from caretally.llm.rows import columns_except, named
 from caretally.llm.simhash import drop_near_duplicates
 from caretally.llm.suffix_dedup import kept_text, remove_repeats
@@ -57,8 +58,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Give every piece of every row, repeats included, its token ``ids`` and its place.
+
+    :func:`caretally.llm.packing.assemble_sequences` turns the result into one row per sequence.
+    """
+    packed = pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
