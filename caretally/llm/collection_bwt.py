@@ -1,13 +1,14 @@
 """Column-wise construction of the suffix array of a collection of strings.
 
 All strings are read from their ends at once. Each round inserts one more suffix of every string,
-and updates the Burrows-Wheeler transform (BWT) and the longest common prefixes (LCP) of the suffixes
-inserted so far. No two suffixes are ever compared: where a suffix goes, and what it shares with its
-neighbours, follows from the row of the suffix one symbol shorter. See Bauer, Cox, Rosone and
-Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing Datasets" (2012).
-
-The index is kept in segments, by the first symbol of the suffix. A round reads a segment's file from
-front to back, merges the new rows in and writes the next file, so one segment is in memory at a time.
+and updates the Burrows-Wheeler transform (BWT) and the longest common prefixes (LCP) of the
+suffixes inserted so far. No two suffixes are ever compared: where a suffix goes, and what it shares
+with its neighbours, follows from the row of the suffix one symbol shorter. See Bauer, Cox, Rosone
+and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing Datasets" (2012).
+
+The index is kept in segments, by the first symbol of the suffix. A round reads a segment's file
+from front to back, merges the new rows in and writes the next file, so one segment is in memory at
+a time.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SEGMENT_ROWS = 1 << 18
 
 
 class Segment(NamedTuple):
-    """Sorted suffixes: where each starts, what it shares with the last, and the symbol before it."""
+    """Sorted suffixes: where each starts, what it shares with the last, and what precedes it."""
 
     suffix: np.ndarray
     lcp: np.ndarray

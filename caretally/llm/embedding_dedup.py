@@ -112,7 +112,7 @@ def _is_usable() -> Column:
 
 
 def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its ``links`` there, and a ``root`` that it reaches."""
+    """Per pair of tiles and linked ``node``: its ``links`` there, and a ``root`` it reaches."""
     group = ["label", "dimensions"]
     vectors = distinct.withColumn("dimensions", F.size("vector"))
     sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
@@ -137,7 +137,7 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
         return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
     return (
-        dealt.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        dealt.selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
         .groupBy(*group, "low", "high")
         .applyInArrow(compare, "node bigint, links bigint, root bigint")
     )

@@ -1,9 +1,10 @@
 """Finding the lexicon term that a word misspells.
 
-A Levenshtein automaton is intersected with a trie of the terms. A state of the product is the set of
-trie nodes that the letters read so far can reach, each with the fewest edits that it takes. States
-and transitions are made when a word first needs them. From then on a word costs one table lookup per
-letter, whatever the size of the lexicon, and most words are ruled out within a few letters.
+A Levenshtein automaton is intersected with a trie of the terms. A state of the product is the set
+of trie nodes that the letters read so far can reach, each with the fewest edits that it takes.
+States and transitions are made when a word first needs them. From then on a word costs one table
+lookup per letter, whatever the size of the lexicon, and most words are ruled out within a few
+letters.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ class _State:
         self.reached = reached
         self.after: dict[str, _State] = {}
         ends = (Match(edits, node.term) for node, edits in reached.items() if node.term)
-        self.match = min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
+        allowed = (end for end in ends if end.edits <= allowed_edits(end.term))
+        self.match = min(allowed, default=None)
 
 
 class FuzzyLexicon:

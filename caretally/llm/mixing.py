@@ -36,9 +36,9 @@ def plan_mix(
     ``budget_share`` of all words by weight. A target stops at ``max_epochs`` times its source's
     size, and the excess is shared among the others.
 
-    Adds ``size`` (words), ``source_size``, ``target`` (its source's words) and ``copies``. The words
-    taken from a source miss its target by at most half a document. A higher ``quality`` makes a
-    document likelier to be in the sample; null, NaN and values below ``LEAST_QUALITY`` count as
+    Adds ``size`` (words), ``source_size``, ``target`` (its source's words) and ``copies``. The
+    words taken from a source miss its target by at most half a document. A higher ``quality`` makes
+    a document likelier to be in the sample; null, NaN and values below ``LEAST_QUALITY`` count as
     that. Null is a source like any other. A text without words costs nothing, and is taken by the
     same rule. Repeated rows all count, and get the same ``copies``. Tied keys go by id, so the
     result depends only on the rows and the ``seed``.
@@ -81,7 +81,7 @@ def mixed(plan: DataFrame) -> DataFrame:
 
 
 def prose_share() -> Column:
-    """A cheap quality weight: the share of a text that is white space or letters, but no capitals."""
+    """A cheap quality weight: the share of a text that is white space or small letters."""
     text = text_or_empty()
     other = F.length(F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}]+", ""))
     return 1 - F.try_divide(other, F.length(text))

@@ -1,9 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
-The updates are those of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013): each
-feature has its own learning rate, and the L1 term keeps the weights sparse. The examples are dealt
-into shards that learn side by side, and their states are averaged after each round. Scoring is one
-sparse dot product per text, with no shuffle.
+The updates are those of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013):
+each feature has its own learning rate, and the L1 term keeps the weights sparse. The examples are
+dealt into shards that learn side by side, and their states are averaged after each round. Scoring
+is one sparse dot product per text, with no shuffle.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ class Features:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text's distinct features and their values: the square roots of their frequencies."""
-        words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, _TOKEN.findall(text))), np.uint64)
+        tokens = map(str.encode, _TOKEN.findall(text))
+        words = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64)
         ngrams = [words]
         for length in range(1, self.max_ngram):
             ngrams.append(ngrams[-1][:-1] * _MIX + words[length:])
@@ -69,11 +70,13 @@ class Ftrl:
     l2: float = 0.001
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The leader, given the adjusted sums of gradients ``z`` and sums of their squares ``n``."""
+        """The leader, given adjusted sums of gradients ``z`` and sums of their squares ``n``."""
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the two rows ``z`` and ``n`` of ``state`` with one example."""
         z, n = state[:, features]
         weights = self.weights(z, n)
@@ -112,8 +115,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Train on the bounded result of :func:`~caretally.llm.examples.training_examples`.
 
-    In each of the ``rounds``, every shard makes so many ``passes`` over its examples. Shards and the
-    order within them come from hashes of the ids, so the model does not depend on the cluster.
+    In each of the ``rounds``, every shard makes so many ``passes`` over its examples. Shards and
+    the order within them come from hashes of the ids, so the model does not depend on the cluster.
     Without examples all weights are 0, and every text scores 0.5.
     """
     state = np.zeros((2, features.count))

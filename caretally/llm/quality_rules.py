@@ -94,8 +94,9 @@ def clean_lines(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Remove failing lines from each text, and decide whether the document is worth keeping.
 
     Adds these measures of the text as it came: ``n_words``; ``word_chars``, the characters in them;
-    ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``,
-    words in a run of three that occurs twice; and ``base_failed``, if it is too short or repetitive.
+    ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier line;
+    ``n_repeat_words``, words in a run of three that occurs twice; and ``base_failed``, if it is too
+    short or repetitive.
 
     Then ``clean_text``; ``removed_lines``, each with its ``line_no`` from 0 and the first ``rule``
     that it broke; ``lost_share``; and ``kept``. Values at a limit pass. Blank lines stay. A null or

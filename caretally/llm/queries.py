@@ -1,7 +1,8 @@
 """Each operator at its production settings, applied to a whole table of a corpus folder.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet. The results carry
-counts and checksums in place of texts and token ids, so they are small enough to keep and compare.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet. The results
+carry counts and checksums in place of texts and token ids, so they are small enough to keep and
+compare.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
 
 
 def mix_plan(documents: DataFrame) -> DataFrame:
-    """The documents with their ``copies`` in a mix as large as the corpus, favouring plain prose."""
+    """The documents with their ``copies`` in a mix as large as the corpus, favouring prose."""
     return plan_mix(documents, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS, quality=prose_share())
 
 

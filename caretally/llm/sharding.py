@@ -61,9 +61,9 @@ def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id")
     Many tasks write each shard, one range of that order apiece. Rows with equal or null keys stay
     in one shard, next to each other in no set order, and are still split over tasks.
 
-    The returned rows are read from the files, with their ``shard`` and their ``slot`` in it, gapless
-    from 0. The manifest has each file's ``shard``, ``file``, ``rows`` and ``first_slot``. A shard
-    without rows has no folder.
+    The returned rows are read from the files, with their ``shard`` and their ``slot`` in it,
+    gapless from 0. The manifest has each file's ``shard``, ``file``, ``rows`` and ``first_slot``. A
+    shard without rows has no folder.
     """
     assigned = rows.select(
         *named(columns_except(rows, ["shard", "slot"])), shard_of(key, shards).alias("shard")

@@ -49,11 +49,11 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints differ in ``max_distance`` bits or fewer, transitively.
 
-    Adds ``fingerprint`` (a signed 64-bit number), ``component_id`` (the group's smallest ``doc_id``,
-    null if it has none) and ``kept``, which marks that document. Among different texts with that id,
-    a hash picks one; repeats of the kept row are all marked. Null and wordless texts have the
-    fingerprint 0, and link like any other. ``cell_rows`` bounds a task's groups, and does not
-    change the result.
+    Adds ``fingerprint`` (a signed 64-bit number), ``component_id`` (the group's smallest
+    ``doc_id``, null if it has none) and ``kept``, which marks that document. Among different texts
+    with that id, a hash picks one; repeats of the kept row are all marked. Null and wordless texts
+    have the fingerprint 0, and link like any other. ``cell_rows`` bounds a task's groups, and does
+    not change the result.
     """
     groups = _groups(documents, shingle_words, max_distance, cell_rows)
     return attach(documents, document_key(), groups)
@@ -70,9 +70,10 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """The bits that are set in over half the XXH64 hashes of a text's word shingles, as a signed int.
+    """The bits that are set in over half the XXH64 hashes of a text's word shingles.
 
-    A-Z are lower-cased, and repeated shingles count each time. Fewer words make one shingle.
+    The result is a signed 64-bit number. A-Z are lower-cased, and repeated shingles count each
+    time. Fewer words make one shingle.
     """
     words = text.lower().split()
     width = min(shingle_words, len(words))

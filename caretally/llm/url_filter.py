@@ -38,7 +38,7 @@ TWO_LABEL_SUFFIXES = (
     "org.uk",
 )
 # Words that mark gambling, adult, pharmacy and link spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SPAM_WORDS = tuple("adult bets betting casino pills poker porn spam viagra xxx".split())
 
 # A prior is worth so many pages at least and at most, and this many where no siblings tell.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _USUAL_PRIOR = 1.0, 1000.0, 10.0
@@ -133,11 +133,12 @@ def host_reputation(
             )
             families = lookup(children, parents, levels[:depth], parents.columns[depth:])
             estimates = _shrink(workspace.write(families), deviations)
-        return written(estimates.select(*levels[:0:-1], "labelled", "bad", "bad_rate", "bad_rate_low"))
+        shown = ["site", "domain", "suffix", "labelled", "bad", "bad_rate", "bad_rate_low"]
+        return written(estimates.select(shown))
 
 
 def content_outcomes(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Weak labels for pages that nobody has judged: each ``url``, and whether its ``html`` is ``bad``.
+    """Weak labels for pages that nobody has judged: each ``url``, and whether it is ``bad``.
 
     A page is bad if it has one of the ``spam_words``, or more than one run of symbols per 200
     characters. A page with null or empty ``html`` has no label.

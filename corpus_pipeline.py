@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the corpus folder. Its result is
-written as Parquet to the shared folder and read again, so a failure repeats only that stage's tasks.
-All stages but the last return the columns of their input.
+written as Parquet to the shared folder and read again, so a failure repeats only that stage's
+tasks. All stages but the last return the columns of their input.
 """
 
 from __future__ import annotations
@@ -87,5 +87,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_own(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, beside the whole row as ``own``, which no added column can replace."""
+    """What an operator reads, beside the whole row as ``own``, safe from added columns."""
     return docs.select(*needed, F.struct(*named(columns_except(docs, []))).alias("own"))

@@ -40,11 +40,8 @@ def test_complete_epochs_come_first_and_partitioning_changes_nothing(spark, corp
     weights = {"b": 3, "a": 1}
     plan = plan_mix(corpus, weights)
     assert set(values(plan, "source", "copies")) >= {("b", 2), ("b", 3), ("B", 0), (None, 0)}
-    assert mixed(plan).where("source = 'b'").groupBy("epoch").count().orderBy("epoch").collect() == [
-        (0, 300),
-        (1, 300),
-        (2, 150),
-    ]
+    epochs = mixed(plan).where("source = 'b'").groupBy("epoch").count()
+    assert values(epochs) == [(0, 300), (1, 300), (2, 150)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         again = plan_mix(corpus.repartition(5), weights)
     assert mapping(again, "doc_id", "copies") == mapping(plan, "doc_id", "copies")
@@ -62,7 +59,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 def test_null_ids_repeated_rows_and_odd_qualities_all_count(spark):
     chance = random.Random(3)
-    rows = [(1, "a b", "s", None)] * 2 + [(1, "a b", "t", float("nan")), (None, "a\xa0b c", "s", -1.0)]
+    rows = [(1, "a b", "s", None)] * 2
+    rows += [(1, "a b", "t", float("nan")), (None, "a\xa0b c", "s", -1.0)]
     rows.append((None, " ".join(chance.choices("ab", k=200_000)), "t", 1.0))
     corpus = documents(spark, rows, "source string, q double")
 

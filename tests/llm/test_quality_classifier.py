@@ -23,13 +23,15 @@ def junk(chance: random.Random, kind: int) -> str:
 @pytest.fixture(scope="module")
 def labelled(spark):
     chance = random.Random(0)
-    rows = [(n, junk(chance, n % 3), 0) if n < 150 else (n, prose(chance, 70), 1) for n in range(600)]
+    rows = [(n, junk(chance, n % 3), 0) for n in range(150)]
+    rows += [(n, prose(chance, 70), 1) for n in range(150, 600)]
     return documents(spark, rows, "good int")
 
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return fit_quality_model(training_examples(labelled, labelled, "good", 1000), shard_examples=200)
+    examples = training_examples(labelled, labelled, "good", 1000)
+    return fit_quality_model(examples, shard_examples=200)
 
 
 def test_an_update_follows_the_published_rule():

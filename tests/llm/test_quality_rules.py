@@ -50,7 +50,7 @@ def test_each_rule_catches_its_kind_of_line(spark):
         "今日は雨です。": None,
         " \t": None,
         "It costs $5 > nothing, and that is 10% of what the whole long afternoon was worth.": None,
-        "A long line. It has a sentence, and then it breaks off in the middle of the next one": None,
+        "A long line. It has a sentence, and then it breaks off in the middle of a next one": None,
         "Home | News | Sport | Weather.": "navigation",
         "Shop > Garden > Tools": "navigation",
         " Read more...": "navigation",

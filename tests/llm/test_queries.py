@@ -36,8 +36,16 @@ def texts(small_dir) -> dict[int, str]:
 @pytest.mark.parametrize(
     ("query", "table", "columns"),
     [
-        (queries.source_mix, "documents", "size:bigint,source_size:bigint,target:double,taken:bigint"),
-        (queries.embedding_duplicates, "embeddings", "n_links:bigint,component_id:bigint,kept:boolean"),
+        (
+            queries.source_mix,
+            "documents",
+            "size:bigint,source_size:bigint,target:double,taken:bigint",
+        ),
+        (
+            queries.embedding_duplicates,
+            "embeddings",
+            "n_links:bigint,component_id:bigint,kept:boolean",
+        ),
         (queries.line_quality, "documents", "n_words:bigint,word_chars:bigint,n_symbols:bigint"),
         (queries.url_verdicts, "pages", "host:string,path:string,rule:string,verdict:string"),
     ],
@@ -57,8 +65,8 @@ def test_the_digests_of_shards_passages_and_fingerprints(spark, small_dir, texts
 
     expected = []
     for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(list(texts.values()), 400)):
-        size = len(text.encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert values(queries.repeated_passages(spark, small_dir)) == sorted(expected)
 
     prints = mapping(queries.simhash_duplicates(spark, small_dir), "doc_id", "fingerprint")
@@ -72,7 +80,8 @@ def test_the_digests_of_shards_passages_and_fingerprints(spark, small_dir, texts
 def test_the_classifiers_rank_held_out_documents(spark, sample_dir, query, label, least_area):
     scores = query(spark, sample_dir).toPandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
-    judged = scores[scores.held_out].merge(pq.read_table(f"{sample_dir}/labels.parquet").to_pandas())
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
+    judged = scores[scores.held_out].merge(labels)
     assert area_under_roc(judged.score, judged[label]) >= least_area
     assert (judged.predicted == judged[label]).mean() >= 0.93
 

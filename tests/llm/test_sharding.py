@@ -47,7 +47,8 @@ def test_slots_are_the_places_of_rows_in_the_written_files(spark, tmp_path):
         assert file.first_slot == len(in_files[file.shard])
         path = tmp_path / "out" / f"shard={file.shard}" / file.file
         in_files[file.shard] += pq.read_table(path)["text"].to_pylist()
-    assert len({(row.shard, row.slot) for row in stored}) == len(rows) and shards.manifest.count() > 3
+    assert len({(row.shard, row.slot) for row in stored}) == len(rows)
+    assert shards.manifest.count() > 3
     assert all(in_files[row.shard][row.slot] == row.text for row in stored)
 
 

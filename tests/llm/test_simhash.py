@@ -48,7 +48,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, max_distance, cell_rows)
     chance = random.Random(max_distance)
     prints = [chance.getrandbits(64) for _ in range(60)]
     for n in range(900):
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, max_distance + 2)))
+        bits = chance.sample(range(64), chance.randint(1, max_distance + 2))
+        flips = sum(1 << bit for bit in bits)
         prints.append((prints[0] if n % 3 == 0 else chance.choice(prints)) ^ flips)
     prints = sorted(set(np.array(prints, np.uint64).view(np.int64).tolist()))
     table = spark.createDataFrame(pa.table({"fingerprint": prints}))
