@@ -21,6 +21,7 @@ Fragments count as copies if they agree in two 64-bit hashes. Everything else co
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,8 +41,11 @@ from caretally.scratch import Workspace, freeing_shuffles, shared_uri, written
 log = logging.getLogger(__name__)
 
 # How much shorter than a window its anchor is, pass by pass.
-_SLACKS = (128, 16, 0)
-_BYTES_PER_BLOCK = 1 << 16
+_SLACKS = (192, 16, 0)
+_WINDOWS_PER_STRING = 32
+# A place in a block of text and a hash of what stands there fit 32 bits together.
+_PLACE_BITS = 15
+_BYTES_PER_BLOCK = (1 << _PLACE_BITS) - max(_SLACKS)
 _FRAGMENTS_PER_BATCH = 1 << 16
 
 # A fragment lies in the text that begins at byte ``base`` of its document. It begins at ``start``
@@ -87,7 +91,7 @@ def remove_repeats(
     folder = None if in_memory else _index_folder(spark)
     with Workspace(spark) as workspace, freeing_shuffles(spark):
         runs = []
-        for slack in sorted({min(slack, min_bytes // 3) for slack in _SLACKS}, reverse=True):
+        for slack in sorted({min(slack, min_bytes // 2) for slack in _SLACKS}, reverse=True):
             shared = _fragments_sharing_anchors(texts, min_bytes, slack, workspace)
             shapes = workspace.write(_distinct_shapes(shared))
             copied = lookup(shared, shapes.where("copies > 1"), ["anchor", "shape"], how="semi")
@@ -96,7 +100,7 @@ def remove_repeats(
                 break
             differing = workspace.write(_differing_fragments(shapes, texts, min_bytes))
             is_crowded = F.col("shapes") > fragments_per_anchor
-            runs.append(_search_collections(differing.where(~is_crowded), min_bytes, slack, folder))
+            runs.append(_search_collections(differing.where(~is_crowded), min_bytes, folder))
             texts = differing.where(is_crowded).selectExpr(*DOCUMENT_KEY, "start AS base", "bytes")
             if texts.isEmpty():
                 break
@@ -181,43 +185,63 @@ def _differing_fragments(shapes: DataFrame, texts: DataFrame, min_bytes: int) ->
     )
 
 
-def _search_collections(
-    fragments: DataFrame, min_bytes: int, slack: int, folder: str | None
-) -> DataFrame:
+def _search_collections(fragments: DataFrame, min_bytes: int, folder: str | None) -> DataFrame:
     """Runs of repeated windows, from one index for each batch of whole anchors."""
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor"):
-            yield from _search(collection, min_bytes - slack, slack, folder).to_batches()
+            yield from _search(collection, min_bytes, folder).to_batches()
 
     by_anchor = fragments.repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(search_all, _all_bigint(_RUN))
 
 
-def _search(collection: pa.Table, anchor_bytes: int, slack: int, folder: str | None) -> pa.Table:
-    # Every window of a fragment holds its whole anchor. So a short label can take the anchor's
-    # place without changing which windows are equal, and the index takes fewer rounds.
-    labels: dict[bytes, int] = {}
-    strings = []
-    for content, lead in zip(collection["bytes"].to_pylist(), collection["lead"].to_pylist()):
-        content = content.replace(bytes([END]), _ZERO_BYTE)
-        label = labels.setdefault(content[lead : lead + anchor_bytes], len(labels))
-        strings.append(content[:lead] + _LABEL % label + content[lead + anchor_bytes :])
+def _search(collection: pa.Table, min_bytes: int, folder: str | None) -> pa.Table:
+    flank = min(_WINDOWS_PER_STRING, min_bytes) - 1
+    strings, origins = _labelled_strings(collection, min_bytes, flank)
     text = np.frombuffer(bytes([END]).join([b"", *strings, b""]), np.uint8)
 
     is_repeated = np.zeros(len(text), bool)
     for segment in build_index(text, folder):
-        rows = np.flatnonzero(segment.lcp >= slack + len(_LABEL % 0))
+        rows = np.flatnonzero(segment.lcp >= flank + len(_LABEL % 0))
         is_repeated[segment.suffix[rows]] = is_repeated[segment.suffix[rows - 1]] = True
 
     first, after = (np.flatnonzero(np.diff(is_repeated)) + 1).reshape(-1, 2).T
     string_starts = np.flatnonzero(text == END) + 1
     string = np.searchsorted(string_starts, first, side="right") - 1
-    start = collection["start"].to_numpy()[string] + first - string_starts[string]
-    documents = collection.select(DOCUMENT_KEY).take(string)
+    fragment, skipped = origins[string].T
+    start = collection["start"].to_numpy()[fragment] + skipped + first - string_starts[string]
+    documents = collection.select(DOCUMENT_KEY).take(fragment)
     return pa.table([*documents.columns, start, after - first], _RUN)
 
 
+def _labelled_strings(
+    collection: pa.Table, min_bytes: int, flank: int
+) -> tuple[list[bytes], np.ndarray]:
+    """The strings to index, and for each its fragment and the first of its windows there.
+
+    The index takes a round for each byte of its longest string. So fragments are cut at fixed
+    distances from their anchor, into pieces of a few windows. These windows overlap in a long core,
+    and a short label takes its place without changing which windows are equal. A piece whose core
+    no other has is left out.
+    """
+    by_core = defaultdict(list)
+    fragments = zip(*collection.select(["bytes", "lead", "windows"]).to_pydict().values())
+    for fragment, (content, lead, windows) in enumerate(fragments):
+        content = content.replace(bytes([END]), _ZERO_BYTE)
+        for core_start in range(lead % (flank + 1), windows + flank, flank + 1):
+            core_end = core_start + min_bytes - flank
+            first, last = max(core_start - flank, 0), min(core_start, windows - 1)
+            flanks = content[first:core_start], content[core_end : last + min_bytes]
+            by_core[content[core_start:core_end]].append((flanks, (fragment, first)))
+
+    strings, origins = [], []
+    for label, pieces in enumerate(pieces for pieces in by_core.values() if len(pieces) > 1):
+        strings += [(_LABEL % label).join(flanks) for flanks, _ in pieces]
+        origins += [origin for _, origin in pieces]
+    return strings, np.array(origins, np.int64).reshape(-1, 2)
+
+
 def _merge_runs(runs: DataFrame, min_bytes: int) -> DataFrame:
     """Per document, the maximal stretches that repeated windows cover."""
     span = f"struct(int(start) AS start, int(start + windows + {min_bytes - 1}) AS end)"
@@ -263,7 +287,8 @@ def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
     # An anchor begins where the next eight bytes hash lowest, at the leftmost such place.
     heads = np.ndarray(places, "<u8", block + bytes(7), strides=1)
     heads = heads & np.uint64((1 << 8 * min(anchor_bytes, 8)) - 1)
-    best = heads * np.uint64(0x9E3779B97F4A7C15) >> 20 << 20 | np.arange(places, dtype=np.uint64)
+    hashes = (heads * np.uint64(0x9E3779B97F4A7C15) >> 32 + _PLACE_BITS).astype(np.uint32)
+    best = hashes << _PLACE_BITS | np.arange(places, dtype=np.uint32)
     reach = 0
     while reach < slack:
         step = min(reach + 1, slack - reach)
@@ -272,7 +297,7 @@ def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
 
     bounds = np.concatenate([[0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]])
     start, after = bounds[:-1], bounds[1:]
-    anchor = (best[start] & np.uint64((1 << 20) - 1)).astype(np.int64)
+    anchor = (best[start] & (1 << _PLACE_BITS) - 1).astype(np.int64)
     anchor_hashes = _hashes(block, anchor, anchor + anchor_bytes)
     content_hashes = _hashes(block, start, after + (min_bytes - 1))
     return [start, after - start, anchor - start, anchor_hashes, content_hashes]
