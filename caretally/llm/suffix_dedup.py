@@ -95,7 +95,8 @@ def remove_repeats(
             shared = _fragments_sharing_anchors(texts, min_bytes, slack, workspace)
             shapes = workspace.write(_distinct_shapes(shared))
             copied = lookup(shared, shapes.where("copies > 1"), ["anchor", "shape"], how="semi")
-            runs.append(copied.select(*_RUN))
+            runs.append(workspace.write(copied.select(*_RUN)))
+            workspace.release(shared)
             if not slack:
                 break
             differing = workspace.write(_differing_fragments(shapes, texts, min_bytes))
