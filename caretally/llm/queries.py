@@ -170,6 +170,20 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+ALL = (
+    line_quality,
+    quality_scores,
+    toxicity_scores,
+    url_verdicts,
+    simhash_duplicates,
+    repeated_passages,
+    embedding_duplicates,
+    source_mix,
+    best_fit_packing,
+    document_shards,
+)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
