@@ -67,10 +67,13 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.release(*self._own_folders)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`written`, for rows that are needed only within the block."""
+    def write(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """Like :func:`written`, for rows that are needed only within the block.
+
+        Each value of the column ``partition`` gets files of its own, which filters on it can skip.
+        """
         folder = new_folder(self._spark)
-        table = _write_and_read(rows, self._spark, folder)
+        table = _write_and_read(rows, self._spark, folder, partition)
         self._own_folders[table] = folder
         return table
 
@@ -104,6 +107,8 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(
+    rows: DataFrame, spark: SparkSession, path: str, partition: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition)
     return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.rules import Rule
+from caretally.functions.rules import Rule, breaks_any, broken_rules
 from caretally.operators import star
 from caretally.operators.cleaning import split_rows, valid_rows, validity_rules
 from caretally.operators.constraints import load_rules, mark_references
@@ -38,7 +38,7 @@ from caretally.schema import (
     Source,
     StarTable,
 )
-from caretally.scratch import written_for_now
+from caretally.scratch import Workspace, written_for_now
 from caretally.session import in_parallel
 from caretally.sources.store import Snapshot, TableStore, Transaction
 
@@ -100,9 +100,7 @@ def load_star(
 
         def load_in_turn(*tables: StarTable) -> None:
             for table in tables:
-                marked, rules = check_references(facts, table, exports[table.source])
-                with written_for_now(marked, store.spark) as marked:
-                    load_export(facts, table, marked, load_rules(table.source) + rules, load)
+                _load_fact(facts, table, exports[table.source], load)
                 log.info("Wrote %s", table.name)
                 if after_fact:
                     after_fact(table)
@@ -133,15 +131,7 @@ def load_export(
     load: Load = Load(),
 ) -> None:
     """Upsert the rows of an export that keep the rules, and quarantine the others."""
-    accepted, refused = split_rows(rows, rules)
-    refused = refused.select("row_no", *table.source.columns, "reasons")
-    in_parallel(
-        transaction.spark,
-        [
-            partial(merge_versions, transaction, table, accepted, load.exported_on),
-            partial(transaction.replace, load.quarantine_name(table), refused),
-        ],
-    )
+    _store_export(transaction, table, *split_rows(rows, rules), load)
 
 
 def apply_changes(transaction: Transaction, feeds: Mapping[StarTable, DataFrame]) -> None:
@@ -207,6 +197,30 @@ def add_calendar(transaction: Transaction, years: DataFrame) -> None:
     transaction.insert_absent(DIM_DATE, star.calendar(years), ["date_key"])
 
 
+def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame, load: Load) -> None:
+    """Look the references up once, and keep the accepted and the refused rows in separate files."""
+    marked, reference_rules = check_references(transaction, table, rows)
+    rules = load_rules(table.source) + reference_rules
+    with Workspace(transaction.spark) as workspace:
+        marked = marked.withColumn("refused", breaks_any(rules).cast("int"))
+        marked = workspace.write(marked, partition="refused")
+        refused = marked.where("refused = 1").withColumn("reasons", broken_rules(rules))
+        _store_export(transaction, table, marked.where("refused = 0"), refused, load)
+
+
+def _store_export(
+    transaction: Transaction, table: StarTable, accepted: DataFrame, refused: DataFrame, load: Load
+) -> None:
+    refused = refused.select("row_no", *table.source.columns, "reasons")
+    in_parallel(
+        transaction.spark,
+        [
+            partial(merge_versions, transaction, table, accepted, load.exported_on),
+            partial(transaction.replace, load.quarantine_name(table), refused),
+        ],
+    )
+
+
 def _create(transaction: Transaction, table: StarTable) -> None:
     if table in FACTS:
         transaction.create(table.name, table.columns, MONTH, [table.source.key])

@@ -198,6 +198,15 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def lose_executor_state(spark) -> None:
+    """Drop every shuffle output and cached block, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     """Change session settings for the length of a block."""

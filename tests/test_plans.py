@@ -16,7 +16,15 @@ from caretally.plans import processing, visits
 from caretally.schema import ALLOCATIONS, AS_OF, CLAIMS, CLIENTS, EXCEPTIONS, FUNDERS, VISITS
 from caretally.sources.store import TableStore
 from caretally.streaming.matching import MATCH_MICROS, matching_pairs
-from tests.support import assert_matches_sql, final_plan, frame, plan_of, settings, values
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    frame,
+    lose_executor_state,
+    plan_of,
+    settings,
+    values,
+)
 
 QUERIES = {
     name: job
@@ -114,13 +122,7 @@ def test_the_changes_of_one_busy_visit_are_matched_by_many_tasks(spark):
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)
     result.collect()
-
-    context = spark.sparkContext._jsc
-    executor = context.sc().env()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached in context.getPersistentRDDs():
-        executor.blockManager().master().removeRdd(cached, True)
-
+    lose_executor_state(spark)
     assert_matches_sql(result, name, awkward_dir)
 
 
