@@ -14,12 +14,13 @@ import pytest
 
 import corpus_pipeline
 from caretally.llm import queries
+from caretally.llm.__main__ import main
 from caretally.scratch import written
 from tests.llm.corpus import documents, prose, with_clashes, words
 from tests.llm.test_packing import count_sound_sequences
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_suffix_dedup import brute_force
-from tests.support import area_under_roc, mapping, values
+from tests.support import area_under_roc, lose_executor_state, mapping, values
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +134,16 @@ def test_an_empty_corpus_goes_through_the_pipeline(spark, planted_dir, tmp_path)
         nothing = queries.read_table(spark, planted_dir, name).limit(0)
         nothing.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.simhash_duplicates])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = sorted(result.collect())
+    lose_executor_state(spark)
+    assert sorted(result.collect()) == before
+
+
+def test_a_query_is_run_from_the_command_line(spark, small_dir, texts, tmp_path):
+    main(["line_quality", small_dir, str(tmp_path / "result")])
+    assert values(spark.read.parquet(str(tmp_path / "result")), "doc_id") == sorted(texts)
