@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,9 @@ from caretally.llm.rows import text_or_empty
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_PER_CALL = 256
+_BYTES_PER_STEP = 8 << 20
+# A worker remembers the ids of the first words that it meets, up to about this size.
+_REMEMBERED_BYTES = 32 << 20
 
 # Marks that often trail a word, and a word of one token that next to no text contains.
 _TRAILING_MARKS = ".,;:!?%$&*#"
@@ -41,20 +44,22 @@ def token_pieces(
 
     ``tokenizer_file`` is a file of the tokenizers library; only the submitting machine needs it.
     Set ``uncased_words`` for a tokenizer that ignores case and white space and encodes every run of
-    letters by itself. The ids are the same, but a batch's distinct words are encoded only once.
+    letters by itself. The ids are the same, but a worker seldom encodes a word twice.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast value between tasks, and with it the encoder.
+    kept = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = None
+        encoder = kept.value.setdefault("encoder", _Encoder(kept.value["definition"]))
+        encode = encoder.word_by_word if uncased_words else encoder.whole_texts
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            encode = _encode_distinct_words if uncased_words else _encode_texts
-            yield _cut(batch["doc_id"], encode(tokenizer, batch["text"]), end_id, max_length)
+            step = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BYTES_PER_STEP
+            for start, rows in zip(*np.unique(step, return_index=True, return_counts=True)[1:]):
+                doc_ids, texts = batch.slice(start, rows).columns
+                yield _cut(doc_ids, encode(texts), end_id, max_length)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
     return texts.toDF("doc_id", "text").mapInArrow(encode_all, _PIECES)
@@ -82,49 +87,66 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_length: int)
     )
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    def encode(block: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(block, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+class _Encoder:
+    """A tokenizer and the words that it has encoded."""
 
-    return _in_blocks(texts, encode)
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+        self._known = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Tokenizer.from_str(self._definition)
 
-def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    def encode_spellings(words: pa.Array) -> pa.ListArray:
+    def whole_texts(self, texts: pa.Array) -> pa.ListArray:
+        return _in_blocks(texts, lambda block: pa.array(self._encode(block), _ID_LISTS))
+
+    def word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        return _per_distinct_word(texts, self._spellings)
+
+    def _spellings(self, words: pa.Array) -> pa.ListArray:
         """'Word,' and 'word.' come down to the same word and a mark."""
         is_plain = pc.ascii_is_alpha(pc.ascii_rtrim(words, _TRAILING_MARKS))
         words = pc.if_else(is_plain, pc.ascii_lower(words), words)
         words = pc.replace_substring_regex(words, rf"([a-zà-ö])([{_TRAILING_MARKS}])", r"\1 \2")
-        return _word_by_word(words, partial(_encode_words, tokenizer))
+        return _per_distinct_word(words, self._recall_or_encode)
+
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        known_words, known_ids = self._known
+        words = words.cast(pa.string())
+        wanted_at = pc.index_in(known_words, words)
+        place = np.full(len(words), -1)
+        place[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
+        new_words = words.filter(place < 0)
+        place[place < 0] = len(known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([known_ids, _in_blocks(new_words, self._encode_joined)])
+        if known_words.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([known_words, new_words]), ids
+        return ids.take(place)
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text, which is quicker than one by one, and part their ids again."""
+        ids = np.array(*self._encode([f" {_SEPARATOR} ".join([*words, ""])]), np.uint32)
+        ends = np.flatnonzero(ids == ids[-1])
+        if len(ends) != len(words):
+            return pa.array(self._encode(words), _ID_LISTS)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
-    return _word_by_word(texts, encode_spellings)
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
-def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+def _per_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     words = pc.ascii_split_whitespace(texts)
     distinct = words.flatten().dictionary_encode()
     ids = encode(distinct.dictionary).take(distinct.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Encode many words as one text, which is quicker than one by one, and part their ids again."""
-    (separator_id,) = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-
-    def encode(block: list[str]) -> pa.ListArray:
-        text = f" {_SEPARATOR} ".join([*block, ""])
-        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(ids == separator_id)
-        if len(ends) != len(block):
-            return _encode_texts(tokenizer, pa.array(block))
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-
-    return _in_blocks(words, encode)
-
-
 def _in_blocks(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
     starts = range(0, len(texts), _TEXTS_PER_CALL)
     blocks = [encode(texts.slice(start, _TEXTS_PER_CALL).to_pylist()) for start in starts]
