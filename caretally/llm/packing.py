@@ -157,9 +157,10 @@ def _sweep(ranges: DataFrame) -> DataFrame:
     schema = "range int, size bigint, is_gap boolean, first bigint, carry bigint"
     carries = literal_rows(ranges.sparkSession, carries, schema)
 
-    # Gaps lie at depths from 1, so a piece that finds the stack empty follows none.
+    # Gaps lie at depths from 1. A piece that finds the stack empty gets a level to itself.
     depth_of_row = F.expr("if(is_gap, carry + (rank - first) + 1, carry - (rank - first))")
-    gap_taken = F.lag("sequence_id").over(Window.partitionBy(depth_of_row).orderBy("rank"))
+    level = F.when(depth_of_row > 0, depth_of_row).otherwise(-F.col("rank"))
+    gap_taken = F.lag("sequence_id").over(Window.partitionBy(level).orderBy("rank"))
     sequence_id = F.when(F.col("is_gap"), F.col("sequence_id")).otherwise(gap_taken)
     return (
         ranges.join(F.broadcast(carries), stretch)
