@@ -35,6 +35,7 @@ from caretally.schema import (
     FACTS,
     FED_FACTS,
     FUNDERS,
+    MONTH,
     REPORT_YEAR,
     STAR_TABLES,
     VISITS,
@@ -241,7 +242,7 @@ def _load_table(
 ) -> DataFrame:
     with TableStore(spark, output_dir).transaction() as stored:
         warehouse.load_export(stored, table, Sources(spark, source_dir).raw(table.source), rules)
-    return stored.read(table.name)
+    return stored.read(table.name).drop(MONTH)
 
 
 def _load_with_changes(
