@@ -9,6 +9,7 @@ of short strings, in a way that keeps equal windows together:
    Consecutive windows that pick the same place form a *fragment*. Equal windows have equal anchors.
 2. A fragment whose anchor occurs once holds no repeat. Copies of a fragment are repeats throughout,
    and one of them stands for all from here on. Both facts come from shuffling hashes, not text.
+   Periodic text has a fragment for each period; those are folded into a few rows beforehand.
 3. The differing fragments around each anchor are indexed by :mod:`caretally.llm.collection_bwt`,
    many anchors to a collection, and the common prefixes tell which of their windows are repeated.
 4. An anchor with too many differing fragments for one collection, as at the edges of a very common
@@ -159,7 +160,7 @@ def _fragments_sharing_anchors(
 
 
 def _distinct_shapes(fragments: DataFrame) -> DataFrame:
-    """One fragment of each content, with the number of its ``copies``."""
+    """The first fragment of each content, with ``copies`` above 1 if it occurs again."""
     first = F.min(F.struct(*_TEXT, *_PLACE)).alias("first")
     shapes = fragments.groupBy("anchor", "shape").agg(F.count("*").alias("copies"), first)
     return shapes.select("anchor", "shape", "copies", "first.*")
@@ -301,7 +302,22 @@ def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
     anchor = (best[start] & (1 << _PLACE_BITS) - 1).astype(np.int64)
     anchor_hashes = _hashes(block, anchor, anchor + anchor_bytes)
     content_hashes = _hashes(block, start, after + (min_bytes - 1))
-    return [start, after - start, anchor - start, anchor_hashes, content_hashes]
+    rows = _rows_needed(anchor_hashes, content_hashes)
+    windows = np.append(start[rows[1:]], len(best)) - start[rows]
+    return [start[rows], windows, (anchor - start)[rows], anchor_hashes[rows], content_hashes[rows]]
+
+
+def _rows_needed(anchors: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """The fragments of a block that get a row. Each row takes the windows up to the next one.
+
+    The first two copies of a fragment prove it repeated, so later ones are known to go. Where
+    those adjoin, as in a line of dashes or a phrase said over and over, one row removes them all.
+    """
+    order = np.lexsort([anchors, shapes])
+    later, earlier = order[2:], order[:-2]
+    is_proven = np.zeros(len(order), bool)
+    is_proven[later] = (shapes[later] == shapes[earlier]) & (anchors[later] == anchors[earlier])
+    return np.flatnonzero(np.append(True, ~(is_proven[1:] & is_proven[:-1])))
 
 
 def _hashes(block: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretally.llm.collection_bwt import build_index
-from caretally.llm.suffix_dedup import kept_text, remove_repeats
+from caretally.llm.suffix_dedup import _cut, kept_text, remove_repeats
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashes
 from tests.support import mapping
 
@@ -77,6 +77,28 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark, size, per_anchor):
     assert keeps_clashing_columns(found)
 
 
+@pytest.mark.parametrize("period", [b"-", b"buy now ", b"=" * 30 + b"\n"])
+def test_periodic_text_gives_no_more_rows_for_being_longer(period):
+    short, long = (period * (size // len(period)) for size in (3000, 30_000))
+    start, windows, *_ = _cut(long, 400, 192)
+    assert len(start) == len(_cut(short, 400, 192)[0])
+    assert [*start, len(long) - 399] == [0, *np.cumsum(windows)]
+
+
+def test_periodic_stretches_go_and_the_text_around_them_stays(spark):
+    chance = random.Random(5)
+    texts = ["-" * 70_000 + "!" + "-" * 399]
+    for size in (1, 2, 9, 31, 192, 193, 194, 450):
+        period = prose(chance, 120)[:size]
+        stretches = [(period * 3000)[:length] for length in (399 + size, 400 + size, 3000)]
+        texts += [prose(chance, 70) + stretch + prose(chance, 70) for stretch in stretches]
+        texts.append(prose(chance, 5).join([stretches[-1]] * 2) + prose(chance, 70))
+
+    found = remove_repeats(documents(spark, enumerate(texts)), 400).orderBy("doc_id").collect()
+
+    assert [(row.removed, row.kept_bytes) for row in found] == brute_force(texts, 400)
+
+
 def test_the_kept_text_has_only_whole_characters(spark):
     # é and è share their first byte, and é and © their last.
     texts = ["1é shared part é2", "3© shared part è4", None, "\ufffd alone"]
