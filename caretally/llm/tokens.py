@@ -60,6 +60,8 @@ def token_pieces(
             for start, rows in zip(*np.unique(step, return_index=True, return_counts=True)[1:]):
                 doc_ids, texts = batch.slice(start, rows).columns
                 yield _cut(doc_ids, encode(texts), end_id, max_length)
+        # The worker lives on, and Arrow would keep what it has freed through all later stages.
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
     return texts.toDF("doc_id", "text").mapInArrow(encode_all, _PIECES)
