@@ -114,7 +114,9 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int, cell_rows: in
             cells = workspace.write(_split(lookup(cells, crowded, "cell", ["blocks"], how="inner")))
         by_cell = union_all([*settled, cells]).repartition("cell").sortWithinPartitions("cell")
         link = partial(_link_cells, max_distance=max_distance)
-        return connected_components(by_cell.mapInArrow(link, "node bigint, root bigint"))
+        # Finding components runs Python too. In one stage, each task would need two workers.
+        links = workspace.write(by_cell.mapInArrow(link, "node bigint, root bigint"))
+        return connected_components(links)
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
