@@ -3,13 +3,20 @@
 Each stage takes a session, what the stage before it kept, and the corpus folder. Its result is
 written as Parquet to the shared folder and read again, so a failure repeats only that stage's
 tasks. All stages but the last return the columns of their input.
+
+Every stage reads texts of any length to their end, and gives no rows for an empty table. Further
+columns may have any name, even one that an operator adds: they decide nothing and stay unchanged.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.folders import Folder
 from caretally.llm import queries
 from caretally.llm.mixing import mixed
 from caretally.llm.packing import pack
@@ -20,14 +27,22 @@ from caretally.scratch import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. If no document has a label, all stay."""
+    """Drop what the quality classifier rejects. If no document has a label, all stay.
+
+    Only the text is judged, a null one as empty, so repeated rows stay or go together. A score at
+    the threshold stays. A row with a null id is judged like any other, but never learned from.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     scored = queries.with_quality_scores(_beside_own(docs, "doc_id", "text"), labels)
     return scored.where(F.col("score") >= queries.QUALITY_SCORE).select("own.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates or repeated rows, keep one row with the smallest id."""
+    """Of each group of near duplicates or repeated rows, keep one row with the smallest id.
+
+    A null id comes after all others, and a hash of the text decides between equal ids. Null, empty
+    and blank texts are copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -35,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages that occur twice, and bring ``n_chars`` of shortened texts up to date.
 
     A document of which the cuts leave nothing goes. One that came null or empty stays as it is.
+    Ids make no difference: repeated rows repeat each other, and go unless shorter than a passage.
     """
     others = columns_except(docs, ["text"])
     texts = docs.select("doc_id", "text", F.struct(*named(others)).alias("own"))
@@ -52,7 +68,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: each row comes as often as the mix takes it."""
+    """Bring the sources to their weights: each row comes as often as the mix takes it.
+
+    Null is a source of its own, and a null or empty text costs no words. Repeated rows all count,
+    and are taken equally often. Tied draws go by id, so reruns agree.
+    """
     plan = queries.mix_plan(_beside_own(docs, "doc_id", "text", "source"))
     return mixed(plan).select("own.*")
 
@@ -60,6 +80,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats included, its token ``ids`` and its place.
 
+    A null or empty text gives the end id alone, and a null id stays null. Pieces of equal length
+    are placed in input order. Of the input's columns, only ``doc_id`` is carried over.
     :func:`caretally.llm.packing.assemble_sequences` turns the result into one row per sequence.
     """
     packed = pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
@@ -86,6 +108,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return results.keep(docs)
 
 
+def run_or_resume(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep every stage's result in ``output_dir``, and return all by name.
+
+    A stage is finished once a small file names the folder with its rows. A job that was broken off
+    thus goes on after its last finished stage, and what it left half written is never read. An
+    output folder serves one corpus folder, which must not change between the attempts.
+    """
+    output, results = Folder(spark, output_dir), {}
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        receipt = f"_finished/{name}.json"
+        if not output.exists(receipt):
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(output.path(attempt))
+            output.publish_text(receipt, json.dumps({"corpus": sf_dir, "folder": attempt}))
+        finished = json.loads(output.read_text(receipt))
+        if finished["corpus"] != sf_dir:
+            raise ValueError(f"{output_dir} holds results for {finished['corpus']}, not {sf_dir}")
+        docs = results[name] = spark.read.parquet(output.path(finished["folder"]))
+    return results
+
+
 def _beside_own(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator reads, beside the whole row as ``own``, safe from added columns."""
     return docs.select(*needed, F.struct(*named(columns_except(docs, []))).alias("own"))
