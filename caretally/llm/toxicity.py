@@ -15,15 +15,16 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.lexicon import FuzzyLexicon
 from caretally.llm.rows import per_value, text_or_empty
+from caretally.operators.joins import lookup
 from caretally.scratch import Workspace
 
 # A word may hide a letter behind a digit or a symbol.
@@ -44,6 +45,8 @@ _PRIOR_CLEAN = 2.5
 # The share of a term's abusive uses that is assumed to be misspelled.
 _MISSPELLED_SHARE = 0.02
 _SEED_WEIGHT = 0.9
+# A batch of candidates is full once they occur in so many toxic examples between them.
+_USES_PER_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -137,38 +140,39 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity_model(
     examples: DataFrame,
     *,
-    max_terms: int = 5000,
+    words_per_batch: int = 5000,
     min_precision: float = 0.7,
     seed_terms: Iterable[str] = (),
 ) -> ToxicityModel:
     """Learn a lexicon from the bounded result of :func:`~caretally.llm.examples.training_examples`.
 
-    Terms are chosen among the ``max_terms`` most frequent words whose documents are toxic at a rate
-    of ``min_precision`` or more. ``seed_terms`` are added whatever the examples say. Without toxic
-    examples the lexicon has only those.
+    Terms are chosen among all words whose documents are toxic at a rate of ``min_precision`` or
+    more. Examples with the same label and the same set of words are copies, and count once.
+    ``seed_terms`` are added whatever the examples say. Without toxic examples the lexicon has only
+    those. ``words_per_batch`` bounds what is collected at a time, and does not change the result.
     """
+    if words_per_batch < 1:
+        raise ValueError("words_per_batch must be at least 1")
     with Workspace(examples.sparkSession) as workspace:
         distinct = per_value(_distinct_words, F.col("text"), "string")
-        examples = workspace.write(examples.select("doc_id", "label", distinct.alias("words")))
+        examples = workspace.write(
+            examples.select("doc_id", "label", distinct.alias("words"))
+            .groupBy("label", "words")
+            .agg(F.min("doc_id").alias("doc_id"))
+        )
         uses = examples.selectExpr("doc_id", "label", "explode(split(words, ' ')) AS word")
         tallies = [F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)]
         toxic, clean = examples.agg(*tallies).first()
         counts = workspace.write(
             uses.where("word != ''").groupBy("word").agg(*tallies).toDF("word", "toxic", "clean")
         )
-        candidates = (
-            counts.where(f"toxic >= 2 AND toxic >= {min_precision} * (toxic + clean)")
-            .orderBy(F.desc("toxic"), "word")
-            .limit(max_terms)
-        )
+        candidates = counts.where(f"toxic >= 2 AND toxic >= {min_precision} * (toxic + clean)")
         evidence = (
-            uses.where("label = 1")
-            .join(F.broadcast(candidates), "word")
+            lookup(uses.where("label = 1"), candidates, "word", ["clean"], how="inner")
             .groupBy("word", "clean")
-            .agg(F.collect_list("doc_id"))
-            .collect()
+            .agg(F.collect_list("doc_id").alias("doc_ids"))
         )
-        weights, explained = _choose_terms(evidence, min_precision)
+        weights, explained = _choose_terms(evidence, min_precision, words_per_batch, workspace)
         weights.update({term.lower(): _SEED_WEIGHT for term in seed_terms})
         trust, innocent = _study_neighbours(counts, weights)
     missed = toxic - explained
@@ -176,32 +180,67 @@ def fit_toxicity_model(
 
 
 def _distinct_words(text: str) -> str:
-    return " ".join(set(_WORD.findall(text.lower())))
+    return " ".join(sorted(set(_WORD.findall(text.lower()))))
 
 
-def _choose_terms(evidence: Sequence[tuple], min_precision: float) -> tuple[dict[str, float], int]:
+def _choose_terms(
+    evidence: DataFrame, min_precision: float, words_per_batch: int, workspace: Workspace
+) -> tuple[dict[str, float], int]:
     """Pick terms greedily; return their weights and how many toxic examples they occur in.
 
     An example counts half as much for each term already picked from it. So words that merely stand
-    next to real terms, or in many copies of one toxic text, run out of support.
+    next to real terms, or in many near copies of one toxic text, run out of support.
+
+    Support only falls, so a batch can be picked from for as long as it beats the best word outside
+    it. Then the support of all remaining words is computed anew, until none qualifies.
     """
-    doc_ids = np.unique([doc_id for _, _, ids in evidence for doc_id in ids])
-    places = {word: np.searchsorted(doc_ids, sorted(ids)) for word, _, ids in evidence}
-    unexplained = np.ones(len(doc_ids))
-    queue = [(clean - len(ids), word, clean) for word, clean, ids in evidence]
-    heapq.heapify(queue)
-    weights = {}
-    while queue:
-        _, word, clean = heapq.heappop(queue)
-        support = unexplained[places[word]].sum()
-        if support <= 1 or support < min_precision * (support + clean):
-            continue
-        if queue and (clean - support, word, clean) > queue[0]:
-            heapq.heappush(queue, (clean - support, word, clean))
-            continue
-        weights[word] = float(support / (support + clean + _PRIOR_CLEAN))
-        unexplained[places[word]] /= 2
-    return weights, int((unexplained < 1).sum())
+    weights, picks = {}, Counter()
+    remaining = workspace.write(evidence.withColumn("support", F.size("doc_ids").cast("double")))
+    while True:
+        queue, rival = _best_candidates(remaining, words_per_batch)
+        heapq.heapify(queue)
+        picked = []
+        while queue and (rival is None or queue[0] < rival):
+            rank, word, clean, doc_ids = heapq.heappop(queue)
+            support = _support(picks, doc_ids)
+            if not _qualifies(support, clean, min_precision):
+                continue
+            if clean - support > rank:
+                heapq.heappush(queue, (clean - support, word, clean, doc_ids))
+                continue
+            weights[word] = support / (support + clean + _PRIOR_CLEAN)
+            picks.update(doc_ids)
+            picked.append(word)
+        if rival is None:
+            return weights, len(picks)
+        earlier = remaining
+        remaining = workspace.write(
+            earlier.where(~F.col("word").isin(picked))
+            .withColumn("support", per_value(partial(_support, picks), F.col("doc_ids"), "double"))
+            .where(_qualifies(F.col("support"), F.col("clean"), min_precision))
+        )
+        workspace.release(earlier)
+
+
+def _best_candidates(candidates: DataFrame, count: int) -> tuple[list[tuple], tuple | None]:
+    """A batch of the best candidates, and the rank and word of the next one if there is any."""
+    ranked = candidates.selectExpr("clean - support AS rank", "word", "clean", "doc_ids")
+    best = ranked.select("rank", "word", F.size("doc_ids")).orderBy("rank", "word").take(count + 1)
+    fitting = bisect_right(list(accumulate(uses for *_, uses in best)), _USES_PER_BATCH)
+    count = min(count, fitting + 1)
+    rival = best[count][:2] if count < len(best) else None
+    if rival:
+        rank, word = F.col("rank"), F.col("word")
+        ranked = ranked.where((rank < rival[0]) | ((rank == rival[0]) & (word < rival[1])))
+    return [tuple(row) for row in ranked.collect()], rival
+
+
+def _support(picks: Counter[int], doc_ids: Iterable[int]) -> float:
+    return math.fsum(0.5 ** picks[doc_id] for doc_id in doc_ids)
+
+
+def _qualifies(support: float | Column, clean: int | Column, min_precision: float) -> bool | Column:
+    return (support > 1) & (support >= min_precision * (support + clean))
 
 
 def _study_neighbours(

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from caretally.llm import toxicity
 from caretally.llm.lexicon import FuzzyLexicon, allowed_edits
 from caretally.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashes
@@ -69,6 +70,34 @@ def test_the_lexicon_is_learned_from_labels(spark):
     assert model.judge(prose(chance, 300))[0] < 0.5 < model.judge("a nitwlt")[0]
 
 
+@pytest.mark.parametrize(("ending", "rant_terms"), [("", 0), (" post{}", 8)])
+def test_a_long_text_in_many_copies_does_not_crowd_out_the_insults(spark, ending, rant_terms):
+    rant = " ".join(f"rare{n}" for n in range(6000))
+    rows = [(n, f"what a day {n}", 0) for n in range(300)]
+    rows += [(n, f"what a {INSULTS[n % 3]} {n}", 1) for n in range(300, 390)]
+    rows += [(n, rant + ending.format(n), 1) for n in range(400, 600)]
+
+    model = fit_toxicity_model(documents(spark, rows, "label int"))
+
+    assert all(model.judge(f"such a {insult}")[0] > 0.5 for insult in INSULTS)
+    assert len(model.weights) == len(INSULTS) + rant_terms
+    assert model.judge("such a day")[0] < 0.5
+
+
+def test_the_size_of_a_batch_does_not_change_the_model(spark, monkeypatch):
+    chance = random.Random(0)
+    vocabulary = [f"{letter}{n}" for letter in "aéя" for n in range(5)]
+    rows = [(n, " ".join(chance.sample(vocabulary, 4)), int(n < 24)) for n in range(27)]
+    examples = documents(spark, rows, "label int")
+
+    at_once = fit_toxicity_model(examples)
+
+    assert len(at_once.weights) > 3
+    assert fit_toxicity_model(examples, words_per_batch=3) == at_once
+    monkeypatch.setattr(toxicity, "_USES_PER_BATCH", 1)
+    assert fit_toxicity_model(examples) == at_once
+
+
 def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark):
     rows = [(1, None), (None, ""), (None, ""), (2, "fine " * 200_000 + "clod")]
     found = score_toxicity(with_clashes(documents(spark, rows), "score"), MODEL).collect()
