@@ -17,13 +17,16 @@ of short strings, in a way that keeps equal windows together:
    an anchor is the whole window, so nothing is left over.
 
 Fragments count as copies if they agree in two 64-bit hashes. Everything else compares bytes.
+
+Windows of ``min_words`` words go through the first two steps as well. Their differing fragments are
+then cut into single windows, which the same hashes settle without an index.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -48,6 +51,7 @@ _WINDOWS_PER_STRING = 32
 _PLACE_BITS = 15
 _BYTES_PER_BLOCK = (1 << _PLACE_BITS) - max(_SLACKS)
 _FRAGMENTS_PER_BATCH = 1 << 16
+_IS_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
 
 # A fragment lies in the text that begins at byte ``base`` of its document. It begins at ``start``
 # in the document, holds so many ``windows``, and has ``lead`` bytes before its anchor.
@@ -55,6 +59,8 @@ _TEXT = [*DOCUMENT_KEY, "base"]
 _PLACE = ["start", "windows", "lead"]
 _FRAGMENT = [*_TEXT, *_PLACE, "anchor", "shape"]
 _RUN = [*DOCUMENT_KEY, "start", "windows"]
+# Gives the place and the two hashes of a text's fragments, block by block.
+_Cutter = Callable[[bytes], Iterator[list[np.ndarray]]]
 
 # UTF-8 never uses the two highest byte values. One stands in for the zero byte, which ends a string
 # in the index. The other begins a label, which stands in for an anchor.
@@ -66,6 +72,7 @@ def remove_repeats(
     documents: DataFrame,
     min_bytes: int,
     *,
+    min_words: int | None = None,
     fragments_per_anchor: int = 256,
     in_memory: bool = False,
 ) -> DataFrame:
@@ -74,8 +81,11 @@ def remove_repeats(
     Elsewhere may be in the same document, and overlapping. Every occurrence goes, the first too.
     Strings never cross documents, and are judged on the input, not on what is left.
 
+    With ``min_words``, every run of so many words that also starts elsewhere goes too, however few
+    bytes it has. Words are separated by ASCII white space, whose kind and amount do not matter.
+
     Adds ``removed``, the maximal removed runs as byte positions ``start`` and ``end`` (exclusive),
-    and ``kept_bytes``, the rest joined together. Texts shorter than ``min_bytes`` stay whole, and
+    and ``kept_bytes``, the rest joined together. Texts shorter than a passage stay whole, and
     a null text gives no bytes. Repeated rows repeat each other, so long ones lose everything.
 
     ``fragments_per_anchor`` bounds a task's groups, and does not change the result. The index files
@@ -84,6 +94,8 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     spark = documents.sparkSession
     key = document_key()
     texts = documents.select(
@@ -92,12 +104,14 @@ def remove_repeats(
     folder = None if in_memory else _index_folder(spark)
     with Workspace(spark) as workspace, freeing_shuffles(spark):
         runs = []
+        if min_words:
+            # Merging adds the rest of a run's last window, which these lengths already include.
+            passages = _repeated_words(texts, min_words, workspace)
+            runs.append(passages.withColumn("windows", F.col("windows") - (min_bytes - 1)))
         for slack in sorted({min(slack, min_bytes // 2) for slack in _SLACKS}, reverse=True):
-            shared = _fragments_sharing_anchors(texts, min_bytes, slack, workspace)
-            shapes = workspace.write(_distinct_shapes(shared))
-            copied = lookup(shared, shapes.where("copies > 1"), ["anchor", "shape"], how="semi")
-            runs.append(workspace.write(copied.select(*_RUN)))
-            workspace.release(shared)
+            cut = partial(_byte_fragments, min_bytes=min_bytes, slack=slack)
+            shapes, copied = _settle_copies(texts, cut, workspace)
+            runs.append(copied)
             if not slack:
                 break
             differing = workspace.write(_differing_fragments(shapes, texts, min_bytes))
@@ -148,11 +162,32 @@ def _remains(content: Column) -> Column:
     return F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
 
 
-def _fragments_sharing_anchors(
-    texts: DataFrame, min_bytes: int, slack: int, workspace: Workspace
-) -> DataFrame:
-    cut = partial(_cut_texts, min_bytes=min_bytes, slack=slack)
-    fragments = workspace.write(texts.mapInArrow(cut, _all_bigint(_FRAGMENT)))
+def _repeated_words(texts: DataFrame, min_words: int, workspace: Workspace) -> DataFrame:
+    """The stretches that repeated windows of words cover, with their bytes as ``windows``."""
+    cut = partial(_word_fragments, min_words=min_words, slack=min(max(_SLACKS), min_words // 2))
+    shapes, copied = _settle_copies(texts, cut, workspace)
+    differing = _differing_fragments(shapes, texts, min_bytes=1)
+    differing = workspace.write(differing.selectExpr(*DOCUMENT_KEY, "start AS base", "bytes"))
+    windows, repeated = _settle_copies(differing, partial(cut, slack=0), workspace)
+    workspace.release(shapes, differing, windows)
+    return copied.union(repeated)
+
+
+def _settle_copies(
+    texts: DataFrame, cut: _Cutter, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct fragments around shared anchors, and the runs of all that have a copy."""
+    shared = _fragments_sharing_anchors(texts, cut, workspace)
+    shapes = workspace.write(_distinct_shapes(shared))
+    copied = lookup(shared, shapes.where("copies > 1"), ["anchor", "shape"], how="semi")
+    runs = workspace.write(copied.select(*_RUN))
+    workspace.release(shared)
+    return shapes, runs
+
+
+def _fragments_sharing_anchors(texts: DataFrame, cut: _Cutter, workspace: Workspace) -> DataFrame:
+    cut_all = partial(_cut_texts, cut=cut)
+    fragments = workspace.write(texts.mapInArrow(cut_all, _all_bigint(_FRAGMENT)))
     shared = fragments.groupBy("anchor").count().where("count > 1")
     sharing = workspace.write(lookup(fragments, shared, "anchor", how="semi"))
     workspace.release(fragments)
@@ -259,19 +294,14 @@ def _merge_runs(runs: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _cut_texts(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, slack: int
-) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Iterator[pa.RecordBatch], cut: _Cutter) -> Iterator[pa.RecordBatch]:
     """Describe the fragments of all texts. Long texts go block by block, to bound memory."""
     held, count = [], 0
     for batch in batches:
         for *key, base, content in zip(*batch.select(_TEXT).to_pydict().values(), batch["bytes"]):
-            content = content.as_py()
-            for offset in range(0, len(content) - min_bytes + 1, _BYTES_PER_BLOCK):
-                block = content[offset : offset + _BYTES_PER_BLOCK + min_bytes - 1]
-                start, *rest = _cut(block, min_bytes, slack)
+            for start, *rest in cut(content.as_py()):
                 fragments = np.empty((len(_FRAGMENT), len(start)), np.int64)
-                for row, values in enumerate([*key, base, start + base + offset, *rest]):
+                for row, values in enumerate([*key, base, start + base, *rest]):
                     fragments[row] = values
                 held.append(fragments)
                 count += len(start)
@@ -282,15 +312,56 @@ def _cut_texts(
         yield pa.record_batch(list(np.hstack(held)), _FRAGMENT)
 
 
+def _byte_fragments(content: bytes, min_bytes: int, slack: int) -> Iterator[list[np.ndarray]]:
+    for offset in range(0, len(content) - min_bytes + 1, _BYTES_PER_BLOCK):
+        block = content[offset : offset + _BYTES_PER_BLOCK + min_bytes - 1]
+        start, *rest = _cut(block, min_bytes, slack)
+        yield [start + offset, *rest]
+
+
+def _word_fragments(content: bytes, min_words: int, slack: int) -> Iterator[list[np.ndarray]]:
+    """Fragments of windows of words. Places are in bytes, and ``windows`` is the whole length."""
+    in_word = np.frombuffer((b" %b " % content).translate(_IS_IN_WORD), bool)
+    words = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+    for offset in range(0, len(words) - min_words + 1, _BYTES_PER_BLOCK):
+        begins, ends = words[offset : offset + _BYTES_PER_BLOCK + min_words - 1].T
+        block = b" ".join(content[begins[0] : ends[-1]].split()) + b" "
+        places = np.append(0, np.cumsum(ends - begins + 1))
+        anchor_words = min_words - slack
+        heads = _heads(block, 2 * anchor_words)[places[:-anchor_words]]
+        start, after, anchor = _pick_anchors(heads, slack)
+        # Without its last space, so that the two hashes differ where an anchor is a whole window.
+        anchors = _hashes(block, places[anchor], places[anchor + anchor_words] - 1)
+        shapes = _hashes(block, places[start], places[after + (min_words - 1)])
+        # Windows of one word do not overlap, so folding them would take the white space between.
+        rows = _rows_needed(anchors, shapes) if min_words > 1 else np.arange(len(start))
+        first = begins[start[rows]]
+        end = ends[np.append(start[rows[1:]], after[-1]) + (min_words - 2)]
+        yield [first, end - first, begins[anchor[rows]] - first, anchors[rows], shapes[rows]]
+
+
 def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
     """Start, windows, lead, anchor hash and content hash of the fragments of a block."""
     anchor_bytes = min_bytes - slack
-    places = len(block) - anchor_bytes + 1
+    start, after, anchor = _pick_anchors(_heads(block, anchor_bytes), slack)
+    anchor_hashes = _hashes(block, anchor, anchor + anchor_bytes)
+    content_hashes = _hashes(block, start, after + (min_bytes - 1))
+    rows = _rows_needed(anchor_hashes, content_hashes)
+    windows = np.append(start[rows[1:]], after[-1]) - start[rows]
+    return [start[rows], windows, (anchor - start)[rows], anchor_hashes[rows], content_hashes[rows]]
+
+
+def _heads(block: bytes, anchor_bytes: int) -> np.ndarray:
+    """Up to eight leading bytes of each string of ``anchor_bytes`` bytes, as a number."""
+    heads = np.ndarray(len(block) - anchor_bytes + 1, "<u8", block + bytes(7), strides=1)
+    return heads & np.uint64((1 << 8 * min(anchor_bytes, 8)) - 1)
+
+
+def _pick_anchors(heads: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each fragment its first window, the one after its last, and the place of its anchor."""
     # An anchor begins where the next eight bytes hash lowest, at the leftmost such place.
-    heads = np.ndarray(places, "<u8", block + bytes(7), strides=1)
-    heads = heads & np.uint64((1 << 8 * min(anchor_bytes, 8)) - 1)
     hashes = (heads * np.uint64(0x9E3779B97F4A7C15) >> 32 + _PLACE_BITS).astype(np.uint32)
-    best = hashes << _PLACE_BITS | np.arange(places, dtype=np.uint32)
+    best = hashes << _PLACE_BITS | np.arange(len(heads), dtype=np.uint32)
     reach = 0
     while reach < slack:
         step = min(reach + 1, slack - reach)
@@ -299,12 +370,7 @@ def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
 
     bounds = np.concatenate([[0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]])
     start, after = bounds[:-1], bounds[1:]
-    anchor = (best[start] & (1 << _PLACE_BITS) - 1).astype(np.int64)
-    anchor_hashes = _hashes(block, anchor, anchor + anchor_bytes)
-    content_hashes = _hashes(block, start, after + (min_bytes - 1))
-    rows = _rows_needed(anchor_hashes, content_hashes)
-    windows = np.append(start[rows[1:]], len(best)) - start[rows]
-    return [start[rows], windows, (anchor - start)[rows], anchor_hashes[rows], content_hashes[rows]]
+    return start, after, (best[start] & (1 << _PLACE_BITS) - 1).astype(np.int64)
 
 
 def _rows_needed(anchors: np.ndarray, shapes: np.ndarray) -> np.ndarray:

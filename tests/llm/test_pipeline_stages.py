@@ -62,6 +62,18 @@ def test_only_the_long_repeated_rows_are_cut(spark, docs, odd_dir):
     assert kept.dtypes == docs.dtypes and Counter(kept.collect()) == expected
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_their_bytes(spark, odd_dir):
+    over, fifty = (" ".join(f"{w}{n}" for n in range(count)) for w, count in [("é", 51), ("b", 50)])
+    assert len(over.encode()) + 2 < queries.REPEAT_BYTES
+    texts = [f"A {over} B", f"C {over} D".replace(" ", "\n"), f"E {fifty} F", f"G {fifty} H"]
+    given = documents(spark, [(n, text, len(text)) for n, text in enumerate(texts)], "n_chars int")
+
+    kept = corpus_pipeline.cut_repeated_passages(spark, given, odd_dir)
+
+    expected = ["A  B", "C\n\nD", *texts[2:]]
+    assert sorted(kept.collect()) == [(n, text, len(text)) for n, text in enumerate(expected)]
+
+
 def test_small_sources_are_taken_three_times_whatever_their_name(spark, docs, odd_dir):
     given = Counter(docs.collect())
     taken = Counter(corpus_pipeline.mix_sources(spark, docs, odd_dir).collect())

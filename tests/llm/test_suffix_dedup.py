@@ -113,3 +113,33 @@ def test_the_kept_text_has_only_whole_characters(spark):
 
 def test_an_empty_corpus_gives_no_rows(spark):
     assert remove_repeats(documents(spark, []), 400).isEmpty()
+
+
+@pytest.mark.parametrize("min_words", [1, 7, 51])
+def test_repeated_words_go_together_with_repeated_bytes(spark, min_words):
+    chance = random.Random(min_words)
+    long = chance.choices(["a", "é", "no", "\0", "word", "longer"], k=34_000)
+    parts = [long, long[32_550:32_650], ["ha", "ho"] * 40, long[:51], long[-51:], long[900:950]]
+    parts += [long[n : n + chance.randint(40, 130)] + [f"x{n}"] for n in range(2000, 4000, 37)]
+    texts = [" ".join(part) for part in parts] + ["\t\n".join(long[500:560]) + " ", "", " "]
+    rows = [*enumerate(texts), *[(None, " ".join(f"w{n}" for n in range(55)))] * 2]
+
+    places = {}
+    for row, (_, text) in enumerate(rows):
+        content = text.encode()
+        found = list(re.finditer(rb"\S+", content))
+        for n in range(len(found) - min_words + 1):
+            start, end = found[n].start(), found[n + min_words - 1].end()
+            places.setdefault(tuple(content[start:end].split()), []).append((row, start, end))
+        for start in range(len(content) - 249):
+            places.setdefault(content[start : start + 250], []).append((row, start, start + 250))
+    gone = [set() for _ in rows]
+    for row, start, end in (place for same in places.values() if len(same) > 1 for place in same):
+        gone[row].update(range(start, end))
+    expected = {
+        doc_id: bytes(byte for n, byte in enumerate(text.encode()) if n not in cut)
+        for (doc_id, text), cut in zip(rows, gone)
+    }
+
+    result = remove_repeats(documents(spark, rows), 250, min_words=min_words).collect()
+    assert {row.doc_id: row.kept_bytes for row in result} == expected
