@@ -29,11 +29,18 @@ from caretally.scratch import Workspace
 
 # A word may hide a letter behind a digit or a symbol.
 _WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
-# Text in quotation marks, or on a line that begins like a quoted reply.
-_QUOTATION = re.compile(
-    r"""(?m)"[^"\n]{1,400}"|[“„][^“”\n]{1,400}[”“]|«[^»\n]{1,400}»|‘[^’\n]{1,400}’"""
-    r"""|(?<!\w)'[^'\n]{1,400}'(?!\w)|^>.*"""
-)
+# A quotation begins with an opening mark, or on a line that begins like a quoted reply.
+_OPENING = re.compile(r"""(?m)["“„«‘]|(?<!\w)'|^>""")
+# Where the search for each mark's partner stops. The group matches if the quotation is closed.
+_ENDINGS = {
+    '"': re.compile(r'(?m)(")|$'),
+    "“": re.compile(r"(?m)([”“])|$"),
+    "„": re.compile(r"(?m)([”“])|$"),
+    "«": re.compile(r"(?m)(»)|$"),
+    "‘": re.compile(r"(?m)(’)|$"),
+    "'": re.compile(r"(?m)('(?!\w))|'|$"),
+    ">": re.compile(r"(?m)($)"),
+}
 # Words that show a term is being talked about, and words that aim it at someone.
 REPORTING_WORDS = frozenset(
     "alleged called insult means quote quoted reported said says slur term word wrote".split()
@@ -107,7 +114,7 @@ class ToxicityModel:
         if not matches:
             return self.base_rate, []
 
-        quote_edges = [edge for quote in _QUOTATION.finditer(text) for edge in quote.span()]
+        quote_edges = _quote_edges(text)
         reach = self.context.window_words
         hits: dict[str, Hit] = {}
         for position, found in enumerate(_WORD.finditer(text)):
@@ -179,6 +186,22 @@ def fit_toxicity_model(
     return ToxicityModel(weights, trust, innocent, missed / (missed + clean + _PRIOR_CLEAN))
 
 
+def _quote_edges(text: str) -> list[int]:
+    """Where quotations begin and end, in turn. They may have any length within a line.
+
+    Each kind of mark remembers where its search stopped, so unclosed marks cost linear time.
+    """
+    edges, endings, place = [], {}, 0
+    while opening := _OPENING.search(text, place):
+        mark, place = opening[0], opening.end()
+        if mark not in endings or endings[mark].start() < place:
+            endings[mark] = _ENDINGS[mark].search(text, place)
+        if endings[mark][1] is not None:
+            place = endings[mark].end()
+            edges += [opening.start(), place]
+    return edges
+
+
 def _distinct_words(text: str) -> str:
     return " ".join(sorted(set(_WORD.findall(text.lower()))))
 

@@ -58,6 +58,19 @@ def test_misspellings_count_and_quotations_do_not(text, is_toxic):
     assert (MODEL.judge(text)[0] >= 0.5) == is_toxic
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "‘’", "''"])
+def test_a_long_quotation_ends_at_its_own_closing_mark(marks):
+    text = "{0}{2}nitwit{1} what a clod {0}bye{1}".format(*marks, "and so on " * 100)
+    score, hits = MODEL.judge(text)
+    assert {hit.term: hit.quoted for hit in hits} == {"nitwit": True, "clod": False}
+    assert score > 0.5
+
+
+def test_marks_that_are_not_closed_on_their_line_begin_no_quotation():
+    hits = MODEL.judge("«„‘" * 50_000 + ' clod "nitwit"\ndunderhead»”’')[1]
+    assert [hit.quoted for hit in hits] == [False, True, False]
+
+
 def test_the_lexicon_is_learned_from_labels(spark):
     chance = random.Random(0)
     rows = [(n, f"{prose(chance, 40)} cloud", 0) for n in range(300)]
