@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import date_key, days_of_year
 from caretally.operators.constraints import FLAG_DEFAULTS
 from caretally.operators.frames import literal_rows, union_all
+from caretally.operators.joins import lacking_key
 from caretally.schema import MONTH, StarTable
 
 
@@ -22,12 +23,37 @@ def warehouse_rows(
     The last version gives every column, nulls included, and ``date_key``. A table that keeps its
     first date takes that one column from the first version.
     """
+    return _as_stored(versions, table, exported_on, by_id=True)
+
+
+def differing_ids(
+    stored: DataFrame, export: DataFrame, table: StarTable, exported_on: date | None = None
+) -> DataFrame:
+    """The id of each export row that is not stored just as it is. Loading others changes nothing.
+
+    Only ids and 64-bit digests are shuffled; a changed row passes as equal once in 2^64 times.
+    """
+    key = table.source.key
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("digest")
+    rows = _as_stored(export, table, exported_on, by_id=False).select(key, digest)
+    return lacking_key(rows, stored.select(key, digest).hint("merge"), ["digest", key]).select(key)
+
+
+def _as_stored(
+    versions: DataFrame, table: StarTable, exported_on: date | None, by_id: bool
+) -> DataFrame:
+    """One warehouse row for each id, or without ``by_id`` for each version on its own."""
     source = table.source
     is_feed = "change_no" in versions.columns
     order = "change_no" if is_feed else "row_no"
     exported_at = exported_on and datetime.combine(exported_on, time.max, timezone.utc)
     version_at = F.col("changed_at") if is_feed else F.lit(exported_at).cast("timestamp")
-    reduced = [F.max_by(F.struct(*source.columns, version_at.alias("at")), order).alias("last")]
+
+    def pick(choose: Callable[[Column, str], Column], value: Column) -> Column:
+        return choose(value, order) if by_id else F.when(F.isnotnull(order), value)
+
+    reduced = [pick(F.max_by, F.struct(*source.columns, version_at.alias("at"))).alias("last")]
     columns = {
         name: F.expr(
             f"coalesce(last.{name}, {FLAG_DEFAULTS[name]})"
@@ -45,11 +71,15 @@ def warehouse_rows(
         del columns[table.event_date]
         columns["version_at"] = F.col("last.at")
         reduced += [
-            F.min_by(table.event_date, order).alias(table.event_date),
-            F.min(change_no).alias("first_change_no"),
-            F.max(change_no).alias("last_change_no"),
+            pick(F.min_by, F.col(table.event_date)).alias(table.event_date),
+            (F.min(change_no) if by_id else change_no).alias("first_change_no"),
+            (F.max(change_no) if by_id else change_no).alias("last_change_no"),
         ]
-    return versions.groupBy(source.key).agg(*reduced).withColumns(columns).select(*table.columns)
+    if by_id:
+        rows = versions.groupBy(source.key).agg(*reduced)
+    else:
+        rows = versions.select(source.key, *reduced)
+    return rows.withColumns(columns).select(*table.columns)
 
 
 def changed_rows(

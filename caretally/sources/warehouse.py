@@ -221,12 +221,24 @@ def _store_export(
     in_parallel(
         transaction.spark,
         [
-            partial(merge_versions, transaction, table, accepted, load.exported_on),
+            partial(_merge_export, transaction, table, accepted, load.exported_on),
             partial(transaction.replace, load.quarantine_name(table), refused),
         ],
     )
 
 
+def _merge_export(
+    transaction: Transaction, table: StarTable, rows: DataFrame, exported_on: date | None
+) -> None:
+    """Upsert export rows. Of an export about as large as the table, only the ids that differ."""
+    with Workspace(transaction.spark) as workspace:
+        if transaction.paths(table.name) and is_large(stored := transaction.read(table.name)):
+            if rows.count() > stored.count() / 2:
+                differing = workspace.write(star.differing_ids(stored, rows, table, exported_on))
+                rows = workspace.write(rows_with_keys(rows, differing, [table.source.key]))
+        merge_versions(transaction, table, rows, exported_on)
+
+
 def _create(transaction: Transaction, table: StarTable) -> None:
     if table in FACTS:
         transaction.create(table.name, table.columns, MONTH, [table.source.key])

@@ -89,3 +89,11 @@ def test_changes_are_merged_without_shuffling_the_stored_fact(spark, store, clai
         warehouse.merge_versions(stored, FACT_CLAIM, corrections(claims))
     assert claims_by_amount(store) == {7: 2400, 100: SIZE - 2400}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_of_a_repeated_export_only_the_rows_that_differ_are_shuffled(spark, store, claims):
+    load(store, claims.where("row_no > 1"))
+    amount = F.expr("CAST(if(row_no = 2, 5, claim_amount) AS decimal(10,2))")
+    with notes_stay_unshuffled(spark):
+        load(store, claims.withColumn("claim_amount", amount))
+    assert claims_by_amount(store) == {5: 1, 100: SIZE - 1}
