@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from caretally.functions.dates import date_key, days_of_year
 from caretally.operators.constraints import FLAG_DEFAULTS
 from caretally.operators.frames import literal_rows, union_all
-from caretally.operators.joins import lacking_key
+from caretally.operators.joins import is_large, lacking_key
+from caretally.operators.versions import split_repeated
 from caretally.schema import MONTH, StarTable
 
 
@@ -21,9 +22,14 @@ def warehouse_rows(
     """Reduce the rows of an export or of a feed to one warehouse row per id.
 
     The last version gives every column, nulls included, and ``date_key``. A table that keeps its
-    first date takes that one column from the first version.
+    first date takes that one column from the first version. Of a large export, the rows that are
+    their id's only version are not shuffled.
     """
-    return _as_stored(versions, table, exported_on, by_id=True)
+    if "change_no" in versions.columns or not is_large(versions):
+        return _as_stored(versions, table, exported_on, by_id=True)
+    repeated, single = split_repeated(versions, table.source.key)
+    reduced = _as_stored(repeated, table, exported_on, by_id=True)
+    return _as_stored(single, table, exported_on, by_id=False).unionByName(reduced)
 
 
 def differing_ids(

@@ -1,6 +1,6 @@
 """Choosing one row among those that share an id.
 
-In both operators each task reduces its own rows first, so an id that is repeated very often sends
+In choosing, each task reduces its own rows first, so an id that is repeated very often sends
 only one row per task through the shuffle.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.operators.joins import split_by_keys
+
 
 def latest(rows: DataFrame, *key: str, order: str = "row_no", by_key: bool = False) -> DataFrame:
     """Keep each key's row with the highest ``order``. Rows that tie on it must be copies.
@@ -35,3 +37,14 @@ def keep_first(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame:
         )
         .select("first.*", "dropped_rows")
     )
+
+
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, and those whose key surely doesn't. Null equals null.
+
+    Only the keys' hashes are shuffled, however many rows or repeats there are.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    doubtful, single = split_by_keys(hashed, repeated, ["_key_hash"])
+    return doubtful.drop("_key_hash"), single.drop("_key_hash")

@@ -133,16 +133,18 @@ class Transaction(Snapshot):
         rows: DataFrame,
         partitions: Collection[int] | None = None,
         carried: DataFrame | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Put the rows in place of those ``partitions`` of a declared table, or of all of it.
 
         ``carried`` are further rows, read from the table itself. They are in order already, and
-        are copied with neither a shuffle nor a sort.
+        are copied with neither a shuffle nor a sort. Without ``shuffle`` each task sorts its own
+        ``rows``, so that every file is in order but the files' ranges may overlap.
         """
         table = self._tables[name]
         replaced = tuple(f"/{table.partition}={value}" for value in partitions or ())
         kept = [] if partitions is None else [p for p in table.parts if not p.endswith(replaced)]
-        table.parts = kept + self._write(name, rows, carried=carried)
+        table.parts = kept + self._write(name, rows, carried=carried, shuffle=shuffle)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
@@ -171,6 +173,7 @@ class Transaction(Snapshot):
         rows: DataFrame,
         subfolders: str | None = None,
         carried: DataFrame | None = None,
+        shuffle: bool = True,
     ) -> list[str]:
         table = self._tables[name]
         # Named like a partition, so that Spark reads partitions of different commits as one table.
@@ -178,7 +181,7 @@ class Transaction(Snapshot):
         rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
         options = WRITE_OPTIONS[table.file_format]
         if order := [*filter(None, [table.partition]), *table.sort_by]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(order)
+            rows = (rows.repartitionByRange(*order) if shuffle else rows).sortWithinPartitions(order)
             options = SORTED_PARQUET
         if carried is not None:
             rows = rows.unionByName(carried)

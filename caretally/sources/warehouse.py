@@ -1,8 +1,8 @@
 """Loading the star schema, which is kept in a :class:`~caretally.sources.store.TableStore`.
 
-Facts are partitioned by month and sorted by id. A load rewrites only the months in which something
-changes, so readers get a plain scan that skips the months and ids they don't ask for. The rows of
-those months that stay as they are go from file to file, without being shuffled.
+Facts are partitioned by month, in runs sorted by id. A load rewrites only the months in which
+something changes, so readers get a plain scan that skips the months and ids they don't ask for. The
+rows of those months that stay as they are go from file to file, without being shuffled.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def merge_versions(
     _create(transaction, table)
     rows = star.warehouse_rows(versions, table, exported_on)
     if not transaction.paths(table.name):
-        transaction.rewrite(table.name, rows)
+        transaction.rewrite(table.name, rows, shuffle=False)
         return
 
     stored, key = transaction.read(table.name), [table.source.key]

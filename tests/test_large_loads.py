@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager, suppress
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -97,3 +98,12 @@ def test_of_a_repeated_export_only_the_rows_that_differ_are_shuffled(spark, stor
     with notes_stay_unshuffled(spark):
         load(store, claims.withColumn("claim_amount", amount))
     assert claims_by_amount(store) == {5: 1, 100: SIZE - 1}
+
+
+def test_a_first_load_shuffles_only_the_ids_with_several_versions(spark, store, claims):
+    later = {"row_no": SIZE + 1, "claim_amount": 5, "claim_date": "2024-09-01"}
+    with notes_stay_unshuffled(spark):
+        load(store, claims.unionByName(frame(spark, CLAIMS, later)))
+    assert claims_by_amount(store) == {5: 1, 100: SIZE - 1}
+    corrected = store.read(FACT_CLAIM.name).where("claim_id = 'K1'")
+    assert values(corrected, "claim_date", "date_key") == [(date(2024, 3, 6), 20240901)]
