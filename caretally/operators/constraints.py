@@ -108,6 +108,17 @@ def mark_references(
     return rows, rules
 
 
+def missing_parents(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Each ``id`` in the rows' column ``key`` that the parent lacks.
+
+    This is one aggregation, so an id that most rows refer to costs no more than any other.
+    """
+    mentions = rows.selectExpr(f"{key} AS id", "false AS is_stored")
+    mentions = mentions.unionByName(parent.selectExpr(f"{key} AS id", "true AS is_stored"))
+    per_id = mentions.groupBy("id").agg(F.bool_or("is_stored").alias("is_stored"))
+    return per_id.where("NOT is_stored").select("id")
+
+
 def source_violations(tables: Tables) -> DataFrame:
     """How many raw rows break each of the column rules; unbroken rules are left out."""
     counts = (_count_broken(tables[s], s.name, column_rules(s)) for s in tables)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from caretally.functions.rules import Rule, breaks_any, broken_rules
 from caretally.operators import star
 from caretally.operators.cleaning import split_rows, valid_rows, validity_rules
-from caretally.operators.constraints import load_rules, mark_references
+from caretally.operators.constraints import load_rules, mark_references, missing_parents
+from caretally.operators.frames import union_all
 from caretally.operators.joins import is_large, lookup, rows_with_keys, split_by_keys
 from caretally.schema import (
     DIM_DATE,
@@ -205,15 +206,32 @@ def add_calendar(transaction: Transaction, years: DataFrame) -> None:
 
 def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame, load: Load) -> None:
     """Look the references up once, and keep the accepted and the refused rows in separate files."""
-    marked, reference_rules = check_references(transaction, table, rows)
-    rules = load_rules(table.source) + reference_rules
     with Workspace(transaction.spark) as workspace:
+        marked, reference_rules = _check_export_references(transaction, workspace, table, rows)
+        rules = load_rules(table.source) + reference_rules
         marked = marked.withColumn("refused", breaks_any(rules).cast("int"))
         marked = workspace.write(marked, partition="refused")
         refused = marked.where("refused = 1").withColumn("reasons", broken_rules(rules))
         _store_export(transaction, table, marked.where("refused = 0"), refused, load)
 
 
+def _check_export_references(
+    stored: Snapshot, workspace: Workspace, table: StarTable, rows: DataFrame
+) -> tuple[DataFrame, list[Rule]]:
+    """Like :func:`check_references`. A large export's ids are looked up first, without their rows.
+
+    Only the rows that may name a missing parent then have to be shuffled.
+    """
+    if not is_large(rows):
+        return check_references(stored, table, rows)
+    parents = {key: stored.read(PARENT_TABLE[key].name) for key in table.source.foreign_keys}
+    missing = union_all(missing_parents(rows, parent, key) for key, parent in parents.items())
+    doubtful, known = split_by_keys(rows, workspace.write(missing), *([key] for key in parents))
+    marked, rules = check_references(stored, table, workspace.write(doubtful))
+    found = {marker: F.lit(True) for marker in marked.drop(*rows.columns).columns}
+    return marked.unionByName(known.withColumns(found)), rules
+
+
 def _store_export(
     transaction: Transaction, table: StarTable, accepted: DataFrame, refused: DataFrame, load: Load
 ) -> None:
