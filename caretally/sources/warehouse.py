@@ -41,7 +41,7 @@ from caretally.schema import (
     StarTable,
 )
 from caretally.scratch import Workspace, written_for_now
-from caretally.session import in_parallel
+from caretally.session import in_parallel, writing_unsorted
 from caretally.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -210,7 +210,8 @@ def _load_fact(transaction: Transaction, table: StarTable, rows: DataFrame, load
         marked, reference_rules = _check_export_references(transaction, workspace, table, rows)
         rules = load_rules(table.source) + reference_rules
         marked = marked.withColumn("refused", breaks_any(rules).cast("int"))
-        marked = workspace.write(marked, partition="refused")
+        with writing_unsorted(transaction.spark):
+            marked = workspace.write(marked, partition="refused")
         refused = marked.where("refused = 1").withColumn("reasons", broken_rules(rules))
         _store_export(transaction, table, marked.where("refused = 0"), refused, load)
 
