@@ -21,5 +21,11 @@ WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, "quoteAll": "true", "lineSep": "\n", "maxRecordsPerFile": "1000000"},
 }
 
-# In sorted files, small pages let a filter on a few ids skip nearly all rows.
-SORTED_PARQUET = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": "65536"}
+# In sorted files, small pages let a filter on a few ids skip nearly all rows. These tables are
+# rewritten often, and Zstandard stores sorted ids in far fewer bytes than Snappy does.
+SORTED_PARQUET = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.dictionary.page.size": "65536",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}

@@ -16,6 +16,7 @@ from caretally.plans.deliveries import load_office_files
 from caretally.schema import CLAIMS, FACT_CLAIM, SOURCES
 from caretally.sources import warehouse
 from caretally.sources.store import TableStore
+from caretally.streaming.facts import stream_claim_upsert
 from tests.support import frame, mapping, settings, values, write_sources
 
 SIZE = 120_000
@@ -137,3 +138,13 @@ def test_office_files_are_loaded_without_shuffling_the_warehouse(spark, tmp_path
     with notes_stay_unshuffled(spark):
         load_office_files(spark, folder, store.folder.root)
     assert claims_by_amount(store) == {5: 1, 100: SIZE - 1}
+
+
+def test_a_stream_copies_untouched_claims_compactly_and_unshuffled(spark, tmp_path, store, claims):
+    claims.write.parquet(str(tmp_path / "claims.parquet"))
+    corrections(claims).write.parquet(str(tmp_path / "claim_updates.parquet"))
+    with notes_stay_unshuffled(spark):
+        stream_claim_upsert(spark, str(tmp_path), store.folder.root)
+    assert claims_by_amount(store) == {7: 2400, 100: SIZE - 2400}
+    (month,) = map(Path, store.snapshot().paths(FACT_CLAIM.name))
+    assert sum(file.stat().st_size for file in month.glob("*.parquet")) < 0.7 * SIZE * NOTE_BYTES
