@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from caretally.functions.numbers import total
 from caretally.operators.frames import literal_rows, union_all
-from caretally.operators.joins import lookup
 from caretally.operators.measures import Measure
+from caretally.operators.versions import split_repeated
 from caretally.schema import Source
 
 Tables = Mapping[Source, DataFrame]
@@ -118,12 +118,10 @@ def _orphans(tables: Tables, parent: Source) -> DataFrame:
 
 
 def _repeats(rows: DataFrame, source: Source) -> DataFrame:
-    """Only the few rows whose id's hash occurs more than once are compared in full."""
-    hashed = rows.withColumn("id_hash", F.xxhash64(source.key))
-    repeated = hashed.groupBy("id_hash").count().where("count > 1")
+    """Only the few rows whose id may occur more than once are shuffled and compared in full."""
+    repeated, _ = split_repeated(rows, source.key)
     return (
-        lookup(hashed, repeated, "id_hash", how="left_semi")
-        .groupBy(*source.columns)
+        repeated.groupBy(*source.columns)
         .agg(F.count("*").alias("n"), F.min("row_no").alias("low"), F.max("row_no").alias("high"))
         .groupBy(F.col(source.key).alias("record_id"))
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators import joins
 from caretally.operators.cleaning import validity_rules
+from caretally.operators.ids import repeated_ids
 from caretally.plans.deliveries import load_office_files
 from caretally.schema import CLAIMS, FACT_CLAIM, SOURCES
 from caretally.sources import warehouse
@@ -148,3 +149,12 @@ def test_a_stream_copies_untouched_claims_compactly_and_unshuffled(spark, tmp_pa
     assert claims_by_amount(store) == {7: 2400, 100: SIZE - 2400}
     (month,) = map(Path, store.snapshot().paths(FACT_CLAIM.name))
     assert sum(file.stat().st_size for file in month.glob("*.parquet")) < 0.7 * SIZE * NOTE_BYTES
+
+
+def test_repeated_ids_are_found_without_shuffling_the_other_rows(spark, claims):
+    copy = claims.where("row_no = 2").withColumn("row_no", F.lit(SIZE + 1))
+    others = [{"row_no": SIZE + n, "claim_id": key} for n, key in enumerate(["K1", None, None], 2)]
+    rows = claims.unionByName(copy).unionByName(frame(spark, CLAIMS, *others))
+    with notes_stay_unshuffled(spark):
+        found = mapping(repeated_ids({CLAIMS: rows}), "record_id", "extra_rows", "versions")
+    assert found == {"K1": (1, 2), "K2": (1, 1), None: (1, 1)}
