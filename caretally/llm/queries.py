@@ -35,6 +35,8 @@ MAX_EPOCHS = 3
 MIN_COSINE = 0.93
 SHARDS = 16
 REPEAT_BYTES = 400
+# A repeated run of over 50 words is a passage even if it has fewer bytes than ``REPEAT_BYTES``.
+REPEAT_WORDS = 51
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOXIC_SCORE = 0.5
@@ -112,14 +114,20 @@ def document_shards(
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    removed = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
-    return remove_repeats(read_table(spark, corpus_dir, "documents"), REPEAT_BYTES).selectExpr(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    ``n_passage_bytes`` and ``n_passages`` measure its repeated passages of over 50 words, including
+    those that stay because they have fewer bytes or differ in white space.
+    """
+    documents = read_table(spark, corpus_dir, "documents")
+    return remove_repeats(documents, REPEAT_BYTES, mark_words=REPEAT_WORDS).selectExpr(
         "doc_id",
-        f"length(kept_bytes) + {removed} AS n_bytes",
-        f"{removed} AS n_removed",
+        f"length(kept_bytes) + {_bytes_in('removed')} AS n_bytes",
+        f"{_bytes_in('removed')} AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        f"{_bytes_in('passages')} AS n_passage_bytes",
+        "bigint(size(passages)) AS n_passages",
     )
 
 
@@ -184,6 +192,10 @@ ALL = (
 )
 
 
+def _bytes_in(spans: str) -> str:
+    return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

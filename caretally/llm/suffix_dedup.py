@@ -73,6 +73,7 @@ def remove_repeats(
     min_bytes: int,
     *,
     min_words: int | None = None,
+    mark_words: int | None = None,
     fragments_per_anchor: int = 256,
     in_memory: bool = False,
 ) -> DataFrame:
@@ -88,6 +89,9 @@ def remove_repeats(
     and ``kept_bytes``, the rest joined together. Texts shorter than a passage stay whole, and
     a null text gives no bytes. Repeated rows repeat each other, so long ones lose everything.
 
+    With ``mark_words``, it also adds ``passages``: the maximal stretches of the input that repeated
+    runs of so many words cover, in the same form as ``removed``. Marking removes nothing.
+
     ``fragments_per_anchor`` bounds a task's groups, and does not change the result. The index files
     are in the shared folder. With ``in_memory``, which suits stores where small files are slow, or
     if PyArrow cannot reach that folder, a task holds its collection's few MB instead.
@@ -96,6 +100,8 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
+    if mark_words is not None and mark_words < 1:
+        raise ValueError("mark_words must be at least 1")
     spark = documents.sparkSession
     key = document_key()
     texts = documents.select(
@@ -103,6 +109,8 @@ def remove_repeats(
     )
     folder = None if in_memory else _index_folder(spark)
     with Workspace(spark) as workspace, freeing_shuffles(spark):
+        if mark_words:
+            marked = _merge_runs(_repeated_words(texts, mark_words, workspace), 1, "passages")
         runs = []
         if min_words:
             # Merging adds the rest of a run's last window, which these lengths already include.
@@ -120,10 +128,11 @@ def remove_repeats(
             texts = differing.where(is_crowded).selectExpr(*DOCUMENT_KEY, "start AS base", "bytes")
             if texts.isEmpty():
                 break
-        spans = written(_merge_runs(union_all(runs), min_bytes))
+        spans = _merge_runs(union_all(runs), min_bytes, "removed")
+        spans = written(spans.join(marked, list(key), "full") if mark_words else spans)
     return (
         attach(documents, key, spans)
-        .withColumn("removed", F.coalesce("removed", F.array()))
+        .withColumns({name: F.coalesce(name, F.array()) for name in spans.drop(*key).columns})
         .withColumn("kept_bytes", utf8_text())
         .withColumn("kept_bytes", F.array_join(_remains(F.col("kept_bytes")), "").cast("binary"))
     )
@@ -168,7 +177,8 @@ def _repeated_words(texts: DataFrame, min_words: int, workspace: Workspace) -> D
     shapes, copied = _settle_copies(texts, cut, workspace)
     differing = _differing_fragments(shapes, texts, min_bytes=1)
     differing = workspace.write(differing.selectExpr(*DOCUMENT_KEY, "start AS base", "bytes"))
-    windows, repeated = _settle_copies(differing, partial(cut, slack=0), workspace)
+    cut = partial(_word_windows, min_words=min_words)
+    windows, repeated = _settle_copies(differing, cut, workspace)
     workspace.release(shapes, differing, windows)
     return copied.union(repeated)
 
@@ -279,8 +289,8 @@ def _labelled_strings(
     return strings, np.array(origins, np.int64).reshape(-1, 2)
 
 
-def _merge_runs(runs: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, the maximal stretches that repeated windows cover."""
+def _merge_runs(runs: DataFrame, min_bytes: int, name: str) -> DataFrame:
+    """Per document, the maximal stretches that repeated windows cover, as the column ``name``."""
     span = f"struct(int(start) AS start, int(start + windows + {min_bytes - 1}) AS end)"
     # With starts and ends sorted apart, there is a gap wherever a start follows the previous end.
     opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
@@ -290,7 +300,7 @@ def _merge_runs(runs: DataFrame, min_bytes: int) -> DataFrame:
         runs.groupBy(*DOCUMENT_KEY)
         .agg(F.expr(f"collect_set({span}) AS spans"))
         .selectExpr("*", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
-        .selectExpr(*DOCUMENT_KEY, f"{merged} AS removed")
+        .selectExpr(*DOCUMENT_KEY, f"{merged} AS {name}")
     )
 
 
@@ -321,8 +331,7 @@ def _byte_fragments(content: bytes, min_bytes: int, slack: int) -> Iterator[list
 
 def _word_fragments(content: bytes, min_words: int, slack: int) -> Iterator[list[np.ndarray]]:
     """Fragments of windows of words. Places are in bytes, and ``windows`` is the whole length."""
-    in_word = np.frombuffer((b" %b " % content).translate(_IS_IN_WORD), bool)
-    words = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+    words = _word_places(content)
     for offset in range(0, len(words) - min_words + 1, _BYTES_PER_BLOCK):
         begins, ends = words[offset : offset + _BYTES_PER_BLOCK + min_words - 1].T
         block = b" ".join(content[begins[0] : ends[-1]].split()) + b" "
@@ -340,6 +349,22 @@ def _word_fragments(content: bytes, min_words: int, slack: int) -> Iterator[list
         yield [first, end - first, begins[anchor[rows]] - first, anchors[rows], shapes[rows]]
 
 
+def _word_windows(fragment: bytes, min_words: int) -> Iterator[list[np.ndarray]]:
+    """Each window of words as a fragment of its own. They are few, and are their own anchors."""
+    words, places = fragment.split(), _word_places(fragment)
+    windows = [b" ".join(words[n : n + min_words]) for n in range(len(words) - min_words + 1)]
+    hashes = [[xxh3_64_intdigest(window + tail) for window in windows] for tail in (b"", b" ")]
+    anchors, shapes = np.array(hashes, np.uint64).view(np.int64)
+    first, end = places[: len(windows), 0], places[min_words - 1 :, 1]
+    yield [first, end - first, np.zeros(len(windows), np.int64), anchors, shapes]
+
+
+def _word_places(content: bytes) -> np.ndarray:
+    """For each word its first byte and the one after its last."""
+    in_word = np.frombuffer((b" %b " % content).translate(_IS_IN_WORD), bool)
+    return np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+
+
 def _cut(block: bytes, min_bytes: int, slack: int) -> list[np.ndarray]:
     """Start, windows, lead, anchor hash and content hash of the fragments of a block."""
     anchor_bytes = min_bytes - slack

@@ -25,9 +25,6 @@ from caretally.llm.simhash import drop_near_duplicates
 from caretally.llm.suffix_dedup import kept_text, remove_repeats
 from caretally.scratch import Workspace
 
-# A repeated passage of over 50 words is cut even if it has fewer bytes than ``REPEAT_BYTES``.
-REPEAT_WORDS = 51
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. If no document has a label, all stay.
@@ -64,7 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(was_cut, n_chars).otherwise(columns["n_chars"])
     return (
-        remove_repeats(texts, queries.REPEAT_BYTES, min_words=REPEAT_WORDS)
+        remove_repeats(texts, queries.REPEAT_BYTES, min_words=queries.REPEAT_WORDS)
         .withColumn("text", kept_text())
         .where(~was_cut | (F.col("text") != ""))
         .select(*named(columns))

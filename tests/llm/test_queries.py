@@ -19,7 +19,7 @@ from caretally.scratch import written
 from tests.llm.corpus import documents, prose, with_clashes, words
 from tests.llm.test_packing import count_sound_sequences
 from tests.llm.test_simhash import plain_fingerprint
-from tests.llm.test_suffix_dedup import brute_force
+from tests.llm.test_suffix_dedup import brute_force, brute_force_passages
 from tests.support import area_under_roc, lose_executor_state, mapping, values
 
 
@@ -65,15 +65,32 @@ def test_the_digests_of_shards_passages_and_fingerprints(spark, small_dir, texts
         assert row.grown_shard in (row.shard, 16)
 
     expected = []
+    passages = dict(zip(texts, brute_force_passages(list(texts.values()), 51)))
     for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(list(texts.values()), 400)):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        marked = sum(end - start for start, end in passages[doc_id]), len(passages[doc_id])
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, *marked))
     assert values(queries.repeated_passages(spark, small_dir)) == sorted(expected)
 
     prints = mapping(queries.simhash_duplicates(spark, small_dir), "doc_id", "fingerprint")
     assert prints == {doc_id: f"{plain_fingerprint(text):016x}" for doc_id, text in texts.items()}
 
 
+def test_a_short_passage_of_over_fifty_words_is_reported_and_stays(spark, tmp_path):
+    over, fifty = (" ".join(f"{w}{n:02}" for n in range(k)) for w, k in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over}", f"four {fifty} five", f"six {fifty}"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = queries.repeated_passages(spark, str(tmp_path))
+
+    assert mapping(found, "doc_id", "n_removed", "n_passage_bytes", "n_passages") == {
+        0: (0, len(over), 1),
+        1: (0, len(over), 1),
+        2: (0, 0, 0),
+        3: (0, 0, 0),
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "label", "least_area"),
     [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.97)],

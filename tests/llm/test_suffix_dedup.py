@@ -55,6 +55,20 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     return results
 
 
+def brute_force_passages(texts: list[str | None], size: int) -> list[list[tuple]]:
+    places = {}
+    contents = [(text or "").encode() for text in texts]
+    for row, content in enumerate(contents):
+        found = list(re.finditer(rb"\S+", content))
+        for first, last in zip(found, found[size - 1 :]):
+            start, end = first.start(), last.end()
+            places.setdefault(tuple(content[start:end].split()), []).append((row, start, end))
+    covered = [bytearray(len(content)) for content in contents]
+    for row, start, end in (place for same in places.values() if len(same) > 1 for place in same):
+        covered[row][start:end] = b"x" * (end - start)
+    return [[run.span() for run in re.finditer(b"x+", marks)] for marks in covered]
+
+
 @pytest.mark.parametrize(("size", "per_anchor"), [(400, 256), (400, 3), (11, 4), (1, 4)])
 def test_exactly_the_bytes_of_repeated_strings_go(spark, size, per_anchor):
     chance = random.Random(size)
@@ -143,3 +157,19 @@ def test_repeated_words_go_together_with_repeated_bytes(spark, min_words):
 
     result = remove_repeats(documents(spark, rows), 250, min_words=min_words).collect()
     assert {row.doc_id: row.kept_bytes for row in result} == expected
+
+
+def test_marked_passages_are_exact_and_remove_nothing(spark):
+    chance = random.Random(3)
+    short, long, unspaced = " ".join(f"é{n}" for n in range(51)), prose(chance, 120), "=" * 401
+    texts = [None, "", f"a {short} b", short.replace(" ", "\t\n"), f"{long} c {short}", long]
+    texts += [unspaced, "ha ho " * 40, prose(chance, 90), *[prose(chance, 60)] * 2]
+    ids = [0, 1, 2, 2, None, None, 3, 4, 5, 6, 6]
+    rows = documents(spark, zip(ids, texts, range(len(texts))), "place int")
+
+    found = remove_repeats(with_clashes(rows, "removed", "passages"), 400, mark_words=51)
+
+    found = sorted(found.collect(), key=lambda row: row.place)
+    assert [row.passages for row in found] == brute_force_passages(texts, 51)
+    assert [(row.removed, row.kept_bytes) for row in found] == brute_force(texts, 400)
+    assert keeps_clashing_columns(found)
